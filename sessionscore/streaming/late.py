@@ -1,0 +1,52 @@
+"""A side table of the events that scoring drops as too late."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from sessionscore.functions.times import ALLOWED_LATENESS, shifted
+from sessionscore.operators.events import typed_events
+from sessionscore.operators.lateness import is_late, minute_end
+from sessionscore.operators.sequences import in_vocabulary
+from sessionscore.sources.schemas import BRONZE
+from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming.carry import CarriedState, advance_clock, clock_time
+from sessionscore.streaming.runtime import for_each_batch
+
+
+def _table(spark: SparkSession, path: str, event_schema: str) -> BatchTable:
+    schema = f"{event_schema}, window_end timestamp, cutoff timestamp"
+    return BatchTable(spark, f"{path}/events", schema)
+
+
+def write_late_events(
+    raw: DataFrame,
+    vectors: DataFrame,
+    path: str,
+    interval: str | None = None,
+    lateness: timedelta = ALLOWED_LATENESS,
+) -> StreamingQuery:
+    """Append the late events of known products, with their ``window_end`` and the ``cutoff``.
+
+    Spark does not show a query its watermark, so the clock is kept here by the same rule.
+    """
+    spark = raw.sparkSession
+    table = _table(spark, path, raw.schema.toDDL())
+    state = CarriedState(spark, f"{path}/clock")
+
+    def capture(batch: DataFrame, batch_id: int) -> None:
+        clock = state.notes(before=batch_id).get("clock")
+        events = typed_events(batch)
+        if clock is not None:
+            bounds = {"window_end": minute_end(), "cutoff": shifted(clock_time(clock), -lateness)}
+            late = in_vocabulary(events.withColumns(bounds).where(is_late()), vectors)
+            table.append(late.select(*batch.columns, *bounds), batch_id)
+        state.save(batch_id, clock=advance_clock(clock, events))
+
+    return for_each_batch(raw, capture, path, interval)
+
+
+def read_late_events(spark: SparkSession, path: str, event_schema: str = BRONZE) -> DataFrame:
+    """The captured events, with those of the stream's columns that ``event_schema`` names."""
+    return _table(spark, path, event_schema).read().drop("batch_id")
