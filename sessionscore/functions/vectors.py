@@ -1,9 +1,11 @@
 """Vector arithmetic on ``array<double>`` columns.
 
-Functions that take a ``width`` spell out one term per component. That keeps them inside
-whole-stage code generation, so they are the ones to use on event-sized tables.
+The aggregates take the vectors' ``width`` and keep one plain sum per component, which Spark adds
+up before it shuffles.
 """
 
+import json
+import sys
 from collections.abc import Iterable
 
 from pyspark.ml.functions import vector_to_array
@@ -18,15 +20,10 @@ def embedding_array(vector: ColumnOrName) -> Column:
     return vector_to_array(vector)
 
 
-def array_literal(values: Iterable) -> Column:
-    """A constant array of doubles, or of such arrays, built in a single call to Spark."""
-
-    def spell(value) -> str:
-        if isinstance(value, Iterable):
-            return f"array({', '.join(spell(item) for item in value)})"
-        return f"double('{float(value)!r}')"
-
-    return F.expr(spell(values))
+def array_literal(values: Iterable, dimensions: int) -> Column:
+    """A constant, possibly ragged array of doubles, which Spark receives as a single literal."""
+    schema = "array<" * dimensions + "double" + ">" * dimensions
+    return F.from_json(F.lit(json.dumps(values, default=list)), schema)
 
 
 def array_sum(numbers: ColumnOrName) -> Column:
@@ -35,7 +32,7 @@ def array_sum(numbers: ColumnOrName) -> Column:
 
 def l1_energy(vector: ColumnOrName) -> Column:
     """A product's energy: the sum of the absolute values of its vector's components."""
-    return array_sum(F.transform(vector, lambda component: F.abs(component)))
+    return F.aggregate(vector, F.lit(0.0), lambda total, component: total + F.abs(component))
 
 
 def interaction_energy(interactions: ColumnOrName) -> Column:
@@ -46,33 +43,37 @@ def interaction_energy(interactions: ColumnOrName) -> Column:
 
 
 def scaled(vector: ColumnOrName, factor: Column) -> Column:
-    """Every component times the factor, which is evaluated per component and should be cheap."""
-    return F.transform(vector, lambda component: component * factor)
+    """Every component times a factor. Kept outside the lambda, the factor is evaluated once."""
+    return F.zip_with(vector, F.array_repeat(factor, F.array_size(vector)), lambda x, f: x * f)
 
 
 def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
-def matrix_product(rows: Iterable[Iterable[float]], vector: ColumnOrName) -> Column:
-    """A constant matrix times a vector."""
-    return F.transform(
-        array_literal(rows), lambda row: array_sum(F.zip_with(row, vector, lambda a, b: a * b))
-    )
+def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(width)))
+def length(vector: ColumnOrName) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def length(vector: str, width: int) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(dot(vector, vector, width))
+def unit(vector: ColumnOrName) -> Column:
+    """The vector scaled to length 1. A zero vector stays as it is."""
+    norm = F.greatest(length(vector), F.lit(sys.float_info.min))
+    return F.zip_with(vector, F.array_repeat(norm, F.array_size(vector)), lambda x, n: x / n)
 
 
-def cosine(left: str, right: str, width: int) -> Column:
+def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The cosine similarity; null if either vector is null or zero."""
-    return F.try_divide(dot(left, right, width), length(left, width) * length(right, width))
+    return F.try_divide(dot(left, right), length(left) * length(right))
+
+
+def matrix_product(rows: Iterable[Iterable[float]], vector: ColumnOrName) -> Column:
+    """A constant matrix times a vector."""
+    return F.transform(array_literal(rows, 2), lambda row: dot(row, vector))
 
 
 def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:

@@ -38,5 +38,5 @@ def version_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         status.alias("status"),
         l1_energy("old").alias("old_energy"),
         l1_energy("new").alias("new_energy"),
-        cosine("mapped", "old", width).alias("aligned_cosine"),
+        cosine("mapped", "old").alias("aligned_cosine"),
     )

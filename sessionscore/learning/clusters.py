@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.functions.vectors import array_literal, squared_distance, vector_mean
-from sessionscore.operators.catalogue import unit_vectors, vector_width
+from sessionscore.operators.catalogue import DIRECTION, unit_vectors, vector_width
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.scratch import materialize
 
@@ -17,43 +17,42 @@ CLUSTERS = 20
 # A clustering has converged if reassigning all products gains at most this share of its cost.
 MAX_GAIN = 0.005
 
-_POINTS_PER_TASK = 20_000
+_POINTS_PER_TASK = 10_000
 _ATTEMPTS = 8
 
 
-def _describe(assigned: DataFrame, width: int) -> DataFrame:
-    """Each ``cluster``'s least word and mean."""
-    clusters = assigned.groupBy("cluster").agg(
-        F.min("first_word").alias("cluster_id"), vector_mean("vector", width, "copies").alias("mean")
+def _measured(assigned: DataFrame, width: int) -> DataFrame:
+    """Points with their ``cluster_id``, and their distances from its mean and the nearest one."""
+    clusters = (
+        assigned.groupBy("cluster")
+        .agg(F.min("first_word"), vector_mean("vector", width, "copies"))
+        .collect()
     )
-    return materialize(clusters, "clusters")
-
-
-def _is_settled(assigned: DataFrame, clusters: DataFrame, k: int) -> bool:
-    """Whether all ``k`` clusters have members and another k-means step would gain little."""
-    means = [row.mean for row in clusters.collect()]
-    to_each = F.transform(array_literal(means), lambda mean: squared_distance(mean, "vector"))
-    cost, least_cost = (
-        lookup_join(assigned, clusters, ["cluster"])
-        .agg(
-            F.sum(squared_distance("mean", "vector") * F.col("copies")),
-            F.sum(F.array_min(to_each) * F.col("copies")),
-        )
-        .first()
+    numbers, names, means = map(list, zip(*clusters))
+    own = F.array_position(F.lit(numbers), F.col("cluster")).cast("int")
+    to_each = F.transform(array_literal(means, 2), lambda mean: squared_distance(mean, "vector"))
+    return assigned.withColumn("to_each", to_each).select(
+        *DIRECTION,
+        "copies",
+        F.element_at(F.lit(names), own).alias("cluster_id"),
+        F.element_at("to_each", own).alias("distance"),
+        F.array_min("to_each").alias("least_distance"),
     )
-    return len(means) == k and cost - least_cost <= MAX_GAIN * cost
 
 
-def _k_means(points: DataFrame, count: int, k: int, width: int) -> tuple[DataFrame, DataFrame]:
-    """The points with their ``cluster``, and the clusters' description.
+def _k_means(points: DataFrame, count: int, k: int) -> DataFrame:
+    """The ``cluster_id`` and ``distance`` of each direction.
 
     MLlib may stop early or leave a cluster empty. Its result is checked, and such a run is
     repeated from another start and with a tighter tolerance.
     """
-    points = points.withColumn("features", array_to_vector("vector"))
+    width = vector_width(points)
     # The start is sampled per partition. This layout makes it depend on the points alone.
-    tasks = math.ceil(count / _POINTS_PER_TASK)
-    laid_out = points.repartition(tasks, "first_word").sortWithinPartitions("first_word")
+    points = (
+        points.repartition(math.ceil(count / _POINTS_PER_TASK), "first_word")
+        .sortWithinPartitions("first_word")
+        .withColumn("features", array_to_vector("vector"))
+    )
     for attempt in range(_ATTEMPTS):
         k_means = KMeans(
             weightCol="copies",
@@ -64,10 +63,14 @@ def _k_means(points: DataFrame, count: int, k: int, width: int) -> tuple[DataFra
             maxIter=200,
             seed=attempt,
         )
-        assigned = k_means.fit(laid_out).transform(points)
-        clusters = _describe(assigned, width)
-        if _is_settled(assigned, clusters, k):
-            return assigned, clusters
+        placed = materialize(_measured(k_means.fit(points).transform(points), width), "clusters")
+        found, cost, least_cost = placed.agg(
+            F.count_distinct("cluster_id"),
+            F.sum(F.col("distance") * F.col("copies")),
+            F.sum(F.col("least_distance") * F.col("copies")),
+        ).first()
+        if found == k and cost - least_cost <= MAX_GAIN * cost:
+            return placed
     raise RuntimeError(f"k-means found no {k} stable clusters in {_ATTEMPTS} attempts")
 
 
@@ -77,19 +80,17 @@ def product_clusters(vectors: DataFrame, k: int = CLUSTERS) -> DataFrame:
     Products of the same direction are clustered as one weighted point. If there are at most
     ``k`` directions, each is a cluster. Zero vectors are left out.
     """
-    width = vector_width(vectors)
-    products = unit_vectors(vectors, width)
-    directions = products.groupBy("vector").agg(
-        F.min("word").alias("first_word"), F.count("*").alias("copies")
+    products = unit_vectors(vectors)
+    directions = products.groupBy(*DIRECTION).agg(
+        F.min_by("vector", "word").alias("vector"),
+        F.min("word").alias("first_word"),
+        F.count("*").alias("copies"),
     )
     points = materialize(directions, "directions")
     count = points.count()
-    if count <= k:
-        assigned = points.withColumn("cluster", F.col("first_word"))
-        clusters = _describe(assigned, width)
+    if count > k:
+        placed = _k_means(points, count, k)
     else:
-        assigned, clusters = _k_means(points, count, k, width)
-    placed = lookup_join(assigned, clusters, ["cluster"]).select(
-        "vector", "cluster_id", squared_distance("mean", "vector").alias("distance")
-    )
-    return lookup_join(products, placed, ["vector"]).select("word", "cluster_id", "distance")
+        placed = points.withColumns({"cluster_id": F.col("first_word"), "distance": F.lit(0.0)})
+    placed = placed.select(*DIRECTION, "cluster_id", "distance")
+    return lookup_join(products, placed, DIRECTION).select("word", "cluster_id", "distance")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.functions.statistics import total
-from sessionscore.functions.vectors import cosine, l1_energy, scaled, vector_mean
+from sessionscore.functions.vectors import cosine, l1_energy, scaled, unit, vector_mean
 from sessionscore.learning.skipgram import descend, random_vector
 from sessionscore.operators.catalogue import vector_width, with_arrays
 from sessionscore.operators.events import clean_history, drop_null_sessions, identified_events
@@ -31,12 +31,12 @@ SEED = 17
 # What Word2Vec keeps per word besides its text and two float vectors: its place in a code tree.
 _WORD_OVERHEAD_BYTES = 450
 
-# Word2Vec averages what its tasks learn, which blurs the vectors if each task sees too little.
-_MIN_EVENTS_PER_TASK = 25_000
+# Word2Vec averages what its tasks learn, so each needs enough events to learn something.
+_MIN_EVENTS_PER_TASK = 10_000
 
-# Learning rates of the steps taken with joins: from random vectors, and from trained ones.
-_TRAINING_RATES = (8.0, 8.0, 8.0, 6.0, 4.0, 3.0, 2.0, 2.0)
-_REFRESH_RATES = (2.0, 2.0, 1.0)
+# Steps and learning rate of training with joins: from random vectors, and from trained ones.
+_FROM_SCRATCH = {"steps": 5, "rate": 6.0}
+_CONTINUED = {"steps": 2, "rate": 2.0}
 
 # In a refresh, a deployed vector counts as much as this many new co-occurrences.
 _DEPLOYED_INERTIA = 500.0
@@ -64,7 +64,7 @@ def train_embeddings(
     if model_bytes > EMBEDDING_MODEL_BYTES.get(spark):
         links = product_links(in_vocabulary(raw, vocabulary), context)
         start = vocabulary.withColumns({"vector": random_vector(size, seed), "inertia": F.lit(0.0)})
-        return descend(links, start, size, _TRAINING_RATES, seed).drop("inertia")
+        return descend(links, start, size, seed=seed, **_FROM_SCRATCH).drop("inertia")
 
     tasks = min(math.ceil(events / _MIN_EVENTS_PER_TASK), spark.sparkContext.defaultParallelism)
     word2vec = Word2Vec(
@@ -110,23 +110,23 @@ def refresh_embeddings(
     )
     start = products.withColumns(
         {
-            "vector": F.coalesce("old", scaled(random_vector(width, seed), F.lit(0.1))),
+            "vector": F.coalesce(unit("old"), scaled(random_vector(width, seed), F.lit(0.1))),
             "inertia": F.when(known, _DEPLOYED_INERTIA).otherwise(0.0),
         }
     )
     links = product_links(in_vocabulary(events, products), context)
-    trained = descend(links, start, width, _REFRESH_RATES, seed).withColumn(
+    trained = descend(links, start, width, seed=seed, **_CONTINUED).withColumn(
         "energy", F.coalesce(l1_energy("old"), F.lit(mean_energy))
     )
     factor = F.coalesce(F.try_divide(F.col("energy"), l1_energy("vector")), F.lit(1.0))
     status = F.when(~known, "added").when(F.isnull("events"), "unchanged").otherwise("updated")
-    return trained.withColumn("factor", F.explode(F.array(factor))).select(
+    return trained.select(
         "word",
         status.alias("status"),
         F.coalesce("events", F.lit(0)).alias("events"),
-        scaled("vector", F.col("factor")).alias("vector"),
+        scaled("vector", factor).alias("vector"),
         "energy",
-        cosine("vector", "old", width).alias("cosine_to_old"),
+        cosine("vector", "old").alias("cosine_to_old"),
     )
 
 

@@ -117,7 +117,7 @@ def _evaluate(design: DataFrame, size: int, trials: Sequence[list]) -> dict[int,
     """Scan the examples once, and sum up each model's loss and derivatives at all its trials."""
     logit = " + ".join(f"b[{i}] * x{i}" for i in range(size))
     sums = (
-        design.select("*", F.posexplode(array_literal(trials)[F.col("model")]).alias("trial", "b"))
+        design.select("*", F.posexplode(array_literal(trials, 3)[F.col("model")]).alias("trial", "b"))
         .selectExpr("*", f"side * ({logit}) AS margin", "exp(-abs(margin)) AS odds")
         .selectExpr(
             "*",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscore.learning import kernels
-from sessionscore.operators.catalogue import unit_vectors, vector_width
+from sessionscore.operators.catalogue import DIRECTION, unit_vectors
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.scratch import empty_table, materialize
 
@@ -45,7 +45,7 @@ def _cell_centres(members: DataFrame, count: int) -> np.ndarray:
 
 
 def _in_cells(products: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    return products.mapInArrow(
+    return products.select("word", "vector").mapInArrow(
         lambda batches: kernels.nearest_cells(batches, centres, probes),
         "word string, vector array<double>, cell int",
     )
@@ -111,11 +111,11 @@ def similar_products(
 
     About the share ``recall`` of them are among the true ``k`` nearest. Zero vectors are left out.
     """
-    products = materialize(unit_vectors(vectors, vector_width(vectors)), "directions")
+    products = materialize(unit_vectors(vectors), "directions")
     # Of products with one and the same direction, only the first k + 1 can be anyone's neighbours.
-    twin = F.row_number().over(Window.partitionBy("vector").orderBy("word"))
-    eligible = products.withColumn("twin", twin).where(F.col("twin") <= k + 1).drop("twin")
-    eligible = materialize(eligible, "eligible")
+    twin = F.row_number().over(Window.partitionBy(*DIRECTION).orderBy("word"))
+    eligible = products.withColumn("twin", twin).where(F.col("twin") <= k + 1)
+    eligible = materialize(eligible.select("word", "vector"), "eligible")
     count = eligible.count()
     if count < 2:
         return _best(empty_table(vectors.sparkSession, _MATCHES), k)

@@ -2,22 +2,21 @@
 
 MLlib's Word2Vec holds the whole vocabulary in one process and always starts afresh. Here the
 vectors stay a table, so training can continue from given vectors and has no limit on their
-number. A product uses the same vector as a word and as a context. The model is that
-``sigmoid(u . v)`` tells real neighbours from random ones.
+number. The model is that ``sigmoid(u . v)`` tells real neighbours from random ones. A product
+uses the same vector as a word and as a context, and keeps it at length 1, which makes steps safe
+that are so large that a handful is enough.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscore.functions.scoring import sigmoid
-from sessionscore.functions.vectors import dot, vector_sum
+from sessionscore.functions.vectors import dot, scaled, unit, vector_sum
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.scratch import materialize
 
 # Each product is contrasted with this many random ones, out of a pool drawn by traffic.
-NEGATIVES = 16
+NEGATIVES = 32
 NOISE_POOL = 16_384
 
 _HASH_RANGE = 2**40
@@ -54,9 +53,9 @@ def _labelled_pairs(links: DataFrame, seed: int) -> DataFrame:
 
 
 def descend(
-    links: DataFrame, start: DataFrame, width: int, rates: Sequence[float], seed: int
+    links: DataFrame, start: DataFrame, width: int, steps: int, rate: float, seed: int
 ) -> DataFrame:
-    """Improve vectors by one gradient step over all links per learning rate.
+    """Improve vectors by gradient steps, each over all links.
 
     ``start`` has ``word``, ``vector`` and ``inertia``; other columns are carried along. A word's
     gradient is divided by the weight of its links plus its inertia, so rare and popular products
@@ -64,10 +63,10 @@ def descend(
     """
     pairs = materialize(_labelled_pairs(materialize(links, "links"), seed), "pairs")
     vectors = materialize(start, "vectors")
-    for rate in rates:
+    for _ in range(steps):
         own = vectors.select("word", "vector")
         other = own.toDF("neighbour", "context")
-        error = F.col("label") - sigmoid(dot("vector", "context", width))
+        error = F.col("label") - sigmoid(dot("vector", "context"))
         gradients = (
             lookup_join(lookup_join(pairs, other, ["neighbour"]), own, ["word"])
             .withColumn("error", error * F.col("weight"))
@@ -77,10 +76,12 @@ def descend(
                 (F.sum("weight") / 2).alias("evidence"),
             )
         )
-        pace = rate / (F.col("evidence") + F.col("inertia"))
-        moved = F.zip_with("vector", "gradient", lambda x, slope: x + slope * pace)
-        stepped = vectors.join(gradients, "word", "left").withColumn(
-            "vector", F.coalesce(moved, "vector")
+        change = scaled("gradient", rate / (F.col("evidence") + F.col("inertia")))
+        moved = F.zip_with("vector", change, lambda x, dx: x + dx)
+        stepped = (
+            vectors.join(gradients, "word", "left")
+            .withColumn("vector", F.coalesce(moved, "vector"))
+            .withColumn("vector", unit("vector"))
         )
         vectors = materialize(stepped.select(*start.columns), "vectors")
     return vectors

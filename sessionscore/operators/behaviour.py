@@ -16,6 +16,7 @@ from sessionscore.operators.events import (
     is_type,
 )
 from sessionscore.operators.features import session_minutes
+from sessionscore.operators.skew import lookup_join
 
 HESITANT_VIEWS = 2
 
@@ -112,7 +113,7 @@ def semantic_drift(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     return (
         minutes.withColumn("previous_start", F.lag("window_start").over(in_order))
         .withColumn("previous", F.lag("centre").over(in_order))
-        .withColumn("similarity", cosine("centre", "previous", width))
+        .withColumn("similarity", cosine("centre", "previous"))
         .drop("centre", "previous")
     )
 
@@ -123,15 +124,16 @@ def session_embeddings(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     ``focus`` is 1 if all of them point the same way and falls as they spread.
     """
     width = vector_width(vectors)
-    events = attach_vectors(exclude_purchases(drop_null_sessions(raw)), vectors)
+    products = vectors.select(F.col("word").alias("product_id"), "vector", length("vector").alias("norm"))
     sessions = (
-        events.withColumn("weight", action_weight("event_type"))
+        lookup_join(exclude_purchases(drop_null_sessions(raw)), products, ["product_id"])
+        .withColumn("weight", action_weight("event_type"))
         .groupBy("user_session")
         .agg(
             F.sum("weight").alias("total_weight"),
-            vector_mean("prod_vec", width, "weight").alias("embedding"),
-            (F.sum(length("prod_vec", width) * F.col("weight")) / F.sum("weight")).alias("reach"),
+            vector_mean("vector", width, "weight").alias("embedding"),
+            (F.sum(F.col("norm") * F.col("weight")) / F.sum("weight")).alias("mean_norm"),
         )
     )
-    focus = F.try_divide(length("embedding", width), F.col("reach"))
-    return sessions.withColumn("focus", focus).drop("reach")
+    focus = F.try_divide(length("embedding"), F.col("mean_norm"))
+    return sessions.withColumn("focus", focus).drop("mean_norm")

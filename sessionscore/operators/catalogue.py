@@ -4,7 +4,10 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.vectors import embedding_array, l1_energy, length
+from sessionscore.functions.vectors import embedding_array, l1_energy, length, unit
+
+# Two independent hashes that together identify a unit vector. Arrays are slow keys in Spark.
+DIRECTION = ("direction_high", "direction_low")
 
 
 def vector_width(vectors: DataFrame) -> int:
@@ -32,7 +35,7 @@ def product_energies(vectors: DataFrame, name: str = "product_energy") -> DataFr
     return with_energy(vectors).select("word", "energy").toDF("product_id", name)
 
 
-def unit_vectors(vectors: DataFrame, width: int) -> DataFrame:
-    """Vectors scaled to Euclidean length 1. Zero vectors have no direction and are left out."""
-    measured = vectors.withColumn("norm", length("vector", width)).where(F.col("norm") > 0)
-    return measured.select("word", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Vectors scaled to length 1, with their `DIRECTION`. Zero vectors have none and go."""
+    units = vectors.where(length("vector") > 0).select("word", unit("vector").alias("vector"))
+    return units.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in DIRECTION})

@@ -50,6 +50,10 @@ def exclude_purchases(events: DataFrame) -> DataFrame:
     return events.where(~is_type("purchase"))
 
 
+def _with_price(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("price_val", zero_fill(parse_price("price")))
+
+
 def typed_events(raw: DataFrame) -> DataFrame:
     """Add ``event_ts``, null for a bad time, and ``price_val``, 0 for a bad price.
 
@@ -58,15 +62,15 @@ def typed_events(raw: DataFrame) -> DataFrame:
     """
     if "event_ts" in raw.columns:
         return raw
-    return raw.withColumns(
-        {"event_ts": parse_event_time("event_time"), "price_val": zero_fill(parse_price("price"))}
-    )
+    return _with_price(raw.withColumn("event_ts", parse_event_time("event_time")))
 
 
 def timed_events(raw: DataFrame) -> DataFrame:
     """Typed events with a valid time."""
-    typed = typed_events(raw).withColumn("event_ts", _evaluated_once(F.col("event_ts")))
-    return typed.where(F.isnotnull("event_ts"))
+    if "event_ts" not in raw.columns:
+        time = _evaluated_once(parse_event_time("event_time"))
+        raw = _with_price(raw.withColumn("event_ts", time))
+    return raw.where(F.isnotnull("event_ts"))
 
 
 def identified_events(raw: DataFrame) -> DataFrame:

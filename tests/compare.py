@@ -1,6 +1,8 @@
 """Comparison of result rows, regardless of their order and of float noise."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -70,3 +72,9 @@ def assert_matches_sql(table: DataFrame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
     assert table.columns == columns
     assert_same_rows(rows(table), expected)
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
