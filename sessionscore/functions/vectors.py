@@ -55,6 +55,11 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
+def compiled_dot(left: str, right: str, width: int) -> Column:
+    """`dot` written out term by term. Spark compiles this, whereas it interprets lambdas."""
+    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(width)))
+
+
 def length(vector: ColumnOrName) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))

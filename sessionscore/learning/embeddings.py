@@ -31,6 +31,9 @@ SEED = 17
 # What Word2Vec keeps per word besides its text and two float vectors: its place in a code tree.
 _WORD_OVERHEAD_BYTES = 450
 
+# Word2Vec counts words in 32 bits, which a best seller's events can overflow.
+_MAX_WORD_EVENTS = 2**31 - 1
+
 # Word2Vec averages what its tasks learn, so each needs enough events to learn something.
 _MIN_EVENTS_PER_TASK = 10_000
 
@@ -57,11 +60,12 @@ def train_embeddings(
     spark = raw.sparkSession
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
     word_bytes = F.octet_length("word") + _WORD_OVERHEAD_BYTES + 8 * size
-    events, model_bytes = vocabulary.agg(total("events"), total(word_bytes)).first()
+    sizes = vocabulary.agg(total("events"), F.max("events"), total(word_bytes))
+    events, most_events, model_bytes = sizes.first()
     if not events:
         return empty_table(spark, "word string, events bigint, vector array<double>")
 
-    if model_bytes > EMBEDDING_MODEL_BYTES.get(spark):
+    if model_bytes > EMBEDDING_MODEL_BYTES.get(spark) or most_events > _MAX_WORD_EVENTS:
         links = product_links(in_vocabulary(raw, vocabulary), context)
         start = vocabulary.withColumns({"vector": random_vector(size, seed), "inertia": F.lit(0.0)})
         return descend(links, start, size, seed=seed, **_FROM_SCRATCH).drop("inertia")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscore.functions.scoring import sigmoid
-from sessionscore.functions.vectors import dot, scaled, unit, vector_sum
+from sessionscore.functions.vectors import compiled_dot, scaled, unit, vector_sum
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def descend(
     for _ in range(steps):
         own = vectors.select("word", "vector")
         other = own.toDF("neighbour", "context")
-        error = F.col("label") - sigmoid(dot("vector", "context"))
+        error = F.col("label") - sigmoid(compiled_dot("vector", "context", width))
         gradients = (
             lookup_join(lookup_join(pairs, other, ["neighbour"]), own, ["word"])
             .withColumn("error", error * F.col("weight"))

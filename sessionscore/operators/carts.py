@@ -39,17 +39,16 @@ def per_second(activity: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_carts(activity: DataFrame, patience: timedelta = CART_PATIENCE) -> DataFrame:
+def abandoned_carts(seconds: DataFrame, patience: timedelta = CART_PATIENCE) -> DataFrame:
     """The cartings without a resolution from their own second up to their ``deadline``.
 
     One backward scan finds each carting's next resolution; no carting is paired with all of
-    them. The scan sees at most one row per second, however often an item is carted.
+    them. It goes over `per_second` rows, so it stays short however often an item is carted.
     """
     backwards = Window.partitionBy(*_ITEM).orderBy(F.desc("event_ts"))
     resolved_at = F.min(F.when(F.col("resolved"), F.col("event_ts"))).over(backwards)
     return (
-        per_second(activity)
-        .withColumns({"resolved_at": resolved_at, "deadline": shifted("event_ts", patience)})
+        seconds.withColumns({"resolved_at": resolved_at, "deadline": shifted("event_ts", patience)})
         .where(F.isnotnull("price_val"))
         .where(F.isnull("resolved_at") | (F.col("resolved_at") > F.col("deadline")))
         .select(*_ITEM, F.col("event_ts").alias("carted_at"), "deadline", "price_val")

@@ -79,13 +79,21 @@ def is_feature_event() -> Column:
 
 
 def window_features(
-    events: DataFrame, size: timedelta = WINDOW, also_by: Sequence[Column] = ()
+    events: DataFrame,
+    size: timedelta = WINDOW,
+    also_by: Sequence[Column] = (),
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
-    """Features of scorable events per tumbling window and session; null is one session."""
+    """Features of scorable events per tumbling window and session; null is one session.
+
+    ``also_by`` adds grouping keys, and ``greatest`` names columns whose maximum is kept.
+    """
     start = window_start("event_ts", size).alias("window_start")
-    sums = events.groupBy(*also_by, start, "user_session").agg(*feature_sums())
+    maxima = (F.max(name).alias(name) for name in greatest)
+    sums = events.groupBy(*also_by, start, "user_session").agg(*feature_sums(), *maxima)
     end = shifted("window_start", size).alias("window_end")
-    return sums.select("window_start", end, "user_session", "cart_value", "depth", "energy")
+    features = ("cart_value", "depth", "energy")
+    return sums.select("window_start", end, "user_session", *features, *greatest)
 
 
 def window_interactions(events: DataFrame, size: timedelta = WINDOW) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionscore.operators.events import clean_history, drop_null_products
 from sessionscore.operators.skew import lookup_join, with_previous, with_running
+from sessionscore.sources.scratch import materialize
 
 # Embedding training: the rows a product needs, and how many places apart two products are near.
 MIN_COUNT = 2
@@ -94,7 +95,8 @@ def product_context_pairs(
     raw: DataFrame, context: int = CONTEXT, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """How often, and in how many sessions, two vocabulary products are near each other."""
-    pairs = nearby_pairs(in_vocabulary(raw, product_vocabulary(raw, min_count)), context)
+    vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
+    pairs = nearby_pairs(in_vocabulary(raw, vocabulary), context)
     return (
         pairs.groupBy("product_a", "product_b", *_SESSION)
         .count()

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, STREAM_SALTS
 from sessionscore.sources.scratch import materialize
 
-# A key outside the largest thousand holds under a thousandth of the rows, and needs no splitting.
-MAX_HOT_KEYS = 1_000
+# Key sizes are estimated from a sample in which the smallest hot key has about this many rows.
+_SAMPLED_PER_HOT_KEY = 200
 
-# The keys of a stream cannot be counted ahead, so each is spread over this many tasks.
-STREAM_SALTS = 16
+# Slices are dealt to tasks by hash, which comes out even only if there are several per task.
+_SLICES_PER_TASK = 4
 
 # Rows in memory are taken to be at most this many times larger than in compressed files.
 _FILE_EXPANSION = 16
@@ -26,14 +26,20 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of oversized keys; None if there are no such keys.
+    """A condition that holds for the rows of hot keys; None if there are no such keys.
 
-    Keys are compared by hash. A collision only treats an ordinary key as a hot one.
+    A key is hot if it has over `HOT_KEY_ROWS` rows and would fill over half of an average shuffle
+    partition, so there are fewer than two per partition. Sizes are estimates and keys are compared
+    by hash. A key that is misjudged takes the other way through the plan, to the same result.
     """
+    least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+    most_keys = 2 * SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    fraction = _SAMPLED_PER_HOT_KEY / max(least_rows, _SAMPLED_PER_HOT_KEY)
     key = F.xxhash64(*keys) if keys else F.lit(0)
-    counts = rows.groupBy(key.alias("key")).count()
-    oversized = counts.where(F.col("count") > HOT_KEY_ROWS.get(rows.sparkSession))
-    hot = [row.key for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts = rows.select(key.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
+    threshold = max(least_rows * fraction, largest.pop(None, 0) / most_keys)
+    hot = [value for value, count in largest.items() if count > threshold]
     return key.isin(hot) if hot else None
 
 
@@ -70,7 +76,7 @@ def lookup_join(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS)
+        salts = F.lit(STREAM_SALTS.get(facts.sparkSession))
     elif (hot := hot_key_filter(facts, keys)) is not None:
         salts = F.when(hot, SHUFFLE_PARTITIONS.get(facts.sparkSession)).otherwise(1)
     else:
@@ -98,11 +104,12 @@ def _scan_in_order(
     if hot is None:
         return rows.withColumn(name, scan(Window.partitionBy(*keys).orderBy(*order)))
 
+    count = _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession)
     # The input partition breaks ties, so that even a flood of identical rows is divided.
     ranged = (
         rows.where(hot)
         .withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys, *order, "_slice")
+        .repartitionByRange(count, *keys, *order, "_slice")
     )
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")

@@ -10,6 +10,7 @@ from sessionscore.sources.recorded import follow_table, read_table, read_tables
 from sessionscore.sources.replay import replay_ranges
 from sessionscore.sources.scratch import materialize, scratch_folder
 from sessionscore.streaming import alerts, attribution, monitors, online
+from sessionscore.streaming.runtime import NO_PAUSE
 
 ESCALATION_ALERTS_SQL = f"""
 SELECT user_session, intent_bucket, batch_id, window_start, intent_score,
@@ -87,8 +88,7 @@ def live_bucket_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bucket mix of final decisions, updated increment by increment."""
     path = scratch_folder(spark, "bucket-mix")
     log = replay_ranges(read_table(spark, data_dir, "decision_log"), F.col("batch_id"))
-    for _ in log:
-        monitors.write_bucket_mix(log.stream(), path).awaitTermination()
+    log.play(monitors.write_bucket_mix(log.stream(), path, NO_PAUSE))
     return monitors.read_bucket_mix(spark, path)
 
 

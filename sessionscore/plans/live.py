@@ -21,11 +21,19 @@ from sessionscore.sources.recorded import (
     publish_recorded_models,
     read_table,
     read_tables,
+    read_weights,
+)
+from sessionscore.sources.replay import (
+    Replay,
+    replay_csv,
+    replay_deliveries,
+    replay_lines,
+    replay_ranges,
 )
-from sessionscore.sources.replay import replay_csv, replay_deliveries, replay_lines, replay_ranges
 from sessionscore.sources.schemas import BRONZE, DECISION, GOLD
 from sessionscore.sources.scratch import empty_table, scratch_folder
 from sessionscore.streaming import late, layers, scoring, visits
+from sessionscore.streaming.runtime import NO_PAUSE
 
 # The name under which the preset weights are saved and stamped on decisions.
 PRESET_VERSION = "preset"
@@ -42,6 +50,10 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_vectors")
 
 
+def _traffic(spark: SparkSession, data_dir: str) -> Replay:
+    return replay_deliveries(read_table(spark, data_dir, "stream_events").drop("arrived_at"))
+
+
 def _gold(spark: SparkSession, lake: Lakehouse, schema: str = GOLD) -> DataFrame:
     """The changelog that a backtest wrote; empty if there was nothing to score."""
     return layers.gold_table(spark, lake.gold, schema).read()
@@ -84,11 +96,9 @@ GOLD_CHANGELOG_SQL = f"SELECT delivery, {sql.DECISION} FROM {sql.decided(_REVISI
 
 def gold_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that gold receives as the deliveries arrive one by one."""
-    lake, traffic = _new_lake(spark), replay_deliveries(read_table(spark, data_dir, "stream_events"))
-    updates = scoring.score_updates(traffic.stream(), _vectors(spark, data_dir), PRESET)
-    for delivery in traffic:
-        marked = updates.withColumn("delivery", F.lit(delivery))
-        layers.write_gold(marked, lake.gold, PRESET_VERSION).awaitTermination()
+    lake, traffic, vectors = _new_lake(spark), _traffic(spark, data_dir), _vectors(spark, data_dir)
+    updates = scoring.score_updates(traffic.stream(), vectors, PRESET, greatest=["delivery"])
+    traffic.play(layers.write_gold(updates, lake.gold, PRESET_VERSION, NO_PAUSE))
     return _gold(spark, lake, f"delivery int, {DECISION}").drop("batch_id")
 
 
@@ -145,11 +155,12 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final decisions when the proposed model takes over from the deployed one midway."""
     lake, store = _new_lake(spark), publish_recorded_models(spark, data_dir, DEPLOYED, PROPOSED)
     if store.versions() == [DEPLOYED, PROPOSED]:
-        traffic = replay_deliveries(read_table(spark, data_dir, "stream_events"))
-        for delivery in traffic:
-            model = store.load(DEPLOYED if delivery <= LAST_DEPLOYED_DELIVERY else PROPOSED)
+        traffic = _traffic(spark, data_dir)
+        early = [delivery for delivery in traffic.waiting() if delivery <= LAST_DEPLOYED_DELIVERY]
+        for version, deliveries in ((DEPLOYED, early), (PROPOSED, None)):
+            model = store.load(version)
             updates = scoring.score_updates(traffic.stream(), model.vectors, model.weights)
-            layers.write_gold(updates, lake.gold, model.version).awaitTermination()
+            traffic.play(layers.write_gold(updates, lake.gold, version, NO_PAUSE), deliveries)
     return final_decisions(_gold(spark, lake)).select(
         *DECISION_KEY, "model_version", "depth", "cart_value", "energy", "intent_score"
     )
@@ -163,8 +174,9 @@ def train_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     history, traffic = read_tables(spark, data_dir, "event_history", "stream_events")
     lake = _new_lake(spark)
     inbox, model_dir = f"{lake.root}/inbox", f"{lake.root}/models"
+    summary = run_training(spark, replay_csv(history), model_dir, multiline=True).first()
     weights = None
-    if run_training(spark, replay_csv(history), model_dir, multiline=True).first().log_loss is not None:
+    if summary.log_loss is not None:
         weights = ModelStore(spark, model_dir).load_weights(DEFAULT_VERSION)
         project_events(traffic).write.json(inbox)
         run_medallion(spark, inbox, lake, model_dir)
@@ -185,7 +197,7 @@ FROM {sql.scorable(sql.with_lateness("stream_events"))} WHERE late
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive too late to be scored, captured delivery by delivery."""
     path, vectors = scratch_folder(spark, "late"), _vectors(spark, data_dir)
-    traffic = replay_deliveries(read_table(spark, data_dir, "stream_events"))
+    traffic = _traffic(spark, data_dir)
     for _ in traffic:
         late.write_late_events(traffic.stream(), vectors, path).awaitTermination()
     return late.read_late_events(spark, path, f"delivery int, {BRONZE}")
@@ -201,10 +213,9 @@ WHERE window_start + INTERVAL 11 MINUTE <= (
 def closed_window_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision once, emitted when its minute closes."""
     path = scratch_folder(spark, "closed")
-    traffic = replay_deliveries(read_table(spark, data_dir, "stream_events"))
+    traffic = _traffic(spark, data_dir)
     updates = scoring.score_updates(traffic.stream(), _vectors(spark, data_dir), PRESET)
-    for _ in traffic:
-        scoring.write_closed_decisions(updates, path).awaitTermination()
+    traffic.play(scoring.write_closed_decisions(updates, path, NO_PAUSE))
     return scoring.read_closed_decisions(spark, path)
 
 
@@ -256,11 +267,11 @@ FROM {sql.decided(sql.training_examples("stream_events"), sql.weights(DEPLOYED))
 
 def running_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's live whole-session score under the deployed model, across a restart."""
-    path, store = scratch_folder(spark, "sessions"), publish_recorded_models(spark, data_dir, DEPLOYED)
-    if store.versions():
-        model = store.load(DEPLOYED)
+    path = scratch_folder(spark, "sessions")
+    vectors, weights = _vectors(spark, data_dir), read_weights(spark, data_dir, DEPLOYED)
+    if weights:
         traffic = replay_ranges(read_table(spark, data_dir, "stream_events"), F.col("delivery"), 2)
         for _ in traffic:
-            query = scoring.write_session_scores(traffic.stream(), model.vectors, model.weights, path)
+            query = scoring.write_session_scores(traffic.stream(), vectors, weights[DEPLOYED], path)
             query.awaitTermination()
     return scoring.read_session_scores(spark, path)

@@ -1,10 +1,11 @@
 """Replay of recorded rows as files that arrive in order, to backtest the incremental jobs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sessionscore.sources import files
@@ -24,15 +25,31 @@ class Replay:
     def inbox(self) -> str:
         return f"{self.folder}/inbox"
 
+    def waiting(self) -> list[int]:
+        """The steps that have not arrived yet, ascending."""
+        return files.numbered(self.spark, f"{self.folder}/waiting", "step")
+
+    def deliver(self, step: int) -> None:
+        """Let all files of a step arrive at once."""
+        files.publish(self.spark, f"{self.folder}/waiting/step={step}", f"{self.inbox}/{step}")
+
     def __iter__(self) -> Iterator[int]:
-        waiting = f"{self.folder}/waiting"
-        for step in files.numbered(self.spark, waiting, "step"):
-            files.publish(self.spark, f"{waiting}/step={step}", f"{self.inbox}/{step}")
+        for step in self.waiting():
+            self.deliver(step)
             yield step
 
     def deliver_all(self) -> list[int]:
         return list(self)
 
+    def play(self, query: StreamingQuery, steps: Iterable[int] | None = None) -> None:
+        """Deliver steps, by default all, to a running query as one batch each, and then stop it."""
+        try:
+            for step in self.waiting() if steps is None else steps:
+                self.deliver(step)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
     def stream(self) -> DataFrame:
         """Follow the Parquet steps as they arrive."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)

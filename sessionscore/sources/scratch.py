@@ -1,6 +1,5 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from collections.abc import Iterable, Mapping
 
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionscore-"))
     return context.getCheckpointDir()

@@ -90,24 +90,25 @@ def write_abandoned_cart_alerts(
     """Alert on each carting that is neither bought nor removed within ``patience``.
 
     A carting is judged once, when its deadline is more than ``lateness`` behind the newest
-    event. Only the cart activity that is still to be judged is carried to the next batch.
+    event. A batch stores only the cart activity that earlier batches have not judged.
     """
     spark = raw.sparkSession
     outbox = _outbox(spark, path, ABANDONED_CARTS)
     pending = CarriedState(spark, f"{path}/pending", CART_ACTIVITY)
 
     def is_judged(time: str, clock: int | None) -> Column:
-        return F.coalesce(F.col(time) < shifted(clock_time(clock), -lateness - patience), F.lit(False))
+        horizon = shifted(clock_time(clock), -lateness - patience)
+        return F.coalesce(F.col(time) < horizon, F.lit(False))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         events = identified_events(batch)
         earlier_clock = pending.notes(before=batch_id).get("clock")
         clock = advance_clock(earlier_clock, events)
-        in_time = cart_activity(events).where(~is_judged("event_ts", earlier_clock))
-        activity = pending.rows(before=batch_id).unionByName(in_time)
-        due = abandoned_carts(activity, patience).where(is_judged("carted_at", clock))
-        outbox.append(due, batch_id)
-        pending.save(batch_id, per_second(activity.where(~is_judged("event_ts", clock))), clock=clock)
+        activity = pending.rows(before=batch_id).unionByName(cart_activity(events))
+        unjudged = activity.where(~is_judged("event_ts", earlier_clock))
+        pending.save(batch_id, per_second(unjudged), clock=clock)
+        abandoned = abandoned_carts(pending.rows(before=batch_id + 1), patience)
+        outbox.append(abandoned.where(is_judged("carted_at", clock)), batch_id)
 
     return for_each_batch(raw, judge, path, interval)
 

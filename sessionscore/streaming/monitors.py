@@ -111,26 +111,23 @@ def write_heavy_sessions(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         notes = counters.notes(before=batch_id)
-        largest = (
+        # The rollup adds the sum of all counts as the row without a session.
+        largest = dict(
             counters.rows(before=batch_id)
             .select("user_session", "events")
             .unionByName(batch.withColumn("events", F.lit(1)))
-            .groupBy("user_session")
+            .rollup("user_session")
             .agg(F.sum("events").alias("events"))
             .orderBy(F.desc("events"))
-            .take(capacity + 1)
+            .take(capacity + 2)
         )
-        cut = largest[capacity].events if len(largest) > capacity else 0
-        totals = {
-            "total_events": notes.get("total_events", 0) + batch.count(),
-            "undercount": notes.get("undercount", 0) + cut,
-        }
-        kept = (
-            {"user_session": session, "events": events - cut, **totals}
-            for session, events in largest
-            if events > cut
-        )
-        counters.save(batch_id, small_table(spark, kept, _COUNTERS), **totals)
+        total_events = notes.get("discarded", 0) + largest.pop(None, 0)
+        cut = min(largest.values()) if len(largest) > capacity else 0
+        kept = {session: events - cut for session, events in largest.items() if events > cut}
+        totals = {"total_events": total_events, "undercount": notes.get("undercount", 0) + cut}
+        rows = ({"user_session": session, "events": n, **totals} for session, n in kept.items())
+        discarded = total_events - sum(kept.values())
+        counters.save(batch_id, small_table(spark, rows, _COUNTERS), discarded=discarded, **totals)
 
     return for_each_batch(drop_null_sessions(raw).select("user_session"), count, path, interval)
 

@@ -7,13 +7,17 @@ starting it again with the same folder continues where it stopped.
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sessionscore.sources import files
 
+# The interval of a query that starts each batch as soon as there is data for it.
+NO_PAUSE = "0 seconds"
+
 _PREFIX = "spark.sql.streaming"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
@@ -71,3 +75,21 @@ def for_each_batch(
     """Hand each batch's new or changed rows to a function, which may get a batch twice."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return _start(stream.sparkSession, writer, path, interval)
+
+
+@contextmanager
+def query_group(wait: bool) -> Iterator[list[StreamingQuery]]:
+    """A list for queries that belong together: on any error, all of them are stopped.
+
+    With ``wait``, leaving the block waits until they have finished.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        yield queries
+        if wait:
+            for query in queries:
+                query.awaitTermination()
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise

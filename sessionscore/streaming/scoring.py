@@ -1,5 +1,6 @@
 """Stateful scoring of a stream of raw events. State is three numbers per open key."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,15 +50,17 @@ def score_updates(
     weights: Weights,
     size: timedelta = WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """The stream of decisions per window and session, each over the key's events so far.
 
     An event revises its window until that ends ``lateness`` or more before the newest time of
-    the earlier batches. After that it is dropped.
+    the earlier batches. After that it is dropped. ``greatest`` names columns of the events, such
+    as an arrival time, whose maximum each decision carries.
     """
     events = attach_energy(watermark_events(raw, lateness), vectors)
-    features = window_features(events, size, also_by=[_open_window(size)])
-    return with_decision(features, weights).select(*DECISION_COLUMNS, "energy")
+    features = window_features(events, size, [_open_window(size)], greatest)
+    return with_decision(features, weights).select(*DECISION_COLUMNS, "energy", *greatest)
 
 
 def write_closed_decisions(
