@@ -7,13 +7,12 @@ times, so pass a stored table.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.functions.scoring import Weights, intent_logit, log_loss, sigmoid
 from sessionscore.functions.statistics import area_under_curve, stable_draw, total
+from sessionscore.functions.vectors import array_literal, dot
 from sessionscore.learning.logistic import SESSION_TERMS, Fit, fit_model, fit_models
 from sessionscore.operators.evaluation import is_purchase_outcome
 from sessionscore.operators.events import is_type
@@ -51,16 +50,8 @@ def with_probability(examples: DataFrame, weights: Weights | None) -> DataFrame:
 
 
 def train_intent_model(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Fit:
-    """The routine fit: MLlib's unpenalised logistic regression on a fixed budget of iterations."""
-    count, positives = examples.agg(F.count("*"), total("label")).first()
-    if not 0 < positives < count:
-        return Fit(count, positives)
-    assembler = VectorAssembler(inputCols=list(SESSION_TERMS.values()), outputCol="inputs")
-    regression = LogisticRegression(featuresCol="inputs", maxIter=max_iterations)
-    model = regression.fit(assembler.transform(examples))
-    slopes = dict(zip(SESSION_TERMS, model.coefficients.toArray().tolist()))
-    weights = Weights(intercept=model.intercept, **slopes)
-    return Fit(count, positives, weights, mean_log_loss(examples, weights))
+    """The routine fit: unpenalised logistic regression on a fixed budget of iterations."""
+    return fit_model(examples, max_steps=max_iterations)
 
 
 def coefficient_table(examples: DataFrame) -> DataFrame:
@@ -135,21 +126,24 @@ def tune_cart_weight(
         for name, kind in energy_of.items()
     ]
     fold = stable_draw(F.lit("fold"), "user_session", folds).alias("fold")
-    sessions = training_examples(raw, vectors, *parts).select(fold, *energy_of, "cart_value", "label")
+    sessions = training_examples(raw, vectors, *parts)
 
     plan = [(weight, held_out) for weight in cart_weights for held_out in range(folds + 1)]
-    variants = F.array(*(F.struct(*map(F.lit, (n, *variant))) for n, variant in enumerate(plan)))
+    variants = F.posexplode(array_literal(plan, 2)).alias("model", "variant")
     examples = (
-        materialize(sessions, "examples")
-        .select("*", F.inline(variants).alias("model", "cart_weight", "held_out"))
+        materialize(sessions.select(fold, *energy_of, "cart_value", "label"), "examples")
+        .select("*", variants)
+        .withColumns({"cart_weight": F.col("variant")[0], "held_out": F.col("variant")[1]})
         .withColumn("energy", F.col("other_energy") + F.col("cart_weight") * F.col("cart_energy"))
     )
     held_out = F.col("fold") == F.col("held_out")
     fits = fit_models(examples.where(~held_out), len(plan))
 
     # A fold whose training sessions all have one label has no model, and predicts even odds.
-    logits = F.array(*(F.coalesce(_logit(fit.weights), F.lit(0.0)) for fit in fits))
-    tested = examples.where(held_out).withColumn("logit", logits[F.col("model")])
+    fitted = [fit.weights or Weights(0.0, 0.0, 0.0) for fit in fits]
+    own = array_literal([(w.intercept, w.cart_price_w, w.energy_w) for w in fitted], 2)
+    logit = dot(own[F.col("model")], F.array(F.lit(1.0), "cart_value", "energy"))
+    tested = examples.where(held_out).withColumn("logit", logit)
     cv_losses = dict(tested.groupBy("cart_weight").agg(F.avg(log_loss("logit", "label"))).collect())
     best = min(sorted(cv_losses), key=lambda weight: round(cv_losses[weight], 12), default=None)
 

@@ -1,13 +1,14 @@
 """Logistic regression to the exact optimum, for many models at once.
 
-Model comparisons need the best possible weights, and unscaled session features have outliers
-that slow gradient methods down. Newton's method is not bothered by scale. Each of its steps is
-one grouped sum over the examples, so all folds and variants share the same few scans, and only
-a handful of numbers per model leave the cluster.
+A session id that many shoppers share has features a million times the usual ones. MLlib's solver
+scales by the standard deviation, which such an outlier dominates, and then stalls far from the
+optimum. Newton's method is not bothered by scale. Each of its steps is one grouped sum over the
+examples, so all folds and variants share the same scans. It starts from the optimum of a coarse
+histogram of the examples, which leaves only about three such steps.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,16 @@ from sessionscore.functions.vectors import array_literal
 SESSION_TERMS = {"energy_w": "energy", "cart_price_w": "cart_value"}
 WINDOW_TERMS = {"depth_w": "depth", **SESSION_TERMS}
 
-MAX_SCANS = 60
+# The most steps over the examples, and over their histogram, where a step costs next to nothing.
+MAX_STEPS = 60
+_MAX_HISTOGRAM_STEPS = 400
+
+# A price beyond the range of 32-bit floats is read as infinite. It counts as the end of that range.
+_LARGEST_PRICE = float(np.finfo(np.float32).max)
+
+# The histogram's bins widen by two thirds each. The outermost take all below -27 and over 10**8.
+_BINS_PER_E_FOLD = 2
+_FIRST_BIN, _LAST_BIN = -9, 38
 
 # Far from the optimum, these multiples of the Newton step are tried in the same scan.
 _STEP_LENGTHS = (1.0, 0.25, 4.0)
@@ -83,6 +93,7 @@ class _Search:
     converged: bool = False
 
     def advance(self, points: Sequence[_Point]) -> None:
+        """Move to the best of the evaluated trials, or shorten the step if none is a gain."""
         least = min(point.loss for point in points)
         if self.best and least > self.best.loss * (1 + _LOSS_NOISE):
             self.damping /= 16
@@ -100,6 +111,65 @@ class _Search:
             self.trials = [origin + step * self.damping * length for length in lengths]
 
 
+@dataclass(frozen=True)
+class _Histogram:
+    """One model's examples as cells: each has a class (1 or -1), a size and mean inputs."""
+
+    sides: np.ndarray
+    sizes: np.ndarray
+    inputs: np.ndarray
+
+    def counts(self) -> tuple[int, int]:
+        """The numbers of examples and of positive ones."""
+        return int(self.sizes.sum()), int(self.sizes[self.sides > 0].sum())
+
+    def evaluate(self, coefficients: np.ndarray) -> _Point:
+        margins = self.sides * (self.inputs @ coefficients)
+        losses = np.logaddexp(0, -margins)
+        misses = self.sizes * np.exp(-np.logaddexp(0, margins))
+        slope = self.inputs.T @ (misses * self.sides)
+        information = (self.inputs.T * misses * np.exp(-losses)) @ self.inputs
+        return _Point(coefficients, self.sizes @ losses, slope, information)
+
+    def search(self, tolerance: float) -> _Search:
+        """A search that starts from this histogram's optimum, or else from the base rate."""
+        examples, positives = self.counts()
+        base_rate = np.zeros(self.inputs.shape[1])
+        base_rate[0] = math.log(positives / (examples - positives))
+        extent = np.abs(self.inputs).max(axis=0)
+        rough = _Search(extent, tolerance, [base_rate])
+        for _ in range(_MAX_HISTOGRAM_STEPS):
+            rough.advance([self.evaluate(trial) for trial in rough.trials])
+            if not rough.trials:
+                break
+        return _Search(extent, tolerance, [base_rate, rough.best.coefficients])
+
+
+def _design(examples: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Examples as ``model``, ``side`` (1 or -1) and finite inputs, of which ``x0`` is always 1."""
+    inputs = (
+        f"CASE WHEN isnan({name}) THEN 0D WHEN abs({name}) = double('inf') "
+        f"THEN sign({name}) * {_LARGEST_PRICE} ELSE {name} END AS x{i}"
+        for i, name in enumerate(features, start=1)
+    )
+    return examples.selectExpr("model", "2D * label - 1 AS side", "1D AS x0", *inputs)
+
+
+def _histograms(design: DataFrame, size: int) -> dict[int, _Histogram]:
+    """Scan the examples once, and sum each model's up in a fixed grid of logarithmic bins."""
+    inputs = [f"x{i}" for i in range(size)]
+    positions = (f"asinh({name}) * {_BINS_PER_E_FOLD}" for name in inputs[1:])
+    bins = (F.expr(f"floor(least(greatest({at}, {_FIRST_BIN}), {_LAST_BIN}))") for at in positions)
+    cells = (
+        design.groupBy("model", "side", *bins)
+        .agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in inputs))
+        .select("model", "side", "size", *inputs)
+    )
+    table = np.column_stack([column.to_numpy() for column in cells.toArrow().columns])
+    parts = {int(model): table[table[:, 0] == model] for model in np.unique(table[:, 0])}
+    return {model: _Histogram(part[:, 1], part[:, 2], part[:, 3:]) for model, part in parts.items()}
+
+
 def _derivative_sums(size: int) -> list[Column]:
     """Aggregates over the inputs ``x0``, ``x1``, ... and the ``margin`` of the true class."""
     slope = (f"sum(residual * x{i})" for i in range(size))
@@ -116,8 +186,9 @@ def _derivative_sums(size: int) -> list[Column]:
 def _evaluate(design: DataFrame, size: int, trials: Sequence[list]) -> dict[int, list[_Point]]:
     """Scan the examples once, and sum up each model's loss and derivatives at all its trials."""
     logit = " + ".join(f"b[{i}] * x{i}" for i in range(size))
+    own_trials = array_literal(trials, 3)[F.col("model")]
     sums = (
-        design.select("*", F.posexplode(array_literal(trials, 3)[F.col("model")]).alias("trial", "b"))
+        design.select("*", F.posexplode(own_trials).alias("trial", "b"))
         .selectExpr("*", f"side * ({logit}) AS margin", "exp(-abs(margin)) AS odds")
         .selectExpr(
             "*",
@@ -129,8 +200,8 @@ def _evaluate(design: DataFrame, size: int, trials: Sequence[list]) -> dict[int,
     )
     points: dict[int, list[_Point]] = {}
     for model, trial, loss, slope, information in sorted(sums.collect()):
-        point = _Point(trials[model][trial], loss, np.array(slope), np.reshape(information, (size, -1)))
-        points.setdefault(model, []).append(point)
+        derivatives = np.array(slope), np.reshape(information, (size, size))
+        points.setdefault(model, []).append(_Point(trials[model][trial], loss, *derivatives))
     return points
 
 
@@ -140,36 +211,25 @@ def fit_models(
     terms: Mapping[str, str] = SESSION_TERMS,
     start: Weights | None = None,
     tolerance: float = 1e-5,
+    max_steps: int = MAX_STEPS,
 ) -> list[Fit]:
     """Fit one unpenalised model with intercept per value of the column ``model``, 0 upwards.
 
-    The examples have a 0/1 ``label`` and are scanned about seven times, so they should come from
+    The examples have a 0/1 ``label`` and are scanned about four times, so they should come from
     a stored table. ``start`` saves scans if it is close. The search ends when a step would
-    change no weight by more than the relative ``tolerance``.
+    change no weight by more than the relative ``tolerance``, or after ``max_steps``.
     """
     names = ["intercept", *terms]
-    inputs = [F.lit(1.0), *(F.col(feature).cast("double") for feature in terms.values())]
-    design = examples.select(
-        "model",
-        (2.0 * F.col("label") - 1).alias("side"),
-        *(value.alias(f"x{i}") for i, value in enumerate(inputs)),
-    )
-    profiles = examples.groupBy("model").agg(
-        F.count("*"), F.sum("label"), F.array(*(F.max(F.abs(value)) for value in inputs))
-    )
-
+    design = _design(examples, terms.values())
     fits, searches = [Fit()] * models, {}
-    for model, count, positives, extent in profiles.collect():
-        fits[model] = Fit(count, positives)
-        if not np.isfinite(extent).all():
-            raise ValueError("A feature is infinite or NaN; look for such prices in the events")
-        if 0 < positives < count:
-            trials = [np.array([math.log(positives / (count - positives))] + [0.0] * len(terms))]
+    for model, histogram in _histograms(design, len(names)).items():
+        fits[model] = Fit(*histogram.counts())
+        if 0 < fits[model].positives < fits[model].examples:
+            searches[model] = histogram.search(tolerance)
             if start:
-                trials.append(np.array([getattr(start, name) for name in names]))
-            searches[model] = _Search(np.array(extent), tolerance, trials)
+                searches[model].trials.append(np.array([getattr(start, name) for name in names]))
 
-    for _ in range(MAX_SCANS):
+    for _ in range(max_steps):
         trials = [searches[model].trials if model in searches else [] for model in range(models)]
         if not any(trials):
             break
