@@ -7,19 +7,27 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.errors import MissingInputError
 from sessionscore.jobs.audit import run_audit
 from sessionscore.jobs.backfill import run_backfill
+from sessionscore.jobs.calibrate import run_calibration
 from sessionscore.jobs.export import run_export
+from sessionscore.jobs.follow import SIDE_TABLES, read_side_table, run_side_tables
 from sessionscore.jobs.live import Lakehouse, run_medallion
 from sessionscore.jobs.publish import run_publish
+from sessionscore.jobs.quarantine import run_quarantine
+from sessionscore.jobs.repair import run_repair
+from sessionscore.jobs.retrain import run_refit, run_refresh, run_retraining, run_window_training
 from sessionscore.jobs.train import run_training
 from sessionscore.jobs.upkeep import compact_gold
 from sessionscore.plans.catalogue import QUERIES
 from sessionscore.sources.history import read_event_csv
-from sessionscore.sources.inbox import LINES_PER_FILE
+from sessionscore.sources.inbox import LINES_PER_FILE, read_inbox_lines
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
+from sessionscore.sources.outcomes import read_outcomes
+from sessionscore.streaming.layers import read_bronze, read_gold
 
 SHOWN_ROWS = 50
 
@@ -27,20 +35,26 @@ SHOWN_ROWS = 50
 _ARGUMENTS = {
     "history": {"help": "headered CSV file or folder of past events"},
     "models": {"help": "folder of saved model versions"},
+    "new_version": {"help": "name of the model version to save"},
     "inbox": {"help": "folder of JSON-lines event files"},
-    "lake": {"help": "folder that holds the bronze, silver and gold tables"},
+    "lake": {"type": Lakehouse, "help": "folder that holds the bronze, silver and gold tables"},
     "gold": {"help": "path of the gold table"},
+    "outcomes": {"help": "Parquet table of outcome reports"},
     "table": {"help": "path of the table to write"},
     "vectors": {"help": "Parquet table with the columns word and vector"},
     "weights": {"help": "JSON file with energy_w, cart_price_w and intercept"},
+    "side_table": {"choices": SIDE_TABLES},
+    "side_tables": {"choices": SIDE_TABLES, "nargs": "+"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name from the command 'list'"},
     "data_dir": {"help": "folder of recorded tables"},
     "--version": {"default": DEFAULT_VERSION, "help": "model version (default: %(default)s)"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV values"},
+    "--per-minute": {"action": "store_true", "help": "learn from minutes, not whole sessions"},
     "--lines-per-file": {"type": int, "default": LINES_PER_FILE, "help": "(default: %(default)s)"},
     "--demo": {"action": "store_true", "help": "replace very flat weights by the preset"},
     "--interval": {"help": "keep running at this interval, such as '2 seconds'"},
     "--max-files-per-batch": {"type": int, "help": "take in at most so many files at a time"},
+    "--outcomes": {"help": "folder of outcome reports, which the attributions need"},
     "--final-only": {"action": "store_true", "help": "leave out superseded revisions"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "default": [], "help": "only these"},
     "--output": {"help": "write the whole result to this new Parquet table instead of showing it"},
@@ -48,12 +62,20 @@ _ARGUMENTS = {
 
 
 def _spark() -> SparkSession:
-    """The running session, or a new one that shows times in UTC."""
-    builder = SparkSession.builder.appName("sessionscore")
-    builder = builder.config("spark.sql.session.timeZone", "UTC")
+    """The running session, or a new one that shows times in UTC and serves no web page."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName("sessionscore").config(map=settings)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def _store(args: argparse.Namespace) -> ModelStore:
+    return ModelStore(_spark(), args.models)
+
+
+def _history(args: argparse.Namespace) -> DataFrame:
+    return read_event_csv(_spark(), args.history, args.multiline)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -61,12 +83,52 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def _keep_running(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the queries ends or the user interrupts, and then stop them all."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _train(args: argparse.Namespace) -> None:
     """Learn product vectors and purchase-model weights from the history."""
     summary = run_training(_spark(), args.history, args.models, args.version, args.multiline)
     _deliver(summary, args.output)
 
 
+def _retrain(args: argparse.Namespace) -> None:
+    """Fit new weights on the history, keeping a version's vectors."""
+    store, run = _store(args), run_window_training if args.per_minute else run_retraining
+    vectors = store.load_vectors(args.version)
+    _deliver(run(_history(args), vectors, store, args.new_version), args.output)
+
+
+def _refit(args: argparse.Namespace) -> None:
+    """Fit new weights on the live sessions whose outcomes have been reported."""
+    spark, store = _spark(), _store(args)
+    model = store.load(args.version)
+    raw, outcomes = read_bronze(spark, args.lake.bronze), read_outcomes(spark, args.outcomes)
+    summary = run_refit(raw, outcomes, model.vectors, model.weights, store, args.new_version)
+    _deliver(summary, args.output)
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Continue training a version's vectors on the live traffic, keeping its weights."""
+    store, raw = _store(args), read_bronze(_spark(), args.lake.bronze)
+    model = store.load(args.version)
+    run_refresh(raw, model.vectors, model.weights, store, args.new_version)
+
+
+def _calibrate(args: argparse.Namespace) -> None:
+    """Learn and save the purchase probability that each of a version's scores stands for."""
+    log, outcomes = read_gold(_spark(), args.gold), read_outcomes(_spark(), args.outcomes)
+    own = log.where(log.model_version == args.version)
+    _deliver(run_calibration(own, outcomes, _store(args), args.version), args.output)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Save vectors and weights that were trained elsewhere as a model version."""
     run_publish(_spark(), args.vectors, args.weights, args.models, args.version)
@@ -77,25 +139,45 @@ def _export(args: argparse.Namespace) -> None:
     run_export(_spark(), args.history, args.inbox, args.lines_per_file, args.multiline)
 
 
+def _quarantine(args: argparse.Namespace) -> None:
+    """Sort the lines of event files into accepted events and faulty lines with reasons."""
+    vectors = _store(args).load_vectors(args.version)
+    run_quarantine(read_inbox_lines(_spark(), args.inbox), vectors, args.table)
+
+
 def _score(args: argparse.Namespace) -> None:
     """Take event files through bronze, silver and gold."""
-    spark = _spark()
     queries = run_medallion(
-        spark,
+        _spark(),
         args.inbox,
-        Lakehouse(args.lake),
+        args.lake,
         args.models,
         args.version,
         args.demo,
         args.interval,
         args.max_files_per_batch,
     )
-    if args.interval:
-        try:
-            spark.streams.awaitAnyTermination()
-        finally:
-            for query in queries:
-                query.stop()
+    _keep_running(queries)
+
+
+def _follow(args: argparse.Namespace) -> None:
+    """Bring side tables, such as alerts and monitors, up to date with bronze and gold."""
+    queries = run_side_tables(
+        _spark(),
+        args.lake,
+        args.side_tables,
+        args.models,
+        args.version,
+        args.demo,
+        args.interval,
+        args.outcomes,
+    )
+    _keep_running(queries)
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Read a side table."""
+    _deliver(read_side_table(_spark(), args.lake, args.side_table), args.output)
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -109,12 +191,16 @@ def _compact(args: argparse.Namespace) -> None:
     compact_gold(_spark(), args.gold, args.table)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Correct the side table of decisions for the events that came too late."""
+    corrections = run_repair(_spark(), args.lake, args.models, args.version, args.demo, args.dates)
+    _deliver(corrections, args.output)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Score the history into a table with one partition per date."""
-    spark = _spark()
-    model = ModelStore(spark, args.models).load(args.version)
-    history = read_event_csv(spark, args.history, args.multiline)
-    run_backfill(history, model.vectors, model.weights, args.table, args.dates)
+    model = _store(args).load(args.version)
+    run_backfill(_history(args), model.vectors, model.weights, args.table, args.dates)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -130,11 +216,19 @@ def _query(args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "train": (_train, "history models --version --multiline --output"),
+    "retrain": (_retrain, "history models new_version --version --per-minute --multiline --output"),
+    "refit": (_refit, "lake outcomes models new_version --version --output"),
+    "refresh": (_refresh, "lake models new_version --version"),
+    "calibrate": (_calibrate, "gold outcomes models --version --output"),
     "publish": (_publish, "vectors weights models --version"),
     "export": (_export, "history inbox --lines-per-file --multiline"),
+    "quarantine": (_quarantine, "inbox table models --version"),
     "score": (_score, "inbox lake models --version --demo --interval --max-files-per-batch"),
+    "follow": (_follow, "lake models side_tables --version --demo --interval --outcomes"),
+    "show": (_show, "lake side_table --output"),
     "audit": (_audit, "gold --final-only --output"),
     "compact": (_compact, "gold table"),
+    "repair": (_repair, "lake models --version --demo --dates --output"),
     "backfill": (_backfill, "history table models --version --dates --multiline"),
     "list": (_list, ""),
     "query": (_query, "name data_dir --output"),
@@ -142,7 +236,7 @@ _COMMANDS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sessionscore", description="Score sessions for intent to buy.")
+    parser = argparse.ArgumentParser("sessionscore", description="Score sessions' intent to buy.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionscore.functions.scoring import Weights
 from sessionscore.functions.times import utc_date
 from sessionscore.operators.decisions import DECISION_COLUMNS, score_windows
+from sessionscore.operators.events import on_dates
 from sessionscore.sources import files
 from sessionscore.sources.schemas import DECISION
 
@@ -27,10 +26,7 @@ def run_backfill(
     for audits and rollbacks in the table's hidden folder ``_replaced``.
     """
     spark = raw.sparkSession
-    if dates:
-        # A valid time begins with its date, and a test on the text reaches the file scan.
-        raw = raw.where(reduce(or_, (F.col("event_time").startswith(f"{day} ") for day in dates)))
-    decisions = score_windows(raw, vectors, weights).select(*DECISION_COLUMNS)
+    decisions = score_windows(on_dates(raw, dates), vectors, weights).select(*DECISION_COLUMNS)
     # Each task then writes few dates, and a crowded date is still split over many tasks.
     dated = decisions.withColumn("score_date", utc_date("window_start"))
     with files.staging_folder(spark, path) as staging:

@@ -1,6 +1,5 @@
 """The live job: event files in, an action per session and minute out."""
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,26 +14,30 @@ from sessionscore.streaming.layers import (
     write_gold,
     write_silver,
 )
+from sessionscore.streaming.runtime import query_group
 from sessionscore.streaming.scoring import score_updates
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The paths of the three live tables under one root."""
+    """The paths of the three live tables, and of their side tables, under one root."""
 
     root: str
 
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return self.table("bronze")
 
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver"
+        return self.table("silver")
 
     @property
     def gold(self) -> str:
-        return f"{self.root}/gold"
+        return self.table("gold")
 
 
 def run_medallion(
@@ -57,25 +60,15 @@ def run_medallion(
     sees the time of unknown products too.
     """
     model = ModelStore(spark, model_dir).load(version)
-    queries: list[StreamingQuery] = []
-    with ExitStack() as on_failure:
-
-        def track(query: StreamingQuery) -> None:
-            on_failure.callback(query.stop)
-            queries.append(query)
-
-        def finish_if_finite() -> None:
-            if interval is None:
-                for query in queries:
-                    query.awaitTermination()
-
+    with query_group(wait=interval is None) as queries:
         arrivals = read_event_stream(spark, inbox, max_files_per_batch)
-        track(write_bronze(arrivals, lake.bronze, interval))
-        finish_if_finite()
+        queries.append(write_bronze(arrivals, lake.bronze, interval))
         raw = read_bronze_stream(spark, lake.bronze)
         decisions = score_updates(raw, model.vectors, model.weights.effective(demo))
-        track(write_gold(decisions, lake.gold, model.version, interval))
-        track(write_silver(enrich_stream(raw, model.vectors), lake.silver, interval))
-        finish_if_finite()
-        on_failure.pop_all()
+        enriched = enrich_stream(raw, model.vectors)
+        if interval is None:
+            # A finite query takes only what its source holds when it starts.
+            queries[0].awaitTermination()
+        queries.append(write_gold(decisions, lake.gold, model.version, interval))
+        queries.append(write_silver(enriched, lake.silver, interval))
     return queries

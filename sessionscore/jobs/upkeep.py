@@ -1,7 +1,11 @@
 """Tables that are kept current by merging in what is new, without recomputing what is old."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.functions.scoring import Weights
 from sessionscore.operators.changelog import (
@@ -11,15 +15,27 @@ from sessionscore.operators.changelog import (
     latest_decisions,
 )
 from sessionscore.operators.decisions import DECISION_COLUMNS, DECISION_KEY, score_windows
-from sessionscore.operators.features import merged_feature_sums, session_totals
+from sessionscore.operators.features import merged_feature_sums, session_totals, training_set
 from sessionscore.sources.schemas import DECISION
 from sessionscore.sources.scratch import materialize, write_table
 from sessionscore.sources.tables import KeyedTable
 from sessionscore.streaming.layers import read_gold
+from sessionscore.streaming.runtime import for_each_batch
 
 _SESSION_TOTALS = "user_session string, depth bigint, cart_value double, energy double, label int"
 
 
+def _merge_batches(
+    stream: DataFrame, merge: Callable[..., bool], path: str, interval: str | None
+) -> StreamingQuery:
+    """Merge each batch under its number, so that a retried batch counts once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, name=f"batch-{batch_id}")
+
+    return for_each_batch(stream, handle, path, interval)
+
+
 def compact_gold(spark: SparkSession, gold_path: str, path: str) -> DataFrame:
     """Write the current decision of every minute and session as a new table, and read it back."""
     log = read_gold(spark, gold_path).select(*DECISION_COLUMNS, "batch_id")
@@ -36,6 +52,16 @@ def upsert_revisions(table: KeyedTable, revisions: DataFrame, name: str) -> bool
     return table.merge(as_session_decisions(revisions), name)
 
 
+def write_serving(gold: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the `serving_table` current from the changelog as a stream."""
+    table = serving_table(gold.sparkSession, path)
+    return _merge_batches(gold, partial(upsert_revisions, table), path, interval)
+
+
+def read_serving(spark: SparkSession, path: str) -> DataFrame:
+    return serving_table(spark, path).read()
+
+
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each session's features and label.
 
@@ -54,6 +80,19 @@ def merge_events(table: KeyedTable, raw: DataFrame, vectors: DataFrame, name: st
     return table.merge(session_totals(raw, vectors), name)
 
 
+def write_session_totals(
+    raw: DataFrame, vectors: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the `totals_table` current from a stream of events."""
+    table = totals_table(raw.sparkSession, path)
+    return _merge_batches(raw, partial(merge_events, table, vectors=vectors), path, interval)
+
+
+def read_training_set(spark: SparkSession, path: str) -> DataFrame:
+    """The training table that the `totals_table` amounts to."""
+    return training_set(totals_table(spark, path).read())
+
+
 def decisions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current decision per minute and session. Of two, the one on more events stands."""
 
@@ -65,6 +104,16 @@ def decisions_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DECISION, most_complete)
 
 
+def write_decisions(gold: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the `decisions_table` current from the changelog as a stream."""
+    table = decisions_table(gold.sparkSession, path)
+    return _merge_batches(gold.select(*DECISION_COLUMNS), table.merge, path, interval)
+
+
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    return decisions_table(spark, path).read()
+
+
 def repair_decisions(
     table: KeyedTable, raw: DataFrame, vectors: DataFrame, weights: Weights
 ) -> DataFrame:

@@ -21,8 +21,14 @@ def is_purchase_outcome() -> Column:
     return F.col("outcome") == "purchase"
 
 
+def peak_scores(log: DataFrame) -> DataFrame:
+    """Each logged non-null session with its greatest ``intent_score``."""
+    best = F.max("intent_score").alias("intent_score")
+    return drop_null_sessions(log).groupBy("user_session").agg(best)
+
+
 def scored_sessions(log: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each logged non-null session with its greatest ``intent_score`` and whether it ``bought``."""
+    """`peak_scores` and whether the session ``bought``, from one aggregation and no join."""
     scores = log.select("user_session", "intent_score", F.lit(False).alias("bought"))
     buyers = outcomes.where(is_purchase_outcome()).select(
         "user_session", F.lit(True).alias("bought")

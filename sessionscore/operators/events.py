@@ -1,5 +1,10 @@
 """From raw events to typed ones that carry their product's vector or energy."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +55,16 @@ def exclude_purchases(events: DataFrame) -> DataFrame:
     return events.where(~is_type("purchase"))
 
 
+def on_dates(raw: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The raw events of the given UTC dates; all of them if no date is given.
+
+    A valid time begins with its date, and a test on the text reaches the file scan.
+    """
+    if not dates:
+        return raw
+    return raw.where(reduce(or_, (F.col("event_time").startswith(f"{day} ") for day in dates)))
+
+
 def _with_price(raw: DataFrame) -> DataFrame:
     return raw.withColumn("price_val", zero_fill(parse_price("price")))
 

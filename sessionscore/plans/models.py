@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionscore.jobs import retrain
 from sessionscore.jobs.train import run_training
 from sessionscore.learning import alignment, clusters, embeddings, intent, neighbours
-from sessionscore.learning.logistic import WINDOW_TERMS, Fit, fit_model
-from sessionscore.operators import features
+from sessionscore.operators.features import training_examples
 from sessionscore.plans import sql
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
 from sessionscore.sources.recorded import (
@@ -19,29 +19,17 @@ from sessionscore.sources.recorded import (
 )
 from sessionscore.sources.replay import replay_csv
 from sessionscore.sources.schemas import VECTORS, WEIGHTS
-from sessionscore.sources.scratch import empty_table, materialize, scratch_folder, small_table
-
-_COUNTS = "examples bigint, positives bigint"
+from sessionscore.sources.scratch import empty_table, materialize, scratch_folder
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, scratch_folder(spark, "models"))
 
 
-def _save_weights(spark: SparkSession, version: str, fit: Fit) -> None:
-    if fit.weights:
-        _new_store(spark).save(version, weights=fit.weights)
-
-
 def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "event_history", "product_vectors")
 
 
-def _examples(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    examples = features.training_examples(*_history(spark, data_dir))
-    return materialize(examples.select(*keys, "energy", "cart_value", "label"), "examples")
-
-
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the history CSV, and give its summary."""
     csv = replay_csv(read_table(spark, data_dir, "event_history"))
@@ -58,16 +46,14 @@ def train_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the weights on the deployed vectors, and give each training session's probability."""
-    examples = _examples(spark, data_dir, "user_session")
-    fit = intent.train_intent_model(examples)
-    _save_weights(spark, DEFAULT_VERSION, fit)
-    predicted = intent.with_probability(examples, fit.weights)
-    return predicted.select("*", *intent.weight_columns(fit.weights))
+    history, vectors = _history(spark, data_dir)
+    return retrain.run_retraining(history, vectors, _new_store(spark), f"{DEPLOYED}-retrained")
 
 
 def converged_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase model's exact weights with their standard errors."""
-    return intent.coefficient_table(_examples(spark, data_dir))
+    examples = training_examples(*_history(spark, data_dir)).select("energy", "cart_value", "label")
+    return intent.coefficient_table(materialize(examples, "examples"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,26 +68,15 @@ def tune_cart_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save weights for the one-minute features that are served, depth included."""
-    examples = materialize(features.window_examples(*_history(spark, data_dir)), "examples")
-    fit = fit_model(examples, terms=WINDOW_TERMS)
-    _save_weights(spark, f"{DEPLOYED}-window", fit)
-    schema = f"{_COUNTS}, depth_w double, {WEIGHTS}, log_loss double"
-    return small_table(spark, [fit.summary()], schema)
+    history, vectors = _history(spark, data_dir)
+    return retrain.run_window_training(history, vectors, _new_store(spark), f"{DEPLOYED}-window")
 
 
 def refit_from_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save weights on live sessions with known outcomes, and compare with the deployed."""
-    raw, vectors, outcomes = read_tables(
-        spark, data_dir, "stream_events", "product_vectors", "action_outcomes"
-    )
-    examples = intent.outcome_examples(features.session_features(raw, vectors), outcomes)
-    examples = materialize(examples.drop("user_session"), "examples")
-    fit = fit_model(examples)
-    _save_weights(spark, f"{DEPLOYED}-refit", fit)
+    inputs = read_tables(spark, data_dir, "stream_events", "action_outcomes", "product_vectors")
     deployed = read_weights(spark, data_dir, DEPLOYED).get(DEPLOYED)
-    old_loss = intent.mean_log_loss(examples, deployed) if deployed and fit.weights else None
-    row = fit.summary() | {"old_loss": old_loss, "new_loss": fit.log_loss}
-    return small_table(spark, [row], f"{_COUNTS}, old_loss double, new_loss double, {WEIGHTS}")
+    return retrain.run_refit(*inputs, deployed, _new_store(spark), f"{DEPLOYED}-refit")
 
 
 PUBLISH_MODEL_SQL = f"""
@@ -125,10 +100,8 @@ def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue training the deployed vectors on live traffic, and save them as a new version."""
-    inputs = read_tables(spark, data_dir, "stream_events", "product_vectors")
-    refreshed = embeddings.refresh_embeddings(*inputs)
-    _new_store(spark).save(f"{DEPLOYED}-refreshed", refreshed)
-    return refreshed
+    raw, vectors = read_tables(spark, data_dir, "stream_events", "product_vectors")
+    return retrain.run_refresh(raw, vectors, None, _new_store(spark), f"{DEPLOYED}-refreshed")
 
 
 def cold_start_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

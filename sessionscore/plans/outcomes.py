@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sessionscore.functions.scoring import intent_bucket, next_best_action
+from sessionscore.jobs.calibrate import run_calibration
 from sessionscore.learning import policy
-from sessionscore.learning.calibration import fit_calibration
+from sessionscore.learning.calibration import apply_calibration
 from sessionscore.operators import evaluation, experiments
 from sessionscore.plans import sql
+from sessionscore.sources.models import ModelStore
 from sessionscore.sources.recorded import read_table, read_tables
-from sessionscore.sources.scratch import materialize
+from sessionscore.sources.scratch import materialize, scratch_folder
+
+# The version name for the model that wrote the recorded changelog.
+LOGGED_VERSION = "logged"
 
 _SESSIONS = """(
     SELECT user_session, max(intent_score) AS score,
@@ -22,6 +28,10 @@ def _histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _peak_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.peak_scores(read_table(spark, data_dir, "decision_log"))
+
+
 CALIBRATION_REPORT_SQL = f"""
 SELECT least((score * 10000)::INTEGER // 1000, 9) AS score_bin, count(*) AS sessions,
        count(*) FILTER (bought) AS positives, avg(score) AS mean_score,
@@ -68,7 +78,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a monotone map from logged scores to purchase rates, save it, and read it back."""
-    return materialize(fit_calibration(_histogram(spark, data_dir)), "calibration")
+    log, outcomes = read_tables(spark, data_dir, "decision_log", "action_outcomes")
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    return run_calibration(log, outcomes, store, LOGGED_VERSION)
+
+
+def calibrated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged session's best score, and the purchase probability that the saved map gives it."""
+    return apply_calibration(_peak_scores(spark, data_dir), recalibrate_scores(spark, data_dir))
 
 
 ASSIGN_EXPERIMENT_ARMS_SQL = """
@@ -120,3 +137,10 @@ def learn_action_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.learn_action_policy(
         *read_tables(spark, data_dir, "decision_log", "experiment_arms", "action_outcomes")
     )
+
+
+def policy_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged session's action under the fixed thresholds, beside the learnt policy's."""
+    action = next_best_action(intent_bucket("intent_score"))
+    sessions = _peak_scores(spark, data_dir).withColumn("next_best_action", action)
+    return policy.apply_policy(sessions, materialize(learn_action_policy(spark, data_dir), "policy"))

@@ -1,6 +1,7 @@
 """The inbox: a folder into which producers drop JSON-lines event files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionscore.operators.events import parse_lines, project_events
 from sessionscore.sources import files
@@ -22,6 +23,18 @@ def read_event_stream(
     return project_events(parse_lines(reader.text(inbox), "value"))
 
 
+def read_inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """Every line in the inbox as ``payload``, with its ``file_name`` and ``line_no`` from 1.
+
+    To number its lines, a file is read in one piece. Inbox files are small by agreement.
+    """
+    files.require(spark, inbox, "inbox", "Check the path.")
+    texts = spark.read.text(inbox, wholetext=True, recursiveFileLookup=True)
+    lines = F.posexplode(F.split("value", r"\r\n?|\n")).alias("line_no", "payload")
+    numbered = texts.select(F.col("_metadata.file_path").alias("file_name"), lines)
+    return numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+
+
 def write_event_files(events: DataFrame, inbox: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Add events to the inbox as small files. Values stay text, and no row is shuffled."""
     writer = events.write.option("maxRecordsPerFile", lines_per_file)

@@ -46,8 +46,7 @@ class ModelStore:
         """
         if vectors is None and weights is None:
             raise ValueError("Give vectors, weights or both to save")
-        folder = f"{self.path}/{version}"
-        with files.staging_folder(self.spark, folder) as staging:
+        with files.staging_folder(self.spark, f"{self.path}/{version}") as staging:
             if vectors is not None:
                 table = with_energy(vectors.select("word", "vector"))
                 table.write.parquet(f"{staging.path}/{_VECTORS}")
@@ -56,9 +55,13 @@ class ModelStore:
                 if not weights.depth_w:
                     del values["depth_w"]
                 files.write_json(self.spark, f"{staging.path}/{_WEIGHTS}", values)
-            number = max(files.numbered(self.spark, folder, "save"), default=0) + 1
-            while not staging.move_to(f"{folder}/save={number}"):
-                number += 1
+            self._publish(staging, version, "save")
+
+    def save_calibration(self, version: str, calibration: DataFrame) -> None:
+        """Publish the map from the version's scores to purchase probabilities."""
+        with files.staging_folder(self.spark, f"{self.path}/{version}") as staging:
+            calibration.write.parquet(staging.path)
+            self._publish(staging, version, "calibration")
 
     def versions(self) -> list[str]:
         """The names of the saved versions, in ascending order."""
@@ -77,10 +80,24 @@ class ModelStore:
     def load_weights(self, version: str) -> Weights:
         return self._weights(version, self._saves(version))
 
-    def _saves(self, version: str) -> list[str]:
+    def load_calibration(self, version: str) -> DataFrame:
+        """The version's newest map from ``intent_score`` to ``probability``."""
+        saves = self._saves(version, "calibration")
+        if not saves:
+            raise MissingModelError(f"Model version {version} in {self.path} is not calibrated.")
+        return self.spark.read.schema(schemas.CALIBRATION).parquet(saves[0])
+
+    def _publish(self, staging: files.OwnFolder, version: str, kind: str) -> None:
+        """Move a finished folder to the next free number of its kind."""
+        folder = f"{self.path}/{version}"
+        number = max(files.numbered(self.spark, folder, kind), default=0) + 1
+        while not staging.move_to(f"{folder}/{kind}={number}"):
+            number += 1
+
+    def _saves(self, version: str, kind: str = "save") -> list[str]:
         """The folders of a version's saves, newest first."""
         folder = f"{self.path}/{version}"
-        return [f"{folder}/save={n}" for n in reversed(files.numbered(self.spark, folder, "save"))]
+        return [f"{folder}/{kind}={n}" for n in reversed(files.numbered(self.spark, folder, kind))]
 
     def _vectors(self, version: str, saves: list[str]) -> DataFrame:
         for save in saves:

@@ -12,6 +12,11 @@ DECISION = (
 GOLD = f"{DECISION}, energy double, model_version string, batch_time timestamp"
 VECTORS = "word string, vector array<double>"
 WEIGHTS = "energy_w double, cart_price_w double, intercept double"
+CALIBRATION = "intent_score double, sessions bigint, positives bigint, probability double"
+OUTCOMES = (
+    "outcome_id bigint, user_session string, outcome string, outcome_time timestamp, "
+    "revenue double, reported_at timestamp"
+)
 
 # The recorded tables that the ready-made queries read.
 RECORDED = {
@@ -22,9 +27,6 @@ RECORDED = {
     "candidate_vectors": VECTORS,
     "model_weights": f"model_version string, {WEIGHTS}",
     "decision_log": f"{DECISION}, batch_time timestamp, batch_id bigint",
-    "action_outcomes": (
-        "outcome_id bigint, user_session string, outcome string, outcome_time timestamp, "
-        "revenue double, reported_at timestamp"
-    ),
+    "action_outcomes": OUTCOMES,
     "experiment_arms": "user_session string, experiment string, arm string, assigned_at timestamp",
 }

@@ -12,6 +12,10 @@ from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.runtime import append_rows, for_each_batch
 
 
+def _require(spark: SparkSession, path: str, layer: str) -> None:
+    files.require(spark, path, f"{layer} table", "Run the live job first.")
+
+
 def init_table(spark: SparkSession, path: str, schema: str = BRONZE) -> None:
     """Create an empty typed table for a stream to append to, unless the path exists.
 
@@ -30,10 +34,13 @@ def write_bronze(events: DataFrame, path: str, interval: str | None = None) -> S
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    _require(spark, path, "bronze")
     return spark.read.schema(BRONZE).parquet(path)
 
 
 def read_bronze_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Follow bronze's commit log, so that no half-written batch is ever read."""
+    _require(spark, path, "bronze")
     return spark.readStream.schema(BRONZE).parquet(path)
 
 
@@ -43,10 +50,12 @@ def enrich_stream(raw: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def write_silver(enriched: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Append the rows of `enrich_stream`, late and repeated ones included."""
     return append_rows(enriched, path, interval)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    _require(spark, path, "silver")
     return spark.read.schema(SILVER).parquet(path)
 
 
@@ -69,7 +78,7 @@ def write_gold(
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot of the changelog: every use of the result sees the same batches."""
-    files.require(spark, path, "gold table", "Run the live job first.")
+    _require(spark, path, "gold")
     return gold_table(spark, path).read()
 
 
