@@ -16,6 +16,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The inputs are tiny, and small allocations keep the process small.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
