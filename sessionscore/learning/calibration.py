@@ -35,5 +35,5 @@ def apply_calibration(decisions: DataFrame, calibration: DataFrame) -> DataFrame
     every_score = calibration.select(F.sequence(first, last).alias("span"), "probability").select(
         F.explode("span").alias("_points"), "probability"
     )
-    calibrated = lookup_join(decisions.withColumn("_points", points), every_score, ["_points"], "left")
-    return calibrated.drop("_points")
+    keyed = decisions.withColumn("_points", points)
+    return lookup_join(keyed, every_score, ["_points"], "left").drop("_points")

@@ -148,7 +148,8 @@ def cold_start_vectors(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     settled = vectors.select("word", "vector")
     links = product_links(events, 1)
     for hop in count(1):
-        links = materialize(lookup_join(links, settled.select("word"), ["word"], "left_anti"), "links")
+        unsettled = lookup_join(links, settled.select("word"), ["word"], "left_anti")
+        links = materialize(unsettled, "links")
         reached = lookup_join(links, settled.toDF("neighbour", "vector"), ["neighbour"])
         means = reached.groupBy("word").agg(vector_mean("vector", width, "weight").alias("vector"))
         means.write.parquet(f"{folder}/found_in_round={hop}")

@@ -87,7 +87,7 @@ def learn_action_policy(
 
 
 def _shrink(effects: DataFrame) -> DataFrame:
-    """Add the posterior ``uplift`` and ``std_error`` under a normal prior around the overall gain."""
+    """Add ``uplift`` and ``std_error``: the posterior of a normal prior at the overall gain."""
     all_bands = Window.partitionBy("experiment", "intervention")
     observed = F.coalesce("observed_uplift", F.lit(0.0))
     precision = F.when(F.isnotnull("observed_uplift"), F.col("precision")).otherwise(0.0)
@@ -116,7 +116,7 @@ def apply_policy(
     score: str = "intent_score",
     band_starts: Sequence[float] = BAND_STARTS,
 ) -> DataFrame:
-    """Add the ``intervention`` that the policy picks for each score, and its expected ``uplift``."""
+    """Add the policy's ``intervention`` for each score, and its expected ``uplift``."""
     # Sessions without a score have a null band, which would not match itself in a join.
     unscored = F.lit(-1.0)
     choices = policy.where("chosen").select(

@@ -124,7 +124,8 @@ def session_embeddings(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     ``focus`` is 1 if all of them point the same way and falls as they spread.
     """
     width = vector_width(vectors)
-    products = vectors.select(F.col("word").alias("product_id"), "vector", length("vector").alias("norm"))
+    norm = length("vector").alias("norm")
+    products = vectors.select(F.col("word").alias("product_id"), "vector", norm)
     sessions = (
         lookup_join(exclude_purchases(drop_null_sessions(raw)), products, ["product_id"])
         .withColumn("weight", action_weight("event_type"))

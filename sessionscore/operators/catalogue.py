@@ -1,4 +1,4 @@
-"""Operators on a table of product vectors, with the columns ``word`` (product id) and ``vector``."""
+"""Operators on a table of product vectors, which has ``word`` (product id) and ``vector``."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame

@@ -110,7 +110,7 @@ def revision_bias(log: DataFrame) -> DataFrame:
         *(F.count_if(rank == r).alias(f"finals_{r}") for r in ranks),
     )
     cells = [
-        F.struct(F.lit(basis).alias("basis"), F.lit(bucket).alias("intent_bucket"), n.alias("total"))
+        F.struct(F.lit(basis), F.lit(bucket), n)
         for r, bucket in enumerate(BUCKETS)
         for basis, n in (
             ("log_rows", F.sum(f"rows_{r}")),
@@ -118,7 +118,9 @@ def revision_bias(log: DataFrame) -> DataFrame:
             ("sessions", F.count_if((rank == r) & F.isnotnull("user_session"))),
         )
     ]
-    totals = by_session.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    totals = by_session.agg(F.array(*cells).alias("cells")).select(
+        F.inline("cells").alias("basis", "intent_bucket", "total")
+    )
     return totals.where(F.col("total") > 0).withColumn("share", share("total", "basis"))
 
 

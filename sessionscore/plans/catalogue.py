@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionscore.plans import alerts, gold, history, live, models, outcomes, scoring, traffic, upkeep
+from sessionscore.plans import (
+    alerts,
+    gold,
+    history,
+    live,
+    models,
+    outcomes,
+    scoring,
+    traffic,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

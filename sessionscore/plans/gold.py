@@ -140,7 +140,8 @@ def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.bucket_transitions(_log(spark, data_dir))
 
 
-_DAILY_SCORES = f"(SELECT window_start::DATE AS score_date, intent_score FROM {sql.FINAL_DECISIONS})"
+_DAILY_SCORES = f"""(
+    SELECT window_start::DATE AS score_date, intent_score FROM {sql.FINAL_DECISIONS})"""
 SCORE_DRIFT_SQL = f"""
 WITH shares AS (
     SELECT score_date, bin, count(*) AS decisions, avg(intent_score) AS mean_score,

@@ -18,7 +18,8 @@ LOGGED_VERSION = "logged"
 _SESSIONS = """(
     SELECT user_session, max(intent_score) AS score,
            coalesce(user_session IN (
-               SELECT user_session FROM action_outcomes WHERE outcome = 'purchase'), false) AS bought
+               SELECT user_session FROM action_outcomes WHERE outcome = 'purchase'
+           ), false) AS bought
     FROM decision_log WHERE user_session IS NOT NULL GROUP BY user_session)"""
 
 
@@ -84,7 +85,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged session's best score, and the purchase probability that the saved map gives it."""
+    """Each logged session's best score, and its purchase probability under the saved map."""
     return apply_calibration(_peak_scores(spark, data_dir), recalibrate_scores(spark, data_dir))
 
 
@@ -143,4 +144,5 @@ def policy_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged session's action under the fixed thresholds, beside the learnt policy's."""
     action = next_best_action(intent_bucket("intent_score"))
     sessions = _peak_scores(spark, data_dir).withColumn("next_best_action", action)
-    return policy.apply_policy(sessions, materialize(learn_action_policy(spark, data_dir), "policy"))
+    learnt = materialize(learn_action_policy(spark, data_dir), "policy")
+    return policy.apply_policy(sessions, learnt)

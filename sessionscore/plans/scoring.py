@@ -111,7 +111,8 @@ def weight_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 _SIZED_WINDOWS = f"""(
     SELECT window_minutes, floor(epoch(event_ts) / 60 / window_minutes) AS slot, user_session,
            {sql.FEATURES}
-    FROM (SELECT *, unnest([1, 5, 15, 60]) AS window_minutes FROM {sql.LIVE_EVENTS}) GROUP BY ALL)"""
+    FROM (SELECT *, unnest([1, 5, 15, 60]) AS window_minutes FROM {sql.LIVE_EVENTS})
+    GROUP BY ALL)"""
 WINDOW_SIZE_COMPARISON_SQL = f"""
 SELECT window_minutes, intent_bucket, count(*) AS decisions,
        count(DISTINCT user_session) AS sessions, sum(depth)::BIGINT AS events

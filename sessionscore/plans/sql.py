@@ -19,10 +19,12 @@ def utc(*columns: str) -> str:
 
 
 LOG = f"(SELECT * REPLACE ({utc('window_start', 'window_end', 'batch_time')}) FROM decision_log)"
-OUTCOMES = f"(SELECT DISTINCT * REPLACE ({utc('outcome_time', 'reported_at')}) FROM action_outcomes)"
+OUTCOMES = f"""(
+    SELECT DISTINCT * REPLACE ({utc("outcome_time", "reported_at")}) FROM action_outcomes)"""
 FINAL_DECISIONS = f"""(
     FROM {LOG}
-    QUALIFY row_number() OVER (PARTITION BY window_start, user_session ORDER BY batch_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY window_start, user_session ORDER BY batch_id DESC) = 1)"""
 
 # The history as a CSV reader sees it.
 CSV_HISTORY = "(SELECT nullif(COLUMNS(*), '') FROM event_history)"

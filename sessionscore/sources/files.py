@@ -85,7 +85,6 @@ class OwnFolder:
 
     def discard_on_exit(self) -> None:
         system, location = _locate(self._spark, self.path)
-        system.mkdirs(location)
         system.deleteOnExit(location)
 
 

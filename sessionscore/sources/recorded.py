@@ -56,7 +56,8 @@ def publish_recorded_models(spark: SparkSession, data_dir: str, *versions: str)
     weights = read_weights(spark, data_dir, *versions)
     for version in versions:
         if version in weights:
-            store.save(version, read_table(spark, data_dir, VECTOR_TABLES[version]), weights[version])
+            vectors = read_table(spark, data_dir, VECTOR_TABLES[version])
+            store.save(version, vectors, weights[version])
         else:
             logger.warning("Model version %s has no weights in %s; skipping it", version, data_dir)
     return store

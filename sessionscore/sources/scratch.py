@@ -1,7 +1,9 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from sessionscore.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -26,12 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder, which is removed when the application ends."""
+    """A new shared folder. It is removed when its `scratch_scope`, or the application, ends."""
     folder = files.OwnFolder(spark, shared_folder(spark), label)
-    folder.discard_on_exit()
+    files.make_folder(spark, folder.path)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    else:
+        folder.discard_on_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    An application that runs for long would otherwise pile them up. DataFrames built in the block
+    may read from them, so write results out before leaving it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it."""
     rows.write.parquet(path)

@@ -132,7 +132,9 @@ def write_heavy_sessions(
     return for_each_batch(drop_null_sessions(raw).select("user_session"), count, path, interval)
 
 
-def read_heavy_sessions(spark: SparkSession, path: str, min_share: float = HEAVY_SHARE) -> DataFrame:
+def read_heavy_sessions(
+    spark: SparkSession, path: str, min_share: float = HEAVY_SHARE
+) -> DataFrame:
     """Every session that may hold ``min_share`` of all events, with a lower bound of its count."""
     may_be_heavy = F.col("events") + F.col("undercount") >= F.col("total_events") * min_share
     return _counters(spark, path).rows().where(may_be_heavy).drop("undercount")

@@ -52,12 +52,14 @@ def _with_reports(examples: DataFrame, outcomes: DataFrame, features: DataFrame)
         .join(features.select("user_session", "energy", "cart_value"), "user_session")
     )
     both = examples.alias("old").join(reports.alias("new"), "user_session", "full")
-    return both.select(
-        "user_session",
-        *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("energy", "cart_value")),
-        *(F.least(f"new.{name}", f"old.{name}").alias(name) for name in ("reported_on", "bought_on")),
-        "new.new_dates",
-    )
+    merges = {
+        "energy": F.coalesce,
+        "cart_value": F.coalesce,
+        "reported_on": F.least,
+        "bought_on": F.least,
+    }
+    merged = (merge(f"new.{name}", f"old.{name}").alias(name) for name, merge in merges.items())
+    return both.select("user_session", *merged, "new.new_dates")
 
 
 def _weights_before(store: ModelStore, day: date) -> Weights | None:
@@ -94,7 +96,8 @@ def learn_from_outcomes(
     def learn(batch: DataFrame, batch_id: int) -> None:
         state.save(batch_id, _with_reports(state.rows(before=batch_id), batch, features))
         examples = state.rows(before=batch_id + 1)
-        days = sorted(day for (day,) in examples.select(F.explode("new_dates")).distinct().collect())
+        new_dates = examples.select(F.explode("new_dates")).distinct()
+        days = sorted(day for (day,) in new_dates.collect())
         summaries = []
         for first in range(0, len(days), _DATES_PER_SCAN):
             chunk = days[first : first + _DATES_PER_SCAN]

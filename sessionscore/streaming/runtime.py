@@ -13,7 +13,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sessionscore.settings import SHUFFLE_PARTITIONS
 from sessionscore.sources import files
+from sessionscore.sources.scratch import scratch_scope
 
 # The interval of a query that starts each batch as soon as there is data for it.
 NO_PAUSE = "0 seconds"
@@ -39,6 +41,14 @@ _MOUNTED_DEFAULTS = {
 _starting = threading.Lock()
 
 
+def _defaults(spark: SparkSession, path: str) -> dict[str, str]:
+    defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if files.scheme(spark, path) == "file" else {})
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for 200 of them.
+        defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None
 ) -> StreamingQuery:
@@ -48,7 +58,7 @@ def _start(
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
-    defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if files.scheme(spark, path) == "file" else {})
+    defaults = _defaults(spark, path)
     with _starting:
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
@@ -73,7 +83,12 @@ def for_each_batch(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to a function, which may get a batch twice."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
     return _start(stream.sparkSession, writer, path, interval)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sessionscore.errors import MissingInputError, MissingModelError
 from sessionscore.functions.scoring import PRESET, Weights
-from sessionscore.sources import scratch
+from sessionscore.sources import files, scratch
 from sessionscore.sources.history import read_event_csv, write_event_csv
 from sessionscore.sources.models import ModelStore
 from sessionscore.sources.replay import replay_ranges
@@ -167,6 +167,16 @@ def test_working_tables_go_to_the_shared_folder(spark, counts):
     assert scratch.shared_folder(spark).removeprefix("file:") in stored
 
 
+def test_a_scope_removes_only_the_working_tables_made_in_it(spark, counts):
+    before = scratch.materialize(counts(a=1), "test")
+    with scratch.scratch_scope():
+        inside = scratch.materialize(counts(a=2), "test")
+        assert rows(inside) == [("a", 2)]
+    after = scratch.materialize(counts(a=3), "test")
+    left = [files.exists(spark, table.inputFiles()[0]) for table in (before, inside, after)]
+    assert left == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
