@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +54,7 @@ _ARGUMENTS = {
     "--demo": {"action": "store_true", "help": "replace very flat weights by the preset"},
     "--interval": {"help": "keep running at this interval, such as '2 seconds'"},
     "--max-files-per-batch": {"type": int, "help": "take in at most so many files at a time"},
+    "--max-ahead": {"type": int, "help": "do not score events dated over so many seconds ahead"},
     "--outcomes": {"help": "folder of outcome reports, which the attributions need"},
     "--final-only": {"action": "store_true", "help": "leave out superseded revisions"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "default": [], "help": "only these"},
@@ -156,6 +157,7 @@ def _score(args: argparse.Namespace) -> None:
         args.demo,
         args.interval,
         args.max_files_per_batch,
+        None if args.max_ahead is None else timedelta(seconds=args.max_ahead),
     )
     _keep_running(queries)
 
@@ -223,7 +225,10 @@ _COMMANDS = {
     "publish": (_publish, "vectors weights models --version"),
     "export": (_export, "history inbox --lines-per-file --multiline"),
     "quarantine": (_quarantine, "inbox table models --version"),
-    "score": (_score, "inbox lake models --version --demo --interval --max-files-per-batch"),
+    "score": (
+        _score,
+        "inbox lake models --version --demo --interval --max-files-per-batch --max-ahead",
+    ),
     "follow": (_follow, "lake models side_tables --version --demo --interval --outcomes"),
     "show": (_show, "lake side_table --output"),
     "audit": (_audit, "gold --final-only --output"),

@@ -1,10 +1,13 @@
 """The live job: event files in, an action per session and minute out."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionscore.operators.lateness import drop_future_events
 from sessionscore.sources.inbox import read_event_stream
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
 from sessionscore.streaming.layers import (
@@ -49,12 +52,14 @@ def run_medallion(
     demo: bool = False,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
+    max_ahead: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Run bronze, silver and gold, each continuing from its own saved progress.
 
     Without an ``interval``, the call returns when all files present have reached all tables.
     With one, it returns the running queries. To roll out a model, stop and run again with its
-    version: open minutes carry over.
+    version: open minutes carry over. With ``max_ahead``, gold ignores events that are dated
+    further than that into the future, so that they cannot close the open minutes.
 
     Silver and gold both follow bronze. Gold thus waits for one table less, reads no vectors, and
     sees the time of unknown products too.
@@ -64,7 +69,9 @@ def run_medallion(
         arrivals = read_event_stream(spark, inbox, max_files_per_batch)
         queries.append(write_bronze(arrivals, lake.bronze, interval))
         raw = read_bronze_stream(spark, lake.bronze)
-        decisions = score_updates(raw, model.vectors, model.weights.effective(demo))
+        now = F.current_timestamp()
+        credible = raw if max_ahead is None else drop_future_events(raw, now, max_ahead)
+        decisions = score_updates(credible, model.vectors, model.weights.effective(demo))
         enriched = enrich_stream(raw, model.vectors)
         if interval is None:
             # A finite query takes only what its source holds when it starts.

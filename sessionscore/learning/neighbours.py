@@ -66,7 +66,8 @@ def _probes_needed(
     products: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
     """The number of closest cells that hold the share ``recall`` of the panel's neighbours."""
-    panel = products.orderBy(F.xxhash64("word")).limit(PANEL_SIZE).toArrow()
+    candidates = products.sample(min(1.0, 2 * PANEL_SIZE / products.count()), seed=0)
+    panel = candidates.orderBy(F.xxhash64("word")).limit(PANEL_SIZE).toArrow()
 
     def search(batches):
         for batch in batches:

@@ -35,19 +35,23 @@ def random_vector(width: int, seed: int) -> Column:
     )
 
 
+def _noise_pool(traffic: DataFrame, seed: int) -> DataFrame:
+    """About `NOISE_POOL` numbered slots, which the words fill in proportion to their ``weight``."""
+    share = F.col("weight") / traffic.agg(F.sum("weight")).scalar()
+    slots = F.floor(share * NOISE_POOL + _uniform("word", F.lit(seed))).cast("int")
+    pool = traffic.withColumn("slots", slots).select(
+        F.explode(F.array_repeat("word", "slots")).alias("neighbour")
+    )
+    return pool.withColumn("slot", F.row_number().over(Window.orderBy("neighbour")) - 1)
+
+
 def _labelled_pairs(links: DataFrame, seed: int) -> DataFrame:
     """Real links with ``label`` 1, and for each word random ones of equal weight with 0."""
-    race = (-F.log(_uniform("word", "neighbour", F.lit(seed))) / F.col("weight")).alias("race")
-    drawn = links.select("neighbour", race).orderBy("race").limit(NOISE_POOL)
-    slot = F.row_number().over(Window.orderBy("race")) - 1
-    pool = materialize(drawn.select("neighbour", slot.alias("slot")), "noise")
+    traffic = materialize(links.groupBy("word").agg(F.sum("weight").alias("weight")), "traffic")
+    pool = materialize(_noise_pool(traffic, seed), "noise")
     pick = F.pmod(F.xxhash64("word", "draw", F.lit(seed)), F.lit(max(pool.count(), 1)))
-    draws = (
-        links.groupBy("word")
-        .agg((F.sum("weight") / NEGATIVES).alias("weight"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(NEGATIVES))))
-        .withColumn("slot", pick.cast("int"))
-    )
+    draws = traffic.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(NEGATIVES))))
+    draws = draws.withColumns({"slot": pick.cast("int"), "weight": F.col("weight") / NEGATIVES})
     noise = lookup_join(draws, pool, ["slot"]).select("word", "neighbour", "weight")
     return links.withColumn("label", F.lit(1)).unionByName(noise.withColumn("label", F.lit(0)))
 
@@ -68,7 +72,7 @@ def descend(
         other = own.toDF("neighbour", "context")
         error = F.col("label") - sigmoid(compiled_dot("vector", "context", width))
         gradients = (
-            lookup_join(lookup_join(pairs, other, ["neighbour"]), own, ["word"])
+            lookup_join(lookup_join(pairs, other, ["neighbour"]), own, ["word"], counted_in=pairs)
             .withColumn("error", error * F.col("weight"))
             .groupBy("word")
             .agg(

@@ -99,10 +99,11 @@ def clean_history(raw: DataFrame) -> DataFrame:
     return typed.select("user_session", "event_ts", "event_type", "product_id", "price_val")
 
 
-def attach_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
+def attach_vectors(events: DataFrame, vectors: DataFrame, stateless: bool = False) -> DataFrame:
     """Add the product's vector as ``prod_vec``. Events of products without one are dropped."""
     lookup = with_arrays(vectors).select("word", "vector").toDF("product_id", "prod_vec")
-    return lookup_join(events, lookup, ["product_id"]).select(*events.columns, "prod_vec")
+    joined = lookup_join(events, lookup, ["product_id"], stateless=stateless)
+    return joined.select(*events.columns, "prod_vec")
 
 
 def attach_energy(events: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:

@@ -9,6 +9,7 @@ from sessionscore.functions.statistics import stable_draw, total
 from sessionscore.operators.evaluation import is_purchase_outcome
 from sessionscore.operators.events import drop_null_sessions
 from sessionscore.operators.skew import lookup_join
+from sessionscore.sources.scratch import materialize
 
 CONTROL = "control"
 TRIALS = ("discount_trial", "email_trial")
@@ -46,13 +47,10 @@ def enrolments(assignments: DataFrame) -> DataFrame:
 
 def with_results(enrolled: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add to `enrolments` whether the session ``bought`` from then on, and its ``revenue``."""
-    purchases = (
-        drop_null_sessions(outcomes.where(is_purchase_outcome()))
-        .select("outcome_id", "user_session", "outcome_time", "revenue")
-        .distinct()
-    )
+    reported = drop_null_sessions(outcomes.where(is_purchase_outcome()))
+    purchases = reported.select("outcome_id", "user_session", "outcome_time", "revenue").distinct()
     buyers = (
-        lookup_join(purchases, enrolled, ["user_session"])
+        lookup_join(purchases, enrolled, ["user_session"], counted_in=reported)
         .where(F.col("outcome_time") >= F.col("assigned_at"))
         .groupBy("experiment", "user_session")
         .agg(total("revenue").alias("revenue"))
@@ -70,7 +68,7 @@ def of_control(name: str, *within: str) -> Column:
 def experiment_report(assignments: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Conversion and revenue per arm, with the lift over control and its pooled z-score."""
     arms = (
-        with_results(enrolments(assignments), outcomes)
+        with_results(materialize(enrolments(assignments), "enrolments"), outcomes)
         .groupBy("experiment", "arm")
         .agg(
             F.count("*").alias("sessions"),

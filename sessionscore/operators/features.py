@@ -22,6 +22,7 @@ from sessionscore.operators.events import (
     typed_events,
 )
 from sessionscore.operators.skew import lookup_join
+from sessionscore.sources.scratch import materialize
 
 # The stored training table has its own names for the two features.
 TRAINING_NAMES = {"energy": "weighted_energy", "cart_value": "cart_price_sum"}
@@ -161,7 +162,7 @@ def pre_purchase_training_set(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     events = identified_events(attach_energy(exclude_purchases(raw), vectors))
     early = F.isnull("bought_at") | (F.col("event_ts") < F.col("bought_at"))
     return (
-        lookup_join(events, first_purchases, ["user_session"], "left")
+        lookup_join(events, materialize(first_purchases, "buyers"), ["user_session"], "left", raw)
         .groupBy("user_session", F.isnotnull("bought_at").cast("int").alias("label"))
         .agg(*feature_sums(early), depth(~early).alias("leaked_events"))
         .where(F.col("depth") > 0)

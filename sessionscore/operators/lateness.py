@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscore.functions.times import ALLOWED_LATENESS, WINDOW, shifted, window_start
-from sessionscore.operators.events import attach_energy, typed_events
+from sessionscore.operators.events import attach_energy, timed_events, typed_events
 from sessionscore.operators.features import is_known
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.scratch import materialize
@@ -31,6 +31,14 @@ def is_late() -> Column:
     return F.coalesce(minute_end() <= F.col("cutoff"), F.lit(False))
 
 
+def drop_future_events(raw: DataFrame, now: Column, tolerance: timedelta) -> DataFrame:
+    """Typed events with a valid time that is at most ``tolerance`` after ``now``.
+
+    The clock never goes back. One event dated next year would close every minute until then.
+    """
+    return timed_events(raw).where(F.col("event_ts") <= shifted(now, tolerance))
+
+
 def with_cutoff(landed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Type events that have a ``delivery`` number, and add that delivery's ``cutoff``."""
     events = typed_events(landed)

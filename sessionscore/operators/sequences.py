@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.operators.events import clean_history, drop_null_products
-from sessionscore.operators.skew import lookup_join, with_previous, with_running
+from sessionscore.operators.skew import (
+    hot_key_filter,
+    lookup_join,
+    ordered_slices,
+    with_previous,
+    with_running,
+)
 from sessionscore.sources.scratch import materialize
 
 # Embedding training: the rows a product needs, and how many places apart two products are near.
@@ -24,6 +30,7 @@ def _touches(raw: DataFrame) -> DataFrame:
 
 
 def _listed_by(position: str, value: str) -> Column:
+    """Aggregate: all values, ordered by position and then by themselves."""
     return F.sort_array(F.collect_list(F.struct(position, value)))[value]
 
 
@@ -35,19 +42,31 @@ def product_vocabulary(raw: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def session_sentences(raw: DataFrame, length: int = SENTENCE_LENGTH) -> DataFrame:
     """Each session's products in order, cut into numbered ``part``s of at most ``length``."""
-    placed = with_running(_touches(raw), "place", F.sum, F.lit(1), _SESSION, _ORDER)
-    part = F.expr(f"(place - 1) div {length}").alias("part")
-    return placed.groupBy(*_SESSION, part).agg(_listed_by("place", "product_id").alias("products"))
+
+    def sentences(placed: DataFrame) -> DataFrame:
+        parts = placed.groupBy(*_SESSION, F.expr(f"(place - 1) div {length}").alias("part"))
+        return parts.agg(_listed_by("place", "product_id").alias("products"))
+
+    return with_running(_touches(raw), "place", F.sum, F.lit(1), _SESSION, _ORDER, then=sentences)
 
 
 def session_sequences(raw: DataFrame) -> DataFrame:
     """Each session's whole product list in one row, with its length.
 
-    A long session is sorted in parallel and only joined up at the end, but its list must still
-    fit into a row. Training reads `session_sentences`, which has no such limit.
+    A hot session is sorted in parallel slices and only joined up at the end, but its list must
+    still fit into a row. Training reads `session_sentences`, which has no such limit.
     """
-    whole = F.flatten(_listed_by("part", "products")).alias("product_seq")
-    sequences = session_sentences(raw).groupBy(*_SESSION).agg(whole)
+    touches, in_order = _touches(raw), _listed_by(*_ORDER).alias("product_seq")
+    hot = hot_key_filter(touches, _SESSION)
+    sequences = (touches if hot is None else touches.where(~hot)).groupBy(*_SESSION).agg(in_order)
+    if hot is not None:
+        sequences = sequences.unionByName(
+            ordered_slices(touches.where(hot), "slice", [*_SESSION, *_ORDER])
+            .groupBy(*_SESSION, "slice")
+            .agg(in_order)
+            .groupBy(*_SESSION)
+            .agg(F.flatten(_listed_by("slice", "product_seq")).alias("product_seq"))
+        )
     return sequences.withColumn("events", F.size("product_seq").cast("bigint"))
 
 
@@ -64,25 +83,35 @@ def running_sequences(raw: DataFrame) -> DataFrame:
     )
 
 
+def _pair_counts(touches: DataFrame) -> DataFrame:
+    pairs = touches.select(*_SESSION, "product_id", F.explode("before").alias("other"))
+    lesser, greater = F.least("product_id", "other"), F.greatest("product_id", "other")
+    return (
+        pairs.where(F.col("other") != F.col("product_id"))
+        .groupBy(*_SESSION, lesser.alias("product_a"), greater.alias("product_b"))
+        .agg(F.count("*").alias("pairs"))
+    )
+
+
 def nearby_pairs(raw: DataFrame, reach: int) -> DataFrame:
-    """One row for every two events of a session with different products, 1 to ``reach`` apart.
+    """How often (``pairs``) and in how many ``sessions`` two products are 1 to ``reach`` apart.
 
-    ``product_a`` is the lesser id. Each event yields at most ``reach`` rows.
+    ``product_a`` is the lesser id. Each event is paired with at most ``reach`` earlier ones.
     """
-    touches = with_previous(_touches(raw), "before", "product_id", _SESSION, _ORDER, reach, raw)
-    pairs = touches.select(*_SESSION, "product_id", F.explode("before").alias("other"))
-    return pairs.where(F.col("other") != F.col("product_id")).select(
-        *_SESSION,
-        F.least("product_id", "other").alias("product_a"),
-        F.greatest("product_id", "other").alias("product_b"),
+    per_session = with_previous(
+        _touches(raw), "before", "product_id", _SESSION, _ORDER, reach, raw, _pair_counts
+    )
+    return per_session.groupBy("product_a", "product_b").agg(
+        F.sum("pairs").alias("pairs"), F.count("*").alias("sessions")
     )
 
 
 def product_links(raw: DataFrame, reach: int) -> DataFrame:
     """How often (``weight``) each ``word`` has each ``neighbour`` nearby, in both directions."""
-    counts = nearby_pairs(raw, reach).groupBy("product_a", "product_b").count()
     directions = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
-    return counts.select(directions.alias("word", "neighbour"), F.col("count").alias("weight"))
+    return nearby_pairs(raw, reach).select(
+        directions.alias("word", "neighbour"), F.col("pairs").alias("weight")
+    )
 
 
 def in_vocabulary(raw: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -96,10 +125,4 @@ def product_context_pairs(
 ) -> DataFrame:
     """How often, and in how many sessions, two vocabulary products are near each other."""
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
-    pairs = nearby_pairs(in_vocabulary(raw, vocabulary), context)
-    return (
-        pairs.groupBy("product_a", "product_b", *_SESSION)
-        .count()
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("count").alias("pairs"), F.count("*").alias("sessions"))
-    )
+    return nearby_pairs(in_vocabulary(raw, vocabulary), context)

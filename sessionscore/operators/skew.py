@@ -13,14 +13,17 @@ from pyspark.sql import types as T
 from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, STREAM_SALTS
 from sessionscore.sources.scratch import materialize
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Key sizes are estimated from a sample in which the smallest hot key has about this many rows.
 _SAMPLED_PER_HOT_KEY = 200
 
 # Slices are dealt to tasks by hash, which comes out even only if there are several per task.
 _SLICES_PER_TASK = 4
 
-# Rows in memory are taken to be at most this many times larger than in compressed files.
-_FILE_EXPANSION = 16
+# A table whose files would fit into the broadcast limit this many times is not worth measuring.
+_TINY_FILES_FACTOR = 128
+
 _ROW_OVERHEAD_BYTES = 48
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -35,11 +38,11 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
     most_keys = 2 * SHUFFLE_PARTITIONS.get(rows.sparkSession)
     fraction = _SAMPLED_PER_HOT_KEY / max(least_rows, _SAMPLED_PER_HOT_KEY)
-    key = F.xxhash64(*keys) if keys else F.lit(0)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
-    threshold = max(least_rows * fraction, largest.pop(None, 0) / most_keys)
-    hot = [value for value, count in largest.items() if count > threshold]
+    # As text, a key has the same hash in a table that stores it with another type.
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys)) if keys else F.lit(0)
+    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    threshold = counts.agg(F.greatest(F.sum("count") / most_keys, F.lit(least_rows * fraction)))
+    hot = [row.key for row in counts.where(F.col("count") > threshold.scalar()).collect()]
     return key.isin(hot) if hot else None
 
 
@@ -58,67 +61,91 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit. Unless its files are tiny, it is measured."""
     limit = BROADCAST_BYTES.get(table.sparkSession)
     file_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if file_bytes * _FILE_EXPANSION <= limit:
+    if file_bytes * _TINY_FILES_FACTOR <= limit:
         return True
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _hot_key_salts(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The number of tasks that each key is spread over; None if one is enough for all."""
+    hot = hot_key_filter(facts, keys)
+    if hot is None:
+        return None
+    return F.when(hot, SHUFFLE_PARTITIONS.get(facts.sparkSession)).otherwise(1)
+
+
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
+    stateless: bool = False,
 ) -> DataFrame:
     """Join skewed facts to a table with few rows per key: inner, left, left_semi or left_anti.
 
     A dimension within the broadcast limit is broadcast. A larger one is shuffled, with its rows
     for hot keys repeated so that the facts of such a key meet them in many tasks. The salt is
     the fact's input partition, which is the same when a lost task runs again.
+
+    If ``facts`` is costly to compute, ``counted_in`` names a cheaper table with at least as many
+    rows per key, in which hot keys are sought. ``stateless`` tells that a stream's query keeps no
+    state. Spark then splits each batch's hot keys adaptively, and nothing has to be repeated.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS.get(facts.sparkSession))
-    elif (hot := hot_key_filter(facts, keys)) is not None:
-        salts = F.when(hot, SHUFFLE_PARTITIONS.get(facts.sparkSession)).otherwise(1)
+    if not facts.isStreaming:
+        salts = _hot_key_salts(facts if counted_in is None else counted_in, keys)
     else:
+        salts = None if stateless else F.lit(STREAM_SALTS.get(facts.sparkSession))
+    if salts is None:
         return facts.join(dimension, list(keys), how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def ordered_slices(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Cut rows into slices of similar size, and add their number, which rises with ``order``."""
+    count = _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    # The input partition breaks ties, so that even a flood of identical rows is divided.
+    ranged = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(count, *order, name)
+    return ranged.withColumn(name, F.spark_partition_id())
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
     scan: Callable[[WindowSpec], Column],
-    lead_in: Callable[[DataFrame], DataFrame],
+    lead_in: Transform,
     counted_in: DataFrame | None,
+    then: Transform,
 ) -> DataFrame:
     """Add a backward-looking window column without giving any task a whole hot key.
 
     Hot keys are cut into ordered slices by range partitioning. ``lead_in`` makes, for each slice,
     a few rows that stand for all earlier ones. They are scanned first and dropped afterwards.
     """
+    whole_key = scan(Window.partitionBy(*keys).orderBy(*order))
     hot = hot_key_filter(rows if counted_in is None else counted_in, keys)
     if hot is None:
-        return rows.withColumn(name, scan(Window.partitionBy(*keys).orderBy(*order)))
+        return then(rows.withColumn(name, whole_key))
 
-    count = _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession)
-    # The input partition breaks ties, so that even a flood of identical rows is divided.
-    ranged = (
-        rows.where(hot)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(count, *keys, *order, "_slice")
-    )
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-    own = slices.unionByName(rows.where(~hot).withColumn("_slice", F.lit(0)))
-    both = own.withColumn("_own", F.lit(True)).unionByName(
+    slices = materialize(ordered_slices(rows.where(hot), "_slice", [*keys, *order]), "slices")
+    both = slices.withColumn("_own", F.lit(True)).unionByName(
         lead_in(slices).withColumn("_own", F.lit(False)), allowMissingColumns=True
     )
-    window = Window.partitionBy(*keys, "_slice").orderBy("_own", *order)
-    return both.withColumn(name, scan(window)).where("_own").drop("_own", "_slice")
+    by_slice = scan(Window.partitionBy(*keys, "_slice").orderBy("_own", *order))
+    sliced = both.withColumn(name, by_slice).where("_own").drop("_own", "_slice")
+    return then(rows.where(~hot).withColumn(name, whole_key)).unionByName(then(sliced))
 
 
 def with_running(
@@ -129,11 +156,13 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     counted_in: DataFrame | None = None,
+    then: Transform = _unchanged,
 ) -> DataFrame:
     """Add the running `F.sum`, `F.min` or `F.max` of a value per key, the row's own included.
 
-    ``order`` is ascending with nulls first. If ``rows`` is costly to compute, ``counted_in``
-    names a cheaper table with at least as many rows per key, in which hot keys are sought.
+    ``order`` is ascending with nulls first, and ``counted_in`` is as in `lookup_join`. ``then`` is
+    a further step that works key by key, such as an aggregation. Given here, it finds the
+    ordinary keys still in place and does not shuffle them again.
     """
 
     def earlier_totals(slices: DataFrame) -> DataFrame:
@@ -146,7 +175,7 @@ def with_running(
         return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     valued = rows.withColumn(name, value)
-    return _scan_in_order(valued, keys, order, name, scan, earlier_totals, counted_in)
+    return _scan_in_order(valued, keys, order, name, scan, earlier_totals, counted_in, then)
 
 
 def with_previous(
@@ -157,6 +186,7 @@ def with_previous(
     order: Sequence[str],
     reach: int = 1,
     counted_in: DataFrame | None = None,
+    then: Transform = _unchanged,
 ) -> DataFrame:
     """Add an array of a column's values in the key's ``reach`` preceding rows, nearest first.
 
@@ -178,4 +208,4 @@ def with_previous(
     def scan(window: WindowSpec) -> Column:
         return F.array(*(F.lag(column, back).over(window) for back in range(1, reach + 1)))
 
-    return _scan_in_order(rows, keys, order, name, scan, earlier_tails, counted_in)
+    return _scan_in_order(rows, keys, order, name, scan, earlier_tails, counted_in, then)

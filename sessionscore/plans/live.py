@@ -1,9 +1,12 @@
 """Backtests of the live layers: recorded traffic is streamed through them, and the result read."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscore.functions.scoring import PRESET
+from sessionscore.functions.times import micros
 from sessionscore.jobs.audit import run_audit
 from sessionscore.jobs.live import Lakehouse, run_medallion
 from sessionscore.jobs.train import run_training
@@ -11,6 +14,7 @@ from sessionscore.learning.intent import weight_columns
 from sessionscore.operators.changelog import final_decisions, last_revisions
 from sessionscore.operators.decisions import DECISION_COLUMNS, DECISION_KEY
 from sessionscore.operators.events import project_events
+from sessionscore.operators.lateness import drop_future_events
 from sessionscore.plans import sql
 from sessionscore.sources.inbox import read_event_stream
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
@@ -31,7 +35,7 @@ from sessionscore.sources.replay import (
     replay_ranges,
 )
 from sessionscore.sources.schemas import BRONZE, DECISION, GOLD
-from sessionscore.sources.scratch import empty_table, scratch_folder
+from sessionscore.sources.scratch import scratch_folder
 from sessionscore.streaming import late, layers, scoring, visits
 from sessionscore.streaming.runtime import NO_PAUSE
 
@@ -41,6 +45,9 @@ PRESET_VERSION = "preset"
 # In the backtest of a rollout, the last delivery that the deployed model scores.
 LAST_DEPLOYED_DELIVERY = 2
 
+# In the backtest of the clock guard, how long after its arrival an event may be dated.
+MAX_AHEAD = timedelta(minutes=1)
+
 
 def _new_lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse(scratch_folder(spark, "lake"))
@@ -86,20 +93,43 @@ def enrich_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_silver(spark, lake.silver)
 
 
-_REVISIONS = f"""(
-    SELECT delivery, window_start, user_session, (sum(count(*)) OVER so_far)::BIGINT AS depth,
-           sum(sum(carted)) OVER so_far AS cart_value, sum(sum(l1 * weight)) OVER so_far AS energy
-    FROM {sql.scorable(sql.on_time("stream_events"))} GROUP BY delivery, window_start, user_session
-    WINDOW so_far AS (PARTITION BY window_start, user_session ORDER BY delivery))"""
-GOLD_CHANGELOG_SQL = f"SELECT delivery, {sql.DECISION} FROM {sql.decided(_REVISIONS)}"
+def _changelog_sql(events: str) -> str:
+    revisions = f"""(
+        SELECT delivery, window_start, user_session, (sum(count(*)) OVER so_far)::BIGINT AS depth,
+               sum(sum(carted)) OVER so_far AS cart_value,
+               sum(sum(l1 * weight)) OVER so_far AS energy
+        FROM {sql.scorable(sql.on_time(events))} GROUP BY delivery, window_start, user_session
+        WINDOW so_far AS (PARTITION BY window_start, user_session ORDER BY delivery))"""
+    return f"SELECT delivery, {sql.DECISION} FROM {sql.decided(revisions)}"
+
+
+def _changelog(traffic: Replay, events: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Score a stream of the traffic's events, and give each revision with its delivery."""
+    lake = _new_lake(traffic.spark)
+    updates = scoring.score_updates(events, vectors, PRESET, greatest=["delivery"])
+    traffic.play(layers.write_gold(updates, lake.gold, PRESET_VERSION, NO_PAUSE))
+    return _gold(traffic.spark, lake, f"delivery int, {DECISION}").drop("batch_id")
+
+
+GOLD_CHANGELOG_SQL = _changelog_sql("stream_events")
 
 
 def gold_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that gold receives as the deliveries arrive one by one."""
-    lake, traffic, vectors = _new_lake(spark), _traffic(spark, data_dir), _vectors(spark, data_dir)
-    updates = scoring.score_updates(traffic.stream(), vectors, PRESET, greatest=["delivery"])
-    traffic.play(layers.write_gold(updates, lake.gold, PRESET_VERSION, NO_PAUSE))
-    return _gold(spark, lake, f"delivery int, {DECISION}").drop("batch_id")
+    traffic = _traffic(spark, data_dir)
+    return _changelog(traffic, traffic.stream(), _vectors(spark, data_dir))
+
+
+GUARDED_GOLD_CHANGELOG_SQL = _changelog_sql(f"""(
+    SELECT delivery, {sql.EVENT_FIELDS} FROM {sql.typed("stream_events")}
+    WHERE epoch_us(event_ts) - epoch_us(arrived_at) <= {micros(MAX_AHEAD)})""")
+
+
+def guarded_gold_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog when events from clocks that run ahead neither score nor close minutes."""
+    traffic = replay_deliveries(read_table(spark, data_dir, "stream_events"))
+    credible = drop_future_events(traffic.stream(), F.col("arrived_at"), MAX_AHEAD)
+    return _changelog(traffic, credible, _vectors(spark, data_dir))
 
 
 _FEED_MINUTES = sql.minutes(sql.scorable(sql.FEED))

@@ -46,7 +46,7 @@ def read_bronze_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def enrich_stream(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     """Silver's rows: events of known products with their typed time, price and vector."""
-    return attach_vectors(typed_events(project_events(raw)), vectors)
+    return attach_vectors(typed_events(project_events(raw)), vectors, stateless=True)
 
 
 def write_silver(enriched: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:

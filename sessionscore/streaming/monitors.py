@@ -14,7 +14,6 @@ from sessionscore.operators.changelog import final_decisions
 from sessionscore.operators.decisions import DECISION_KEY
 from sessionscore.operators.events import drop_null_sessions
 from sessionscore.operators.skew import lookup_join
-from sessionscore.sources.scratch import small_table
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.carry import CarriedState
 from sessionscore.streaming.runtime import for_each_batch
@@ -99,35 +98,29 @@ def _counters(spark: SparkSession, path: str) -> CarriedState:
 def write_heavy_sessions(
     raw: DataFrame, path: str, interval: str | None = None, min_share: float = HEAVY_SHARE
 ) -> StreamingQuery:
-    """Count the busiest sessions in a fixed number of counters (the Misra-Gries summary).
+    """Count the busiest sessions without keeping a counter for every session (lossy counting).
 
-    A batch's exact counts are added to the counters, and all are lowered by the first count that
-    no longer fits. In all, no count is lowered by more than a quarter of ``min_share`` of the
-    events, whatever their order and batching.
+    A batch's exact counts are added to the counters. All are then lowered by a quarter of
+    ``min_share`` of the batch's events, and those that reach zero are forgotten. That bounds the
+    error whatever the order and batching, and the number of counters grows only logarithmically.
     """
-    spark = raw.sparkSession
-    counters = _counters(spark, path)
-    capacity = math.ceil(4 / min_share)
+    counters = _counters(raw.sparkSession, path)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        notes = counters.notes(before=batch_id)
-        # The rollup adds the sum of all counts as the row without a session.
-        largest = dict(
+        before = counters.notes(before=batch_id)
+        total_events = before.get("total_events", 0) + batch.count()
+        undercount = math.floor(total_events * min_share / 4)
+        totals = {"total_events": total_events, "undercount": undercount}
+        kept = (
             counters.rows(before=batch_id)
             .select("user_session", "events")
             .unionByName(batch.withColumn("events", F.lit(1)))
-            .rollup("user_session")
-            .agg(F.sum("events").alias("events"))
-            .orderBy(F.desc("events"))
-            .take(capacity + 2)
+            .groupBy("user_session")
+            .agg((F.sum("events") - undercount + before.get("undercount", 0)).alias("events"))
+            .where(F.col("events") > 0)
+            .withColumns({name: F.lit(value).cast("bigint") for name, value in totals.items()})
         )
-        total_events = notes.get("discarded", 0) + largest.pop(None, 0)
-        cut = min(largest.values()) if len(largest) > capacity else 0
-        kept = {session: events - cut for session, events in largest.items() if events > cut}
-        totals = {"total_events": total_events, "undercount": notes.get("undercount", 0) + cut}
-        rows = ({"user_session": session, "events": n, **totals} for session, n in kept.items())
-        discarded = total_events - sum(kept.values())
-        counters.save(batch_id, small_table(spark, rows, _COUNTERS), discarded=discarded, **totals)
+        counters.save(batch_id, kept, **totals)
 
     return for_each_batch(drop_null_sessions(raw).select("user_session"), count, path, interval)
 
@@ -136,5 +129,5 @@ def read_heavy_sessions(
     spark: SparkSession, path: str, min_share: float = HEAVY_SHARE
 ) -> DataFrame:
     """Every session that may hold ``min_share`` of all events, with a lower bound of its count."""
-    may_be_heavy = F.col("events") + F.col("undercount") >= F.col("total_events") * min_share
+    may_be_heavy = (F.col("events") + F.col("undercount")) / F.col("total_events") >= min_share
     return _counters(spark, path).rows().where(may_be_heavy).drop("undercount")

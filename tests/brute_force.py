@@ -18,7 +18,8 @@ def vector_map(data_dir: str, name: str = "product_vectors") -> dict[str, np.nda
 
 def session_examples(data_dir: str, events: str = "event_history") -> dict[str, tuple]:
     """Each training session's energy, cart value and label."""
-    statement = f"SELECT user_session, energy, cart_value, label FROM {sql.training_examples(events)}"
+    examples = sql.training_examples(events)
+    statement = f"SELECT user_session, energy, cart_value, label FROM {examples}"
     return {session: tuple(values) for session, *values in fetch(data_dir, statement)}
 
 

@@ -76,7 +76,8 @@ def test_a_refresh_places_new_products_and_keeps_the_old_energies(spark, aisle_t
     deployed = {"z-idle": chance.normal(size=32)}
     for aisle in AISLES:
         centre = chance.normal(size=32)
-        deployed |= {word: chance.uniform(0.1, 1) * chance.normal(centre, 0.5) for word in aisle[1:]}
+        for word in aisle[1:]:
+            deployed[word] = chance.uniform(0.1, 1) * chance.normal(centre, 0.5)
 
     table = embeddings.refresh_embeddings(aisle_traffic, made_up.vector_table(spark, deployed))
     statuses = dict.fromkeys(deployed, "updated") | dict.fromkeys(new, "added")
@@ -120,7 +121,7 @@ def test_version_drift_equals_procrustes_on_one_machine(spark, data_dir):
     left, _, right = np.linalg.svd(sum(np.outer(old[w], new[w]) for w in old.keys() & new.keys()))
 
     def expected(word: str) -> tuple:
-        energies = [float(np.abs(side[word]).sum()) if word in side else None for side in (old, new)]
+        energies = [float(sum(abs(side[word]))) if word in side else None for side in (old, new)]
         status = "added" if word not in old else "kept" if word in new else "dropped"
         cosine = float(unit(left @ right @ new[word]) @ unit(old[word])) if all(energies) else None
         return (word, status, *energies, cosine)

@@ -35,7 +35,7 @@ def test_reach_is_within_a_few_percent(spark, data_dir):
 
 def test_delay_quantiles_have_the_right_ranks(spark, data_dir):
     statement = f"""SELECT delivery, list((epoch_us(arrived_at) - epoch_us(event_ts)) / 1e6)
-                    FROM {sql.typed("stream_events")} WHERE event_ts IS NOT NULL GROUP BY delivery"""
+                    FROM {sql.typed("stream_events")} WHERE event_ts IS NOT NULL GROUP BY 1"""
     deliveries = {delivery: np.array(delays) for delivery, delays in fetch(data_dir, statement)}
     quantiles = rows(QUERIES["arrival_delay_quantiles"](spark, data_dir))
     assert len(quantiles) == 5 * len(deliveries)
@@ -71,7 +71,8 @@ def test_calibration_is_the_best_monotone_map(spark, data_dir):
 
 
 def test_unseen_scores_take_the_next_lower_probability(spark):
-    steps = made_up.table(spark, [(0.2, 0.1), (0.6, 0.5)], "intent_score double, probability double")
+    schema = "intent_score double, probability double"
+    steps = made_up.table(spark, [(0.2, 0.1), (0.6, 0.5)], schema)
     expected = {0.0: 0.1, 0.2: 0.1, 0.5999: 0.1, 0.6: 0.5, 1.0: 0.5, None: None}
     scores = made_up.table(spark, [(score,) for score in expected], "intent_score double")
     assert dict(rows(apply_calibration(scores, steps))) == expected
@@ -98,7 +99,8 @@ def test_the_policy_finds_which_offer_works_for_whom(spark):
         assert [row["uplift"], row["holdout_uplift"]] == approx([0.3, 0.3], abs=0.12)
     expected = {0.01: "shipping", 0.15: "none", 0.45: "discount", 0.95: "none", None: "none"}
     scores = made_up.table(spark, [(score,) for score in expected], "intent_score double")
-    assert dict(rows(policy.apply_policy(scores, learnt), "intent_score", "intervention")) == expected
+    routed = policy.apply_policy(scores, learnt)
+    assert dict(rows(routed, "intent_score", "intervention")) == expected
 
 
 def test_every_session_gets_the_intervention_of_its_band(spark, data_dir):

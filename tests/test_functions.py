@@ -71,7 +71,9 @@ def test_scores_saturate_without_overflow(apply):
 
 def test_thresholds_are_inclusive_and_apply_after_rounding(apply):
     logits = [math.log(p / (1 - p)) for p in (0.39994, 0.39996, 0.69994, 0.69996)]
-    buckets = apply(lambda z: scoring.intent_bucket(scoring.intent_score(z)), [*logits, None], "double")
+    buckets = apply(
+        lambda z: scoring.intent_bucket(scoring.intent_score(z)), [*logits, None], "double"
+    )
     assert buckets == ["LOW", "MEDIUM", "MEDIUM", "HIGH", "LOW"]
 
 
@@ -98,9 +100,12 @@ def test_demo_mode_replaces_only_weights_below_the_preset():
 
 
 def test_depth_enters_the_logit_only_through_its_weight(spark):
-    features = made_up.table(spark, [(100.0, 10.0, 4)], "cart_value double, energy double, depth int")
+    schema = "cart_value double, energy double, depth int"
+    features = made_up.table(spark, [(100.0, 10.0, 4)], schema)
     models = (PRESET, Weights(0.05, 0.005, -3.0, depth_w=0.25))
-    logits = features.select(F.array(*(scoring.intent_logit("cart_value", "energy", w) for w in models)))
+    logits = features.select(
+        F.array(*(scoring.intent_logit("cart_value", "energy", w) for w in models))
+    )
     assert logits.first()[0] == pytest.approx([-2.0, -1.0])
 
 
@@ -126,6 +131,7 @@ def test_energy_is_the_l1_norm_also_of_mllib_vectors(apply):
 
 def test_zero_vectors_have_no_cosine_and_no_direction(apply):
     arrays = [[3.0, 4.0], [0.0, 0.0], None]
-    cosines = apply(lambda v: vector_functions.cosine(v, F.lit([1.0, 0.0])), arrays, "array<double>")
+    axis = F.lit([1.0, 0.0])
+    cosines = apply(lambda v: vector_functions.cosine(v, axis), arrays, "array<double>")
     assert cosines == [0.6, None, None]
     assert apply(vector_functions.unit, arrays, "array<double>") == [(0.6, 0.8), (0.0, 0.0), None]

@@ -63,7 +63,8 @@ def test_a_fresh_model_scores_all_traffic_on_its_vocabulary(spark, data_dir):
     expected = fetch(data_dir, f"SELECT {', '.join(columns)} FROM {minutes}")
     assert_same_rows(rows(decisions, *columns), expected)
     for row in records(decisions):
-        logit = np.dot([row[name] for name in SESSION_WEIGHTS], [1, row["energy"], row["cart_value"]])
+        weights = [row[name] for name in SESSION_WEIGHTS]
+        logit = np.dot(weights, [1, row["energy"], row["cart_value"]])
         assert row["intent_score"] == approx(1 / (1 + np.exp(-logit)), abs=5.01e-5)
 
 

@@ -22,7 +22,7 @@ def test_values_other_than_strings_land_as_written(parse):
         *("101", "101.0", "19.90", "1e2", "-0", "1E+400", "12345678901234567890.50", "NaN", "true"),
         *('{"amount": 1.50, "price": 2.0}', "[1,  2.10, [ ]]", '{"note": "a } \\" ] b"}'),
     ]
-    lines = {f'{{"other": {{"price": [7]}}, "price" : {value} , "z": 1}}': value for value in values}
+    lines = {f'{{"other": {{"price": [7]}}, "price" : {text} , "z": 1}}': text for text in values}
     assert {line: row["price"] for line, row in parse(lines).items()} == lines
 
 
@@ -57,7 +57,8 @@ def test_anything_but_one_whole_object_gives_five_nulls(parse):
     whole = '{"event_type": "view", "price": 1}'
     lines = [
         *(whole[:-1], whole[:16], f"{whole} x", whole * 2, f"{whole},{whole}", f"{whole}]"),
-        *(f"[{whole}]", "[]", "null", "17", '"text"', "plain text", "{'price': 1}", '{"price": 01}'),
+        *(f"[{whole}]", "[]", "null", "17", '"text"', "plain text"),
+        *("{'price': 1}", '{"price": 01}'),
     ]
     parsed = parse(lines)
     assert sorted(parsed) == sorted(lines)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -72,6 +74,14 @@ def test_unknown_products_move_the_clock_and_missing_ones_do_not(shop):
     assert shop.changelog("user_session") == [("open",)]
 
 
+def test_an_event_from_the_future_can_be_kept_from_closing_minutes(shop):
+    guard = {"max_ahead": timedelta(minutes=1)}
+    shop.run(event("10:00:00"), ("2999-01-01 00:00:00 UTC", "view", "101", "1", "fast"), **guard)
+    shop.run(event("10:00:30"), **guard)
+    assert shop.changelog("user_session", "depth") == [("s", 1), ("s", 2)]
+    assert shop.sizes() == (3, 3, 2)
+
+
 def test_closed_minutes_leave_the_state(shop):
     queries = shop.run(event("10:00:05", "a"), event("10:01:05", "b"), event("10:30:00", "c"))
     (state,) = [state for query in queries for state in query.lastProgress.stateOperators]

@@ -15,7 +15,8 @@ ROWS = 3_000
 def facts(spark):
     """A third of the rows have one key and a third have none; the other keys are small."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN concat('k', id % 200) END")
-    return spark.range(ROWS, numPartitions=16).select(key.alias("key"), F.hash("id").alias("at"), "id")
+    numbers = spark.range(ROWS, numPartitions=16)
+    return numbers.select(key.alias("key"), F.hash("id").alias("at"), "id")
 
 
 @pytest.fixture
@@ -40,15 +41,22 @@ def test_a_salted_lookup_equals_the_plain_join(as_if_huge, facts, dimension, how
     assert_same_rows(rows(joined), rows(facts.join(dimension, "key", how)))
 
 
-def test_a_salted_lookup_spreads_hot_keys(as_if_huge, fixed_partitions, configure, facts, dimension):
+def test_a_salted_lookup_spreads_hot_keys(
+    as_if_huge, fixed_partitions, configure, facts, dimension
+):
     configure(SHUFFLE_PARTITIONS.key, 32)
     assert largest_partition(facts.join(dimension, "key", "left")) >= ROWS / 3
     assert largest_partition(skew.lookup_join(facts, dimension, ["key"], "left")) < ROWS / 6
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, as_if_huge):
+    narrow = spark.range(ROWS, numPartitions=4).selectExpr("int(id % 2) AS key")
+    assert skew.lookup_join(narrow, spark.range(2).toDF("key"), ["key"]).count() == ROWS
+
+
 def test_broadcasting_depends_on_the_measured_size(spark, configure):
     configure(BROADCAST_BYTES.key, 20_000)
-    short, long = (spark.range(100).select(F.repeat(F.lit("x"), n).alias("key")) for n in (10, 1000))
+    short, long = (spark.range(100).select(F.lit("x" * n).alias("key")) for n in (10, 1000))
     assert skew.fits_broadcast(short)
     assert not skew.fits_broadcast(long)
 
@@ -78,10 +86,28 @@ def test_previous_values_reach_across_slices_of_any_size(as_if_huge, configure,
     assert_same_rows(rows(sliced), rows(few.withColumn("before", plain)))
 
 
-def test_even_identical_rows_are_numbered_in_many_tasks(as_if_huge, fixed_partitions, configure, facts):
+def test_even_identical_rows_are_numbered_in_many_tasks(
+    as_if_huge, fixed_partitions, configure, facts
+):
     configure(SHUFFLE_PARTITIONS.key, 32)
     copies = facts.select(F.lit("hot").alias("key"), F.lit(0).alias("at"))
     numbered = skew.with_running(copies, "place", F.sum, F.lit(1), ["key"], ["at"])
     places = rows(numbered.select("place", F.spark_partition_id()))
     assert sorted(place for place, _ in places) == list(range(1, ROWS + 1))
     assert len({partition for _, partition in places}) >= 8
+
+
+def test_a_further_step_does_not_shuffle_ordinary_keys_again(as_if_huge, facts):
+    def last_place(placed):
+        return placed.groupBy("key").agg(F.max("place"))
+
+    sizes = skew.with_running(facts, "place", F.sum, F.lit(1), ["key"], ["id"], then=last_place)
+    ordinary_branch = physical_plan(sizes).partition("Range (")[0]
+    assert ordinary_branch.count("Exchange") == 1
+    assert_same_rows(rows(sizes), rows(facts.groupBy("key").count()))
+
+
+def test_a_sample_is_enough_to_find_a_hot_key_among_large_ones(spark):
+    many = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 80) AS key")
+    hot = many.where(skew.hot_key_filter(many, ["key"]))
+    assert rows(hot.distinct()) == [(-1,)]

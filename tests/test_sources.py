@@ -56,8 +56,10 @@ def test_awkward_text_survives_csv(spark, folder):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "history.csv"
-    path.write_text("brand,user_session,price,product_id,event_type,event_time\r\nb,s,,007,view,t\r\n")
-    assert rows(read_event_csv(spark, str(path)), *EVENT_FIELDS) == [("t", "view", "007", None, "s")]
+    header = "brand,user_session,price,product_id,event_type,event_time"
+    path.write_text(f"{header}\r\nb,s,,007,view,t\r\n")
+    events = read_event_csv(spark, str(path))
+    assert rows(events, *EVENT_FIELDS) == [("t", "view", "007", None, "s")]
 
 
 def test_a_missing_or_foreign_csv_is_named(spark, tmp_path):
@@ -147,7 +149,8 @@ def test_saving_again_replaces_a_version_without_disturbing_its_readers(spark, f
 def test_weights_are_plain_json(spark, tmp_path):
     ModelStore(spark, str(tmp_path)).save("v1", weights=PRESET)
     (saved,) = tmp_path.rglob("weights.json")
-    assert json.loads(saved.read_text()) == {"energy_w": 0.05, "cart_price_w": 0.005, "intercept": -3}
+    weights = json.loads(saved.read_text())
+    assert weights == {"energy_w": 0.05, "cart_price_w": 0.005, "intercept": -3}
 
 
 def test_new_weights_keep_the_vectors_but_not_the_other_way(spark, folder, vectors):

@@ -48,7 +48,9 @@ def run_twice(monkeypatch):
     return run
 
 
-def test_the_late_event_cutoff_survives_restarts_and_retries(spark, events, vectors, out, run_twice):
+def test_the_late_event_cutoff_survives_restarts_and_retries(
+    spark, events, vectors, out, run_twice
+):
     for batch in (
         [event("10:11:00", product="999"), event("09:00:00", "first batch")],
         [event("10:00:59", "late"), event("10:01:00", "in time")],
@@ -56,7 +58,8 @@ def test_the_late_event_cutoff_survives_restarts_and_retries(spark, events, vect
     ):
         events.add(*batch)
         run_twice(lambda: late.write_late_events(events.stream(), vectors, out))
-    assert sorted(rows(late.read_late_events(spark, out), "user_session", "window_end", "cutoff")) == [
+    captured = late.read_late_events(spark, out)
+    assert sorted(rows(captured, "user_session", "window_end", "cutoff")) == [
         ("also late", at("10:01"), at("10:01")),
         ("late", at("10:01"), at("10:01")),
     ]
@@ -85,7 +88,9 @@ def test_a_resend_is_recognised_while_its_minute_is_open(spark, events, vectors,
     assert rows(revisions, "depth", "cart_value") == [(1, 10.0), (2, 10.0)]
 
 
-def test_session_totals_carry_on_and_only_touched_sessions_are_published(spark, events, vectors, out):
+def test_session_totals_carry_on_and_only_touched_sessions_are_published(
+    spark, events, vectors, out
+):
     for batch in (
         [event("10:00:00", "a"), event("10:00:00", "b")],
         [("nan", "cart", "102", "20", "a"), event("23:00:00", "b", "purchase")],
@@ -113,11 +118,11 @@ def test_visits_grow_merge_and_close_across_batches(spark, events, vectors, out,
 
 def test_a_session_is_alerted_once_per_bucket_and_never_downwards(spark, log, out):
     for batch in (
-        [revision("10:00", "a", 1, 0.5), revision("10:01", "a", 1, 0.6), revision("10:00", "b", 2, 0.8)],
-        [revision("10:02", "a", 3, 0.65), revision("10:02", "b", 3, 0.5), revision("10:00", "b", 2, 0.8)],
-        [revision("10:03", "a", 4, 0.9), revision("10:03", "c", 4, 0.5), revision("10:04", "c", 4, 0.7)],
+        [("10:00", "a", 1, 0.5), ("10:01", "a", 1, 0.6), ("10:00", "b", 2, 0.8)],
+        [("10:02", "a", 3, 0.65), ("10:02", "b", 3, 0.5), ("10:00", "b", 2, 0.8)],
+        [("10:03", "a", 4, 0.9), ("10:03", "c", 4, 0.5), ("10:04", "c", 4, 0.7)],
     ):
-        log.add(*batch)
+        log.add(*(revision(*values) for values in batch))
         alerts.write_escalation_alerts(log.stream(), out).awaitTermination()
     raised = alerts.read_escalation_alerts(spark, out)
     assert sorted(rows(raised, "user_session", "batch_id", "intent_score", "alert_action")) == [
@@ -132,7 +137,8 @@ def test_a_cart_is_judged_once_after_its_deadline(spark, events, out, run_twice)
     def deliver(*batch):
         events.add(*batch)
         run_twice(lambda: alerts.write_abandoned_cart_alerts(events.stream(), out))
-        return sorted(rows(alerts.read_abandoned_cart_alerts(spark, out), "user_session", "price_val"))
+        raised = alerts.read_abandoned_cart_alerts(spark, out)
+        return sorted(rows(raised, "user_session", "price_val"))
 
     carts = [event("10:00:00", session, "cart") for session in ("left", "bought", "slow")]
     assert deliver(*carts, event("10:40:00", "other")) == []
