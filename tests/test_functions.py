@@ -56,6 +56,10 @@ def test_prices_are_32_bit_floats_and_junk_is_zero(apply):
     assert parsed == list(prices.values())
 
 
+def test_number_literals_of_java_are_no_prices(apply):
+    assert apply(parsing.parse_price, ["3f", "12D", "1.f", "0x1p3", "1e1"]) == [None] * 4 + [10.0]
+
+
 def test_zero_fill_keeps_doubles_exact(apply):
     assert apply(parsing.zero_fill, [0.1, math.nan, None], "double") == [0.1, 0.0, 0.0]
 
