@@ -1,7 +1,7 @@
 """Reading of one JSON object per line, with every value kept as the producer wrote it.
 
 ``from_json`` alone is too forgiving for a raw layer: it ignores whatever follows the first
-object, and it reformats values, so that ``19.90`` lands as ``19.9``.
+object, skips over damaged values, and reformats others, so that ``19.90`` lands as ``19.9``.
 """
 
 import re
@@ -34,17 +34,18 @@ def parse_object(line: ColumnOrName, fields: Sequence[str]) -> Column:
     names = "|".join(re.escape(name) for name in fields)
     quoted = F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
     members = ", ".join(f"`{name}`: string" for name in fields)
-    items = F.from_json(
-        F.concat(F.lit("["), quoted, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]')),
-        f"array<struct<{members}>>",
-        {"allowSingleQuotes": "false"},
+    wrapped = F.from_json(
+        F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]}}')),
+        f"items array<struct<{members}>>, damage string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
 
     def head_before_mark(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)[fields[0]] == _END_MARK, F.get(parsed, 0))
+        head, mark = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[fields[0]]
+        return F.when(F.isnull(parsed["damage"]) & (mark == _END_MARK), head)
 
-    # Passing the array through a lambda parses the line once for both uses.
-    return F.transform(F.array(items), head_before_mark)[0]
+    # Passing the result through a lambda parses the line once for all its uses.
+    return F.transform(F.array(wrapped), head_before_mark)[0]
 
 
 def field_as_written(line: ColumnOrName, parsed: ColumnOrName, name: str) -> Column:

@@ -1,5 +1,8 @@
 """Reading of JSON event lines. The damaged lines are made up for the tests."""
 
+import json
+import random
+
 import pytest
 
 from sessionscore.operators.events import parse_lines
@@ -68,3 +71,37 @@ def test_anything_but_one_whole_object_gives_five_nulls(parse):
 
 def test_blank_lines_give_no_row(parse):
     assert list(parse(["", "  ", "\t", " {} "])) == [" {} "]
+
+
+def damaged_lines(count: int) -> set[str]:
+    """Sound lines with a few characters inserted, replaced or removed."""
+    chance, lines = random.Random(11), set()
+    sound = [
+        '{"event_type":"view","product_id":1012,"note":"27\\" wide","price":44.50}',
+        '{"price": -1.0e2, "more": {"price": 3.10, "list": [1, null]}, "user_session": "a\\u00e9"}',
+    ]
+    pieces = [*'{}[]",:\\ \t\x00\x0c/#\'0.e-+ué', "", "", "null", '"price":', "//", "},{"]
+    while len(lines) < count:
+        line = chance.choice(sound)
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randint(0, len(line))
+            line = line[:cut] + chance.choice(pieces) + line[cut + chance.choice([0, 0, 1, 5]) :]
+        lines.add(line)
+    return lines
+
+
+def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(parse):
+    lines = damaged_lines(20_000)
+    parsed = parse(lines)
+    for line in lines:
+        try:
+            fields = json.loads(line, parse_int=str, parse_float=str)
+        except ValueError:
+            fields = None
+        assert parsed[line]["broken"] != isinstance(fields, dict), line
+        for name in EVENT_FIELDS:
+            value = fields.get(name) if isinstance(fields, dict) else None
+            if isinstance(value, list | dict):
+                assert parsed[line][name] in line
+            else:
+                assert parsed[line][name] == value, line
