@@ -19,6 +19,9 @@ HOLDOUT_EVERY = 4
 # How far a band's true uplift is assumed to lie from the intervention's overall one, typically.
 BAND_SPREAD = 0.05
 
+# Acting has a cost, so it must be expected to raise the purchase rate by more than this.
+MIN_UPLIFT = 0.01
+
 NO_INTERVENTION = "none"
 
 _SEGMENT = ("experiment", "score_from")
@@ -49,14 +52,15 @@ def learn_action_policy(
     assignments: DataFrame,
     outcomes: DataFrame,
     band_starts: Sequence[float] = BAND_STARTS,
+    min_uplift: float = MIN_UPLIFT,
 ) -> DataFrame:
     """One row per score band and tested intervention, with its effect on the purchase rate.
 
     ``score_from`` names the band, and is null for sessions not yet scored. ``observed_uplift``
     is the gain over the same experiment's control in that band. ``uplift`` shrinks it towards
-    the intervention's gain over all bands, the more so the noisier it is. ``chosen`` marks the
-    band's best intervention, if that exceeds its ``std_error``. ``holdout_uplift`` is the gain
-    among sessions that took no part in any of this.
+    the intervention's gain over all bands, the more so the noisier it is, and has a
+    ``std_error``. ``chosen`` marks the band's best intervention, if that gains over ``min_uplift``.
+    ``holdout_uplift`` is the gain among sessions that took no part in any of this.
     """
     held_out = stable_draw(F.lit("policy"), "user_session", HOLDOUT_EVERY) == 0
     learning, bought = ~F.col("held_out"), F.col("bought").cast("int")
@@ -83,7 +87,7 @@ def learn_action_policy(
         (1 / (F.col("variance") + of_control("variance", *_SEGMENT))).alias("precision"),
         (F.col("holdout_rate") - of_control("holdout_rate", *_SEGMENT)).alias("holdout_uplift"),
     ).where(F.col("intervention") != CONTROL)
-    return _choose(_shrink(effects))
+    return _choose(_shrink(effects), min_uplift)
 
 
 def _shrink(effects: DataFrame) -> DataFrame:
@@ -102,12 +106,12 @@ def _shrink(effects: DataFrame) -> DataFrame:
     ).drop("precision")
 
 
-def _choose(effects: DataFrame) -> DataFrame:
-    convincing = F.coalesce(F.col("uplift") > F.col("std_error"), F.lit(False))
+def _choose(effects: DataFrame, min_uplift: float) -> DataFrame:
     best_first = Window.partitionBy("score_from").orderBy(
-        convincing.desc(), F.desc("uplift"), "experiment", "intervention"
+        F.desc("uplift"), "experiment", "intervention"
     )
-    return effects.withColumn("chosen", convincing & (F.row_number().over(best_first) == 1))
+    chosen = (F.col("uplift") > min_uplift) & (F.row_number().over(best_first) == 1)
+    return effects.withColumn("chosen", F.coalesce(chosen, F.lit(False)))
 
 
 def apply_policy(
