@@ -22,19 +22,24 @@ def duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def shifted(instant: ColumnOrName, span: timedelta) -> Column:
+def instant(epoch_micros: int) -> Column:
+    """A constant timestamp."""
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
+def shifted(time: ColumnOrName, span: timedelta) -> Column:
     """The instant moved by a span, which may be negative."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
-def window_start(instant: ColumnOrName, size: timedelta = WINDOW) -> Column:
+def window_start(time: ColumnOrName, size: timedelta = WINDOW) -> Column:
     """The start of the tumbling window of whole seconds that holds the instant."""
     seconds, rest = divmod(size, timedelta(seconds=1))
     if seconds < 1 or rest:
         raise ValueError(f"A window must last a positive number of whole seconds, not {size}")
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
 
 
-def utc_date(instant: ColumnOrName) -> Column:
+def utc_date(time: ColumnOrName) -> Column:
     """The instant's calendar date in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))

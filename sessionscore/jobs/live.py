@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.operators.lateness import drop_future_events
 from sessionscore.sources.inbox import read_event_stream
-from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
+from sessionscore.sources.models import DEFAULT_VERSION, Model, ModelStore
 from sessionscore.streaming.layers import (
     enrich_stream,
     read_bronze_stream,
@@ -43,32 +43,26 @@ class Lakehouse:
         return self.table("gold")
 
 
-def run_medallion(
-    spark: SparkSession,
-    inbox: str,
+def run_layers(
+    arrivals: DataFrame,
     lake: Lakehouse,
-    model_dir: str,
-    version: str = DEFAULT_VERSION,
+    model: Model,
     demo: bool = False,
     interval: str | None = None,
-    max_files_per_batch: int | None = None,
     max_ahead: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Run bronze, silver and gold, each continuing from its own saved progress.
+    """Take any stream of raw events through bronze, silver and gold, each from its own progress.
 
-    Without an ``interval``, the call returns when all files present have reached all tables.
-    With one, it returns the running queries. To roll out a model, stop and run again with its
-    version: open minutes carry over. With ``max_ahead``, gold ignores events that are dated
-    further than that into the future, so that they cannot close the open minutes.
+    Without an ``interval``, the call returns when all events present have reached all tables.
+    With one, it returns the running queries. With ``max_ahead``, gold ignores events that are
+    dated further than that into the future, so that they cannot close the open minutes.
 
     Silver and gold both follow bronze. Gold thus waits for one table less, reads no vectors, and
     sees the time of unknown products too.
     """
-    model = ModelStore(spark, model_dir).load(version)
     with query_group(wait=interval is None) as queries:
-        arrivals = read_event_stream(spark, inbox, max_files_per_batch)
         queries.append(write_bronze(arrivals, lake.bronze, interval))
-        raw = read_bronze_stream(spark, lake.bronze)
+        raw = read_bronze_stream(arrivals.sparkSession, lake.bronze)
         now = F.current_timestamp()
         credible = raw if max_ahead is None else drop_future_events(raw, now, max_ahead)
         decisions = score_updates(credible, model.vectors, model.weights.effective(demo))
@@ -79,3 +73,23 @@ def run_medallion(
         queries.append(write_gold(decisions, lake.gold, model.version, interval))
         queries.append(write_silver(enriched, lake.silver, interval))
     return queries
+
+
+def run_medallion(
+    spark: SparkSession,
+    inbox: str,
+    lake: Lakehouse,
+    model_dir: str,
+    version: str = DEFAULT_VERSION,
+    demo: bool = False,
+    interval: str | None = None,
+    max_files_per_batch: int | None = None,
+    max_ahead: timedelta | None = None,
+) -> list[StreamingQuery]:
+    """`run_layers` on the files in the inbox, under a saved model.
+
+    To roll out another model, stop and run again with its version: open minutes carry over.
+    """
+    model = ModelStore(spark, model_dir).load(version)
+    arrivals = read_event_stream(spark, inbox, max_files_per_batch)
+    return run_layers(arrivals, lake, model, demo, interval, max_ahead)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionscore.operators.events import clean_history, drop_null_products
 from sessionscore.operators.skew import (
+    Transform,
     hot_key_filter,
     lookup_join,
     ordered_slices,
@@ -23,6 +24,7 @@ SENTENCE_LENGTH = 1_000
 
 _SESSION = ["user_session"]
 _ORDER = ["event_ts", "product_id"]
+_PAIR = ["product_a", "product_b"]
 
 
 def _touches(raw: DataFrame) -> DataFrame:
@@ -83,35 +85,30 @@ def running_sequences(raw: DataFrame) -> DataFrame:
     )
 
 
-def _pair_counts(touches: DataFrame) -> DataFrame:
-    pairs = touches.select(*_SESSION, "product_id", F.explode("before").alias("other"))
-    lesser, greater = F.least("product_id", "other"), F.greatest("product_id", "other")
-    return (
-        pairs.where(F.col("other") != F.col("product_id"))
-        .groupBy(*_SESSION, lesser.alias("product_a"), greater.alias("product_b"))
-        .agg(F.count("*").alias("pairs"))
-    )
+def _nearby_pairs(raw: DataFrame, reach: int, per_session: Transform) -> DataFrame:
+    """Apply a step to every session's pairs of different products that are 1 to ``reach`` apart.
 
+    A pair is one row, and ``product_a`` is its lesser id. Each event yields at most ``reach``.
+    """
 
-def nearby_pairs(raw: DataFrame, reach: int) -> DataFrame:
-    """How often (``pairs``) and in how many ``sessions`` two products are 1 to ``reach`` apart.
+    def pairs(touches: DataFrame) -> DataFrame:
+        near = touches.select(*_SESSION, "product_id", F.explode("before").alias("other"))
+        return per_session(
+            near.where(F.col("other") != F.col("product_id")).select(
+                *_SESSION,
+                F.least("product_id", "other").alias("product_a"),
+                F.greatest("product_id", "other").alias("product_b"),
+            )
+        )
 
-    ``product_a`` is the lesser id. Each event is paired with at most ``reach`` earlier ones.
-    """
-    per_session = with_previous(
-        _touches(raw), "before", "product_id", _SESSION, _ORDER, reach, raw, _pair_counts
-    )
-    return per_session.groupBy("product_a", "product_b").agg(
-        F.sum("pairs").alias("pairs"), F.count("*").alias("sessions")
-    )
+    return with_previous(_touches(raw), "before", "product_id", _SESSION, _ORDER, reach, raw, pairs)
 
 
 def product_links(raw: DataFrame, reach: int) -> DataFrame:
     """How often (``weight``) each ``word`` has each ``neighbour`` nearby, in both directions."""
-    directions = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
-    return nearby_pairs(raw, reach).select(
-        directions.alias("word", "neighbour"), F.col("pairs").alias("weight")
-    )
+    counts = _nearby_pairs(raw, reach, lambda pairs: pairs.select(*_PAIR)).groupBy(*_PAIR).count()
+    directions = F.stack(F.lit(2), *_PAIR, *reversed(_PAIR))
+    return counts.select(directions.alias("word", "neighbour"), F.col("count").alias("weight"))
 
 
 def in_vocabulary(raw: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -125,4 +122,11 @@ def product_context_pairs(
 ) -> DataFrame:
     """How often, and in how many sessions, two vocabulary products are near each other."""
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
-    return nearby_pairs(in_vocabulary(raw, vocabulary), context)
+    per_session = _nearby_pairs(
+        in_vocabulary(raw, vocabulary),
+        context,
+        lambda pairs: pairs.groupBy(*_SESSION, *_PAIR).count(),
+    )
+    return per_session.groupBy(*_PAIR).agg(
+        F.sum("count").alias("pairs"), F.count("*").alias("sessions")
+    )

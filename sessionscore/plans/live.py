@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from sessionscore.functions.scoring import PRESET
 from sessionscore.functions.times import micros
 from sessionscore.jobs.audit import run_audit
-from sessionscore.jobs.live import Lakehouse, run_medallion
+from sessionscore.jobs.live import Lakehouse, run_layers, run_medallion
 from sessionscore.jobs.train import run_training
 from sessionscore.learning.intent import weight_columns
 from sessionscore.operators.changelog import final_decisions, last_revisions
 from sessionscore.operators.decisions import DECISION_COLUMNS, DECISION_KEY
-from sessionscore.operators.events import project_events
 from sessionscore.operators.lateness import drop_future_events
 from sessionscore.plans import sql
 from sessionscore.sources.inbox import read_event_stream
@@ -24,7 +23,6 @@ from sessionscore.sources.recorded import (
     follow_table,
     publish_recorded_models,
     read_table,
-    read_tables,
     read_weights,
 )
 from sessionscore.sources.replay import (
@@ -201,15 +199,14 @@ def train_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The audit is stored beside the live tables. If training yields no weights, nothing is scored.
     """
-    history, traffic = read_tables(spark, data_dir, "event_history", "stream_events")
-    lake = _new_lake(spark)
-    inbox, model_dir = f"{lake.root}/inbox", f"{lake.root}/models"
-    summary = run_training(spark, replay_csv(history), model_dir, multiline=True).first()
+    csv, lake = replay_csv(read_table(spark, data_dir, "event_history")), _new_lake(spark)
+    model_dir = f"{lake.root}/models"
+    summary = run_training(spark, csv, model_dir, multiline=True).first()
     weights = None
     if summary.log_loss is not None:
-        weights = ModelStore(spark, model_dir).load_weights(DEFAULT_VERSION)
-        project_events(traffic).write.json(inbox)
-        run_medallion(spark, inbox, lake, model_dir)
+        model = ModelStore(spark, model_dir).load(DEFAULT_VERSION)
+        weights = model.weights
+        run_layers(follow_table(spark, data_dir, "stream_events"), lake, model)
         run_audit(spark, lake.gold).write.parquet(f"{lake.root}/audit")
     return final_decisions(_gold(spark, lake)).select(
         *DECISION_KEY,

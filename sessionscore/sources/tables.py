@@ -5,7 +5,7 @@ none, and a repeat finds its place taken. Like Spark's streaming checkpoints, th
 system with atomic renames and a single writer per table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +38,24 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """A snapshot with the column ``batch_id``. Batches added later stay out of it."""
-        schema = f"{self.schema}, batch_id bigint"
-        if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._scan([self.path] if files.exists(self.spark, self.path) else [])
+
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """`read` for a range of batches, without listing the files of the others."""
+        folders = (f"{self.path}/batch_id={number}" for number in range(first, last + 1))
+        return self._scan([folder for folder in folders if files.exists(self.spark, folder)])
 
     def follow(self) -> DataFrame:
         """The table as a stream of whole batches."""
         files.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, batch_id bigint"
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class KeyedTable:

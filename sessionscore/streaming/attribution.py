@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionscore.functions.times import shifted
+from sessionscore.functions.times import instant, micros
 from sessionscore.operators.attribution import (
     ATTRIBUTION_SPAN,
     ATTRIBUTIONS,
@@ -17,6 +17,7 @@ from sessionscore.operators.attribution import (
 from sessionscore.operators.changelog import last_revisions
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming.archive import Archive
 from sessionscore.streaming.runtime import for_each_batch
 
 
@@ -38,20 +39,17 @@ def write_attributions(
     are stored, and each batch looks again only at the sessions and the hours that it touches.
     """
     spark = decisions.sparkSession
-    timeline = BatchTable(spark, f"{path}/timeline", TIMELINE)
+    timeline = Archive(spark, f"{path}/timeline", TIMELINE, "at")
 
     def credit(batch: DataFrame, batch_id: int) -> None:
-        timeline.append(batch, batch_id)
-        stored = timeline.read()
-        new = stored.where(F.col("batch_id") == batch_id)
-        bounds = new.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-        if bounds[0] is None:
+        bounds = timeline.add(batch, batch_id)
+        if bounds is None:
             return
-        first, last = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-        nearby = stored.where(F.col("at").between(shifted(first, -span), shifted(last, span)))
-        sessions = new.select("user_session").distinct()
-        touched = lookup_join(nearby.drop("batch_id"), sessions, ["user_session"], "left_semi")
-        credits = attribute_purchases(touched, span).where(F.col("outcome_time") >= first)
+        first, last = bounds
+        nearby = timeline.between(first - micros(span), last + micros(span), batch_id)
+        sessions = timeline.batch(batch_id).select("user_session").distinct()
+        touched = lookup_join(nearby, sessions, ["user_session"], "left_semi")
+        credits = attribute_purchases(touched, span).where(F.col("outcome_time") >= instant(first))
         _attributions(spark, path).append(credits, batch_id)
 
     return for_each_batch(session_timeline(decisions, outcomes), credit, path, interval)

@@ -14,7 +14,7 @@ from sessionscore.operators.changelog import final_decisions
 from sessionscore.operators.decisions import DECISION_KEY
 from sessionscore.operators.events import drop_null_sessions
 from sessionscore.operators.skew import lookup_join
-from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming.archive import Archive
 from sessionscore.streaming.carry import CarriedState
 from sessionscore.streaming.runtime import for_each_batch
 
@@ -42,21 +42,18 @@ def write_bucket_mix(
     whatever order they come, and unlike subtracting them it lets no float error build up.
     """
     spark = decisions.sparkSession
-    revisions = BatchTable(spark, f"{path}/revisions", _REVISIONS)
+    revisions = Archive(spark, f"{path}/revisions", _REVISIONS, "window_start")
     summary = _minute_mix(spark, path)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        revisions.append(batch, batch_id)
-        stored = revisions.read()
-        minutes = stored.where(F.col("batch_id") == batch_id).select("window_start").distinct()
-        oldest = minutes.agg(F.unix_micros(F.min("window_start"))).first()[0]
-        if oldest is None:
+        bounds = revisions.add(batch, batch_id)
+        if bounds is None:
             return
-        # The plain bound lets the scan skip the files of older minutes.
-        recent = stored.where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
+        minutes = revisions.batch(batch_id).select("window_start").distinct()
+        recent = revisions.between(*bounds, batch_id)
         revised = lookup_join(recent, minutes, ["window_start"], "left_semi")
         recounted = (
-            final_decisions(revised.withColumn("batch_id", F.col("gold_batch")))
+            final_decisions(revised.withColumnRenamed("gold_batch", "batch_id"))
             .groupBy("window_start", "rank")
             .agg(
                 F.count("*").alias("decisions"),

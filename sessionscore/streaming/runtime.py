@@ -72,7 +72,7 @@ def _start(
 
 def append_rows(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append every row of a stream exactly once to a Parquet table."""
-    writer = stream.writeStream.format("parquet").option("path", path)
+    writer = stream.writeStream.format("parquet").options(path=path, compression="zstd")
     return _start(stream.sparkSession, writer, path, interval)
 
 
