@@ -76,11 +76,6 @@ def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.try_divide(dot(left, right), length(left) * length(right))
 
 
-def matrix_product(rows: Iterable[Iterable[float]], vector: ColumnOrName) -> Column:
-    """A constant matrix times a vector."""
-    return F.transform(array_literal(rows, 2), lambda row: dot(row, vector))
-
-
 def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the sum of vectors, each times the column ``weight`` if one is named."""
     factor = f" * {weight}" if weight else ""

@@ -4,7 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.vectors import cosine, l1_energy, matrix_product, vector_sum
+from sessionscore.functions.vectors import (
+    array_literal,
+    compiled_dot,
+    l1_energy,
+    length,
+    vector_sum,
+)
 from sessionscore.operators.catalogue import vector_width
 
 
@@ -33,10 +39,19 @@ def version_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         new.select("word", F.col("vector").alias("new")), "word", "full"
     )
     status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("kept")
-    return pairs.withColumn("mapped", matrix_product(best_rotation(pairs, width), "new")).select(
-        "word",
-        status.alias("status"),
-        l1_energy("old").alias("old_energy"),
-        l1_energy("new").alias("new_energy"),
-        cosine("mapped", "old").alias("aligned_cosine"),
+    rotation = array_literal(best_rotation(pairs, width), 2)
+    facts = {
+        "status": status,
+        "old_energy": l1_energy("old"),
+        "new_energy": l1_energy("new"),
+        "lengths": length("old") * length("new"),
+    }
+    # Taken row by row, the matrix product is short enough for Spark to compile.
+    agreement = F.sum(F.get("old", "axis") * compiled_dot("row", "new", width))
+    return (
+        pairs.withColumns(facts)
+        .select("*", F.posexplode(rotation).alias("axis", "row"))
+        .groupBy("word", *facts)
+        .agg(F.try_divide(agreement, F.col("lengths")).alias("aligned_cosine"))
+        .drop("lengths")
     )

@@ -23,7 +23,9 @@ from sessionscore.operators.sequences import (
 )
 from sessionscore.operators.skew import lookup_join
 from sessionscore.settings import EMBEDDING_MODEL_BYTES
+from sessionscore.sources.schemas import VECTORS
 from sessionscore.sources.scratch import empty_table, materialize, scratch_folder
+from sessionscore.sources.tables import BatchTable
 
 VECTOR_SIZE = 32
 SEED = 17
@@ -55,7 +57,8 @@ def train_embeddings(
     """Skip-gram vectors with sessions as sentences: ``word``, ``events`` and ``vector``.
 
     The vocabulary is measured first. If the model fits the configured memory limit, MLlib's
-    Word2Vec trains it in parallel tasks. Otherwise it is trained as a table, with joins.
+    Word2Vec trains it in parallel tasks, and runs differ slightly even with the same seed.
+    Otherwise it is trained as a table, with joins.
     """
     spark = raw.sparkSession
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
@@ -134,34 +137,40 @@ def refresh_embeddings(
     )
 
 
+def _open_links(links: DataFrame, settled: DataFrame) -> DataFrame:
+    """Store the links of the words that are not among the settled ones."""
+    return materialize(lookup_join(links, settled.select("word"), ["word"], "left_anti"), "links")
+
+
 def cold_start_vectors(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     """Provisional vectors for the products that have none, from their neighbours in sessions.
 
     Vectors spread outwards one hop at a time. A product is settled, as the link-weighted mean of
     its neighbours, as soon as any of them has a vector; ``found_in_round`` is that hop. Only the
-    products settled in the hop before can be such neighbours, and only the links of unsettled
-    products are kept, so each hop costs less than the last. Unreached products get nulls.
+    products settled in the hop before can be such neighbours. Unreached products get nulls.
     """
     spark, width = raw.sparkSession, vector_width(vectors)
     events = identified_events(raw)
-    folder = scratch_folder(spark, "cold-start")
-    settled = vectors.select("word", "vector")
-    links = product_links(events, 1)
+    found = BatchTable(spark, scratch_folder(spark, "cold-start"), VECTORS)
+    links, newest = _open_links(product_links(events, 1), vectors), vectors
     for hop in count(1):
-        unsettled = lookup_join(links, settled.select("word"), ["word"], "left_anti")
-        links = materialize(unsettled, "links")
-        reached = lookup_join(links, settled.toDF("neighbour", "vector"), ["neighbour"])
+        offers = newest.select(F.col("word").alias("neighbour"), "vector")
+        reached = lookup_join(links, offers, ["neighbour"])
         means = reached.groupBy("word").agg(vector_mean("vector", width, "weight").alias("vector"))
-        means.write.parquet(f"{folder}/found_in_round={hop}")
-        settled = spark.read.schema(means.schema).parquet(f"{folder}/found_in_round={hop}")
-        if settled.isEmpty():
+        # Links go both ways, so a settled product that is reached again is at most two hops old.
+        recent = found.read_batches(hop - 2, hop - 1)
+        if not found.append(means.join(recent, "word", "left_anti"), hop):
             break
+        newest = found.read_batches(hop, hop)
+        # Most products settle early, so the links are thinned out after 1, 2, 4, 8, ... hops.
+        if hop.bit_count() == 1:
+            links = _open_links(links, found.read())
 
     products = events.select(F.col("product_id").alias("word")).distinct()
     missing = products.join(vectors, "word", "left_anti")
-    return missing.join(spark.read.parquet(folder), "word", "left").select(
+    return missing.join(found.read(), "word", "left").select(
         F.col("word").alias("product_id"),
-        "found_in_round",
+        F.col("batch_id").cast("int").alias("found_in_round"),
         "vector",
         l1_energy("vector").alias("energy"),
     )

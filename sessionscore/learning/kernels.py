@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # No more similarities than this are held at a time.
-_BLOCK_CELLS = 2_000_000
+_BLOCK_CELLS = 250_000
 
 # Cosines are cut to this many places, so that equal vectors tie wherever they are compared.
 _DECIMALS = 13
@@ -26,18 +26,23 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def best_matches(queries: np.ndarray, targets: np.ndarray, k: int) -> Iterator[tuple]:
+def best_matches(
+    queries: np.ndarray, targets: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+) -> Iterator[tuple]:
     """Blocks of (query index, target index, dot product) for each query's ``k`` best targets.
 
-    Targets that tie with the last of them are included.
+    Ties never make it more than ``k``. Targets below a query's floor are left out.
     """
-    place = max(len(targets) - k, 0)
-    rows = max(_BLOCK_CELLS // len(targets), 1)
+    k, rows = min(k, len(targets)), max(_BLOCK_CELLS // len(targets), 1)
+    floors = np.broadcast_to(floors, len(queries)) - 10.0**-_DECIMALS
     for start in range(0, len(queries), rows):
-        products = np.round(queries[start : start + rows] @ targets.T, _DECIMALS)
-        bar = np.partition(products, place, axis=1)[:, [place]]
-        query, target = np.nonzero(products >= bar)
-        yield query + start, target, products[query, target]
+        products = queries[start : start + rows] @ targets.T
+        hopeful = np.flatnonzero(products.max(axis=1) >= floors[start : start + rows])
+        target = np.argpartition(products[hopeful], -k, axis=1)[:, -k:].ravel()
+        query = np.repeat(hopeful, k)
+        best = products[query, target]
+        kept = best >= floors[start + query]
+        yield start + query[kept], target[kept], best[kept].round(_DECIMALS)
 
 
 def nearest_cells(
@@ -51,11 +56,15 @@ def nearest_cells(
 
 
 def nearest_members(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """``word``, ``neighbour`` and ``cosine`` of each query's ``k`` closest members."""
+    """``word``, ``neighbour`` and ``cosine`` of each query's ``k`` closest members.
+
+    Members further from a query than its ``floor`` are left out.
+    """
     query = member = np.empty(0, np.int64)
     cosine = np.empty(0)
     if queries.num_rows and members.num_rows:
-        blocks = best_matches(matrix(queries["vector"]), matrix(members["vector"]), k)
+        floors = queries["floor"].to_numpy()
+        blocks = best_matches(matrix(queries["vector"]), matrix(members["vector"]), k, floors)
         query, member, cosine = map(np.concatenate, zip(*blocks))
     words, neighbours = queries["word"].take(query), members["word"].take(member)
     return pa.table({"word": words, "neighbour": neighbours, "cosine": cosine})

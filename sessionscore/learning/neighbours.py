@@ -45,9 +45,10 @@ def _cell_centres(members: DataFrame, count: int) -> np.ndarray:
 
 
 def _in_cells(products: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    return products.select("word", "vector").mapInArrow(
+    """Each product once for each of its ``probes`` closest cells."""
+    return products.mapInArrow(
         lambda batches: kernels.nearest_cells(batches, centres, probes),
-        "word string, vector array<double>, cell int",
+        f"{products.schema.toDDL()}, cell int",
     )
 
 
@@ -56,9 +57,8 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     closest_first = Window.partitionBy("word").orderBy(F.desc("cosine"), "neighbour")
     return (
         matches.where(F.col("word") != F.col("neighbour"))
-        .select("word", F.dense_rank().over(closest_first).alias("place"), "neighbour", "cosine")
+        .select("word", F.row_number().over(closest_first).alias("place"), "neighbour", "cosine")
         .where(F.col("place") <= k)
-        .distinct()
     )
 
 
@@ -94,9 +94,12 @@ def _search_cells(queries: DataFrame, members: DataFrame, k: int, block_rows: in
         return F.explode(F.sequence(F.lit(0), F.col(name) - 1)).alias(name)
 
     grid = materialize(pieces(queries, "across").join(pieces(members, "down"), "cell"), "grid")
-    shared = ("word", "vector", "cell")
-    asking = lookup_join(queries, grid, ["cell"]).select(*shared, own("across"), every("down"))
-    offered = lookup_join(members, grid, ["cell"]).select(*shared, every("across"), own("down"))
+    asking = lookup_join(queries, grid, ["cell"]).select(
+        *queries.columns, own("across"), every("down")
+    )
+    offered = lookup_join(members, grid, ["cell"]).select(
+        *members.columns, every("across"), own("down")
+    )
     block = ("cell", "across", "down")
     return (
         asking.groupBy(*block)
@@ -130,5 +133,11 @@ def similar_products(
         centres = centres[viable]
         members = materialize(_in_cells(eligible, centres, 1), "members")
 
-    probes = _probes_needed(products, members, centres, k, recall)
-    return _best(_search_cells(_in_cells(products, centres, probes), members, k, block_rows), k)
+    queries = products.select("word", "vector", F.lit(-math.inf).alias("floor"))
+    probes = _probes_needed(queries, members, centres, k, recall)
+    if count > block_rows and probes > 1:
+        # A first look into the closest cell sets a floor that few members of the others reach.
+        home = _search_cells(_in_cells(queries, centres, 1), members, k, block_rows)
+        floors = _best(home, k).groupBy("word").agg(F.min("cosine").alias("floor"))
+        queries = materialize(queries.drop("floor").join(floors, "word"), "queries")
+    return _best(_search_cells(_in_cells(queries, centres, probes), members, k, block_rows), k)

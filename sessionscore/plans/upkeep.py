@@ -62,7 +62,7 @@ def merge_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = upkeep.totals_table(spark, scratch_folder(spark, "totals"))
     upkeep.merge_events(table, history, vectors, "history")
-    deliveries = replay_deliveries(traffic)
+    deliveries = replay_deliveries(traffic.drop("arrived_at"))
     for delivery in deliveries:
         upkeep.merge_events(table, deliveries.read(delivery), vectors, f"delivery-{delivery}")
     return training_set(table.read())

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionscore.sources import files
 from sessionscore.sources.schemas import EVENT_FIELDS
 
+# Files stay small, because one that may hold line breaks inside values cannot be split.
+_ROWS_PER_FILE = 200_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -29,4 +32,4 @@ def read_event_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
 
 def write_event_csv(history: DataFrame, path: str) -> None:
     """Write events as a new folder of CSV files that `read_event_csv` reads back."""
-    history.write.csv(path, emptyValue="", **_DIALECT)
+    history.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, emptyValue="", **_DIALECT)

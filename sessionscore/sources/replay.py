@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sessionscore.sources import files
 from sessionscore.sources.history import write_event_csv
-from sessionscore.sources.scratch import scratch_folder
+from sessionscore.sources.scratch import SPLITTABLE, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class Replay:
 def _stage(stepped: DataFrame, file_format: str) -> Replay:
     spark = stepped.sparkSession
     replay = Replay(spark, scratch_folder(spark, "replay"), stepped.drop("step").schema)
-    stepped.write.partitionBy("step").format(file_format).save(f"{replay.folder}/waiting")
+    stepped.write.save(f"{replay.folder}/waiting", file_format, partitionBy="step", **SPLITTABLE)
     files.make_folder(spark, replay.inbox)
     return replay
 

@@ -14,6 +14,9 @@ from sessionscore.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A row group is read by one task. Small ones let many tasks share what a single task wrote.
+SPLITTABLE = {"parquet.block.size": 4 * 2**20}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -23,8 +23,8 @@ class BatchTable:
     path: str
     schema: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is empty or already there.
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add a batch. One that is empty or already there is left out and gives False.
 
         The rows are computed even then, because a stateful query commits its state as it runs.
         """
@@ -33,8 +33,9 @@ class BatchTable:
             stamped = rows.withColumn("batch_id", F.lit(batch_id))
             stamped.write.partitionBy("batch_id").parquet(staging.path)
             written = f"{staging.path}/{partition}"
-            if files.exists(self.spark, written):
-                files.publish(self.spark, written, f"{self.path}/{partition}")
+            if not files.exists(self.spark, written):
+                return False
+            return files.publish(self.spark, written, f"{self.path}/{partition}")
 
     def read(self) -> DataFrame:
         """A snapshot with the column ``batch_id``. Batches added later stay out of it."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from sessionscore.learning import alignment, clusters, embeddings, neighbours
+from sessionscore.learning import alignment, clusters, embeddings, kernels, neighbours
 from sessionscore.plans import sql
 from sessionscore.plans.catalogue import QUERIES, equivalent_sql
 from sessionscore.settings import EMBEDDING_MODEL_BYTES
@@ -116,6 +116,14 @@ def test_a_chain_of_new_products_takes_one_hop_each(spark, vectors):
     assert dict(rows(found, "product_id", "found_in_round")) == {"a": 1, "b": 2, "c": 3, "d": None}
 
 
+def test_a_ring_of_new_products_is_settled_from_both_sides_once(spark, vectors):
+    ring = ["101", *"abcdefghijklmn", "101"]
+    events = [made_up.event(f"10:00:{n:02}", product=product) for n, product in enumerate(ring)]
+    found = embeddings.cold_start_vectors(made_up.table(spark, events), vectors)
+    hops = [hop for _, hop in sorted(rows(found, "product_id", "found_in_round"))]
+    assert hops == [*range(1, 8), *range(7, 0, -1)]
+
+
 def test_version_drift_equals_procrustes_on_one_machine(spark, data_dir):
     old, new = vector_map(data_dir), vector_map(data_dir, "candidate_vectors")
     left, _, right = np.linalg.svd(sum(np.outer(old[w], new[w]) for w in old.keys() & new.keys()))
@@ -172,6 +180,11 @@ def test_the_search_widens_for_shapeless_vectors_and_splits_crowded_cells(spark)
     assert_near_neighbours(neighbours.similar_products(table, block_rows=100), numbered(matrix))
 
 
+def test_a_crowd_of_ties_gives_no_more_matches_than_were_asked_for():
+    crowd = unit(np.outer(np.arange(1, 300), [0.3, -0.7, 0.2]))
+    assert sum(len(query) for query, _, _ in kernels.best_matches(crowd, crowd, 11)) == 299 * 11
+
+
 def test_a_tiny_catalogue_lists_all_other_products(spark):
     few = numbered([[1, 0], [1, 1], [-1, 0], [0, 0]])
     assert_near_neighbours(neighbours.similar_products(made_up.vector_table(spark, few)), few)
