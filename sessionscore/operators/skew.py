@@ -18,9 +18,6 @@ Transform = Callable[[DataFrame], DataFrame]
 # Key sizes are estimated from a sample in which the smallest hot key has about this many rows.
 _SAMPLED_PER_HOT_KEY = 200
 
-# Slices are dealt to tasks by hash, which comes out even only if there are several per task.
-_SLICES_PER_TASK = 4
-
 # A table whose files would fit into the broadcast limit this many times is not worth measuring.
 _TINY_FILES_FACTOR = 128
 
@@ -108,7 +105,7 @@ def lookup_join(
 
 def ordered_slices(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of similar size, and add their number, which rises with ``order``."""
-    count = _SLICES_PER_TASK * SHUFFLE_PARTITIONS.get(rows.sparkSession)
+    count = SHUFFLE_PARTITIONS.get(rows.sparkSession)
     # The input partition breaks ties, so that even a flood of identical rows is divided.
     ranged = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(count, *order, name)
     return ranged.withColumn(name, F.spark_partition_id())
@@ -143,6 +140,8 @@ def _scan_in_order(
     both = slices.withColumn("_own", F.lit(True)).unionByName(
         lead_in(slices).withColumn("_own", F.lit(False)), allowMissingColumns=True
     )
+    # Sorted rows compress so well that Spark would otherwise merge the slices into one task.
+    both = both.repartitionById(SHUFFLE_PARTITIONS.get(rows.sparkSession), "_slice")
     by_slice = scan(Window.partitionBy(*keys, "_slice").orderBy("_own", *order))
     sliced = both.withColumn(name, by_slice).where("_own").drop("_own", "_slice")
     return then(rows.where(~hot).withColumn(name, whole_key)).unionByName(then(sliced))

@@ -1,5 +1,7 @@
 """The skew-proof joins and scans give the plain results, and do spread a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -111,3 +113,10 @@ def test_a_sample_is_enough_to_find_a_hot_key_among_large_ones(spark):
     many = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 80) AS key")
     hot = many.where(skew.hot_key_filter(many, ["key"]))
     assert rows(hot.distinct()) == [(-1,)]
+
+
+def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_key(as_if_huge, facts):
+    hot_rows = facts.where("key = 'hot'")
+    numbered = skew.with_running(hot_rows, "place", F.sum, F.lit(1), ["key"], ["id"])
+    tasks = Counter(task for _, task in rows(numbered.select("place", F.spark_partition_id())))
+    assert max(tasks.values()) < tasks.total() / 6
