@@ -8,9 +8,6 @@ from sessionscore.functions.columns import ColumnOrName, as_column
 # Producers write times as "yyyy-MM-dd HH:mm:ss UTC".
 EVENT_TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d UTC\z"
 
-# The cast would also read "3f", "12d" and "0x1p3" as numbers.
-_JAVA_LITERAL = r"[\d.][dfxDFX]"
-
 
 def parse_event_time(text: ColumnOrName) -> Column:
     """The instant that an event time names; null for other layouts and impossible dates.
@@ -23,8 +20,10 @@ def parse_event_time(text: ColumnOrName) -> Column:
 
 def parse_price(text: ColumnOrName) -> Column:
     """A price as a 32-bit float, with sign, exponent and outer spaces allowed; junk gives null."""
-    text = as_column(text)
-    return F.when(~text.rlike(_JAVA_LITERAL), text.try_cast("float"))
+    # The cast alone would also read Java's literals, such as "3f", "12d" and "0x1p3".
+    has = F.lower(text).contains
+    java_only = has("d") | has("x") | (has("f") & ~has("inf"))
+    return F.when(~java_only, as_column(text).try_cast("float"))
 
 
 def zero_fill(number: ColumnOrName) -> Column:

@@ -44,18 +44,19 @@ class BatchTable:
     def read_batches(self, first: int, last: int) -> DataFrame:
         """`read` for a range of batches, without listing the files of the others."""
         folders = (f"{self.path}/batch_id={number}" for number in range(first, last + 1))
-        return self._scan([folder for folder in folders if files.exists(self.spark, folder)])
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._scan(present, basePath=self.path)
 
     def follow(self) -> DataFrame:
         """The table as a stream of whole batches."""
         files.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 @dataclass(frozen=True)

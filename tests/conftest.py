@@ -9,6 +9,15 @@ from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from sessionscore.sources.schemas import RECORDED
 from tests import made_up
 
+# These spend less on compiling and allocating. They change no plan and no result.
+MANY_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,9 +25,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The inputs are tiny, and small allocations keep the process small.
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
-        .config("spark.buffer.pageSize", "2m")
+        .config(map=MANY_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
