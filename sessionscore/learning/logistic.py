@@ -29,16 +29,26 @@ _MAX_HISTOGRAM_STEPS = 400
 # A price beyond the range of 32-bit floats is read as infinite. It counts as the end of that range.
 _LARGEST_PRICE = float(np.finfo(np.float32).max)
 
-# The histogram's bins widen by two thirds each. The outermost take all below -27 and over 10**8.
+# The histogram's bins widen by two thirds each. The outermost take all below -27 and over 10**12.
 _BINS_PER_E_FOLD = 2
-_FIRST_BIN, _LAST_BIN = -9, 38
+_FIRST_BIN, _LAST_BIN = -9, 57
 
-# Far from the optimum, these multiples of the Newton step are tried in the same scan.
+# These multiples of the Newton step are tried in one scan, until its relative size is small.
 _STEP_LENGTHS = (1.0, 0.25, 4.0)
 _NEAR_OPTIMUM = 0.02
-_LOSS_NOISE = 1e-11
+
+# A search is not over while a step would change any logit by more than this share.
+_LOGIT_TOLERANCE = 1e-3
+
+# A summed loss below this means that the classes are separable.
 _PERFECT_LOSS = 1e-7
-_RANK_TOLERANCE = 1e-13
+
+# The fractions of a separable histogram's weights that are tried as a start.
+_SEPARABLE_LENGTHS = tuple(4.0**-power for power in range(6))
+
+# Relative differences that are mere rounding: between losses, and in steps and eigenvalues.
+_LOSS_NOISE = 1e-11
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -74,18 +84,26 @@ class _Point:
         scale = np.sqrt(np.diag(self.information))
         units = np.outer(*[np.where(scale > 0, scale, 1.0)] * 2)
         values, axes = np.linalg.eigh(self.information / units)
-        kept = values > _RANK_TOLERANCE
+        kept = values > _ROUNDING
         return (axes[:, kept] / values[kept]) @ axes[:, kept].T / units, bool(kept.all())
 
     def step(self) -> np.ndarray:
         return self.covariance()[0] @ self.slope
 
 
+def _relative_size(changes: np.ndarray, values: np.ndarray) -> float:
+    return float(np.max(np.abs(changes) / (1 + np.abs(values))))
+
+
 @dataclass
 class _Search:
-    """One model's way to its optimum. ``trials`` are the coefficients to evaluate next."""
+    """One model's way to its optimum.
+
+    ``trials`` are the coefficients to evaluate next. Steps are measured by their effect on typical
+    ``inputs``, by which they stay large if the classes are separable.
+    """
 
-    extent: np.ndarray
+    inputs: np.ndarray
     tolerance: float
     trials: list[np.ndarray]
     best: _Point | None = None
@@ -101,10 +119,12 @@ class _Search:
             self.best = next(p for p in points if p.loss <= least * (1 + _LOSS_NOISE))
             self.damping = 1.0
         origin, step = self.best.coefficients, self.best.step()
-        # Measured by its effect on the logits, the step stays large if the classes are separable.
-        change = np.max(np.abs(step) * self.extent / (1 + np.abs(origin) * self.extent))
-        self.converged = bool(change < self.tolerance)
-        if change * self.damping < self.tolerance or self.best.loss < _PERFECT_LOSS:
+        extent = np.abs(self.inputs).max(axis=0)
+        change = _relative_size(step * extent, origin * extent)
+        # The large terms of an outlier can cancel, and then a tiny step still moves its logit.
+        settled = _relative_size(self.inputs @ step, self.inputs @ origin) < _LOGIT_TOLERANCE
+        self.converged = settled and change < self.tolerance
+        if self.converged or change * self.damping < _ROUNDING or self.best.loss < _PERFECT_LOSS:
             self.trials = []
         else:
             lengths = _STEP_LENGTHS[:1] if change < _NEAR_OPTIMUM else _STEP_LENGTHS
@@ -136,13 +156,15 @@ class _Histogram:
         examples, positives = self.counts()
         base_rate = np.zeros(self.inputs.shape[1])
         base_rate[0] = math.log(positives / (examples - positives))
-        extent = np.abs(self.inputs).max(axis=0)
-        rough = _Search(extent, tolerance, [base_rate])
+        rough = _Search(self.inputs, tolerance, [base_rate])
         for _ in range(_MAX_HISTOGRAM_STEPS):
             rough.advance([self.evaluate(trial) for trial in rough.trials])
             if not rough.trials:
                 break
-        return _Search(extent, tolerance, [base_rate, rough.best.coefficients])
+        # Cells can be separable where examples are not. Then only the direction is of use.
+        lengths = [1.0] if rough.converged else _SEPARABLE_LENGTHS
+        starts = [rough.best.coefficients * length for length in lengths]
+        return _Search(self.inputs, tolerance, [base_rate, *starts])
 
 
 def _design(examples: DataFrame, features: Iterable[str]) -> DataFrame:
