@@ -40,5 +40,6 @@ def run_backfill(
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The dated decisions. A filter on ``score_date`` reads only those dates."""
     table = spark.read.schema(DATED_DECISIONS).parquet(path)
     return table.select("score_date", *DECISION_COLUMNS)

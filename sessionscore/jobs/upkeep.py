@@ -59,6 +59,7 @@ def write_serving(gold: DataFrame, path: str, interval: str | None = None) -> St
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the `serving_table`."""
     return serving_table(spark, path).read()
 
 
@@ -111,6 +112,7 @@ def write_decisions(gold: DataFrame, path: str, interval: str | None = None) ->
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the `decisions_table`."""
     return decisions_table(spark, path).read()
 
 

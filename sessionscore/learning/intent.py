@@ -41,6 +41,7 @@ def weight_columns(weights: Weights | None) -> list[Column]:
 
 
 def mean_log_loss(examples: DataFrame, weights: Weights) -> float | None:
+    """The unclipped natural-log loss of given weights; None without examples."""
     return examples.agg(F.avg(log_loss(_logit(weights), "label"))).first()[0]
 
 

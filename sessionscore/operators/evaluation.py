@@ -18,6 +18,7 @@ SCORE_MARGIN = 0.0001
 
 
 def is_purchase_outcome() -> Column:
+    """Whether a report's outcome is exactly ``purchase``; null for a null outcome."""
     return F.col("outcome") == "purchase"
 
 

@@ -23,6 +23,7 @@ def newest_event_time() -> Column:
 
 
 def minute_end() -> Column:
+    """The end of the typed event's minute, by which its lateness is judged."""
     return shifted(window_start("event_ts"), WINDOW)
 
 

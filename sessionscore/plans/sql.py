@@ -52,6 +52,7 @@ def action(of_bucket: str) -> str:
 
 
 def weights(version: str) -> str:
+    """A version's row of weights, if there is one."""
     return f"(FROM model_weights WHERE model_version = '{version}')"
 
 
@@ -86,12 +87,14 @@ def with_vectors(events: str, vectors: str = "product_vectors") -> str:
 
 
 def identified(typed_events: str) -> str:
+    """Typed events with a session, a product and a valid time."""
     return f"""(
         FROM {typed_events}
         WHERE user_session IS NOT NULL AND product_id IS NOT NULL AND event_ts IS NOT NULL)"""
 
 
 def scorable(events: str, vectors: str = "product_vectors") -> str:
+    """Typed events with a vector and a valid time."""
     return f"(FROM {with_vectors(events, vectors)} WHERE l1 IS NOT NULL AND event_ts IS NOT NULL)"
 
 
@@ -109,6 +112,7 @@ def with_lateness(events: str) -> str:
 
 
 def on_time(events: str) -> str:
+    """The raw events that are not late."""
     return f"(FROM {with_lateness(events)} WHERE NOT late)"
 
 

@@ -17,6 +17,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds a path, such as ``file`` or ``hdfs``."""
     return _locate(spark, path)[0].getUri().getScheme()
 
 
@@ -107,6 +108,7 @@ def write_json(spark: SparkSession, path: str, values: dict) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
+    """The values in a small JSON file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))

@@ -11,6 +11,7 @@ def _require(spark: SparkSession, path: str) -> None:
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """All reports so far. One that was sent twice is there twice."""
     _require(spark, path)
     return spark.read.schema(OUTCOMES).parquet(path)
 

@@ -24,6 +24,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A recorded table under its agreed schema, so that no job is spent on inferring one."""
     return spark.read.schema(RECORDED[name]).parquet(table_path(data_dir, name))
 
 

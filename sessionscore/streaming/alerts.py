@@ -114,4 +114,5 @@ def write_abandoned_cart_alerts(
 
 
 def read_abandoned_cart_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts so far."""
     return _outbox(spark, path, ABANDONED_CARTS).read().drop("batch_id")

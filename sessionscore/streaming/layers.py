@@ -34,6 +34,7 @@ def write_bronze(events: DataFrame, path: str, interval: str | None = None) -> S
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The events of all committed batches."""
     _require(spark, path, "bronze")
     return spark.read.schema(BRONZE).parquet(path)
 
@@ -55,11 +56,13 @@ def write_silver(enriched: DataFrame, path: str, interval: str | None = None) ->
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The enriched events of all committed batches."""
     _require(spark, path, "silver")
     return spark.read.schema(SILVER).parquet(path)
 
 
 def gold_table(spark: SparkSession, path: str, schema: str = GOLD) -> BatchTable:
+    """The changelog, with the columns that ``schema`` names. It need not exist yet."""
     return BatchTable(spark, path, schema)
 
 

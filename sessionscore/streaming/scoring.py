@@ -71,6 +71,7 @@ def write_closed_decisions(
 
 
 def read_closed_decisions(spark: SparkSession, path: str) -> DataFrame:
+    """The decisions of all minutes that have closed so far."""
     return spark.read.schema(DECISION).parquet(path)
 
 
@@ -96,6 +97,7 @@ def write_distinct_events(
 
 
 def read_distinct_event_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The table of `write_distinct_events` as a stream, to be scored in place of bronze."""
     return BatchTable(spark, path, BRONZE).follow()
 
 

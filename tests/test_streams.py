@@ -1,16 +1,19 @@
 """The streams beside the live job, each fed in several batches with a restart after every one."""
 
+import math
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sessionscore.functions.scoring import PRESET
 from sessionscore.sources.schemas import RECORDED
-from sessionscore.streaming import alerts, attribution, late, monitors, scoring, visits
+from sessionscore.streaming import alerts, attribution, late, monitors, online, scoring, visits
 from sessionscore.streaming.carry import CarriedState
 from sessionscore.streaming.layers import read_gold, write_gold
+from tests import made_up
 from tests.compare import rows
 from tests.made_up import Feed, at, event, revision
 
@@ -203,3 +206,20 @@ def test_heavy_sessions_are_found_within_the_error_bound(spark, events, out):
     for session, estimate, total in heavy:
         assert total == true_counts.total()
         assert 0 < true_counts[session] - estimate <= total * share / 4
+
+
+def test_online_learning_saves_a_model_per_day_and_resumes_from_it(spark, folder, out, run_twice):
+    outcomes = Feed(spark, f"{folder}/outcomes", RECORDED["action_outcomes"])
+    alike = [(session, 1.0, 1.0) for session in "abcd"]
+    features = made_up.table(spark, alike, "user_session string, energy double, cart_value double")
+    days = [{"a": "opened"}, {"b": "purchase", "c": "opened"}, {"a": "purchase", "d": "expired"}]
+    for number, reports in enumerate(days):
+        time = at("23:59") + timedelta(days=number)
+        outcomes.add(*((number, *report, time, None, time) for report in reports.items()))
+        run_twice(lambda: online.learn_from_outcomes(outcomes.stream(), features, out))
+
+    fits = online.read_daily_fits(spark, out).orderBy("report_date")
+    assert rows(fits, "examples", "positives") == [(1, 0), (3, 1), (4, 2)]
+    store = online.daily_models(spark, out)
+    logits = {day: sum(vars(store.load_weights(day)).values()) for day in store.versions()}
+    assert logits == pytest.approx({"2024-01-02": math.log(1 / 2), "2024-01-03": 0}, abs=1e-4)
