@@ -47,7 +47,7 @@ def _field_bytes(field: T.StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, _FIXED_WIDTH):
         return F.lit(8)
-    if isinstance(kind, T.StringType):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
         return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))

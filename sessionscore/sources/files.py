@@ -100,15 +100,25 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[OwnFolder]:
             staging.discard()
 
 
-def write_json(spark: SparkSession, path: str, values: dict) -> None:
-    """Store a few values as a new one-line JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a new small file."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(json.dumps(values).encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """The values in a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, values: dict) -> None:
+    """Store a few values as a new one-line JSON file."""
+    write_bytes(spark, path, json.dumps(values).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The values in a small JSON file."""
+    return json.loads(read_bytes(spark, path))
