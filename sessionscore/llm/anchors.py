@@ -62,7 +62,9 @@ def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> Iterato
         last = start + places[-1]
 
 
-def find_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -> Segments:
+def find_segments(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
+) -> Segments:
     """Cover all windows of the texts between the offsets, each of which must fill a window."""
     moves, anchors = map(np.concatenate, zip(*_anchor_changes(data, window, anchor_bytes)))
     changes = moves[np.append(True, anchors[1:] != anchors[:-1])]

@@ -32,7 +32,7 @@ class Statistics(NamedTuple):
 
 
 class ShardIndex:
-    """For each term that two or more of a shard's documents hold, those documents and its impact."""
+    """For each term that several of a shard's documents hold, those documents and its impact."""
 
     def __init__(self, terms: Terms, statistics: Statistics):
         self.size = len(terms.offsets) - 1

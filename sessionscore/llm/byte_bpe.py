@@ -93,7 +93,8 @@ class Encoder:
 
     def token_starts(self, text: str) -> list[int]:
         """For each token of a text, the code point in which it starts."""
-        return [start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets]
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return [start for start, _ in encoding.offsets]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Texts are cut into words, and only new words are looked up."""
@@ -101,7 +102,8 @@ class Encoder:
         bounds = _word_bounds(data, offsets)
         words = split(data, bounds).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+        firsts = ids.offsets.take(np.searchsorted(bounds, offsets))
+        return pa.ListArray.from_arrays(firsts, ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()

@@ -156,7 +156,9 @@ def _predict(batches: Batches, top: Broadcast, depth: int) -> Iterator[dict]:
         yield {"gram": forest["gram"], "value": log_probabilities}
 
 
-def log_probabilities(wanted: DataFrame, grams: DataFrame, top: list[Level], depth: int) -> DataFrame:
+def log_probabilities(
+    wanted: DataFrame, grams: DataFrame, top: list[Level], depth: int
+) -> DataFrame:
     """For each ``gram``, wanted or counted, the log10 probability of its last byte as ``value``."""
     both = grams.unionByName(wanted.select("gram", F.lit(0).alias("count")))
     counted = both.groupBy("gram").agg(F.sum("count").alias("count"))

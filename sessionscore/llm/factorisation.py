@@ -1,8 +1,8 @@
 """A factorisation machine for binary labels (Rendle, "Factorization Machines", 2010).
 
 Every feature has a weight and a short vector, and each pair of features adds the product of their
-vectors and values. That sum over pairs equals half of ``(sum of v * x) ** 2 - sum of (v * x) ** 2``,
-so a row costs time in proportion to its number of features.
+vectors and values. That sum over pairs is half of ``sum(v * x) ** 2 - sum((v * x) ** 2)``, so a row
+costs time in proportion to its number of features.
 """
 
 from dataclasses import dataclass

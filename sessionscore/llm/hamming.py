@@ -76,7 +76,7 @@ def _constant(masks: list[list[int]]) -> Column:
 
 
 def _entries(members: DataFrame, tables: list[_Table], fan_out: int) -> DataFrame:
-    """Put each fingerprint into its ``bucket`` of every table that its ``parent`` was split into."""
+    """Put each fingerprint into its ``bucket`` of each table that its ``parent`` split into."""
     first = F.col("parent") * fan_out
     entries = members.select(
         "fingerprint", F.explode(F.sequence(first, first + fan_out - 1)).alias("table")
@@ -90,14 +90,14 @@ def _close_in_buckets(entries: DataFrame, tables: list[_Table], radius: int) ->
     members = F.col("members")
     earlier = _constant([table.earlier for table in tables])[F.col("table")]
 
+    def is_reported_here(difference: Column) -> Column:
+        is_new = F.forall(earlier, lambda mask: difference.bitwiseAND(mask) != 0)
+        return (F.bit_count(difference) <= radius) & is_new
+
     def with_partners(own: Column, rank: Column) -> Column:
         later = F.slice(members, rank + 2, F.size(members))
-        close = F.filter(later, lambda other: distance(own, other) <= radius)
-        fresh = F.filter(
-            close,
-            lambda other: F.forall(earlier, lambda mask: own.bitwiseXOR(other).bitwiseAND(mask) != 0),
-        )
-        return F.struct(own.alias("left"), fresh.alias("partners"))
+        partners = F.filter(later, lambda other: is_reported_here(own.bitwiseXOR(other)))
+        return F.struct(own.alias("left"), partners.alias("partners"))
 
     return (
         entries.groupBy("table", "bucket")

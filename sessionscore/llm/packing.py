@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.llm import bm25
-from sessionscore.llm.buffers import Words, count_terms, hashed_words, offsets_of, reduce_between, scramble, split
+from sessionscore.llm.buffers import (
+    Words,
+    count_terms,
+    hashed_words,
+    offsets_of,
+    reduce_between,
+    scramble,
+    split,
+)
 from sessionscore.llm.byte_bpe import load_encoder, share_tokenizer
 from sessionscore.llm.rows import texts_of
 from sessionscore.llm.tasks import Batches, by_shard, groups, map_batches, portions
@@ -36,6 +44,11 @@ _CELL_BITS = 18
 # A sequence id is its shard's number, followed by this many bits that count within the shard.
 _SEQUENCE_BITS = 32
 
+_PIECES = (
+    "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, "
+    "ids binary"
+)
+
 
 def _cells(words: Words) -> np.ndarray:
     """Each text's least word hash, as one of a fixed number of cells."""
@@ -44,7 +57,7 @@ def _cells(words: Words) -> np.ndarray:
 
 
 def _survey(texts: DataFrame) -> tuple[bm25.Statistics, np.ndarray]:
-    """The corpus statistics, and the bytes before each cell. Tasks add up counters of fixed size."""
+    """The corpus statistics, and the bytes before each cell. Tasks sum counters of fixed size."""
     bounds = np.cumsum([2**bm25.SLOT_BITS, 2**_CELL_BITS, 2])
 
     def count(batches: Batches) -> Iterator[dict]:
@@ -76,7 +89,9 @@ def _deal(batches: Batches, cell_offsets: Broadcast, shard_bytes: int) -> Iterat
         yield {"shard": places // shard_bytes, "doc_id": batch["doc_id"], "text": batch["text"]}
 
 
-def retrieval_order(index: bm25.ShardIndex, lengths: list[int], window: int, query_terms: int) -> list[int]:
+def retrieval_order(
+    index: bm25.ShardIndex, lengths: list[int], window: int, query_terms: int
+) -> list[int]:
     """The order in which documents fill the windows. Among equal scores the first one wins."""
     order, filled = [0], lengths[0]
     used = np.zeros(index.size)
@@ -159,5 +174,5 @@ def pack_documents(
     return map_batches(
         by_shard(dealt, int(cell_offsets[-1]) // shard_bytes + 1, "doc_id", "text"),
         _Packer(tokenizer, context.broadcast(statistics), end_id, window, query_terms, shard_bytes),
-        "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary",
+        _PIECES,
     )

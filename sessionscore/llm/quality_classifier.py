@@ -53,7 +53,8 @@ class QualityModel:
 
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Texts with one hashed feature per metadata column; a number counts by its magnitude."""
-    rows = texts_of(docs, *metadata).toDF("doc_id", "text", *(f"m{n}" for n in range(len(metadata))))
+    numbered = [f"m{place}" for place in range(len(metadata))]
+    rows = texts_of(docs, *metadata).toDF("doc_id", "text", *numbered)
     features = []
     for field in rows.schema.fields[2:]:
         value = F.col(field.name)
@@ -92,7 +93,8 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     scales = [*(np.sqrt(share) * _BINS for share in shares), np.log2(n_words), n_bytes / n_words]
     bins = np.minimum(np.column_stack(scales), _BINS - 1).astype(np.int64)
     metadata = batch["metadata"].flatten().to_numpy().reshape(len(batch), -1)
-    fixed = np.hstack([_FIRST_STATISTIC + _BINS * np.arange(_STATISTICS) + bins, _FIRST_METADATA + metadata])
+    structure = _FIRST_STATISTIC + _BINS * np.arange(_STATISTICS) + bins
+    fixed = np.hstack([structure, _FIRST_METADATA + metadata])
 
     places = np.repeat(terms.offsets[1:], fixed.shape[1])
     values = np.sqrt(terms.counts / n_words[terms.owners]).astype(np.float32)
@@ -130,7 +132,8 @@ def train_quality_model(
     Only the sample's features reach the Spark driver. Without labels, every score is one half.
     """
     inputs = _inputs(docs, metadata)
-    marks = pick(labels, "doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = pick(labels, "doc_id", "quality").dropna()
+    marks = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = marks.join(inputs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = stored(present.orderBy(F.xxhash64("doc_id")).limit(sample_rows), "labels")
     chosen = (
@@ -142,7 +145,9 @@ def train_quality_model(
     schema = "doc_id long, label double, features array<int>, values array<float>"
     examples = map_batches(chosen, _examples, schema).toArrow().sort_by("doc_id")
     features, values = (examples[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(features.values.to_numpy(), values.values.to_numpy(), features.offsets.to_numpy())
+    rows = SparseRows(
+        features.values.to_numpy(), values.values.to_numpy(), features.offsets.to_numpy()
+    )
     machine = fit_machine(rows, examples["label"].to_numpy(), _N_FEATURES, rank, steps, decay)
     return QualityModel(machine, tuple(metadata))
 

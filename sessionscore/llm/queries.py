@@ -47,11 +47,13 @@ def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, each with its ``ids`` and their CRC-32."""
     pieces = pack_documents(docs, tokenizer_path(BYTE_BPE_FILE), DOCUMENT_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known formats."""
+    """Each document's secrets as ``kind:start:end``; counts and a digest of the known formats."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -146,7 +148,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("n_chars", F.coalesce("n_chars", F.length("text")))
     model = train_quality_model(docs, read_labels(spark, data_dir).where(~held_out), ["n_chars"])
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

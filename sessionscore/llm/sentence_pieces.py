@@ -136,7 +136,8 @@ class PieceModel:
         sorted_words = words.dictionary.take(order).cast(pa.string()).to_numpy(zero_copy_only=False)
         distinct = pa.array(self.segment(sorted_words), pa.list_(pa.int32()), size=len(order))
         by_word = distinct.take(pc.sort_indices(order).take(words.indices))
-        ids, firsts = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
+        ids = by_word.values.to_numpy()
+        firsts = by_word.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
         if not self._has_bytes:
             ids, firsts = _merge_runs(ids, firsts, self._library.unk_id())
         return pa.ListArray.from_arrays(firsts, ids)
@@ -148,7 +149,8 @@ class PieceModel:
         firsts = encoded.offsets.to_numpy()
         bounds = offsets[firsts - firsts[0]]
         # Encoding put a mark in front; it is the start of the first piece that is not empty.
-        leading = np.append(self._is_marked[ids], False)[np.searchsorted(offsets, bounds[:-1], "right") - 1]
+        openers = np.searchsorted(offsets, bounds[:-1], "right") - 1
+        leading = np.append(self._is_marked[ids], False)[openers]
         starts = bounds[:-1] + (leading & self._strips_first_mark)
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, bounds[1:])]
 

@@ -30,7 +30,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables `stored` in the block when it ends; the function given stores its result."""
+    """Remove what is `stored` in the block when it ends. The function given stores its result."""
     folder = scratch_folder(spark, label)
     with scratch_scope():
         yield partial(_write, folder)

@@ -145,7 +145,8 @@ def _repeated_ranges(texts: DataFrame, search: _Search) -> DataFrame:
             "segments",
         )
         loads = segments.groupBy("anchor").agg(F.sum("length").alias("load"))
-        crowded = stored(loads.where(F.col("load") > search.shard_bytes // 4).drop("load"), "crowded")
+        is_crowded = F.col("load") > search.shard_bytes // 4
+        crowded = stored(loads.where(is_crowded).drop("load"), "crowded")
         if search.anchor_bytes == search.window or crowded.isEmpty():
             found = _search_shards(segments, search)
         else:
@@ -158,9 +159,9 @@ def _repeated_ranges(texts: DataFrame, search: _Search) -> DataFrame:
             ).union(_search_shards(lookup_join(segments, crowded, ["anchor"], "left_anti"), search))
 
         ranges = stored(found.withColumnRenamed("key", "segment"), "segment-ranges")
-        places = occurrences.select("key", F.col("start").alias("at"), digest("data").alias("segment"))
-        moved = {end: F.col(end) + F.col("at") for end in ("start", "end")}
-        return result(lookup_join(places, ranges, ["segment"]).withColumns(moved).select("key", *moved))
+        places = occurrences.select("key", "start", digest("data")).toDF("key", "at", "segment")
+        moved = ((F.col(edge) + F.col("at")).alias(edge) for edge in ("start", "end"))
+        return result(lookup_join(places, ranges, ["segment"]).select("key", *moved))
 
 
 def _mounted_workspace(spark: SparkSession) -> Workspace:
@@ -169,7 +170,8 @@ def _mounted_workspace(spark: SparkSession) -> Workspace:
     return Workspace(urlparse(folder).path if files.scheme(spark, folder) == "file" else None)
 
 
-def _cut_out(texts: pa.Array, ranges: pa.Array) -> Iterator[tuple[bytes, list]]:
+def _cut_out(texts: pa.Array, ranges: pa.Array) -> Iterator[tuple[list[bytes], list[tuple]]]:
+    """For each text, the parts that remain and the maximal spans between them."""
     for data, covered in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist()):
         spans = []
         for start, end in map(dict.values, covered or ()):
@@ -191,7 +193,8 @@ def _with_ranges(
     with working_tables(rows.sparkSession, "repeated-ranges") as result:
         space = workspace or _mounted_workspace(rows.sparkSession)
         search = _Search(min_bytes, min(_ANCHOR_BYTES, -(-min_bytes // 2)), shard_bytes, space)
-        found = _repeated_ranges(rows.select("key", F.col("text").cast("binary").alias("data")), search)
+        texts = rows.select("key", F.col("text").cast("binary").alias("data"))
+        found = _repeated_ranges(texts, search)
         ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
         return rows.join(result(found.groupBy("key").agg(ranges)), "key", "left")
 
@@ -237,4 +240,5 @@ def remove_repeats(
         return ["".join(part.decode(errors="ignore") for part in parts) for parts in remains]
 
     rows = _with_ranges(wrapped(docs), min_bytes, shard_bytes, workspace)
-    return unwrapped_with_text(rows, array_function(docs.sparkSession, cut, "string")("text", "ranges"))
+    shorten = array_function(docs.sparkSession, cut, "string")
+    return unwrapped_with_text(rows, shorten("text", "ranges"))

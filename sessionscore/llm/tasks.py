@@ -46,7 +46,7 @@ def _ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Run ``compute`` on the Arrow batches of each task. It yields dicts of equally long columns."""
+    """Run ``compute`` on each task's Arrow batches. It yields dicts of equally long columns."""
     _ship_package(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
@@ -87,7 +87,7 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 def portions(
     batches: Batches, column: str = "text", limit: int = PORTION_BYTES, row_bytes: int = 16
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches with about ``limit`` bytes in a column, plus ``row_bytes`` a row."""
+    """Regroup rows into batches of about ``limit`` bytes in a column, plus ``row_bytes`` a row."""
 
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0
@@ -102,7 +102,7 @@ def portions(
 
 
 def groups(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
-    """Each value of an integer column by which the batches are sorted, with its rows as a stream."""
+    """Each value of the integer column that the batches are sorted by, with a stream of rows."""
 
     def keyed() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:

@@ -85,8 +85,9 @@ def _spliced_counts(texts: DataFrame, spec: Broadcast, step: int, overlap: int)
     splice = F.array_min(F.array_intersect(F.map_keys(tail), F.map_keys(next_head)))
     # Count a chunk up to its splice, less what the next chunk has before that place.
     share = F.when(tail.isNull(), F.col("tokens")).otherwise(tail[splice] - next_head[splice])
+    in_text = Window.partitionBy("key").orderBy("start")
     return (
-        encoded.withColumn("next_head", F.lead("head").over(Window.partitionBy("key").orderBy("start")))
+        encoded.withColumn("next_head", F.lead("head").over(in_text))
         .withColumn("share", share)
         .groupBy("key")
         .agg(
