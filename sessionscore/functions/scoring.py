@@ -105,8 +105,8 @@ def bucket_name(rank: ColumnOrName) -> Column:
 def intent_bucket(
     score: ColumnOrName, high: float = HIGH_SCORE, medium: float = MEDIUM_SCORE
 ) -> Column:
-    """The bucket of a rounded score. Thresholds are inclusive, and null is ``LOW``."""
-    score = as_column(score)
+    """The bucket of a rounded score. Thresholds are inclusive; null and NaN are ``LOW``."""
+    score = F.nanvl(score, F.lit(None))
     thresholds_met = (score >= medium).cast("int") + (score >= high).cast("int")
     return bucket_name(F.coalesce(thresholds_met, F.lit(0)))
 

@@ -43,7 +43,8 @@ def l1(vector: str) -> str:
 
 
 def bucket(score: str) -> str:
-    return f"CASE WHEN {score} >= 0.7 THEN 'HIGH' WHEN {score} >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END"
+    return f"""CASE WHEN isnan({score}) THEN 'LOW' WHEN {score} >= 0.7 THEN 'HIGH'
+                    WHEN {score} >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END"""
 
 
 def action(of_bucket: str) -> str:

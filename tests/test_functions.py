@@ -81,6 +81,13 @@ def test_thresholds_are_inclusive_and_apply_after_rounding(apply):
     assert buckets == ["LOW", "MEDIUM", "MEDIUM", "HIGH", "LOW"]
 
 
+def test_a_score_that_is_no_number_earns_no_action(apply):
+    actions = apply(
+        lambda s: scoring.next_best_action(scoring.intent_bucket(s)), [math.nan], "double"
+    )
+    assert actions == ["LOG_ONLY"]
+
+
 def test_each_bucket_has_its_action(apply):
     actions = apply(scoring.next_best_action, ["HIGH", "MEDIUM", "LOW", "high", None])
     assert actions == ["PUSH_DISCOUNT", "EMAIL_NUDGE", "LOG_ONLY", "LOG_ONLY", "LOG_ONLY"]
