@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionscore.functions.scoring import SCORE_POINTS, score_points
 from sessionscore.operators.decisions import filter_bucket
 from sessionscore.operators.skew import with_running
+from sessionscore.sources.scratch import materialize
 
 TOP_LEADS = 5
 
@@ -21,9 +22,24 @@ def _lead_order() -> list[Column]:
     return [F.desc("intent_score"), *map(F.asc, ties)]
 
 
+def _totals(gold: DataFrame, *keys: str) -> DataFrame:
+    points = F.sum(score_points("intent_score")).alias("points")
+    return gold.groupBy(*keys).agg(F.count("*").alias("row_count"), points)
+
+
+def _rolled_up(totals: DataFrame, key: str) -> DataFrame:
+    return totals.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("row_count", "points")))
+
+
+def _mean_scores(by_depth: DataFrame) -> DataFrame:
+    """Means often land exactly on a half, so they are taken in integers."""
+    mean_points = F.expr("(2 * points + row_count) div (2 * row_count)")
+    return by_depth.select("depth", (mean_points / SCORE_POINTS).alias("avg_score"))
+
+
 def bucket_distribution(gold: DataFrame) -> DataFrame:
     """The ``row_count`` of each bucket that occurs."""
-    return gold.groupBy("intent_bucket").agg(F.count("*").alias("row_count"))
+    return _totals(gold, "intent_bucket").drop("points")
 
 
 def bucket_report(gold: DataFrame) -> DataFrame:
@@ -40,15 +56,8 @@ def top_leads(gold: DataFrame, k: int = TOP_LEADS) -> DataFrame:
 
 
 def score_by_depth(gold: DataFrame) -> DataFrame:
-    """The mean score per depth, rounded half-up to four places.
-
-    Such means often land exactly on a half, so they are taken in integers.
-    """
-    sums = gold.groupBy("depth").agg(
-        F.sum(score_points("intent_score")).alias("points"), F.count("*").alias("decisions")
-    )
-    mean_points = F.expr("(2 * points + decisions) div (2 * decisions)")
-    return sums.select("depth", (mean_points / SCORE_POINTS).alias("avg_score"))
+    """The mean score per depth, rounded half-up to four places."""
+    return _mean_scores(_totals(gold, "depth"))
 
 
 def depth_report(gold: DataFrame) -> DataFrame:
@@ -57,12 +66,16 @@ def depth_report(gold: DataFrame) -> DataFrame:
 
 
 def audit_report(gold: DataFrame) -> DataFrame:
-    """All three reports in one table, where ``place`` numbers the rows of each ``report``."""
-    buckets = bucket_distribution(gold).withColumn(
-        "place", F.row_number().over(Window.orderBy(*_bucket_order()))
-    )
+    """All three reports in one table, where ``place`` numbers the rows of each ``report``.
+
+    Gold is scanned twice: for its totals by bucket and depth, and for the leads.
+    """
+    totals = materialize(_totals(gold, "intent_bucket", "depth"), "audit-totals")
+    buckets = _rolled_up(totals, "intent_bucket").drop("points")
+    buckets = buckets.withColumn("place", F.row_number().over(Window.orderBy(*_bucket_order())))
     leads = top_leads(gold).withColumn("place", F.row_number().over(Window.orderBy(*_lead_order())))
-    depths = with_running(score_by_depth(gold), "place", F.sum, F.lit(1), [], ["depth"])
+    depths = _mean_scores(_rolled_up(totals, "depth"))
+    depths = with_running(depths, "place", F.sum, F.lit(1), [], ["depth"])
     reports = {
         "buckets": buckets,
         "leads": leads.withColumnRenamed("intent_score", "score"),

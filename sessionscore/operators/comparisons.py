@@ -4,13 +4,13 @@ Each comparison scans the events once, however many alternatives it covers.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.scoring import Weights, intent_bucket
+from sessionscore.functions.scoring import PRESET, Weights, intent_bucket, intent_score
 from sessionscore.functions.times import window_start
 from sessionscore.operators.catalogue import product_energies
 from sessionscore.operators.decisions import score_of
@@ -38,26 +38,24 @@ def _score_if_any(weights: Weights | None, prefix: str = "") -> Column:
     return F.when(F.col(f"{prefix}depth") > 0, score_of(weights, prefix))
 
 
-def weight_mode_comparison(features: DataFrame, versions: Mapping[str, Weights]) -> DataFrame:
-    """The bucket mix of window features under each set of weights, in and out of demo mode.
-
-    Modes that apply the same weights are scored once and told apart after aggregation.
-    """
-    modes: dict[Weights, list[Column]] = {}
-    for version, weights in versions.items():
-        for demo in (False, True):
-            mode = F.struct(F.lit(version), F.lit(demo), F.lit(weights.overridden(demo)))
-            modes.setdefault(weights.effective(demo), []).append(mode)
-    scores = F.array(*(score_of(weights) for weights in modes)).cast("array<double>")
-    users = F.array(*(F.array(*sharing) for sharing in modes.values())).cast(
-        "array<array<struct<model_version: string, demo: boolean, overridden: boolean>>>"
+def weight_mode_comparison(features: DataFrame, versions: DataFrame) -> DataFrame:
+    """The bucket mix of window features under each row of weights, in and out of demo mode."""
+    modes = versions.withColumn("demo", F.explode(F.lit([False, True]))).withColumn(
+        "overridden", F.col("demo") & (F.col("energy_w") < PRESET.energy_w)
     )
+
+    def applied(name: str) -> Column:
+        return F.when(F.col("overridden"), getattr(PRESET, name)).otherwise(F.col(name))
+
+    logit = applied("intercept") + F.col("cart_value") * applied("cart_price_w")
     return (
-        features.select(F.posexplode(scores).alias("applied", "score"))
-        .groupBy("applied", intent_bucket("score").alias("intent_bucket"))
+        features.withColumn("modes", modes.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("cart_value", "energy", F.inline_outer("modes"))
+        .where(F.isnotnull("demo"))
+        .withColumn("score", intent_score(logit + F.col("energy") * applied("energy_w")))
+        .withColumn("intent_bucket", intent_bucket("score"))
+        .groupBy("model_version", "demo", "intent_bucket", "overridden")
         .agg(F.count("*").alias("decisions"), F.avg("score").alias("mean_score"))
-        .select("*", F.inline(F.get(users, F.col("applied"))))
-        .select("model_version", "demo", "intent_bucket", "overridden", "decisions", "mean_score")
     )
 
 

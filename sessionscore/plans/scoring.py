@@ -104,7 +104,7 @@ FROM {sql.decided(sql.LIVE_MINUTES, _BOTH_MODES)} GROUP BY ALL
 
 def weight_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket mix under every recorded set of weights, with demo mode off and on."""
-    versions = read_weights(spark, data_dir)
+    versions = read_table(spark, data_dir, "model_weights")
     return comparisons.weight_mode_comparison(window_features(spark, data_dir), versions)
 
 

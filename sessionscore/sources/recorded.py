@@ -16,8 +16,6 @@ logger = logging.getLogger(__name__)
 DEPLOYED, PROPOSED = "v1", "v2"
 VECTOR_TABLES = {DEPLOYED: "product_vectors", PROPOSED: "candidate_vectors"}
 
-MAX_WEIGHT_VERSIONS = 1_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -39,13 +37,9 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_weights(spark: SparkSession, data_dir: str, *versions: str) -> dict[str, Weights]:
-    """The recorded weights by version: those of the named versions that exist, or else all."""
+    """The recorded weights of those of the named versions that exist."""
     table = read_table(spark, data_dir, "model_weights")
-    if versions:
-        table = table.where(F.col("model_version").isin(*versions))
-    rows = table.take(MAX_WEIGHT_VERSIONS + 1)
-    if len(rows) > MAX_WEIGHT_VERSIONS:
-        raise ValueError(f"Over {MAX_WEIGHT_VERSIONS} sets of weights; name the versions to load")
+    rows = table.where(F.col("model_version").isin(*versions)).collect()
     return {
         row.model_version: Weights(row.energy_w, row.cart_price_w, row.intercept) for row in rows
     }
