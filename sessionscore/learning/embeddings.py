@@ -1,50 +1,40 @@
 """Product vectors: learning them, refreshing them, and filling in the missing ones."""
 
-import math
 from itertools import count
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.statistics import total
-from sessionscore.functions.vectors import cosine, l1_energy, scaled, unit, vector_mean
+from sessionscore.functions.vectors import cosine, l1_energy, length, scaled, vector_mean
 from sessionscore.learning.skipgram import descend, random_vector
-from sessionscore.operators.catalogue import vector_width, with_arrays
+from sessionscore.operators.catalogue import vector_width
 from sessionscore.operators.events import clean_history, drop_null_sessions, identified_events
 from sessionscore.operators.sequences import (
     CONTEXT,
     MIN_COUNT,
-    SENTENCE_LENGTH,
     in_vocabulary,
     product_links,
     product_vocabulary,
-    session_sentences,
 )
 from sessionscore.operators.skew import lookup_join
-from sessionscore.settings import EMBEDDING_MODEL_BYTES
 from sessionscore.sources.schemas import VECTORS
-from sessionscore.sources.scratch import empty_table, materialize, scratch_folder
+from sessionscore.sources.scratch import materialize, scratch_folder
 from sessionscore.sources.tables import BatchTable
 
 VECTOR_SIZE = 32
 SEED = 17
 
-# What Word2Vec keeps per word besides its text and two float vectors: its place in a code tree.
-_WORD_OVERHEAD_BYTES = 450
+# Passes over all product links: from random vectors, and from trained ones.
+PASSES = 8
+REFRESH_PASSES = 3
 
-# Word2Vec counts words in 32 bits, which a best seller's events can overflow.
-_MAX_WORD_EVENTS = 2**31 - 1
+# A vector resists change as much as this many co-occurrences: a new one, and a deployed one.
+_NEW_INERTIA = 200.0
+_DEPLOYED_INERTIA = 5_000.0
 
-# Word2Vec averages what its tasks learn, so each needs enough events to learn something.
-_MIN_EVENTS_PER_TASK = 10_000
-
-# Steps and learning rate of training with joins: from random vectors, and from trained ones.
-_FROM_SCRATCH = {"steps": 5, "rate": 6.0}
-_CONTINUED = {"steps": 2, "rate": 2.0}
-
-# In a refresh, a deployed vector counts as much as this many new co-occurrences.
-_DEPLOYED_INERTIA = 500.0
+# The longest step of a new vector, and that of a deployed one as a share of its length.
+_NEW_STEP = 0.5
+_DEPLOYED_STEP = 0.12
 
 
 def train_embeddings(
@@ -52,39 +42,19 @@ def train_embeddings(
     size: int = VECTOR_SIZE,
     context: int = CONTEXT,
     min_count: int = MIN_COUNT,
+    passes: int = PASSES,
     seed: int = SEED,
 ) -> DataFrame:
     """Skip-gram vectors with sessions as sentences: ``word``, ``events`` and ``vector``.
 
-    The vocabulary is measured first. If the model fits the configured memory limit, MLlib's
-    Word2Vec trains it in parallel tasks, and runs differ slightly even with the same seed.
-    Otherwise it is trained as a table, with joins.
+    A vector's length is learnt too, and grows with the evidence for its direction. The same events
+    and seed give the same vectors on any cluster, up to rounding. Time is linear in ``passes``.
     """
-    spark = raw.sparkSession
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
-    word_bytes = F.octet_length("word") + _WORD_OVERHEAD_BYTES + 8 * size
-    sizes = vocabulary.agg(total("events"), F.max("events"), total(word_bytes))
-    events, most_events, model_bytes = sizes.first()
-    if not events:
-        return empty_table(spark, "word string, events bigint, vector array<double>")
-
-    if model_bytes > EMBEDDING_MODEL_BYTES.get(spark) or most_events > _MAX_WORD_EVENTS:
-        links = product_links(in_vocabulary(raw, vocabulary), context)
-        start = vocabulary.withColumns({"vector": random_vector(size, seed), "inertia": F.lit(0.0)})
-        return descend(links, start, size, seed=seed, **_FROM_SCRATCH).drop("inertia")
-
-    tasks = min(math.ceil(events / _MIN_EVENTS_PER_TASK), spark.sparkContext.defaultParallelism)
-    word2vec = Word2Vec(
-        inputCol="products",
-        vectorSize=size,
-        windowSize=context,
-        minCount=min_count,
-        maxSentenceLength=SENTENCE_LENGTH,
-        numPartitions=tasks,
-        seed=seed,
-    )
-    model = word2vec.fit(materialize(session_sentences(raw).select("products"), "sentences"))
-    return vocabulary.join(with_arrays(model.getVectors()), "word")
+    links = product_links(in_vocabulary(raw, vocabulary), context)
+    start = vocabulary.withColumn("vector", random_vector(size, seed))
+    limits = {"inertia": F.lit(_NEW_INERTIA), "max_step": F.lit(_NEW_STEP)}
+    return descend(links, start.withColumns(limits), passes, seed)
 
 
 def refresh_embeddings(
@@ -92,6 +62,7 @@ def refresh_embeddings(
     deployed: DataFrame,
     context: int = CONTEXT,
     min_count: int = MIN_COUNT,
+    passes: int = REFRESH_PASSES,
     seed: int = SEED,
 ) -> DataFrame:
     """Continue training deployed vectors on new traffic, and add the new products in it.
@@ -117,12 +88,13 @@ def refresh_embeddings(
     )
     start = products.withColumns(
         {
-            "vector": F.coalesce(unit("old"), scaled(random_vector(width, seed), F.lit(0.1))),
-            "inertia": F.when(known, _DEPLOYED_INERTIA).otherwise(0.0),
+            "vector": F.coalesce("old", random_vector(width, seed)),
+            "inertia": F.when(known, _DEPLOYED_INERTIA).otherwise(_NEW_INERTIA),
+            "max_step": F.when(known, _DEPLOYED_STEP * length("old")).otherwise(_NEW_STEP),
         }
     )
     links = product_links(in_vocabulary(events, products), context)
-    trained = descend(links, start, width, seed=seed, **_CONTINUED).withColumn(
+    trained = descend(links, start, passes, seed).withColumn(
         "energy", F.coalesce(l1_energy("old"), F.lit(mean_energy))
     )
     factor = F.coalesce(F.try_divide(F.col("energy"), l1_energy("vector")), F.lit(1.0))
@@ -158,10 +130,10 @@ def cold_start_vectors(raw: DataFrame, vectors: DataFrame) -> DataFrame:
         reached = lookup_join(links, offers, ["neighbour"])
         means = reached.groupBy("word").agg(vector_mean("vector", width, "weight").alias("vector"))
         # Links go both ways, so a settled product that is reached again is at most two hops old.
-        recent = found.read_batches(hop - 2, hop - 1)
+        recent = found.read_batches([hop - 2, hop - 1])
         if not found.append(means.join(recent, "word", "left_anti"), hop):
             break
-        newest = found.read_batches(hop, hop)
+        newest = found.read_batches([hop])
         # Most products settle early, so the links are thinned out after 1, 2, 4, 8, ... hops.
         if hop.bit_count() == 1:
             links = _open_links(links, found.read())

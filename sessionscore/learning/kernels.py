@@ -1,4 +1,4 @@
-"""The matrix products of the neighbour search, which run on Arrow batches inside tasks.
+"""The matrix products of embedding training and neighbour search, which run inside tasks.
 
 This module imports nothing from the package and is sent to the executors with each task.
 """
@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,6 +19,9 @@ _BLOCK_CELLS = 250_000
 # Cosines are cut to this many places, so that equal vectors tie wherever they are compared.
 _DECIMALS = 13
 
+# Products serve as negatives in proportion to this power of their traffic.
+_NOISE_POWER = 0.75
+
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix."""
@@ -68,3 +72,88 @@ def nearest_members(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         query, member, cosine = map(np.concatenate, zip(*blocks))
     words, neighbours = queries["word"].take(query), members["word"].take(member)
     return pa.table({"word": words, "neighbour": neighbours, "cosine": cosine})
+
+
+def exceeds(cosines: np.ndarray | float, bars: np.ndarray) -> np.ndarray:
+    """Whether cosines are greater than others by more than rounding."""
+    return cosines > bars + 10.0**-_DECIMALS
+
+
+def count_closer(
+    batches: Iterator[pa.RecordBatch], queries: np.ndarray, bars: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each ``query``, how many of a task's vectors are ``closer`` to it than its bar."""
+    closer, rows = np.zeros(len(queries), np.int64), max(_BLOCK_CELLS // len(queries), 1)
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            products = matrix(batch["vector"][start : start + rows]) @ queries.T
+            closer += exceeds(products, bars).sum(axis=0)
+    yield pa.record_batch({"query": np.arange(len(queries)), "closer": closer})
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The reverse of `matrix`."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def pack_tile(links: pa.Table) -> pa.Table:
+    """A tile's links as one row, sorted by word, with each product's id spelt out only once."""
+    links = links.sort_by("word")
+    words, neighbours = (
+        links[name].combine_chunks().dictionary_encode() for name in ("word", "neighbour")
+    )
+    lists = {
+        "words": words.dictionary,
+        "neighbours": neighbours.dictionary,
+        "sources": words.indices,
+        "targets": neighbours.indices,
+        "weights": links["weight"].combine_chunks().cast(pa.float64()),
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
+    return pa.table({"row": links["row"][:1], "column": links["column"][:1]} | packed)
+
+
+def attract(tile: pa.Table, vectors: pa.Table) -> pa.Table:
+    """For each ``word`` of a tile, the gradient ``pull`` of the log likelihood of its links."""
+    if not tile.num_rows:
+        return pa.table({"word": vectors["word"][:0], "pull": _lists(np.empty((0, 1)))})
+    words, neighbours, sources, targets, weights = (
+        tile[name][0].values for name in ("words", "neighbours", "sources", "targets", "weights")
+    )
+    own, other = (
+        matrix(vectors["vector"].take(pc.index_in(names, vectors["word"])))
+        for names in (words, neighbours)
+    )
+    pulls, count = np.zeros_like(own), max(_BLOCK_CELLS // own.shape[1], 1)
+    for start in range(0, len(weights), count):
+        source, target, weight = (
+            column[start : start + count].to_numpy() for column in (sources, targets, weights)
+        )
+        contexts = other[target]
+        contexts *= (weight * _sigmoid(-np.einsum("ij,ij->i", own[source], contexts)))[:, None]
+        firsts = np.flatnonzero(np.diff(source, prepend=-1))
+        pulls[source[firsts]] += np.add.reduceat(contexts, firsts)
+    return pa.table({"word": words, "pull": _lists(pulls)})
+
+
+def contrast_and_step(rate: float, group: pa.Table, pulls: pa.Table) -> pa.Table:
+    """Move a group's vectors with their pulls, and as strongly away from the rest of the group."""
+    vectors = matrix(group["vector"])
+    limits = group.select(["traffic", "inertia", "max_step"])
+    traffic, inertia, max_step = (column.to_numpy()[:, None] for column in limits.columns)
+    noise = (1 - np.eye(len(vectors))) * traffic.T**_NOISE_POWER
+    noise /= np.maximum(noise.sum(axis=1, keepdims=True), 1)
+    gradients = -traffic * ((noise * _sigmoid(vectors @ vectors.T)) @ vectors)
+    if pulls.num_rows:
+        owners = pc.index_in(pulls["word"], group["word"]).to_numpy()
+        np.add.at(gradients, owners, matrix(pulls["pull"]))
+    steps = rate * gradients / (traffic + inertia)
+    lengths = np.linalg.norm(steps, axis=1, keepdims=True)
+    steps *= np.divide(max_step, lengths, out=np.ones_like(lengths), where=lengths > max_step)
+    moved = limits.add_column(0, "vector", _lists(vectors + steps))
+    return moved.add_column(0, "word", group["word"])

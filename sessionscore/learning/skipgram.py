@@ -1,91 +1,101 @@
-"""Skip-gram training with negative sampling, as joins on the table of product links.
+"""Skip-gram training with negative sampling, for a vocabulary of any size.
 
-MLlib's Word2Vec holds the whole vocabulary in one process and always starts afresh. Here the
-vectors stay a table, so training can continue from given vectors and has no limit on their
-number. The model is that ``sigmoid(u . v)`` tells real neighbours from random ones. A product
-uses the same vector as a word and as a context, and keeps it at length 1, which makes steps safe
-that are so large that a handful is enough.
+The model is that ``sigmoid(u . v)`` tells a product's real neighbours from random ones; a product
+has the same vector as a word and as a context. The vectors stay a table. Each pass is one gradient
+step over all links, so the result does not depend on how the work is divided.
+
+Products are hashed into blocks, and the links between two blocks are packed once into a *tile* of
+bounded size. A best seller's links thus lie in a whole row of tiles, and a pass sends each vector
+once to each tile of its row and column. For the negatives, every pass deals the whole vocabulary
+into new random groups, and contrasts each product with the others in its group.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.scoring import sigmoid
-from sessionscore.functions.vectors import compiled_dot, scaled, unit, vector_sum
-from sessionscore.operators.skew import lookup_join
+from sessionscore.learning import kernels
+from sessionscore.settings import TILE_LINKS
 from sessionscore.sources.scratch import materialize
 
-# Each product is contrasted with this many random ones, out of a pool drawn by traffic.
-NEGATIVES = 32
-NOISE_POOL = 16_384
+# The mean size of the groups from which a product's negatives come.
+NOISE_GROUP = 256
 
-_HASH_RANGE = 2**40
+# The step size falls evenly from the first of these to the last.
+FIRST_RATE, LAST_RATE = 12.0, 3.0
 
+# In a tile's size, a vector counts as much as this many links.
+_LINKS_PER_VECTOR = 16
+
+_HASH_RANGE = 2**40
 
-def _uniform(*keys: Column | str) -> Column:
-    """A number strictly between 0 and 1 that depends only on the keys."""
-    return (F.pmod(F.xxhash64(*keys), F.lit(_HASH_RANGE)) + 0.5) / _HASH_RANGE
+_TILE = (
+    "row int, column int, words array<string>, neighbours array<string>, "
+    "sources array<int>, targets array<int>, weights array<double>"
+)
+_STATE = "word string, vector array<double>, traffic double, inertia double, max_step double"
 
 
 def random_vector(width: int, seed: int) -> Column:
     """A short starting vector that depends only on the row's ``word`` and the seed."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda component: (_uniform("word", component, F.lit(seed)) - 0.5) / width**0.5,
-    )
-
-
-def _noise_pool(traffic: DataFrame, seed: int) -> DataFrame:
-    """About `NOISE_POOL` numbered slots, which the words fill in proportion to their ``weight``."""
-    share = F.col("weight") / traffic.agg(F.sum("weight")).scalar()
-    slots = F.floor(share * NOISE_POOL + _uniform("word", F.lit(seed))).cast("int")
-    pool = traffic.withColumn("slots", slots).select(
-        F.explode(F.array_repeat("word", "slots")).alias("neighbour")
-    )
-    return pool.withColumn("slot", F.row_number().over(Window.orderBy("neighbour")) - 1)
-
-
-def _labelled_pairs(links: DataFrame, seed: int) -> DataFrame:
-    """Real links with ``label`` 1, and for each word random ones of equal weight with 0."""
-    traffic = materialize(links.groupBy("word").agg(F.sum("weight").alias("weight")), "traffic")
-    pool = materialize(_noise_pool(traffic, seed), "noise")
-    pick = F.pmod(F.xxhash64("word", "draw", F.lit(seed)), F.lit(max(pool.count(), 1)))
-    draws = traffic.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(NEGATIVES))))
-    draws = draws.withColumns({"slot": pick.cast("int"), "weight": F.col("weight") / NEGATIVES})
-    noise = lookup_join(draws, pool, ["slot"]).select("word", "neighbour", "weight")
-    return links.withColumn("label", F.lit(1)).unionByName(noise.withColumn("label", F.lit(0)))
-
-
-def descend(
-    links: DataFrame, start: DataFrame, width: int, steps: int, rate: float, seed: int
-) -> DataFrame:
-    """Improve vectors by gradient steps, each over all links.
-
-    ``start`` has ``word``, ``vector`` and ``inertia``; other columns are carried along. A word's
-    gradient is divided by the weight of its links plus its inertia, so rare and popular products
-    learn equally fast, and an established vector yields only to plenty of evidence.
+
+    def component(axis: Column) -> Column:
+        draw = F.pmod(F.xxhash64("word", axis, F.lit(seed)), F.lit(_HASH_RANGE))
+        return ((draw + 0.5) / _HASH_RANGE - 0.5) / width**0.5
+
+    return F.transform(F.sequence(F.lit(1), F.lit(width)), component)
+
+
+def _dealt(word: str, count: int, *salt: int) -> Column:
+    return F.pmod(F.xxhash64(word, *map(F.lit, salt)), F.lit(count)).cast("int")
+
+
+def _block_count(links: DataFrame, n_words: int) -> int:
+    """Enough blocks to bound the links and the vectors of a tile, and to give each core a tile."""
+    spark = links.sparkSession
+    limit = TILE_LINKS.get(spark)
+    tiles = max(links.count() / limit, spark.sparkContext.defaultParallelism)
+    return math.ceil(max(math.sqrt(tiles), 2 * n_words * _LINKS_PER_VECTOR / limit))
+
+
+def _attraction(tiles: DataFrame, vectors: DataFrame, blocks: int) -> DataFrame:
+    """Each tile's part, ``pull``, of the gradient that draws a ``word`` to its neighbours."""
+    own = _dealt("word", blocks)
+
+    def both_tiles(other: Column) -> Column:
+        ways = (own, other), (other, own)
+        return F.array(*(F.struct(a.alias("row"), b.alias("column")) for a, b in ways))
+
+    places = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), both_tiles))
+    shipped = vectors.select("word", "vector", F.inline(F.array_distinct(places)))
+    together = tiles.groupBy("row", "column").cogroup(shipped.groupBy("row", "column"))
+    return together.applyInArrow(kernels.attract, "word string, pull array<double>")
+
+
+def descend(links: DataFrame, start: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Improve vectors by one gradient step per pass over all links.
+
+    ``start`` is a stored table with ``word``, ``vector``, ``inertia`` and ``max_step``; other
+    columns are carried along. A word's gradient is divided by the weight of its links plus its
+    inertia, so a vector with little evidence moves and grows little. No step exceeds its maximum.
     """
-    pairs = materialize(_labelled_pairs(materialize(links, "links"), seed), "pairs")
-    vectors = materialize(start, "vectors")
-    for _ in range(steps):
-        own = vectors.select("word", "vector")
-        other = own.toDF("neighbour", "context")
-        error = F.col("label") - sigmoid(compiled_dot("vector", "context", width))
-        gradients = (
-            lookup_join(lookup_join(pairs, other, ["neighbour"]), own, ["word"], counted_in=pairs)
-            .withColumn("error", error * F.col("weight"))
-            .groupBy("word")
-            .agg(
-                vector_sum("context", width, "error").alias("gradient"),
-                (F.sum("weight") / 2).alias("evidence"),
-            )
-        )
-        change = scaled("gradient", rate / (F.col("evidence") + F.col("inertia")))
-        moved = F.zip_with("vector", change, lambda x, dx: x + dx)
-        stepped = (
-            vectors.join(gradients, "word", "left")
-            .withColumn("vector", F.coalesce(moved, "vector"))
-            .withColumn("vector", unit("vector"))
+    links, n_words = materialize(links, "links"), start.count()
+    blocks, groups = _block_count(links, n_words), n_words // NOISE_GROUP + 1
+    place = {"row": _dealt("word", blocks), "column": _dealt("neighbour", blocks)}
+    by_tile = links.withColumns(place).groupBy(*place)
+    tiles = materialize(by_tile.applyInArrow(kernels.pack_tile, _TILE), "tiles")
+
+    traffic = links.groupBy("word").agg(F.sum("weight").cast("double").alias("traffic"))
+    state = start.join(traffic, "word", "left").fillna({"traffic": 0.0})
+    state = materialize(state.select("word", "vector", "traffic", "inertia", "max_step"), "vectors")
+    for number in range(passes):
+        rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * number / max(passes - 1, 1)
+        own, pulls = (
+            rows.withColumn("group", _dealt("word", groups, seed, number)).groupBy("group")
+            for rows in (state, _attraction(tiles, state, blocks))
         )
-        vectors = materialize(stepped.select(*start.columns), "vectors")
-    return vectors
+        step = partial(kernels.contrast_and_step, rate)
+        state = materialize(own.cogroup(pulls).applyInArrow(step, _STATE), "vectors")
+    return start.drop("vector", "inertia", "max_step").join(state.select("word", "vector"), "word")

@@ -3,15 +3,14 @@
 A session's events are ordered by time, invalid times first, and by product id within a second.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.operators.events import clean_history, drop_null_products
+from sessionscore.operators.events import clean_history, drop_null_products, identified_events
 from sessionscore.operators.skew import (
     Transform,
-    hot_key_filter,
     lookup_join,
-    ordered_slices,
+    sorted_lists,
     with_previous,
     with_running,
 )
@@ -20,7 +19,6 @@ from sessionscore.sources.scratch import materialize
 # Embedding training: the rows a product needs, and how many places apart two products are near.
 MIN_COUNT = 2
 CONTEXT = 5
-SENTENCE_LENGTH = 1_000
 
 _SESSION = ["user_session"]
 _ORDER = ["event_ts", "product_id"]
@@ -31,44 +29,19 @@ def _touches(raw: DataFrame) -> DataFrame:
     return clean_history(raw).select(*_SESSION, *_ORDER)
 
 
-def _listed_by(position: str, value: str) -> Column:
-    """Aggregate: all values, ordered by position and then by themselves."""
-    return F.sort_array(F.collect_list(F.struct(position, value)))[value]
-
-
 def product_vocabulary(raw: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The products seen often enough to get a vector, as ``word``, with their ``events``."""
     counts = drop_null_products(raw).groupBy(F.col("product_id").alias("word"))
     return counts.agg(F.count("*").alias("events")).where(F.col("events") >= min_count)
 
 
-def session_sentences(raw: DataFrame, length: int = SENTENCE_LENGTH) -> DataFrame:
-    """Each session's products in order, cut into numbered ``part``s of at most ``length``."""
-
-    def sentences(placed: DataFrame) -> DataFrame:
-        parts = placed.groupBy(*_SESSION, F.expr(f"(place - 1) div {length}").alias("part"))
-        return parts.agg(_listed_by("place", "product_id").alias("products"))
-
-    return with_running(_touches(raw), "place", F.sum, F.lit(1), _SESSION, _ORDER, then=sentences)
-
-
 def session_sequences(raw: DataFrame) -> DataFrame:
     """Each session's whole product list in one row, with its length.
 
-    A hot session is sorted in parallel slices and only joined up at the end, but its list must
-    still fit into a row. Training reads `session_sentences`, which has no such limit.
+    The list must fit into a row. Training reads `product_links`, which has no such limit.
     """
-    touches, in_order = _touches(raw), _listed_by(*_ORDER).alias("product_seq")
-    hot = hot_key_filter(touches, _SESSION)
-    sequences = (touches if hot is None else touches.where(~hot)).groupBy(*_SESSION).agg(in_order)
-    if hot is not None:
-        sequences = sequences.unionByName(
-            ordered_slices(touches.where(hot), "slice", [*_SESSION, *_ORDER])
-            .groupBy(*_SESSION, "slice")
-            .agg(in_order)
-            .groupBy(*_SESSION)
-            .agg(F.flatten(_listed_by("slice", "product_seq")).alias("product_seq"))
-        )
+    lists = sorted_lists(_touches(raw), _SESSION, _ORDER)
+    sequences = lists.withColumnRenamed("list", "product_seq")
     return sequences.withColumn("events", F.size("product_seq").cast("bigint"))
 
 
@@ -78,8 +51,8 @@ def running_sequences(raw: DataFrame) -> DataFrame:
     Repeating the whole list in every row would be quadratic in the session's length.
     """
     touches = _touches(raw)
-    added = F.sort_array(F.collect_list("product_id")).alias("new_products")
-    seconds = touches.groupBy(*_SESSION, "event_ts").agg(added)
+    seconds = sorted_lists(touches, [*_SESSION, "event_ts"], ["product_id"])
+    seconds = seconds.withColumnRenamed("list", "new_products")
     return with_running(
         seconds, "seen_count", F.sum, F.size("new_products"), _SESSION, ["event_ts"], touches
     )
@@ -111,6 +84,18 @@ def product_links(raw: DataFrame, reach: int) -> DataFrame:
     return counts.select(directions.alias("word", "neighbour"), F.col("count").alias("weight"))
 
 
+def product_moves(raw: DataFrame) -> DataFrame:
+    """How often (``moves``) sessions turn from a ``source`` product straight to another ``target``.
+
+    Only events with a session and a valid time count.
+    """
+    touches = identified_events(raw).select(*_SESSION, *_ORDER)
+    steps = with_previous(touches, "before", "product_id", _SESSION, _ORDER, counted_in=raw)
+    ends = steps.select(F.get("before", 0).alias("source"), F.col("product_id").alias("target"))
+    moves = ends.where(F.col("source") != F.col("target"))
+    return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
+
+
 def in_vocabulary(raw: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The events whose product is a ``word`` of the given table."""
     words = vocabulary.select(F.col("word").alias("product_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, STREAM_SALTS
+from sessionscore.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from sessionscore.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -21,6 +21,9 @@ _SAMPLED_PER_HOT_KEY = 200
 # A table whose files would fit into the broadcast limit this many times is not worth measuring.
 _TINY_FILES_FACTOR = 128
 
+# Whatever the limit, a broadcast table takes at most this share of the heap that builds it.
+_BROADCAST_HEAP_SHARE = 1 / 12
+
 _ROW_OVERHEAD_BYTES = 48
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
@@ -54,12 +57,22 @@ def _field_bytes(field: T.StructField) -> Column:
     raise TypeError(f"Cannot measure the column {field.name} of type {kind.simpleString()}")
 
 
+def file_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is that of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _has_tiny_files(table: DataFrame) -> bool:
+    return file_bytes(table) * _TINY_FILES_FACTOR <= BROADCAST_BYTES.get(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit. Unless its files are tiny, it is measured."""
-    limit = BROADCAST_BYTES.get(table.sparkSession)
-    file_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if file_bytes * _TINY_FILES_FACTOR <= limit:
+    if _has_tiny_files(table):
         return True
+    spark = table.sparkSession
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    limit = min(BROADCAST_BYTES.get(spark), heap * _BROADCAST_HEAP_SHARE)
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -78,7 +91,6 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     counted_in: DataFrame | None = None,
-    stateless: bool = False,
 ) -> DataFrame:
     """Join skewed facts to a table with few rows per key: inner, left, left_semi or left_anti.
 
@@ -87,15 +99,11 @@ def lookup_join(
     the fact's input partition, which is the same when a lost task runs again.
 
     If ``facts`` is costly to compute, ``counted_in`` names a cheaper table with at least as many
-    rows per key, in which hot keys are sought. ``stateless`` tells that a stream's query keeps no
-    state. Spark then splits each batch's hot keys adaptively, and nothing has to be repeated.
+    rows per key, in which hot keys are sought.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    if not facts.isStreaming:
-        salts = _hot_key_salts(facts if counted_in is None else counted_in, keys)
-    else:
-        salts = None if stateless else F.lit(STREAM_SALTS.get(facts.sparkSession))
+    salts = _hot_key_salts(facts if counted_in is None else counted_in, keys)
     if salts is None:
         return facts.join(dimension, list(keys), how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
@@ -103,6 +111,16 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys(dimension: DataFrame, keys: DataFrame) -> DataFrame:
+    """A stored table with at least the dimension's rows for some keys, which may be repeated.
+
+    Few keys are sent to a scan of the dimension, which is then neither broadcast nor shuffled.
+    """
+    if _has_tiny_files(dimension):
+        return dimension
+    return materialize(lookup_join(dimension, keys.distinct(), keys.columns, "left_semi"), "needed")
+
+
 def ordered_slices(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of similar size, and add their number, which rises with ``order``."""
     count = SHUFFLE_PARTITIONS.get(rows.sparkSession)
@@ -111,6 +129,32 @@ def ordered_slices(rows: DataFrame, name: str, order: Sequence[str]) -> DataFram
     return ranged.withColumn(name, F.spark_partition_id())
 
 
+def sorted_lists(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, the ``list`` of the last ``order`` column's values in that order, and any sums.
+
+    A hot key is sorted in parallel slices and only joined up at the end, but its list must still
+    fit into a row.
+    """
+
+    def listed_by(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*columns)))[columns[-1]]
+
+    aggregates, hot = [listed_by(*order).alias("list"), *sums], hot_key_filter(rows, keys)
+    whole = (rows if hot is None else rows.where(~hot)).groupBy(*keys).agg(*aggregates)
+    if hot is None:
+        return whole
+    totals = (F.sum(name).alias(name) for name in whole.drop(*keys, "list").columns)
+    return whole.unionByName(
+        ordered_slices(rows.where(hot), "_slice", [*keys, *order])
+        .groupBy(*keys, "_slice")
+        .agg(*aggregates)
+        .groupBy(*keys)
+        .agg(F.flatten(listed_by("_slice", "list")).alias("list"), *totals)
+    )
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 

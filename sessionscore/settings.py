@@ -22,10 +22,7 @@ BROADCAST_BYTES = Setting("spark.sessionscore.broadcastBytes", 128 * 2**20)
 # A key with up to this many rows is never spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.sessionscore.hotKeyRows", 20_000)
 
-# A stream's keys cannot be counted ahead, so a shuffled lookup spreads each over this many tasks.
-STREAM_SALTS = Setting("spark.sessionscore.streamSalts", 16)
-
-# The largest embedding model that is trained in memory; bigger ones are trained with joins.
-EMBEDDING_MODEL_BYTES = Setting("spark.sessionscore.embeddingModelBytes", 512 * 2**20)
+# About so many product links make one task's work in a pass of embedding training.
+TILE_LINKS = Setting("spark.sessionscore.tileLinks", 2_000_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

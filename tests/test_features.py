@@ -52,11 +52,6 @@ def test_sequences_put_bad_times_first_and_break_ties_by_product(raw):
     }
 
 
-def test_sentences_cut_long_sessions_without_loss(raw):
-    sentences = sequences.session_sentences(raw, length=3).where("user_session = 's1'")
-    assert dict(rows(sentences, "part", "products")) == {0: ("101", "102", "102"), 1: ("101",)}
-
-
 def test_the_vocabulary_needs_two_rows_per_product(raw):
     assert dict(rows(sequences.product_vocabulary(raw))) == {"101": 5, "102": 5}
 

@@ -63,6 +63,14 @@ def test_broadcasting_depends_on_the_measured_size(spark, configure):
     assert not skew.fits_broadcast(long)
 
 
+def test_a_small_batch_gets_only_its_own_part_of_a_large_table(spark, configure):
+    configure(BROADCAST_BYTES.key, 20_000)
+    large = spark.range(100_000).selectExpr("id AS key", "-id AS value")
+    needed = skew.rows_with_keys(large, spark.range(1_000).selectExpr("id % 3 - 1 AS key"))
+    assert sorted(rows(needed)) == [(0, 0), (1, -1)]
+    assert skew.fits_broadcast(needed) and not skew.fits_broadcast(large)
+
+
 def test_only_oversized_keys_are_hot(configure, facts):
     assert skew.hot_key_filter(facts, ["key"]) is None
     configure(HOT_KEY_ROWS.key, 100)
