@@ -1,22 +1,28 @@
 """Reading of one JSON object per line, with every value kept as the producer wrote it.
 
-``from_json`` alone is too forgiving for a raw layer: it ignores whatever follows the first
-object, skips over damaged values, and reformats others, so that ``19.90`` lands as ``19.9``.
+``from_json`` alone is too forgiving for a raw layer: it ignores whatever follows the first object,
+gives up on very long or deep values, and reformats others, so that ``19.90`` lands as ``19.9``. It
+gets only the lines that a pattern proves to be plain. The few others go to `strict_json`.
 """
 
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionscore.functions import strict_json
 from sessionscore.functions.columns import ColumnOrName, as_column
 
-_END_MARK = "sessionscore:end-of-line"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UNNESTED = rf'{_STRING}|[^"{{}}\[\]]++'
-_VERBATIM_DEPTH = 16
+_SPACE = r"[ \t]*+"
+_NAME = r'"[^"\\\x00-\x1F]{0,200}+"'
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d{0,50}+)(?:\.\d{1,50}+)?+(?:[eE][+-]?+\d{1,5}+)?+"
+_MEMBER = f"{_SPACE}{_NAME}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|null|true|false){_SPACE}"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}\z"
+
+_PLAIN_LINE_BYTES = 100_000
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -24,43 +30,29 @@ def is_blank(line: ColumnOrName) -> Column:
     return ~as_column(line).rlike(r"\S")
 
 
-def parse_object(line: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct of the named top-level fields as text; null unless the line is exactly one object.
+def is_plain(line: ColumnOrName) -> Column:
+    """Whether a line is one flat object of ordinary size, with no escape in any name."""
+    return (F.octet_length(line) <= _PLAIN_LINE_BYTES) & as_column(line).rlike(_FLAT_OBJECT)
 
-    Numbers are put in quotes first, which keeps their spelling. The line is then parsed as the
-    head of an array whose only other element is an end mark: a line that is cut off, or that
-    goes on after its object, cannot leave the mark in second place.
-    """
+
+def _parse_plain(line: ColumnOrName, fields: Sequence[str], layout: str) -> Column:
+    """Numbers are put in quotes first, which keeps their spelling."""
     names = "|".join(re.escape(name) for name in fields)
-    quoted = F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    members = ", ".join(f"`{name}`: string" for name in fields)
-    wrapped = F.from_json(
-        F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]}}')),
-        f"items array<struct<{members}>>, damage string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
-    )
+    quoted = F.regexp_replace(line, f'("(?:{names})"{_SPACE}:{_SPACE})({_NUMBER})', '$1"$2"')
+    return F.from_json(quoted, layout)
 
-    def head_before_mark(parsed: Column) -> Column:
-        head, mark = F.get(parsed["items"], 0), F.get(parsed["items"], 1)[fields[0]]
-        return F.when(F.isnull(parsed["damage"]) & (mark == _END_MARK), head)
 
-    # Passing the result through a lambda parses the line once for all its uses.
-    return F.transform(F.array(wrapped), head_before_mark)[0]
+def parse_object(line: ColumnOrName, plain: ColumnOrName, fields: Sequence[str]) -> Column:
+    """A struct of the named top-level fields as text; null unless the line is exactly one object.
 
+    ``plain`` holds `is_plain` of the line. Python is sent a null in place of each such line.
+    """
+    layout = f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"
+    read_fields = strict_json.read_fields
 
-def field_as_written(line: ColumnOrName, parsed: ColumnOrName, name: str) -> Column:
-    """One field of `parse_object`, with an object or array value cut verbatim from the line.
+    @F.arrow_udf(layout)
+    def parse_strictly(lines: pa.Array) -> pa.Array:
+        return read_fields(lines, fields)
 
-    Only such values pay for the second look. In a line nested more than 16 levels deep they
-    keep Spark's compact spelling.
-    """
-    nested = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        nested = rf"[{{\[](?:{_UNNESTED}|{nested})*+[}}\]]"
-    last_member = (
-        rf'\A\s*+\{{(?:"{re.escape(name)}"\s*+:\s*+({nested}|)|{_UNNESTED}|{nested})*+\}}'
-    )
-    value = as_column(parsed)[name]
-    verbatim = F.nullif(F.regexp_extract(line, last_member, 1), F.lit(""))
-    is_nested = value.startswith("{") | value.startswith("[")
-    return F.when(is_nested, F.coalesce(verbatim, value)).otherwise(value)
+    unusual = parse_strictly(F.when(~as_column(plain), as_column(line)))
+    return F.when(as_column(plain), _parse_plain(line, fields, layout)).otherwise(unusual)

@@ -8,10 +8,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.functions.json_lines import field_as_written, is_blank, parse_object
+from sessionscore.functions.json_lines import is_blank, is_plain, parse_object
 from sessionscore.functions.parsing import parse_event_time, parse_price, zero_fill
-from sessionscore.operators.catalogue import product_energies, with_arrays
-from sessionscore.operators.skew import lookup_join
+from sessionscore.operators.catalogue import product_energies, with_arrays, with_energy
+from sessionscore.operators.skew import lookup_join, rows_with_keys
 from sessionscore.sources.schemas import EVENT_FIELDS
 
 
@@ -27,13 +27,10 @@ def _evaluated_once(value: Column) -> Column:
 
 def parse_lines(lines: DataFrame, column: str) -> DataFrame:
     """Drop blank JSON lines; give the others the five event fields and the flag ``broken``."""
-    parsed = lines.where(~is_blank(column)).withColumn(
-        "_event", _evaluated_once(parse_object(column, EVENT_FIELDS))
-    )
-    return parsed.select(
-        *lines.columns,
-        *(field_as_written(column, "_event", name).alias(name) for name in EVENT_FIELDS),
-        F.isnull("_event").alias("broken"),
+    marked = lines.where(~is_blank(column)).withColumn("_plain", _evaluated_once(is_plain(column)))
+    event = _evaluated_once(parse_object(column, "_plain", EVENT_FIELDS))
+    return marked.withColumn("_event", event).select(
+        *lines.columns, "_event.*", F.isnull("_event").alias("broken")
     )
 
 
@@ -99,11 +96,20 @@ def clean_history(raw: DataFrame) -> DataFrame:
     return typed.select("user_session", "event_ts", "event_type", "product_id", "price_val")
 
 
-def attach_vectors(events: DataFrame, vectors: DataFrame, stateless: bool = False) -> DataFrame:
+def vectors_for(events: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The part of the catalogue that some events need, so that a small batch moves only that."""
+    return rows_with_keys(vectors, events.select(F.col("product_id").alias("word")))
+
+
+def energies_for(events: DataFrame, vectors: DataFrame) -> DataFrame:
+    """`vectors_for`, with each product's energy in place of its vector."""
+    return vectors_for(events, with_energy(vectors).select("word", "energy"))
+
+
+def attach_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the product's vector as ``prod_vec``. Events of products without one are dropped."""
     lookup = with_arrays(vectors).select("word", "vector").toDF("product_id", "prod_vec")
-    joined = lookup_join(events, lookup, ["product_id"], stateless=stateless)
-    return joined.select(*events.columns, "prod_vec")
+    return lookup_join(events, lookup, ["product_id"]).select(*events.columns, "prod_vec")
 
 
 def attach_energy(events: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:

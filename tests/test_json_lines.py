@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from sessionscore.functions.json_lines import is_plain
 from sessionscore.operators.events import parse_lines
 from sessionscore.sources.schemas import EVENT_FIELDS
 from tests import made_up
-from tests.compare import records
+from tests.compare import records, rows
 
 
 @pytest.fixture
@@ -61,7 +62,13 @@ def test_anything_but_one_whole_object_gives_five_nulls(parse):
     lines = [
         *(whole[:-1], whole[:16], f"{whole} x", whole * 2, f"{whole},{whole}", f"{whole}]"),
         *(f"[{whole}]", "[]", "null", "17", '"text"', "plain text"),
-        *("{'price': 1}", '{"price": 01}'),
+        *(
+            "{'price': 1}",
+            '{"price": 01}',
+            '{"product_id":"6","price":-INF}',
+            '{"price":+Infinity}',
+        ),
+        '{"product_id":"8"},{"event_time":"sessionscore:end-of-line"}',
     ]
     parsed = parse(lines)
     assert sorted(parsed) == sorted(lines)
@@ -69,6 +76,34 @@ def test_anything_but_one_whole_object_gives_five_nulls(parse):
         assert row["broken"] and all(row[name] is None for name in EVENT_FIELDS), row
 
 
+def test_no_size_or_depth_changes_what_is_read(parse):
+    def nested(depth):
+        return "[" * depth + "]" * depth
+
+    lines = {
+        f'{{"unread": {"7" * 5_000}, "price": 19.90}}': "19.90",
+        f'{{"unread": {nested(50_000)}, "price": 19.90}}': "19.90",
+        f'{{"{"name" * 20_000}": 1, "price": 19.90}}': "19.90",
+        f'{{"unread": {nested(17)}, "price":[ 1.50 ]}}': "[ 1.50 ]",
+        f'{{"price": {nested(1_001)}}}': nested(1_001),
+        f'{{"price": {"7" * 5_000}.0}}': "7" * 5_000 + ".0",
+        '{"pr\\u0069ce": 19.90}': "19.90",
+    }
+    assert {line: row["price"] for line, row in parse(lines).items()} == lines
+
+
+def test_both_parsers_read_escapes_alike(parse):
+    member = r'"price": "\ud83d\ude42 \ud83d \u0000\/\b"'
+    plain, nested = parse([f"{{{member}}}", f'{{{member}, "more": []}}']).values()
+    assert plain["price"] == nested["price"] == "🙂 ? \x00/\b"
+
+
+def test_ordinary_lines_stay_in_the_jvm(spark):
+    lines = [made_up.json_line(made_up.event("10:00:00", "é")), '{"a":-1.50e3,"b":null, "c":true}']
+    table = made_up.table(spark, [(line,) for line in lines], "line string")
+    assert rows(table.select(is_plain("line"))) == [(True,), (True,)]
+
+
 def test_blank_lines_give_no_row(parse):
     assert list(parse(["", "  ", "\t", " {} "])) == [" {} "]
 
