@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionscore.operators.audit import audit_report
 from sessionscore.operators.changelog import final_decisions
+from sessionscore.sources.tables import PARQUET
 from sessionscore.streaming.layers import read_gold
 
 
-def run_audit(spark: SparkSession, gold_path: str, final_only: bool = False) -> DataFrame:
+def run_audit(
+    spark: SparkSession, gold_path: str, final_only: bool = False, file_format: str = PARQUET
+) -> DataFrame:
     """Bucket mix, top leads and mean score by depth, all from one snapshot of the table.
 
     Every revision counts, unless ``final_only`` asks for the decisions that stand.
     """
-    gold = read_gold(spark, gold_path)
+    gold = read_gold(spark, gold_path, file_format)
     return audit_report(final_decisions(gold) if final_only else gold)

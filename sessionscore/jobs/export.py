@@ -1,9 +1,17 @@
-"""Conversion of the history CSV into event files that the live job can take in."""
+"""Conversion of the history CSV into event files, and their replay through the live job."""
+
+import math
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from sessionscore.jobs.live import Lakehouse, run_medallion
+from sessionscore.sources import files
 from sessionscore.sources.history import read_event_csv
-from sessionscore.sources.inbox import LINES_PER_FILE, write_event_files
+from sessionscore.sources.inbox import LINES_PER_FILE, deliver_in_time_order
+from sessionscore.sources.models import DEFAULT_VERSION
+
+REPLAY_BATCHES = 3
 
 
 def run_export(
@@ -13,5 +21,30 @@ def run_export(
     lines_per_file: int = LINES_PER_FILE,
     multiline: bool = False,
 ) -> None:
-    """Add every history row, with all its columns as text, to the inbox as small JSON files."""
-    write_event_files(read_event_csv(spark, history_csv, multiline), inbox, lines_per_file)
+    """Add every history row, with all its columns as text, to the inbox as small JSON files.
+
+    They arrive at once, in a new subfolder, and the live job takes them in time order.
+    """
+    history = read_event_csv(spark, history_csv, multiline)
+    deliver_in_time_order(history, f"{inbox}/export-{uuid4().hex}", lines_per_file)
+
+
+def run_replay(
+    spark: SparkSession,
+    history_csv: str,
+    lake: Lakehouse,
+    model_dir: str,
+    version: str = DEFAULT_VERSION,
+    batches: int = REPLAY_BATCHES,
+    multiline: bool = False,
+) -> None:
+    """Take the history through bronze, silver and gold in time order, so that no event is late.
+
+    A batch has no more than its share of the rows, and one file. The files go to the lake's own
+    inbox once; a replay that was stopped goes on from where each layer was.
+    """
+    history, inbox = read_event_csv(spark, history_csv, multiline), lake.table("inbox")
+    if not files.exists(spark, f"{inbox}/history"):
+        deliver_in_time_order(history, f"{inbox}/history")
+    limit = max(math.ceil(history.count() / batches / LINES_PER_FILE), 1)
+    run_medallion(spark, inbox, lake, model_dir, version, max_files_per_batch=limit)

@@ -2,39 +2,42 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.errors import MissingInputError
 from sessionscore.functions.scoring import Weights
 from sessionscore.jobs import upkeep
-from sessionscore.jobs.live import Lakehouse
+from sessionscore.jobs.live import Lakehouse, credible_events
 from sessionscore.sources import files
 from sessionscore.sources.models import DEFAULT_VERSION, Model, ModelStore
 from sessionscore.sources.outcomes import read_outcome_stream
-from sessionscore.streaming import alerts, attribution, late, layers, monitors, scoring, visits
-from sessionscore.streaming.runtime import query_group
+from sessionscore.streaming import admission, alerts, attribution, layers, monitors, scoring, visits
+from sessionscore.streaming.runtime import BatchFeed, Query, query_group
 
 
 @dataclass(frozen=True)
 class SideTable:
-    """How a table is written and read. ``write`` takes the named inputs, a path and an interval."""
+    """How a table is written and read. ``write`` takes the named inputs, a path and an interval.
 
-    write: Callable[..., StreamingQuery]
+    A table without ``write`` is kept by the live job itself, with what it admits to gold.
+    """
+
+    write: Callable[..., Query] | None
     read: Callable[[SparkSession, str], DataFrame]
-    inputs: Sequence[str]
+    inputs: Sequence[str] = ()
 
 
-_SCORING = ("bronze", "vectors", "weights")
+_MODEL = ("vectors", "weights")
 
 SIDE_TABLES = {
     "abandoned_carts": SideTable(
-        alerts.write_abandoned_cart_alerts, alerts.read_abandoned_cart_alerts, ["bronze"]
+        alerts.write_abandoned_cart_alerts, alerts.read_abandoned_cart_alerts, ["credible"]
     ),
     "attributions": SideTable(
-        attribution.write_attributions, attribution.read_attributions, ["gold", "outcomes"]
+        attribution.write_attributions, attribution.read_attributions, ["gold_stream", "outcomes"]
     ),
     "bucket_mix": SideTable(monitors.write_bucket_mix, monitors.read_bucket_mix, ["gold"]),
     "closed_decisions": SideTable(
@@ -42,20 +45,22 @@ SIDE_TABLES = {
     ),
     "decisions": SideTable(upkeep.write_decisions, upkeep.read_decisions, ["gold"]),
     "escalations": SideTable(
-        alerts.write_escalation_alerts, alerts.read_escalation_alerts, ["gold"]
+        alerts.write_escalation_alerts, alerts.read_escalation_alerts, ["gold_stream"]
     ),
     "heavy_sessions": SideTable(
         monitors.write_heavy_sessions, monitors.read_heavy_sessions, ["bronze"]
     ),
-    "late_events": SideTable(late.write_late_events, late.read_late_events, ["bronze", "vectors"]),
+    "late_events": SideTable(None, admission.read_late_events),
     "serving": SideTable(upkeep.write_serving, upkeep.read_serving, ["gold"]),
     "session_scores": SideTable(
-        scoring.write_session_scores, scoring.read_session_scores, _SCORING
+        scoring.write_session_scores, scoring.read_session_scores, ["bronze", *_MODEL]
     ),
     "training_set": SideTable(
         upkeep.write_session_totals, upkeep.read_training_set, ["bronze", "vectors"]
     ),
-    "visits": SideTable(visits.write_visit_decisions, visits.read_visit_decisions, _SCORING),
+    "visits": SideTable(
+        visits.write_visit_decisions, visits.read_visit_decisions, ["credible", *_MODEL]
+    ),
 }
 
 
@@ -69,6 +74,7 @@ class _Inputs:
     version: str
     demo: bool
     outcomes_path: str | None
+    max_ahead: timedelta | None
 
     @cached_property
     def model(self) -> Model:
@@ -83,17 +89,28 @@ class _Inputs:
         return self.model.weights.effective(self.demo)
 
     @property
-    def bronze(self) -> DataFrame:
-        return layers.read_bronze_stream(self.spark, self.lake.bronze)
+    def bronze(self) -> BatchFeed:
+        return layers.read_bronze_stream(self.spark, self.lake.bronze, self.lake.file_format)
+
+    @property
+    def credible(self) -> BatchFeed:
+        return credible_events(self.bronze, self.max_ahead)
 
     @property
-    def gold(self) -> DataFrame:
+    def gold(self) -> BatchFeed:
         files.require(self.spark, self.lake.gold, "gold table", "Run the live job first.")
-        return layers.read_gold_stream(self.spark, self.lake.gold)
+        file_format = self.lake.file_format
+        return BatchFeed(layers.gold_table(self.spark, self.lake.gold, file_format=file_format))
+
+    @property
+    def gold_stream(self) -> DataFrame:
+        return layers.read_gold_stream(self.spark, self.gold.table.path, self.lake.file_format)
 
     @property
     def updates(self) -> DataFrame:
-        return scoring.score_updates(self.bronze, self.vectors, self.weights)
+        files.require(self.spark, self.lake.admitted, "scored traffic", "Run the live job first.")
+        admitted = scoring.read_admitted_stream(self.spark, self.lake.admitted)
+        return scoring.score_updates(admitted, self.weights)
 
     @property
     def outcomes(self) -> DataFrame:
@@ -111,18 +128,25 @@ def run_side_tables(
     demo: bool = False,
     interval: str | None = None,
     outcomes_path: str | None = None,
-) -> list[StreamingQuery]:
-    """Bring the named `SIDE_TABLES` up to date, or with an ``interval`` keep them so."""
-    inputs = _Inputs(spark, lake, model_dir, version, demo, outcomes_path)
+    max_ahead: timedelta | None = None,
+) -> list[Query]:
+    """Bring the named `SIDE_TABLES` up to date, or with an ``interval`` keep them so.
+
+    ``max_ahead`` guards the clocks of ``abandoned_carts`` and ``visits`` as it does gold's.
+    ``closed_decisions`` and ``late_events`` have no clock of their own, but that of gold.
+    """
+    inputs = _Inputs(spark, lake, model_dir, version, demo, outcomes_path, max_ahead)
     with query_group(wait=interval is None) as queries:
         for name in names:
-            table = SIDE_TABLES[name]
-            sources = (getattr(inputs, source) for source in table.inputs)
-            queries.append(table.write(*sources, lake.table(name), interval))
+            if (table := SIDE_TABLES[name]).write:
+                sources = (getattr(inputs, source) for source in table.inputs)
+                queries.append(table.write(*sources, lake.table(name), interval))
     return queries
 
 
 def read_side_table(spark: SparkSession, lake: Lakehouse, name: str) -> DataFrame:
     """The current rows of one of the `SIDE_TABLES`."""
-    files.require(spark, lake.table(name), f"table {name}", "Follow it first.")
-    return SIDE_TABLES[name].read(spark, lake.table(name))
+    table = SIDE_TABLES[name]
+    path = lake.table(name) if table.write else lake.admitted
+    files.require(spark, path, f"table {name}", "Run the live job and follow it first.")
+    return table.read(spark, path)

@@ -2,30 +2,26 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.operators.lateness import drop_future_events
 from sessionscore.sources.inbox import read_event_stream
 from sessionscore.sources.models import DEFAULT_VERSION, Model, ModelStore
-from sessionscore.streaming.layers import (
-    enrich_stream,
-    read_bronze_stream,
-    write_bronze,
-    write_gold,
-    write_silver,
-)
-from sessionscore.streaming.runtime import query_group
-from sessionscore.streaming.scoring import score_updates
+from sessionscore.sources.tables import PARQUET
+from sessionscore.streaming.layers import read_bronze_stream, write_bronze, write_gold, write_silver
+from sessionscore.streaming.runtime import Query, Source, query_group
+from sessionscore.streaming.scoring import score_stream
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The paths of the three live tables, and of their side tables, under one root."""
+    """The three live tables in their format, and their side tables, under one root."""
 
     root: str
+    file_format: str = PARQUET
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -42,6 +38,18 @@ class Lakehouse:
     def gold(self) -> str:
         return self.table("gold")
 
+    @property
+    def admitted(self) -> str:
+        """What gold was given to score, and the events that came too late for that."""
+        return self.table("admitted")
+
+
+def credible_events(landed: Source, max_ahead: timedelta | None) -> Source:
+    """Leave out the events that are dated over ``max_ahead`` after they arrived."""
+    if max_ahead is None:
+        return landed
+    return landed.transform(lambda raw: drop_future_events(raw, F.col("arrived_at"), max_ahead))
+
 
 def run_layers(
     arrivals: DataFrame,
@@ -50,28 +58,31 @@ def run_layers(
     demo: bool = False,
     interval: str | None = None,
     max_ahead: timedelta | None = None,
-) -> list[StreamingQuery]:
+    throttled: bool = False,
+) -> list[Query]:
     """Take any stream of raw events through bronze, silver and gold, each from its own progress.
 
     Without an ``interval``, the call returns when all events present have reached all tables.
     With one, it returns the running queries. With ``max_ahead``, gold ignores events that are
-    dated further than that into the future, so that they cannot close the open minutes.
+    dated further than that into the future, so that they cannot close the open minutes. If the
+    arrivals are ``throttled``, silver and gold keep bronze's batches and never merge them.
 
     Silver and gold both follow bronze. Gold thus waits for one table less, reads no vectors, and
     sees the time of unknown products too.
     """
+    spark, file_format = arrivals.sparkSession, lake.file_format
+    gold = partial(write_gold, path=lake.gold, model_version=model.version, file_format=file_format)
     with query_group(wait=interval is None) as queries:
-        queries.append(write_bronze(arrivals, lake.bronze, interval))
-        raw = read_bronze_stream(arrivals.sparkSession, lake.bronze)
-        now = F.current_timestamp()
-        credible = raw if max_ahead is None else drop_future_events(raw, now, max_ahead)
-        decisions = score_updates(credible, model.vectors, model.weights.effective(demo))
-        enriched = enrich_stream(raw, model.vectors)
+        queries.append(write_bronze(arrivals, lake.bronze, interval, file_format))
+        raw = read_bronze_stream(spark, lake.bronze, file_format, one_by_one=throttled)
         if interval is None:
             # A finite query takes only what its source holds when it starts.
             queries[0].awaitTermination()
-        queries.append(write_gold(decisions, lake.gold, model.version, interval))
-        queries.append(write_silver(enriched, lake.silver, interval))
+        scorable, weights = credible_events(raw, max_ahead), model.weights.effective(demo)
+        queries.append(
+            score_stream(scorable, model.vectors, weights, gold, lake.admitted, interval)
+        )
+        queries.append(write_silver(raw, model.vectors, lake.silver, interval, file_format))
     return queries
 
 
@@ -85,11 +96,11 @@ def run_medallion(
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     max_ahead: timedelta | None = None,
-) -> list[StreamingQuery]:
+) -> list[Query]:
     """`run_layers` on the files in the inbox, under a saved model.
 
     To roll out another model, stop and run again with its version: open minutes carry over.
     """
     model = ModelStore(spark, model_dir).load(version)
     arrivals = read_event_stream(spark, inbox, max_files_per_batch)
-    return run_layers(arrivals, lake, model, demo, interval, max_ahead)
+    return run_layers(arrivals, lake, model, demo, interval, max_ahead, bool(max_files_per_batch))

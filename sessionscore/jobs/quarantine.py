@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.operators.quality import check_lines
 from sessionscore.sources import files
 from sessionscore.sources.schemas import BRONZE, EVENT_FIELDS
+from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming.runtime import for_each_batch
 
 _SCHEMAS = {
     "accepted": f"file_name string, line_no bigint, {BRONZE}",
@@ -13,31 +16,42 @@ _SCHEMAS = {
 }
 
 
-def run_quarantine(lines: DataFrame, vectors: DataFrame, path: str) -> None:
-    """Append every non-blank line to exactly one of two tables under ``path``.
+def _table(spark: SparkSession, path: str, name: str) -> BatchTable:
+    return BatchTable(spark, f"{path}/{name}", _SCHEMAS[name])
 
-    Lines have ``file_name``, ``line_no`` and ``payload``. One job parses them once and commits
-    both tables together. Only quarantined lines keep their payload.
+
+def run_quarantine(
+    lines: DataFrame, vectors: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append every non-blank line of a stream, once, to exactly one of two tables under ``path``.
+
+    Lines have ``file_name``, ``line_no`` and ``payload``. One job parses a batch and writes both
+    tables' rows. Only quarantined lines keep their payload. A rerun takes only new files.
     """
-    faulty = F.size("faults") > 0
-    sorted_lines = check_lines(lines, vectors).select(
-        "file_name",
-        "line_no",
-        *EVENT_FIELDS,
-        "faults",
-        F.when(faulty, F.col("payload")).alias("payload"),
-        F.when(faulty, "quarantine").otherwise("accepted").alias("table"),
-    )
-    sorted_lines.write.partitionBy("table").parquet(path, mode="append")
-    for table in _SCHEMAS:
-        files.make_folder(lines.sparkSession, f"{path}/table={table}")
+    spark, faulty = lines.sparkSession, F.size("faults") > 0
+
+    def sort(batch: DataFrame, batch_id: int) -> None:
+        sorted_lines = check_lines(batch, vectors).select(
+            "file_name",
+            "line_no",
+            *EVENT_FIELDS,
+            "faults",
+            F.when(faulty, F.col("payload")).alias("payload"),
+            F.when(faulty, "quarantine").otherwise("accepted").alias("table"),
+        )
+        with files.staging_folder(spark, path) as staging:
+            sorted_lines.write.partitionBy("table").parquet(staging.path)
+            for name in _SCHEMAS:
+                _table(spark, path, name).adopt(f"{staging.path}/table={name}", batch_id)
+
+    return for_each_batch(lines, sort, path, interval)
 
 
 def read_accepted(spark: SparkSession, path: str) -> DataFrame:
     """The faultless events, with the file and line that each came from."""
-    return spark.read.schema(_SCHEMAS["accepted"]).parquet(f"{path}/table=accepted")
+    return _table(spark, path, "accepted").read().drop("batch_id")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The faulty lines with their reasons."""
-    return spark.read.schema(_SCHEMAS["quarantine"]).parquet(f"{path}/table=quarantine")
+    return _table(spark, path, "quarantine").read().drop("batch_id")

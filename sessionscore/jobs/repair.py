@@ -9,7 +9,9 @@ from sessionscore.jobs.follow import run_side_tables
 from sessionscore.jobs.live import Lakehouse
 from sessionscore.jobs.upkeep import decisions_table, repair_decisions
 from sessionscore.operators.events import on_dates
+from sessionscore.operators.lateness import in_minutes_of
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
+from sessionscore.streaming.admission import read_late_events
 from sessionscore.streaming.layers import read_bronze
 
 
@@ -23,11 +25,13 @@ def run_repair(
 ) -> DataFrame:
     """Update the side table ``decisions`` from gold, correct it from bronze, and give the changes.
 
-    ``dates`` limits the check to those UTC dates. Gold stays as it was served. The table takes one
-    writer at a time, so this runs in place of a query that follows it, not beside one.
+    Only minutes with a late event are scored again, and of those only the UTC ``dates``, if any
+    are given. Gold stays as it was served. The table takes one writer at a time, so this runs in
+    place of a query that follows it, not beside one.
     """
     model = ModelStore(spark, model_dir).load(version)
-    landed = on_dates(read_bronze(spark, lake.bronze), dates)
+    landed = on_dates(read_bronze(spark, lake.bronze, lake.file_format), dates)
+    affected = in_minutes_of(landed, read_late_events(spark, lake.admitted))
     run_side_tables(spark, lake, ["decisions"], model_dir)
     table = decisions_table(spark, lake.table("decisions"))
-    return repair_decisions(table, landed, model.vectors, model.weights.effective(demo))
+    return repair_decisions(table, affected, model.vectors, model.weights.effective(demo))

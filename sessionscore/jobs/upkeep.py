@@ -15,18 +15,19 @@ from sessionscore.operators.changelog import (
     latest_decisions,
 )
 from sessionscore.operators.decisions import DECISION_COLUMNS, DECISION_KEY, score_windows
+from sessionscore.operators.events import energies_for
 from sessionscore.operators.features import merged_feature_sums, session_totals, training_set
 from sessionscore.sources.schemas import DECISION
 from sessionscore.sources.scratch import materialize, write_table
-from sessionscore.sources.tables import KeyedTable
+from sessionscore.sources.tables import PARQUET, KeyedTable
 from sessionscore.streaming.layers import read_gold
-from sessionscore.streaming.runtime import for_each_batch
+from sessionscore.streaming.runtime import Source, for_each_batch
 
 _SESSION_TOTALS = "user_session string, depth bigint, cart_value double, energy double, label int"
 
 
 def _merge_batches(
-    stream: DataFrame, merge: Callable[..., bool], path: str, interval: str | None
+    stream: Source, merge: Callable[..., bool], path: str, interval: str | None
 ) -> StreamingQuery:
     """Merge each batch under its number, so that a retried batch counts once."""
 
@@ -36,9 +37,11 @@ def _merge_batches(
     return for_each_batch(stream, handle, path, interval)
 
 
-def compact_gold(spark: SparkSession, gold_path: str, path: str) -> DataFrame:
+def compact_gold(
+    spark: SparkSession, gold_path: str, path: str, file_format: str = PARQUET
+) -> DataFrame:
     """Write the current decision of every minute and session as a new table, and read it back."""
-    log = read_gold(spark, gold_path).select(*DECISION_COLUMNS, "batch_id")
+    log = read_gold(spark, gold_path, file_format).select(*DECISION_COLUMNS, "batch_id")
     return write_table(latest_decisions(log), path)
 
 
@@ -52,7 +55,7 @@ def upsert_revisions(table: KeyedTable, revisions: DataFrame, name: str) -> bool
     return table.merge(as_session_decisions(revisions), name)
 
 
-def write_serving(gold: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def write_serving(gold: Source, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the `serving_table` current from the changelog as a stream."""
     table = serving_table(gold.sparkSession, path)
     return _merge_batches(gold, partial(upsert_revisions, table), path, interval)
@@ -78,11 +81,11 @@ def totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_events(table: KeyedTable, raw: DataFrame, vectors: DataFrame, name: str) -> bool:
     """Add a named delivery of events to the `totals_table`. A second time changes nothing."""
-    return table.merge(session_totals(raw, vectors), name)
+    return table.merge(session_totals(raw, energies_for(raw, vectors)), name)
 
 
 def write_session_totals(
-    raw: DataFrame, vectors: DataFrame, path: str, interval: str | None = None
+    raw: Source, vectors: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the `totals_table` current from a stream of events."""
     table = totals_table(raw.sparkSession, path)
@@ -105,10 +108,11 @@ def decisions_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DECISION, most_complete)
 
 
-def write_decisions(gold: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def write_decisions(gold: Source, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the `decisions_table` current from the changelog as a stream."""
     table = decisions_table(gold.sparkSession, path)
-    return _merge_batches(gold.select(*DECISION_COLUMNS), table.merge, path, interval)
+    decisions = gold.transform(lambda revisions: revisions.select(*DECISION_COLUMNS))
+    return _merge_batches(decisions, table.merge, path, interval)
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from sessionscore.operators.events import (
     is_type,
     typed_events,
 )
-from sessionscore.operators.skew import lookup_join
+from sessionscore.operators.skew import lookup_join, sorted_lists
 from sessionscore.sources.scratch import materialize
 
 # The stored training table has its own names for the two features.
@@ -80,18 +80,15 @@ def is_feature_event() -> Column:
 
 
 def window_features(
-    events: DataFrame,
-    size: timedelta = WINDOW,
-    also_by: Sequence[Column] = (),
-    greatest: Sequence[str] = (),
+    events: DataFrame, size: timedelta = WINDOW, greatest: Sequence[str] = ()
 ) -> DataFrame:
     """Features of scorable events per tumbling window and session; null is one session.
 
-    ``also_by`` adds grouping keys, and ``greatest`` names columns whose maximum is kept.
+    ``greatest`` names columns whose maximum is kept.
     """
     start = window_start("event_ts", size).alias("window_start")
     maxima = (F.max(name).alias(name) for name in greatest)
-    sums = events.groupBy(*also_by, start, "user_session").agg(*feature_sums(), *maxima)
+    sums = events.groupBy(start, "user_session").agg(*feature_sums(), *maxima)
     end = shifted("window_start", size).alias("window_end")
     features = ("cart_value", "depth", "energy")
     return sums.select("window_start", end, "user_session", *features, *greatest)
@@ -102,18 +99,15 @@ def window_interactions(events: DataFrame, size: timedelta = WINDOW) -> DataFram
 
     This is for inspection: a row grows with its window's events, which scoring avoids.
     """
-    entry = F.struct("product_id", action_weight("event_type").alias("weight")).alias("entry")
-    in_order = F.sort_array(F.collect_list(F.struct("event_ts", entry)))
-    start = window_start("event_ts", size).alias("window_start")
-    return (
-        events.groupBy(start, "user_session")
-        .agg(in_order["entry"].alias("interactions"), *feature_sums())
-        .select("window_start", "user_session", "interactions", "depth", "energy", "cart_value")
-    )
+    entry = F.struct("product_id", action_weight("event_type").alias("weight"))
+    entries = events.withColumns({"window_start": window_start("event_ts", size), "entry": entry})
+    keys = ["window_start", "user_session"]
+    lists = sorted_lists(entries, keys, ["event_ts", "entry"], feature_sums())
+    return lists.select(*keys, F.col("list").alias("interactions"), "depth", "energy", "cart_value")
 
 
 def session_features(raw: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The training features of each non-null session, without its label. Takes streams too."""
+    """The training features of each non-null session, without its label."""
     events = attach_energy(exclude_purchases(drop_null_sessions(raw)), vectors)
     return typed_events(events).groupBy("user_session").agg(*feature_sums())
 

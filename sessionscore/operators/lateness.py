@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionscore.functions.columns import ColumnOrName, as_column
 from sessionscore.functions.times import ALLOWED_LATENESS, WINDOW, shifted, window_start
 from sessionscore.operators.events import attach_energy, timed_events, typed_events
 from sessionscore.operators.features import is_known
@@ -22,14 +23,14 @@ def newest_event_time() -> Column:
     return F.max(F.when(F.isnotnull("product_id"), F.col("event_ts")))
 
 
-def minute_end() -> Column:
-    """The end of the typed event's minute, by which its lateness is judged."""
-    return shifted(window_start("event_ts"), WINDOW)
+def minute_end(size: timedelta = WINDOW) -> Column:
+    """The end of the typed event's minute, or other window, by which its lateness is judged."""
+    return shifted(window_start("event_ts", size), size)
 
 
-def is_late() -> Column:
-    """Whether the event's minute had closed at its ``cutoff``. Never null."""
-    return F.coalesce(minute_end() <= F.col("cutoff"), F.lit(False))
+def is_late(cutoff: ColumnOrName = "cutoff", size: timedelta = WINDOW) -> Column:
+    """Whether the event's window had closed at the cutoff. Never null."""
+    return F.coalesce(minute_end(size) <= as_column(cutoff), F.lit(False))
 
 
 def drop_future_events(raw: DataFrame, now: Column, tolerance: timedelta) -> DataFrame:
@@ -40,6 +41,14 @@ def drop_future_events(raw: DataFrame, now: Column, tolerance: timedelta) -> Dat
     return timed_events(raw).where(F.col("event_ts") <= shifted(now, tolerance))
 
 
+def in_minutes_of(raw: DataFrame, late: DataFrame) -> DataFrame:
+    """The typed events of the minutes in which any of the ``late`` events lie."""
+    minute = window_start("event_ts").alias("_minute")
+    minutes = materialize(timed_events(late).select(minute).distinct(), "late-minutes")
+    events = timed_events(raw).select("*", minute)
+    return lookup_join(events, minutes, ["_minute"], "left_semi").drop("_minute")
+
+
 def with_cutoff(landed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Type events that have a ``delivery`` number, and add that delivery's ``cutoff``."""
     events = typed_events(landed)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sessionscore.functions.times import utc_date
 from sessionscore.operators.features import session_features
 from sessionscore.plans import sql
-from sessionscore.sources.recorded import follow_table, read_table, read_tables
+from sessionscore.sources.models import ModelStore
+from sessionscore.sources.recorded import DEPLOYED, follow_table, read_table, read_tables
 from sessionscore.sources.replay import replay_ranges
 from sessionscore.sources.scratch import materialize, scratch_folder
 from sessionscore.streaming import alerts, attribution, monitors, online
@@ -106,7 +107,9 @@ def online_outcome_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = scratch_folder(spark, "online")
     features = materialize(session_features(raw, vectors), "features")
+    models = online.DailyModels(ModelStore(spark, f"{path}/models"), DEPLOYED)
+    models.store.save(DEPLOYED, vectors)
     reports = replay_ranges(outcomes, F.unix_date(utc_date("reported_at")))
     for _ in reports:
-        online.learn_from_outcomes(reports.stream(), features, path).awaitTermination()
+        online.learn_from_outcomes(reports.stream(), features, models, path).awaitTermination()
     return online.read_daily_fits(spark, path)

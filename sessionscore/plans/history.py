@@ -40,7 +40,7 @@ def export_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = read_table(spark, data_dir, "event_history")
     inbox = f"{scratch_folder(spark, 'export')}/inbox"
     run_export(spark, replay_csv(recorded), inbox, multiline=True)
-    return spark.read.schema(recorded.schema).json(inbox)
+    return spark.read.schema(recorded.schema).json(inbox, recursiveFileLookup=True)
 
 
 SESSION_SEQUENCES_SQL = f"""

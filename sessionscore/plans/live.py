@@ -1,6 +1,7 @@
 """Backtests of the live layers: recorded traffic is streamed through them, and the result read."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 from sessionscore.functions.scoring import PRESET
 from sessionscore.functions.times import micros
 from sessionscore.jobs.audit import run_audit
-from sessionscore.jobs.live import Lakehouse, run_layers, run_medallion
+from sessionscore.jobs.export import run_replay
+from sessionscore.jobs.live import Lakehouse, credible_events, run_layers, run_medallion
 from sessionscore.jobs.train import run_training
 from sessionscore.learning.intent import weight_columns
 from sessionscore.operators.changelog import final_decisions, last_revisions
 from sessionscore.operators.decisions import DECISION_COLUMNS, DECISION_KEY
-from sessionscore.operators.lateness import drop_future_events
 from sessionscore.plans import sql
 from sessionscore.sources.inbox import read_event_stream
-from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
+from sessionscore.sources.models import DEFAULT_VERSION, Model, ModelStore
 from sessionscore.sources.recorded import (
     DEPLOYED,
     PROPOSED,
@@ -34,8 +35,8 @@ from sessionscore.sources.replay import (
 )
 from sessionscore.sources.schemas import BRONZE, DECISION, GOLD
 from sessionscore.sources.scratch import scratch_folder
-from sessionscore.streaming import late, layers, scoring, visits
-from sessionscore.streaming.runtime import NO_PAUSE
+from sessionscore.streaming import admission, layers, scoring, visits
+from sessionscore.streaming.runtime import NO_PAUSE, Relay
 
 # The name under which the preset weights are saved and stamped on decisions.
 PRESET_VERSION = "preset"
@@ -64,6 +65,24 @@ def _gold(spark: SparkSession, lake: Lakehouse, schema: str = GOLD) -> DataFrame
     return layers.gold_table(spark, lake.gold, schema).read()
 
 
+def _preset_model(spark: SparkSession, data_dir: str) -> Model:
+    return Model(PRESET_VERSION, _vectors(spark, data_dir), PRESET)
+
+
+def _saved_preset(spark: SparkSession, data_dir: str, lake: Lakehouse) -> str:
+    """Save the deployed vectors with the preset weights, and give the store's folder."""
+    store = ModelStore(spark, f"{lake.root}/models")
+    store.save(PRESET_VERSION, _vectors(spark, data_dir), PRESET)
+    return store.path
+
+
+def _score_into_gold(events: DataFrame, model: Model, lake: Lakehouse, **options) -> Relay:
+    gold = partial(layers.write_gold, path=lake.gold, model_version=model.version)
+    return scoring.score_stream(
+        events, model.vectors, model.weights, gold, lake.admitted, **options
+    )
+
+
 INGEST_BRONZE_SQL = f"SELECT {sql.EVENT_FIELDS} FROM {sql.FEED}"
 
 
@@ -86,8 +105,7 @@ FROM {sql.with_vectors("stream_events")} WHERE vector IS NOT NULL
 def enrich_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the landed events into silver, typed and with their product vectors."""
     lake, bronze = _new_lake(spark), follow_table(spark, data_dir, "stream_events")
-    enriched = layers.enrich_stream(bronze, _vectors(spark, data_dir))
-    layers.write_silver(enriched, lake.silver).awaitTermination()
+    layers.write_silver(bronze, _vectors(spark, data_dir), lake.silver).awaitTermination()
     return layers.read_silver(spark, lake.silver)
 
 
@@ -101,11 +119,10 @@ def _changelog_sql(events: str) -> str:
     return f"SELECT delivery, {sql.DECISION} FROM {sql.decided(revisions)}"
 
 
-def _changelog(traffic: Replay, events: DataFrame, vectors: DataFrame) -> DataFrame:
+def _changelog(traffic: Replay, events: DataFrame, model: Model) -> DataFrame:
     """Score a stream of the traffic's events, and give each revision with its delivery."""
     lake = _new_lake(traffic.spark)
-    updates = scoring.score_updates(events, vectors, PRESET, greatest=["delivery"])
-    traffic.play(layers.write_gold(updates, lake.gold, PRESET_VERSION, NO_PAUSE))
+    traffic.play(_score_into_gold(events, model, lake, interval=NO_PAUSE, greatest="delivery int"))
     return _gold(traffic.spark, lake, f"delivery int, {DECISION}").drop("batch_id")
 
 
@@ -115,7 +132,7 @@ GOLD_CHANGELOG_SQL = _changelog_sql("stream_events")
 def gold_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that gold receives as the deliveries arrive one by one."""
     traffic = _traffic(spark, data_dir)
-    return _changelog(traffic, traffic.stream(), _vectors(spark, data_dir))
+    return _changelog(traffic, traffic.stream(), _preset_model(spark, data_dir))
 
 
 GUARDED_GOLD_CHANGELOG_SQL = _changelog_sql(f"""(
@@ -126,8 +143,8 @@ GUARDED_GOLD_CHANGELOG_SQL = _changelog_sql(f"""(
 def guarded_gold_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog when events from clocks that run ahead neither score nor close minutes."""
     traffic = replay_deliveries(read_table(spark, data_dir, "stream_events"))
-    credible = drop_future_events(traffic.stream(), F.col("arrived_at"), MAX_AHEAD)
-    return _changelog(traffic, credible, _vectors(spark, data_dir))
+    credible = credible_events(traffic.stream(), MAX_AHEAD)
+    return _changelog(traffic, credible, _preset_model(spark, data_dir))
 
 
 _FEED_MINUTES = sql.minutes(sql.scorable(sql.FEED))
@@ -156,14 +173,24 @@ FROM {sql.decided(_RESUMED)}
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final decisions of the live job when it is stopped after every delivery of the feed."""
     lake, feed = _new_lake(spark), replay_lines(read_table(spark, data_dir, "feed_lines"))
-    store = ModelStore(spark, f"{lake.root}/models")
-    store.save(PRESET_VERSION, _vectors(spark, data_dir), PRESET)
+    model_dir = _saved_preset(spark, data_dir, lake)
     for _ in feed:
-        run_medallion(spark, feed.inbox, lake, store.path, PRESET_VERSION)
+        run_medallion(spark, feed.inbox, lake, model_dir, PRESET_VERSION)
     final = last_revisions(_gold(spark, lake), DECISION_KEY, F.count("*").alias("revisions"))
     return final.select(*DECISION_KEY, "revisions", "depth", "cart_value", "intent_score")
 
 
+def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final decisions when the history CSV goes through the live job in ordered batches."""
+    csv, lake = replay_csv(read_table(spark, data_dir, "event_history")), _new_lake(spark)
+    model_dir = _saved_preset(spark, data_dir, lake)
+    run_replay(spark, csv, lake, model_dir, PRESET_VERSION, multiline=True)
+    return final_decisions(_gold(spark, lake)).select(
+        *DECISION_KEY,
+        *("depth", "cart_value", "intent_score", "intent_bucket", "next_best_action", "batch_id"),
+    )
+
+
 _SWAPPED_EVENTS = f"""(
     SELECT *, '{DEPLOYED}' AS version FROM {sql.scorable(sql.on_time("stream_events"))}
     WHERE delivery <= {LAST_DEPLOYED_DELIVERY}
@@ -186,9 +213,8 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         traffic = _traffic(spark, data_dir)
         early = [delivery for delivery in traffic.waiting() if delivery <= LAST_DEPLOYED_DELIVERY]
         for version, deliveries in ((DEPLOYED, early), (PROPOSED, None)):
-            model = store.load(version)
-            updates = scoring.score_updates(traffic.stream(), model.vectors, model.weights)
-            traffic.play(layers.write_gold(updates, lake.gold, version, NO_PAUSE), deliveries)
+            job = _score_into_gold(traffic.stream(), store.load(version), lake, interval=NO_PAUSE)
+            traffic.play(job, deliveries)
     return final_decisions(_gold(spark, lake)).select(
         *DECISION_KEY, "model_version", "depth", "cart_value", "energy", "intent_score"
     )
@@ -226,8 +252,8 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     path, vectors = scratch_folder(spark, "late"), _vectors(spark, data_dir)
     traffic = _traffic(spark, data_dir)
     for _ in traffic:
-        late.write_late_events(traffic.stream(), vectors, path).awaitTermination()
-    return late.read_late_events(spark, path, f"delivery int, {BRONZE}")
+        admission.write_late_events(traffic.stream(), vectors, path).awaitTermination()
+    return admission.read_late_events(spark, path, f"delivery int, {BRONZE}")
 
 
 CLOSED_WINDOW_DECISIONS_SQL = f"""
@@ -239,11 +265,11 @@ WHERE window_start + INTERVAL 11 MINUTE <= (
 
 def closed_window_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decision once, emitted when its minute closes."""
-    path = scratch_folder(spark, "closed")
-    traffic = _traffic(spark, data_dir)
-    updates = scoring.score_updates(traffic.stream(), _vectors(spark, data_dir), PRESET)
-    traffic.play(scoring.write_closed_decisions(updates, path, NO_PAUSE))
-    return scoring.read_closed_decisions(spark, path)
+    lake, traffic, vectors = _new_lake(spark), _traffic(spark, data_dir), _vectors(spark, data_dir)
+    write = partial(scoring.write_closed_decisions, path=lake.table("closed"))
+    job = scoring.score_stream(traffic.stream(), vectors, PRESET, write, lake.admitted, NO_PAUSE)
+    traffic.play(job)
+    return scoring.read_closed_decisions(spark, lake.table("closed"))
 
 
 _DISTINCT_EVENTS = f"(SELECT DISTINCT {sql.EVENT_FIELDS} FROM stream_events)"
@@ -259,8 +285,7 @@ def score_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = follow_table(spark, data_dir, "stream_events")
     scoring.write_distinct_events(bronze, distinct).awaitTermination()
     events = scoring.read_distinct_event_stream(spark, distinct)
-    updates = scoring.score_updates(events, _vectors(spark, data_dir), PRESET)
-    layers.write_gold(updates, lake.gold, PRESET_VERSION).awaitTermination()
+    _score_into_gold(events, _preset_model(spark, data_dir), lake).awaitTermination()
     return final_decisions(_gold(spark, lake)).select(*DECISION_COLUMNS)
 
 

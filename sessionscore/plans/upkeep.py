@@ -7,7 +7,7 @@ from sessionscore.functions.scoring import PRESET
 from sessionscore.jobs import upkeep
 from sessionscore.operators.decisions import DECISION_COLUMNS, score_windows
 from sessionscore.operators.features import training_set
-from sessionscore.operators.lateness import is_late, with_cutoff
+from sessionscore.operators.lateness import in_minutes_of, is_late, with_cutoff
 from sessionscore.plans import sql
 from sessionscore.sources.recorded import read_table, read_tables, table_path
 from sessionscore.sources.replay import replay_deliveries, replay_ranges
@@ -83,6 +83,8 @@ def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the decisions as the live job left them, repair them, and give the corrections."""
     landed, vectors = read_tables(spark, data_dir, "stream_events", "product_vectors")
     table = upkeep.decisions_table(spark, scratch_folder(spark, "decisions"))
-    as_served = score_windows(with_cutoff(landed).where(~is_late()), vectors, PRESET)
+    judged = with_cutoff(landed)
+    as_served = score_windows(judged.where(~is_late()), vectors, PRESET)
     table.merge(as_served.select(*DECISION_COLUMNS), "live")
-    return upkeep.repair_decisions(table, landed, vectors, PRESET)
+    affected = in_minutes_of(landed, judged.where(is_late()))
+    return upkeep.repair_decisions(table, affected, vectors, PRESET)

@@ -2,7 +2,8 @@
 
 import json
 import posixpath
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -65,6 +66,13 @@ def publish(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def date_in_order(spark: SparkSession, folder: str, entries: Iterable[str]) -> None:
+    """Give files modification times from now on that rise by a millisecond each."""
+    for millis, name in enumerate(entries, time.time_ns() // 1_000_000):
+        system, location = _locate(spark, f"{folder}/{name}")
+        system.setTimes(location, millis, -1)
+
+
 class OwnFolder:
     """A folder made here under a new name. Nothing else is ever removed."""
 

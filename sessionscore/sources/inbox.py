@@ -1,8 +1,12 @@
 """The inbox: a folder into which producers drop JSON-lines event files."""
 
+import posixpath
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionscore.functions.parsing import parse_event_time
 from sessionscore.operators.events import parse_lines, project_events
 from sessionscore.sources import files
 
@@ -24,12 +28,12 @@ def read_event_stream(
 
 
 def read_inbox_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every line in the inbox as ``payload``, with its ``file_name`` and ``line_no`` from 1.
+    """Follow the inbox: each line as ``payload``, with its ``file_name`` and ``line_no`` from 1.
 
     To number its lines, a file is read in one piece. Inbox files are small by agreement.
     """
     files.require(spark, inbox, "inbox", "Check the path.")
-    texts = spark.read.text(inbox, wholetext=True, recursiveFileLookup=True)
+    texts = spark.readStream.text(inbox, wholetext=True, recursiveFileLookup=True)
     lines = F.posexplode(F.split("value", r"\r\n?|\n")).alias("line_no", "payload")
     numbered = texts.select(F.col("_metadata.file_path").alias("file_name"), lines)
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
@@ -39,3 +43,27 @@ def write_event_files(events: DataFrame, inbox: str, lines_per_file: int = LINES
     """Add events to the inbox as small files. Values stay text, and no row is shuffled."""
     writer = events.write.option("maxRecordsPerFile", lines_per_file)
     writer.json(inbox, mode="append", ignoreNullFields=False)
+
+
+def _written_order(file_name: str) -> tuple[int, ...]:
+    """The task that wrote a file, and the file's number in that task."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.json.*", file_name).groups()))
+
+
+def deliver_in_time_order(
+    events: DataFrame, delivery: str, lines_per_file: int = LINES_PER_FILE
+) -> None:
+    """Put events into a new subfolder of an inbox, as small files that each cover a time range.
+
+    A stream takes files by their modification time, so they are dated in the order of the ranges
+    before the folder is moved into place. Events without a valid time come first.
+    """
+    spark = events.sparkSession
+    with files.staging_folder(spark, posixpath.dirname(delivery)) as staging:
+        # The input partition breaks ties, so that a flood of events with one time is divided.
+        tied = events.withColumn("_source", F.spark_partition_id())
+        in_order = tied.orderBy(parse_event_time("event_time"), "_source").drop("_source")
+        write_event_files(in_order, staging.path, lines_per_file)
+        written = sorted(files.names(spark, staging.path), key=_written_order)
+        files.date_in_order(spark, staging.path, written)
+        staging.move_to(delivery)

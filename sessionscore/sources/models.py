@@ -12,6 +12,7 @@ from sessionscore.sources import files, schemas
 DEFAULT_VERSION = "v1"
 
 _VECTORS = "vectors"
+_SHARED_VECTORS = "vectors.json"
 _WEIGHTS = "weights.json"
 
 
@@ -36,13 +37,18 @@ class ModelStore:
     path: str
 
     def save(
-        self, version: str, vectors: DataFrame | None = None, weights: Weights | None = None
+        self,
+        version: str,
+        vectors: DataFrame | None = None,
+        weights: Weights | None = None,
+        vectors_of: str | None = None,
     ) -> None:
         """Publish vectors, weights or both in one step.
 
         New weights alone keep the version's vectors. New vectors alone leave it without
         weights, because the old ones were fitted to other energies. Each product's energy is
-        stored beside its vector, so that scoring does not have to read the vectors.
+        stored beside its vector, so that scoring does not have to read the vectors. ``vectors_of``
+        names a version whose present vectors this one shares, without a copy.
         """
         if vectors is None and weights is None:
             raise ValueError("Give vectors, weights or both to save")
@@ -50,6 +56,10 @@ class ModelStore:
             if vectors is not None:
                 table = with_energy(vectors.select("word", "vector"))
                 table.write.parquet(f"{staging.path}/{_VECTORS}")
+            elif vectors_of is not None:
+                shared = self._vector_folder(vectors_of, self._saves(vectors_of))
+                link = {"folder": shared.removeprefix(f"{self.path}/")}
+                files.write_json(self.spark, f"{staging.path}/{_SHARED_VECTORS}", link)
             if weights is not None:
                 values = asdict(weights)
                 if not weights.depth_w:
@@ -99,13 +109,18 @@ class ModelStore:
         folder = f"{self.path}/{version}"
         return [f"{folder}/{kind}={n}" for n in reversed(files.numbered(self.spark, folder, kind))]
 
-    def _vectors(self, version: str, saves: list[str]) -> DataFrame:
+    def _vector_folder(self, version: str, saves: list[str]) -> str:
         for save in saves:
             if files.exists(self.spark, f"{save}/{_VECTORS}"):
-                reader = self.spark.read.schema(f"{schemas.VECTORS}, energy double")
-                return reader.parquet(f"{save}/{_VECTORS}")
+                return f"{save}/{_VECTORS}"
+            if files.exists(self.spark, link := f"{save}/{_SHARED_VECTORS}"):
+                return f"{self.path}/{files.read_json(self.spark, link)['folder']}"
         raise self._missing(version, "product vectors")
 
+    def _vectors(self, version: str, saves: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{schemas.VECTORS}, energy double")
+        return reader.parquet(self._vector_folder(version, saves))
+
     def _weights(self, version: str, saves: list[str]) -> Weights:
         if not saves or not files.exists(self.spark, f"{saves[0]}/{_WEIGHTS}"):
             raise self._missing(version, "weights")

@@ -4,6 +4,7 @@
 EVENT_FIELDS = ("event_time", "event_type", "product_id", "price", "user_session")
 
 BRONZE = ", ".join(f"{name} string" for name in EVENT_FIELDS)
+LANDED = f"{BRONZE}, arrived_at timestamp"
 SILVER = f"{BRONZE}, event_ts timestamp, price_val float, prod_vec array<double>"
 DECISION = (
     "window_start timestamp, window_end timestamp, user_session string, cart_value double, "

@@ -1,11 +1,12 @@
-"""Parquet tables that may be written to twice without harm.
+"""Tables that may be written to twice without harm.
 
 Each write goes to a hidden folder and is published by one rename, so a reader sees all of it or
 none, and a repeat finds its place taken. Like Spark's streaming checkpoints, this needs a file
 system with atomic renames and a single writer per table.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,49 +15,81 @@ from pyspark.sql import functions as F
 from sessionscore.sources import files
 from sessionscore.sources.scratch import empty_table
 
+PARQUET = "parquet"
+TABLE_FORMATS = (PARQUET, "orc")
+
+
+def check_name(name: str) -> None:
+    """Refuse an increment's name unless it is safe as a folder's."""
+    if not re.fullmatch(r"[^\W_][\w-]*", name):
+        raise ValueError(f"An increment's name is a word with - or _ inside at most, not {name!r}")
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one ``batch_id=N`` partition per non-empty micro-batch."""
+    """An append-only table with one ``batch_id=N`` partition per non-empty micro-batch.
+
+    With ``announced``, each batch also leaves its number in one flat folder, from which followers
+    learn of it without listing the files of all earlier batches.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    file_format: str = PARQUET
+    announced: bool = False
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. One that is empty or already there is left out and gives False.
 
         The rows are computed even then, because a stateful query commits its state as it runs.
         """
-        partition = f"batch_id={batch_id}"
         with files.staging_folder(self.spark, self.path) as staging:
-            stamped = rows.withColumn("batch_id", F.lit(batch_id))
-            stamped.write.partitionBy("batch_id").parquet(staging.path)
-            written = f"{staging.path}/{partition}"
-            if not files.exists(self.spark, written):
-                return False
-            return files.publish(self.spark, written, f"{self.path}/{partition}")
+            writer = rows.withColumn("batch_id", F.lit(batch_id)).write
+            writer.save(staging.path, self.file_format, partitionBy="batch_id", compression="zstd")
+            return self.adopt(f"{staging.path}/batch_id={batch_id}", batch_id)
+
+    def adopt(self, written: str, batch_id: int) -> bool:
+        """`append` a subfolder of a staging folder, if Spark wrote it."""
+        if not files.exists(self.spark, written):
+            return False
+        is_new = files.publish(self.spark, written, self.folder(batch_id))
+        if self.announced:
+            files.write_bytes(self.spark, f"{written}.txt", str(batch_id).encode())
+            files.publish(self.spark, f"{written}.txt", f"{self.path}/_batches/{batch_id}")
+        return is_new
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def batch_ids(self) -> list[int]:
+        return files.numbered(self.spark, self.path, "batch_id")
 
     def read(self) -> DataFrame:
         """A snapshot with the column ``batch_id``. Batches added later stay out of it."""
         return self._scan([self.path] if files.exists(self.spark, self.path) else [])
 
-    def read_batches(self, first: int, last: int) -> DataFrame:
-        """`read` for a range of batches, without listing the files of the others."""
-        folders = (f"{self.path}/batch_id={number}" for number in range(first, last + 1))
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """`read` for some batches, without listing the files of the others."""
+        present = [each for each in map(self.folder, batch_ids) if files.exists(self.spark, each)]
         return self._scan(present, basePath=self.path)
 
-    def follow(self) -> DataFrame:
+    def follow(self, **options: bool) -> DataFrame:
         """The table as a stream of whole batches."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        schema = f"{self.schema}, batch_id bigint"
+        return self.spark.readStream.load(self.path, self.file_format, schema, **options)
+
+    def announcements(self) -> DataFrame:
+        """The stream of the ``batch_id`` of each batch that has been announced."""
+        files.make_folder(self.spark, f"{self.path}/_batches")
+        return self.spark.readStream.csv(f"{self.path}/_batches", "batch_id bigint")
 
     def _scan(self, folders: Sequence[str], **options: str) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*folders)
+        return self.spark.read.load(list(folders), self.file_format, schema, **options)
 
 
 @dataclass(frozen=True)
@@ -77,13 +110,13 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, name: str) -> bool:
         """Merge an increment. One whose name was merged before is ignored and gives False."""
-        if not name.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"An increment's name takes letters, digits, - and _, not {name!r}")
-        merged = self._increments()
-        if name in (entry.partition("-")[2] for entry in merged):
+        check_name(name)
+        folded = self._in_snapshot()
+        recent = self._since(folded)
+        if name in recent or files.exists(self.spark, f"{self.path}/folded/{name}"):
             return False
-        self._write(self.combine(rows), f"increments/{len(merged):010d}-{name}")
-        if len(merged) + 1 - self._in_snapshot() >= self.snapshot_every:
+        self._write(self.combine(rows), f"increments/after={folded}/{name}")
+        if len(recent) + 1 >= self.snapshot_every:
             self.compact()
         return True
 
@@ -91,7 +124,7 @@ class KeyedTable:
         """The current row of every key."""
         folded = self._in_snapshot()
         snapshot = [f"{self.path}/snapshots/increments={folded}"] if folded else []
-        recent = [f"{self.path}/increments/{entry}" for entry in self._increments()[folded:]]
+        recent = [f"{self.path}/increments/after={folded}/{name}" for name in self._since(folded)]
         parts = snapshot + recent
         if not parts:
             return empty_table(self.spark, self.schema)
@@ -100,16 +133,19 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a snapshot, so that reading them is a plain scan."""
-        merged = self.version()
-        if merged > self._in_snapshot():
-            self._write(self.read(), f"snapshots/increments={merged}")
+        folded = self._in_snapshot()
+        if recent := self._since(folded):
+            for name in recent:
+                files.make_folder(self.spark, f"{self.path}/folded/{name}")
+            self._write(self.read(), f"snapshots/increments={folded + len(recent)}")
 
     def version(self) -> int:
         """The number of increments merged so far."""
-        return len(self._increments())
+        folded = self._in_snapshot()
+        return folded + len(self._since(folded))
 
-    def _increments(self) -> list[str]:
-        return files.names(self.spark, f"{self.path}/increments")
+    def _since(self, folded: int) -> list[str]:
+        return files.names(self.spark, f"{self.path}/increments/after={folded}")
 
     def _in_snapshot(self) -> int:
         return max(files.numbered(self.spark, f"{self.path}/snapshots", "increments"), default=0)

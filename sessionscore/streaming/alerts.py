@@ -18,8 +18,8 @@ from sessionscore.operators.carts import (
 )
 from sessionscore.operators.events import drop_null_sessions, identified_events
 from sessionscore.sources.tables import BatchTable
-from sessionscore.streaming.carry import CarriedState, advance_clock, clock_time
-from sessionscore.streaming.runtime import for_each_batch
+from sessionscore.streaming.carry import CarriedState, clock_after, clock_time
+from sessionscore.streaming.runtime import Source, for_each_batch
 
 ESCALATIONS = (
     "user_session string, intent_bucket string, gold_batch bigint, window_start timestamp, "
@@ -81,7 +81,7 @@ def read_escalation_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_abandoned_cart_alerts(
-    raw: DataFrame,
+    raw: Source,
     path: str,
     interval: str | None = None,
     patience: timedelta = CART_PATIENCE,
@@ -103,7 +103,7 @@ def write_abandoned_cart_alerts(
     def judge(batch: DataFrame, batch_id: int) -> None:
         events = identified_events(batch)
         earlier_clock = pending.notes(before=batch_id).get("clock")
-        clock = advance_clock(earlier_clock, events)
+        clock = events.agg(clock_after(earlier_clock)).first()[0]
         activity = pending.rows(before=batch_id).unionByName(cart_activity(events))
         unjudged = activity.where(~is_judged("event_ts", earlier_clock))
         pending.save(batch_id, per_second(unjudged), clock=clock)

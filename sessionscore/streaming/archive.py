@@ -1,50 +1,51 @@
-"""All rows that a stream has seen, stored so that a batch can look back at a span of time."""
+"""All rows that a stream has seen, stored so that a batch can look back at chosen hours."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionscore.functions.times import instant, micros
+from sessionscore.sources import files
 from sessionscore.sources.tables import BatchTable
-from sessionscore.streaming.carry import CarriedState
 
-_HOUR = micros(timedelta(hours=1))
+HOUR = timedelta(hours=1)
+
+
+def hour_number(time: str) -> Column:
+    """The whole hours since the epoch."""
+    return F.floor(F.unix_seconds(time) / HOUR.total_seconds())
 
 
 class Archive:
-    """A table of batches with a ``time`` column. Times are passed as epoch microseconds.
+    """A table of batches with a ``time`` column, and for each hour the batches that touch it.
 
-    It notes which batch was the first to reach each new hour. A look back starts at that batch, so
-    its cost depends on how far back it goes and not on how long the stream has been running.
+    A look back reads only those batches. Its cost depends neither on the stream's age nor on stray
+    rows from the far past or future.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self._spark, self._index, self._time = spark, f"{path}/hours", time
         self._table = BatchTable(spark, f"{path}/rows", schema)
-        self._progress = CarriedState(spark, f"{path}/progress")
-        self._time = time
 
-    def add(self, rows: DataFrame, batch_id: int) -> tuple[int, int] | None:
-        """Store a batch, and give its first and last time; None if it is empty."""
+    def add(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch, and give the `hour_number` of each hour in which it has rows."""
         self._table.append(rows, batch_id)
-        time = F.unix_micros(self._time)
-        first, last = self.batch(batch_id).agg(F.min(time), F.max(time)).first()
-        if first is None:
-            return None
-        reached = self._reached(before=batch_id)
-        if not reached or last // _HOUR > reached[-1][0]:
-            self._progress.save(batch_id, reached=[*reached, (last // _HOUR, batch_id)])
-        return first, last
+        hours = sorted(self.batch(batch_id).agg(F.collect_set(hour_number(self._time))).first()[0])
+        for hour in hours:
+            files.make_folder(self._spark, f"{self._index}/{hour}/batch_id={batch_id}")
+        return hours
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._table.read_batches(batch_id, batch_id).drop("batch_id")
-
-    def between(self, first: int, last: int, batch_id: int) -> DataFrame:
-        """The rows from one time to another, both included, in the batches up to the given one."""
-        reached = self._reached(before=batch_id + 1)
-        since = next((number for hour, number in reached if hour >= first // _HOUR), batch_id)
-        rows = self._table.read_batches(since, batch_id).drop("batch_id")
-        return rows.where(F.col(self._time).between(instant(first), instant(last)))
-
-    def _reached(self, before: int) -> list[tuple[int, int]]:
-        return self._progress.notes(before).get("reached", [])
+        return self._table.read_batches([batch_id]).drop("batch_id")
+
+    def during(self, hours: Collection[int], batch_id: int) -> DataFrame:
+        """The rows of some hours, in the batches up to the given one."""
+        touching = {
+            number
+            for hour in hours
+            for number in files.numbered(self._spark, f"{self._index}/{hour}", "batch_id")
+            if number <= batch_id
+        }
+        rows = self._table.read_batches(touching).drop("batch_id")
+        return rows.where(hour_number(self._time).isin(*hours))

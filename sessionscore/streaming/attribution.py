@@ -1,12 +1,11 @@
 """Attribution of purchases to actions, kept current from two streams."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionscore.functions.times import instant, micros
 from sessionscore.operators.attribution import (
     ATTRIBUTION_SPAN,
     ATTRIBUTIONS,
@@ -17,7 +16,7 @@ from sessionscore.operators.attribution import (
 from sessionscore.operators.changelog import last_revisions
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.tables import BatchTable
-from sessionscore.streaming.archive import Archive
+from sessionscore.streaming.archive import HOUR, Archive, hour_number
 from sessionscore.streaming.runtime import for_each_batch
 
 
@@ -40,16 +39,18 @@ def write_attributions(
     """
     spark = decisions.sparkSession
     timeline = Archive(spark, f"{path}/timeline", TIMELINE, "at")
+    reach = range(math.ceil(span / HOUR) + 1)
 
     def credit(batch: DataFrame, batch_id: int) -> None:
-        bounds = timeline.add(batch, batch_id)
-        if bounds is None:
+        hours = timeline.add(batch, batch_id)
+        if not hours:
             return
-        first, last = bounds
-        nearby = timeline.between(first - micros(span), last + micros(span), batch_id)
+        affected = {hour + later for hour in hours for later in reach}
+        nearby = timeline.during({hour - back for hour in affected for back in reach}, batch_id)
         sessions = timeline.batch(batch_id).select("user_session").distinct()
         touched = lookup_join(nearby, sessions, ["user_session"], "left_semi")
-        credits = attribute_purchases(touched, span).where(F.col("outcome_time") >= instant(first))
+        is_affected = hour_number("outcome_time").isin(affected)
+        credits = attribute_purchases(touched, span).where(is_affected)
         _attributions(spark, path).append(credits, batch_id)
 
     return for_each_batch(session_timeline(decisions, outcomes), credit, path, interval)

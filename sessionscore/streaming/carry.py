@@ -56,10 +56,9 @@ class CarriedState:
         return f"{self._path}/batch_id={earlier[-1]}" if earlier else None
 
 
-def advance_clock(clock: int | None, events: DataFrame) -> int | None:
-    """The clock, in epoch seconds, after a batch of typed events. It never goes back."""
-    newest = F.unix_seconds(newest_event_time())
-    return events.agg(F.greatest(newest, F.lit(clock).cast("bigint"))).first()[0]
+def clock_after(clock: int | None) -> Column:
+    """Aggregate over typed events: the clock after them, in epoch seconds. It never goes back."""
+    return F.greatest(F.unix_seconds(newest_event_time()), F.lit(clock).cast("bigint"))
 
 
 def clock_time(clock: int | None) -> Column:

@@ -4,73 +4,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionscore.operators.events import attach_vectors, project_events, typed_events
+from sessionscore.operators.events import attach_vectors, project_events, typed_events, vectors_for
 from sessionscore.sources import files
-from sessionscore.sources.schemas import BRONZE, GOLD, SILVER
+from sessionscore.sources.schemas import GOLD, LANDED, SILVER
 from sessionscore.sources.scratch import empty_table
-from sessionscore.sources.tables import BatchTable
-from sessionscore.streaming.runtime import append_rows, for_each_batch
+from sessionscore.sources.tables import PARQUET, BatchTable
+from sessionscore.streaming.runtime import BatchFeed, Source, for_each_batch
+
+# The batch under which a new table holds a file with its columns and no rows.
+_BEFORE_FIRST_BATCH = -1
 
 
 def _require(spark: SparkSession, path: str, layer: str) -> None:
     files.require(spark, path, f"{layer} table", "Run the live job first.")
 
 
-def init_table(spark: SparkSession, path: str, schema: str = BRONZE) -> None:
-    """Create an empty typed table for a stream to append to, unless the path exists.
+def bronze_table(spark: SparkSession, path: str, file_format: str = PARQUET) -> BatchTable:
+    """The landed events with the time at which each arrived. The table need not exist yet."""
+    return BatchTable(spark, path, LANDED, file_format, announced=True)
+
 
-    Readers can then start before any data arrives. The folder for the sink's commit log is made
-    too, so that even a reader that starts before the writer sees committed files only.
-    """
+def init_table(spark: SparkSession, path: str, file_format: str = PARQUET) -> None:
+    """Create an empty typed bronze table unless the path exists, so readers can start early."""
     if not files.exists(spark, path):
-        empty_table(spark, schema).write.parquet(path)
-        files.make_folder(spark, f"{path}/_spark_metadata")
+        folder = bronze_table(spark, path).folder(_BEFORE_FIRST_BATCH)
+        empty_table(spark, LANDED).write.save(folder, file_format)
 
 
-def write_bronze(events: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def write_bronze(
+    events: DataFrame, path: str, interval: str | None = None, file_format: str = PARQUET
+) -> StreamingQuery:
     """Append raw events unchanged. Nothing is validated, so every later layer can be rebuilt."""
-    init_table(events.sparkSession, path)
-    return append_rows(project_events(events), path, interval)
+    spark = events.sparkSession
+    init_table(spark, path, file_format)
+    landed = project_events(events).withColumn("arrived_at", F.current_timestamp())
+    return for_each_batch(landed, bronze_table(spark, path, file_format).append, path, interval)
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, file_format: str = PARQUET) -> DataFrame:
     """The events of all committed batches."""
     _require(spark, path, "bronze")
-    return spark.read.schema(BRONZE).parquet(path)
+    return project_events(bronze_table(spark, path, file_format).read())
 
 
-def read_bronze_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Follow bronze's commit log, so that no half-written batch is ever read."""
+def read_bronze_stream(
+    spark: SparkSession, path: str, file_format: str = PARQUET, one_by_one: bool = False
+) -> BatchFeed:
+    """Follow bronze's announcements, so that no half-written batch is ever read."""
     _require(spark, path, "bronze")
-    return spark.readStream.schema(BRONZE).parquet(path)
+    feed = BatchFeed(bronze_table(spark, path, file_format), one_by_one)
+    return feed.transform(lambda landed: landed.drop("batch_id"))
 
 
-def enrich_stream(raw: DataFrame, vectors: DataFrame) -> DataFrame:
+def enrich_events(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     """Silver's rows: events of known products with their typed time, price and vector."""
-    return attach_vectors(typed_events(project_events(raw)), vectors, stateless=True)
+    return attach_vectors(typed_events(project_events(raw)), vectors_for(raw, vectors))
+
+
+def write_silver(
+    raw: Source,
+    vectors: DataFrame,
+    path: str,
+    interval: str | None = None,
+    file_format: str = PARQUET,
+) -> StreamingQuery:
+    """Append each batch after `enrich_events`, late and repeated events included."""
+    table = BatchTable(raw.sparkSession, path, SILVER, file_format)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(enrich_events(batch, vectors), batch_id)
 
-def write_silver(enriched: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append the rows of `enrich_stream`, late and repeated ones included."""
-    return append_rows(enriched, path, interval)
+    return for_each_batch(raw, append, path, interval)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, file_format: str = PARQUET) -> DataFrame:
     """The enriched events of all committed batches."""
     _require(spark, path, "silver")
-    return spark.read.schema(SILVER).parquet(path)
+    return BatchTable(spark, path, SILVER, file_format).read().drop("batch_id")
 
 
-def gold_table(spark: SparkSession, path: str, schema: str = GOLD) -> BatchTable:
+def gold_table(
+    spark: SparkSession, path: str, schema: str = GOLD, file_format: str = PARQUET
+) -> BatchTable:
     """The changelog, with the columns that ``schema`` names. It need not exist yet."""
-    return BatchTable(spark, path, schema)
+    return BatchTable(spark, path, schema, file_format, announced=True)
 
 
 def write_gold(
-    decisions: DataFrame, path: str, model_version: str, interval: str | None = None
+    decisions: DataFrame,
+    path: str,
+    model_version: str,
+    interval: str | None = None,
+    file_format: str = PARQUET,
 ) -> StreamingQuery:
     """Append each batch's changed decisions, stamped with the model version and the batch."""
-    table = gold_table(decisions.sparkSession, path)
+    table = gold_table(decisions.sparkSession, path, file_format=file_format)
     stamps = {"model_version": F.lit(model_version), "batch_time": F.current_timestamp()}
 
     def append(changed: DataFrame, batch_id: int) -> None:
@@ -79,12 +107,12 @@ def write_gold(
     return for_each_batch(decisions, append, path, interval)
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
+def read_gold(spark: SparkSession, path: str, file_format: str = PARQUET) -> DataFrame:
     """A snapshot of the changelog: every use of the result sees the same batches."""
     _require(spark, path, "gold")
-    return gold_table(spark, path).read()
+    return gold_table(spark, path, file_format=file_format).read()
 
 
-def read_gold_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The changelog as a stream, for the alerting and monitoring queries."""
-    return gold_table(spark, path).follow()
+def read_gold_stream(spark: SparkSession, path: str, file_format: str = PARQUET) -> DataFrame:
+    """The changelog as a stream, for queries that keep Spark state or join it to another stream."""
+    return gold_table(spark, path, file_format=file_format).follow()

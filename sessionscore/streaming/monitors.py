@@ -16,7 +16,7 @@ from sessionscore.operators.events import drop_null_sessions
 from sessionscore.operators.skew import lookup_join
 from sessionscore.streaming.archive import Archive
 from sessionscore.streaming.carry import CarriedState
-from sessionscore.streaming.runtime import for_each_batch
+from sessionscore.streaming.runtime import Source, for_each_batch
 
 # A session is heavy from this share of all events.
 HEAVY_SHARE = 0.001
@@ -33,9 +33,7 @@ def _minute_mix(spark: SparkSession, path: str) -> CarriedState:
     return CarriedState(spark, f"{path}/summary", _MINUTE_MIX)
 
 
-def write_bucket_mix(
-    decisions: DataFrame, path: str, interval: str | None = None
-) -> StreamingQuery:
+def write_bucket_mix(decisions: Source, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep a summary of the final decisions per minute and bucket, from the gold changelog.
 
     Each batch recounts just the minutes that it revises. That withdraws superseded revisions in
@@ -46,11 +44,18 @@ def write_bucket_mix(
     summary = _minute_mix(spark, path)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        bounds = revisions.add(batch, batch_id)
-        if bounds is None:
+        narrow = batch.select(
+            *DECISION_KEY,
+            F.col("batch_id").alias("gold_batch"),
+            bucket_rank("intent_bucket").alias("rank"),
+            "depth",
+            "cart_value",
+        )
+        hours = revisions.add(narrow, batch_id)
+        if not hours:
             return
         minutes = revisions.batch(batch_id).select("window_start").distinct()
-        recent = revisions.between(*bounds, batch_id)
+        recent = revisions.during(hours, batch_id)
         revised = lookup_join(recent, minutes, ["window_start"], "left_semi")
         recounted = (
             final_decisions(revised.withColumnRenamed("gold_batch", "batch_id"))
@@ -64,14 +69,7 @@ def write_bucket_mix(
         others = summary.rows(before=batch_id).join(minutes, "window_start", "left_anti")
         summary.save(batch_id, others.unionByName(recounted))
 
-    narrow = decisions.select(
-        *DECISION_KEY,
-        F.col("batch_id").alias("gold_batch"),
-        bucket_rank("intent_bucket").alias("rank"),
-        "depth",
-        "cart_value",
-    )
-    return for_each_batch(narrow, recount, path, interval)
+    return for_each_batch(decisions, recount, path, interval)
 
 
 def read_bucket_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +91,7 @@ def _counters(spark: SparkSession, path: str) -> CarriedState:
 
 
 def write_heavy_sessions(
-    raw: DataFrame, path: str, interval: str | None = None, min_share: float = HEAVY_SHARE
+    raw: Source, path: str, interval: str | None = None, min_share: float = HEAVY_SHARE
 ) -> StreamingQuery:
     """Count the busiest sessions without keeping a counter for every session (lossy counting).
 
@@ -119,7 +117,8 @@ def write_heavy_sessions(
         )
         counters.save(batch_id, kept, **totals)
 
-    return for_each_batch(drop_null_sessions(raw).select("user_session"), count, path, interval)
+    sessions = raw.transform(lambda events: drop_null_sessions(events).select("user_session"))
+    return for_each_batch(sessions, count, path, interval)
 
 
 def read_heavy_sessions(

@@ -1,5 +1,8 @@
 """A purchase model that keeps learning from outcome reports, with one version per day."""
 
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from sessionscore.operators.changelog import last_revisions
 from sessionscore.operators.evaluation import is_purchase_outcome
 from sessionscore.sources.models import ModelStore
 from sessionscore.sources.schemas import WEIGHTS
-from sessionscore.sources.scratch import small_table
+from sessionscore.sources.scratch import materialize, small_table
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.carry import CarriedState
 from sessionscore.streaming.runtime import for_each_batch
@@ -23,86 +26,89 @@ DAILY_FITS = f"report_date date, examples bigint, positives bigint, {WEIGHTS}, l
 # A backlog of reports is caught up this many dates at a time, in shared scans.
 _DATES_PER_SCAN = 8
 
-_EXAMPLES = (
-    "user_session string, energy double, cart_value double, "
-    "reported_on date, bought_on date, new_dates array<date>"
-)
-
-
-def daily_models(spark: SparkSession, path: str) -> ModelStore:
-    """The saved models, whose versions are named by their ISO date."""
-    return ModelStore(spark, f"{path}/models")
+_REPORTS = "user_session string, day date, bought boolean"
 
 
 def _fits(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, f"{path}/fits", DAILY_FITS)
 
 
-def _with_reports(examples: DataFrame, outcomes: DataFrame, features: DataFrame) -> DataFrame:
-    """The examples after more reports, each with the dates on which it came and turned positive."""
-    day = utc_date("reported_at")
-    reports = (
-        outcomes.where(F.isnotnull("outcome"))
-        .groupBy("user_session")
-        .agg(
-            F.min(day).alias("reported_on"),
-            F.min(F.when(is_purchase_outcome(), day)).alias("bought_on"),
-            F.collect_set(day).alias("new_dates"),
-        )
-        .join(features.select("user_session", "energy", "cart_value"), "user_session")
-    )
-    both = examples.alias("old").join(reports.alias("new"), "user_session", "full")
-    merges = {
-        "energy": F.coalesce,
-        "cart_value": F.coalesce,
-        "reported_on": F.least,
-        "bought_on": F.least,
-    }
-    merged = (merge(f"new.{name}", f"old.{name}").alias(name) for name, merge in merges.items())
-    return both.select("user_session", *merged, "new.new_dates")
+@dataclass(frozen=True)
+class DailyModels:
+    """Versions named ``<base>-<date>``, each with its own weights and the vectors of ``base``."""
 
+    store: ModelStore
+    base: str
 
-def _weights_before(store: ModelStore, day: date) -> Weights | None:
-    earlier = [version for version in store.versions() if version < day.isoformat()]
-    return store.load_weights(earlier[-1]) if earlier else None
+    def weights_before(self, day: date) -> Weights | None:
+        pattern = rf"{re.escape(self.base)}-\d{{4}}-\d\d-\d\d"
+        daily = (name for name in self.store.versions() if re.fullmatch(pattern, name))
+        last = max((name for name in daily if name < f"{self.base}-{day}"), default=None)
+        return self.store.load_weights(last) if last else None
 
+    def save(self, day: date, weights: Weights) -> None:
+        self.store.save(f"{self.base}-{day}", weights=weights, vectors_of=self.base)
 
-def _publish_dates(examples: DataFrame, days: list[date], store: ModelStore) -> list[dict]:
-    """Fit and save each date's model on what was known by then, starting from the last saved."""
-    as_known = (
-        examples.select("*", F.posexplode(F.lit(days)).alias("model", "day"))
-        .where(F.col("reported_on") <= F.col("day"))
-        .withColumn("label", F.when(F.col("bought_on") <= F.col("day"), 1).otherwise(0))
+
+def _examples(reports: DataFrame, features: DataFrame) -> DataFrame:
+    """Each reported session with its features, its ``days``, and the first day of a purchase."""
+    sessions = reports.groupBy("user_session").agg(
+        F.collect_set("day").alias("days"),
+        F.min(F.when(F.col("bought"), F.col("day"))).alias("bought_on"),
     )
-    fits = fit_models(as_known, len(days), start=_weights_before(store, days[0]))
-    for day, fit in zip(days, fits):
-        if fit.weights:
-            store.save(day.isoformat(), weights=fit.weights)
-    return [{"report_date": day, **fit.summary()} for day, fit in zip(days, fits)]
+    return sessions.join(features.select("user_session", "energy", "cart_value"), "user_session")
+
+
+def _publish_dates(examples: DataFrame, due: list[date], models: DailyModels) -> Iterator[dict]:
+    """Fit and save each date's model on what was known by then, starting from the last saved."""
+    reported = {day for (day,) in examples.select(F.explode("days")).distinct().collect()}
+    due = sorted(reported.intersection(due))
+    for first in range(0, len(due), _DATES_PER_SCAN):
+        days = due[first : first + _DATES_PER_SCAN]
+        as_known = (
+            examples.select("*", F.posexplode(F.lit(days)).alias("model", "day"))
+            .where(F.array_min("days") <= F.col("day"))
+            .withColumn("label", F.when(F.col("bought_on") <= F.col("day"), 1).otherwise(0))
+        )
+        fits = fit_models(as_known, len(days), start=models.weights_before(days[0]))
+        for day, fit in zip(days, fits):
+            if fit.weights:
+                models.save(day, fit.weights)
+            yield {"report_date": day, **fit.summary()}
 
 
 def learn_from_outcomes(
-    outcomes: DataFrame, features: DataFrame, path: str, interval: str | None = None
+    outcomes: DataFrame,
+    features: DataFrame,
+    models: DailyModels,
+    path: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Follow outcome reports by ascending date, and save a model for each date that has some.
 
-    ``features`` is a stored table of session features; reports of other sessions are ignored. A
-    label can turn positive days later, so each fit goes over all examples so far. It starts from
-    the last saved weights, and therefore needs few scans.
+    ``features`` is a stored table of session features under the base version's vectors; reports
+    of other sessions are ignored. A batch only appends its own reports. A date is fitted when a
+    later one begins or, without an ``interval``, when the reports at hand are worked off. A label
+    can turn positive days later, so a fit goes over all examples, from the last saved weights.
     """
     spark = outcomes.sparkSession
-    state = CarriedState(spark, f"{path}/examples", _EXAMPLES)
+    reports = BatchTable(spark, f"{path}/reports", _REPORTS)
+    state = CarriedState(spark, f"{path}/unfitted")
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        state.save(batch_id, _with_reports(state.rows(before=batch_id), batch, features))
-        examples = state.rows(before=batch_id + 1)
-        new_dates = examples.select(F.explode("new_dates")).distinct()
-        days = sorted(day for (day,) in new_dates.collect())
-        summaries = []
-        for first in range(0, len(days), _DATES_PER_SCAN):
-            chunk = days[first : first + _DATES_PER_SCAN]
-            summaries += _publish_dates(examples, chunk, daily_models(spark, path))
-        _fits(spark, path).append(small_table(spark, summaries, DAILY_FITS), batch_id)
+        by_day = batch.where(F.isnotnull("outcome")).groupBy(
+            "user_session", utc_date("reported_at").alias("day")
+        )
+        reports.append(by_day.agg(F.bool_or(is_purchase_outcome()).alias("bought")), batch_id)
+        waiting = list(map(date.fromisoformat, state.notes(before=batch_id).get("days", [])))
+        arrived = reports.read_batches([batch_id]).agg(F.collect_set("day")).first()[0]
+        days = sorted({*waiting, *arrived})
+        due = days if interval is None else days[:-1] if days[-1:] != waiting[-1:] else []
+        if due:
+            examples = materialize(_examples(reports.read(), features), "examples")
+            summaries = small_table(spark, _publish_dates(examples, due, models), DAILY_FITS)
+            _fits(spark, path).append(summaries, batch_id)
+        state.save(batch_id, days=list(map(str, days[len(due) :])))
 
     return for_each_batch(outcomes, learn, path, interval)
 

@@ -9,6 +9,7 @@ starting it again with the same folder continues where it stopped.
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sessionscore.settings import SHUFFLE_PARTITIONS
 from sessionscore.sources import files
 from sessionscore.sources.scratch import scratch_scope
+from sessionscore.sources.tables import BatchTable
 
 # The interval of a query that starts each batch as soon as there is data for it.
 NO_PAUSE = "0 seconds"
@@ -41,6 +43,63 @@ _MOUNTED_DEFAULTS = {
 _starting = threading.Lock()
 
 
+@dataclass(frozen=True)
+class BatchFeed:
+    """The announced batches of a table, as a source for `for_each_batch`.
+
+    A follower gets all new batches together, under the id of the last. With ``one_by_one`` it gets
+    each on its own, and so keeps the order and the bounds in which they were written.
+    """
+
+    table: BatchTable
+    one_by_one: bool = False
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.table.spark
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "BatchFeed":
+        """As on a DataFrame: the feed with a step applied to its rows."""
+        return replace(self, steps=(*self.steps, step))
+
+    def deliveries(self, announced: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        new = sorted(batch_id for (batch_id,) in announced.collect())
+        for ids in [[each] for each in new] if self.one_by_one else filter(None, [new]):
+            rows = self.table.read_batches(ids)
+            for step in self.steps:
+                rows = step(rows)
+            yield rows, ids[-1]
+
+
+Source = DataFrame | BatchFeed
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Two queries that are handled as one. A batch of the head ends when the tail has taken it."""
+
+    head: StreamingQuery
+    tail: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        self.head.processAllAvailable()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            return self.head.awaitTermination(timeout)
+        finally:
+            if not self.head.isActive:
+                self.tail.stop()
+
+    def stop(self) -> None:
+        self.head.stop()
+        self.tail.stop()
+
+
+Query = StreamingQuery | Relay
+
+
 def _defaults(spark: SparkSession, path: str) -> dict[str, str]:
     defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if files.scheme(spark, path) == "file" else {})
     if spark.sparkContext.master.startswith("local"):
@@ -77,28 +136,71 @@ def append_rows(stream: DataFrame, path: str, interval: str | None = None) -> St
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    source: Source,
+    handle: Callable[[DataFrame, int], object],
     path: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to a function, which may get a batch twice."""
+    is_feed = isinstance(source, BatchFeed)
 
     def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id)
+        for delivery in source.deliveries(batch) if is_feed else [(batch, batch_id)]:
+            with scratch_scope():
+                handle(*delivery)
 
+    stream = source.table.announcements() if is_feed else source
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
-    return _start(stream.sparkSession, writer, path, interval)
+    return _start(source.sparkSession, writer, path, interval)
+
+
+def relayed_table(spark: SparkSession, path: str, schema: str) -> BatchTable:
+    """All rows that the tail of a `relay` has taken."""
+    return BatchTable(spark, f"{path}/relayed", schema)
+
+
+def relay(
+    source: Source,
+    prepare: Callable[[DataFrame, int], DataFrame],
+    schema: str,
+    start_tail: Callable[[DataFrame, str], StreamingQuery],
+    path: str,
+    interval: str | None = None,
+) -> Relay:
+    """Put a step that is planned anew for each batch in front of a stateful query.
+
+    A stateful query's plan is fixed, so a lookup in it would move the whole table in every batch.
+    Here ``prepare`` turns each batch into rows of ``schema``. They wait in a folder that the query
+    of ``start_tail`` follows, and leave it once taken, so both queries see the same batches.
+    """
+    spark = source.sparkSession
+    waiting, taken = BatchTable(
+        spark, f"{path}/waiting", schema
+    ), relayed_table(spark, path, schema)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        if not files.exists(spark, taken.folder(batch_id)):
+            waiting.append(prepare(batch, batch_id), batch_id)
+            # The first call may return on a look into the folder from before the rows were there.
+            tail.processAllAvailable()
+            tail.processAllAvailable()
+            if not tail.isActive:
+                raise InterruptedError(f"The query that follows {waiting.path} was stopped")
+            taken.adopt(waiting.folder(batch_id), batch_id)
+
+    with query_group(wait=False) as started:
+        tail = start_tail(waiting.follow(ignoreMissingFiles=True).drop("batch_id"), NO_PAUSE)
+        started.append(tail)
+        return Relay(for_each_batch(source, pass_on, path, interval), tail)
 
 
 @contextmanager
-def query_group(wait: bool) -> Iterator[list[StreamingQuery]]:
+def query_group(wait: bool) -> Iterator[list[Query]]:
     """A list for queries that belong together: on any error, all of them are stopped.
 
     With ``wait``, leaving the block waits until they have finished.
     """
-    queries: list[StreamingQuery] = []
+    queries: list[Query] = []
     try:
         yield queries
         if wait:

@@ -1,68 +1,110 @@
 """Stateful scoring of a stream of raw events. State is three numbers per open key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sessionscore.functions.scoring import Weights
 from sessionscore.functions.times import ALLOWED_LATENESS, WINDOW, duration
 from sessionscore.operators.changelog import last_revisions
 from sessionscore.operators.decisions import DECISION_COLUMNS, with_decision
 from sessionscore.operators.events import (
-    attach_energy,
     drop_null_products,
+    energies_for,
     project_events,
     timed_events,
 )
-from sessionscore.operators.features import session_features, window_features
+from sessionscore.operators.features import merged_feature_sums, session_features
 from sessionscore.sources.schemas import BRONZE, DECISION, EVENT_FIELDS
 from sessionscore.sources.tables import BatchTable
-from sessionscore.streaming.runtime import append_rows, for_each_batch
+from sessionscore.streaming.admission import ADMITTED, Admission
+from sessionscore.streaming.runtime import (
+    Relay,
+    Source,
+    append_rows,
+    for_each_batch,
+    relay,
+    relayed_table,
+)
 
+_SESSION_SUMS = "user_session string, depth bigint, cart_value double, energy double"
 SESSION_SCORES = (
-    "user_session string, depth bigint, cart_value double, energy double, "
-    "intent_score double, intent_bucket string, next_best_action string"
+    f"{_SESSION_SUMS}, intent_score double, intent_bucket string, next_best_action string"
 )
 
 
-def watermark_events(raw: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Typed events with a product and a valid time, whose ``clock`` moves the watermark.
+def _clock(time: str) -> Column:
+    """Spark's first watermark is the epoch, so the clock of an older row is raised to that."""
+    return F.greatest(time, F.timestamp_seconds(F.lit(0)))
 
-    This comes before the vector lookup, so windows close alike under every model. Spark's first
-    watermark is the epoch, so the clock of an older event is raised to that.
-    """
-    clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(0)))
-    events = timed_events(drop_null_products(raw)).withColumn("clock", clock)
+
+def watermark_events(raw: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """Typed events with a product and a valid time, whose ``clock`` moves the watermark."""
+    events = timed_events(drop_null_products(raw)).withColumn("clock", _clock("event_ts"))
     return events.withWatermark("clock", duration(lateness))
 
 
 def _open_window(size: timedelta) -> Column:
-    """The grouping key by which Spark drops late events and forgets closed windows."""
+    """The grouping key by which Spark forgets closed windows."""
     return F.window("clock", duration(size))
 
 
 def score_updates(
-    raw: DataFrame,
-    vectors: DataFrame,
+    admitted: DataFrame,
     weights: Weights,
     size: timedelta = WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
-    greatest: Sequence[str] = (),
 ) -> DataFrame:
-    """The stream of decisions per window and session, each over the key's events so far.
+    """The stream of decisions per window and session, each over the key's admitted sums so far.
 
-    An event revises its window until that ends ``lateness`` or more before the newest time of
-    the earlier batches. After that it is dropped. ``greatest`` names columns of the events, such
-    as an arrival time, whose maximum each decision carries.
+    The ticks keep the watermark at the cutoff of `Admission` and never beyond it, so no sum is
+    dropped here. Each decision carries the maximum of any further column.
     """
-    events = attach_energy(watermark_events(raw, lateness), vectors)
-    features = window_features(events, size, [_open_window(size)], greatest)
+    greatest = admitted.drop(*StructType.fromDDL(ADMITTED).names).columns
+    clocked = admitted.withColumn("clock", F.coalesce("tick", _clock("window_start")))
+    # The ticks are told by their clock, so Spark cannot drop them ahead of the watermark.
+    sums = clocked.withWatermark("clock", duration(lateness)).where("clock IS DISTINCT FROM tick")
+    features = sums.groupBy(_open_window(size), "window_start", "window_end", "user_session").agg(
+        *merged_feature_sums(), *(F.max(name).alias(name) for name in greatest)
+    )
     return with_decision(features, weights).select(*DECISION_COLUMNS, "energy", *greatest)
 
 
+def score_stream(
+    raw: Source,
+    vectors: DataFrame,
+    weights: Weights,
+    write: Callable[..., StreamingQuery],
+    path: str,
+    interval: str | None = None,
+    size: timedelta = WINDOW,
+    lateness: timedelta = ALLOWED_LATENESS,
+    greatest: str = "",
+) -> Relay:
+    """Pass raw events through `Admission` and `score_updates` to ``write(updates, interval=...)``.
+
+    The late events and the admitted sums are kept under ``path``. ``greatest`` lists columns of
+    the events with their types, such as ``"delivery int"``, whose maximum each decision carries.
+    """
+
+    def start_scoring(admitted: DataFrame, pace: str) -> StreamingQuery:
+        return write(score_updates(admitted, weights, size, lateness), interval=pace)
+
+    names = StructType.fromDDL(greatest).names if greatest else []
+    schema = f"{ADMITTED}, {greatest}" if greatest else ADMITTED
+    admit = Admission(vectors, path, size, lateness, names)
+    return relay(raw, admit, schema, start_scoring, path, interval)
+
+
+def read_admitted_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The sums that a `score_stream` has scored, for other queries to start from."""
+    return relayed_table(spark, path, ADMITTED).follow().drop("batch_id")
+
+
 def write_closed_decisions(
     updates: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -102,16 +144,23 @@ def read_distinct_event_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_session_scores(
-    raw: DataFrame, vectors: DataFrame, weights: Weights, path: str, interval: str | None = None
-) -> StreamingQuery:
+    raw: Source, vectors: DataFrame, weights: Weights, path: str, interval: str | None = None
+) -> Relay:
     """Append the whole-session score of every session that a batch touches.
 
     These are the very features that the model is trained on. They ignore time, so a session's
     totals are kept for good.
     """
     table = BatchTable(raw.sparkSession, path, SESSION_SCORES)
-    scores = with_decision(session_features(raw, vectors), weights)
-    return for_each_batch(scores, table.append, path, interval)
+
+    def add_up(batch: DataFrame, _: int) -> DataFrame:
+        return session_features(batch, energies_for(batch, vectors))
+
+    def start_scoring(sums: DataFrame, pace: str) -> StreamingQuery:
+        totals = sums.groupBy("user_session").agg(*merged_feature_sums())
+        return for_each_batch(with_decision(totals, weights), table.append, path, pace)
+
+    return relay(raw, add_up, _SESSION_SUMS, start_scoring, f"{path}/_sums", interval)
 
 
 def read_session_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionscore.functions.scoring import Weights
 from sessionscore.functions.times import ALLOWED_LATENESS, shifted
 from sessionscore.operators.decisions import with_decision
-from sessionscore.operators.events import scorable_events
+from sessionscore.operators.events import energies_for, scorable_events
 from sessionscore.operators.visits import VISIT_GAP, VISITS, merge_visits, visit_fragments
 from sessionscore.sources import files
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.carry import CarriedState, clock_time
-from sessionscore.streaming.runtime import for_each_batch
+from sessionscore.streaming.runtime import Source, for_each_batch
 
 VISIT_DECISIONS = f"{VISITS}, intent_score double, intent_bucket string, next_best_action string"
 
@@ -31,7 +31,7 @@ def _tables(spark: SparkSession, path: str) -> tuple[BatchTable, CarriedState]:
 
 
 def write_visit_decisions(
-    raw: DataFrame,
+    raw: Source,
     vectors: DataFrame,
     weights: Weights,
     path: str,
@@ -49,7 +49,7 @@ def write_visit_decisions(
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         clock = still_open.notes(before=batch_id).get("clock")
-        events = scorable_events(batch, vectors)
+        events = scorable_events(batch, energies_for(batch, vectors))
         if clock is not None:
             events = events.where(F.col("event_ts") >= shifted(clock_time(clock), -lateness))
         fragments = visit_fragments(events, gap)

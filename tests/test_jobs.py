@@ -72,9 +72,9 @@ def test_exported_files_are_small_and_lose_nothing(spark, tmp_path):
     events = [event("10:00:00", f"s{number}", product="007") for number in range(25)]
     events += [(None,) * 5] * 2
     run_export(spark, replay_csv(made_up.table(spark, events).coalesce(1)), f"{tmp_path}/inbox", 10)
-    lengths = [len(path.read_text().splitlines()) for path in tmp_path.glob("inbox/*.json")]
+    lengths = [len(path.read_text().splitlines()) for path in tmp_path.glob("inbox/*/*.json")]
     assert sorted(lengths) == [7, 10, 10]
-    assert_same_rows(rows(spark.read.schema(BRONZE).json(f"{tmp_path}/inbox")), events)
+    assert_same_rows(rows(spark.read.schema(BRONZE).json(f"{tmp_path}/inbox/*")), events)
 
 
 def test_a_backfill_of_some_dates_leaves_the_others(spark, vectors, folder):
@@ -90,12 +90,14 @@ def test_a_backfill_of_some_dates_leaves_the_others(spark, vectors, folder):
     assert backfill([1, 2], eager, [date(2024, 1, 3)]) == [(1, "LOW"), (2, "HIGH")]
 
 
-def test_every_line_is_either_accepted_or_quarantined(spark, vectors, folder):
+def test_every_line_is_either_accepted_or_quarantined_once(spark, vectors, folder):
     inbox = Feed(spark, f"{folder}/inbox")
     # The damaged lines are made up for the test.
     faulty = json_line(("soon", None, "999", "free", None))
     inbox.add_lines(json_line(event("10:00:00")) + "\r", " ", '{"event_time": "20', faulty, "")
-    quarantine.run_quarantine(read_inbox_lines(spark, inbox.path), vectors, f"{folder}/sorted")
+    lines = read_inbox_lines(spark, inbox.path)
+    for _ in range(2):
+        quarantine.run_quarantine(lines, vectors, f"{folder}/sorted").awaitTermination()
     accepted = quarantine.read_accepted(spark, f"{folder}/sorted")
     assert rows(accepted) == [(f"file:{inbox.path}/file-1", 1, *event("10:00:00"))]
     set_aside = quarantine.read_quarantine(spark, f"{folder}/sorted")

@@ -1,21 +1,29 @@
 """The live job: revisions, lateness, restarts and rollouts."""
 
-from pathlib import Path
-
+import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sessionscore.errors import MissingModelError
 from sessionscore.functions.scoring import PRESET, Weights
+from sessionscore.jobs.audit import run_audit
+from sessionscore.jobs.export import run_export, run_replay
+from sessionscore.jobs.follow import read_side_table, run_side_tables
 from sessionscore.jobs.live import Lakehouse, run_medallion
+from sessionscore.operators.changelog import final_decisions
+from sessionscore.operators.decisions import DECISION_COLUMNS, score_windows
+from sessionscore.plans import sql
+from sessionscore.plans.live import replay_history
 from sessionscore.sources.models import ModelStore
-from sessionscore.sources.schemas import EVENT_FIELDS
+from sessionscore.sources.replay import replay_csv
+from sessionscore.sources.schemas import EVENT_FIELDS, SILVER
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming import alerts, layers
 from tests import made_up
-from tests.compare import rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.made_up import Feed, at, event
 
 
@@ -38,6 +46,15 @@ class Shop:
         gold = layers.read_gold(self.spark, self.lake.gold)
         return rows(gold.orderBy("batch_id", "user_session"), *columns)
 
+    def decisions(self):
+        return rows(
+            final_decisions(layers.read_gold(self.spark, self.lake.gold)), *DECISION_COLUMNS
+        )
+
+    def follow(self, *names, **options):
+        run_side_tables(self.spark, self.lake, names, self.models.path, **options)
+        return [read_side_table(self.spark, self.lake, name) for name in names]
+
     def sizes(self):
         return (
             layers.read_bronze(self.spark, self.lake.bronze).count(),
@@ -53,6 +70,29 @@ def shop(spark, folder, vectors):
         query.stop()
 
 
+def fail_after_writing(patch, table: str, batch_id: int = 0) -> None:
+    adopt = BatchTable.adopt
+
+    def adopt_then_fail(self, written, number):
+        adopted = adopt(self, written, number)
+        if self.path.endswith(table) and number >= batch_id:
+            raise OSError("the application was lost")
+        return adopted
+
+    patch.setattr(BatchTable, "adopt", adopt_then_fail)
+
+
+def shuffled_history(count: int) -> list[tuple]:
+    """Events of one day in no order: half of them in one second, and a few without a time."""
+    chance = random.Random(4)
+    clocks = [
+        f"{chance.randrange(24):02}:{chance.randrange(60):02}:00" for _ in range(count // 2 - 3)
+    ]
+    clocks += ["12:00:00"] * (count // 2) + ["soon"] * 3
+    chance.shuffle(clocks)
+    return [event(clock, f"s{chance.randrange(5)}") for clock in clocks]
+
+
 def test_open_minutes_are_revised_and_closed_ones_are_not(shop):
     shop.run(event("10:00:05", "a"))
     shop.run(event("10:00:40", "a"), event("10:20:30", "b"))
@@ -83,22 +123,18 @@ def test_an_event_from_the_future_can_be_kept_from_closing_minutes(shop):
 
 
 def test_closed_minutes_leave_the_state(shop):
-    queries = shop.run(event("10:00:05", "a"), event("10:01:05", "b"), event("10:30:00", "c"))
-    (state,) = [state for query in queries for state in query.lastProgress.stateOperators]
+    _, gold, _ = shop.run(event("10:00:05", "a"), event("10:01:05", "b"), event("10:30:00", "c"))
+    (state,) = gold.tail.lastProgress.stateOperators
     assert state.numRowsTotal == 1
 
 
-def test_a_batch_that_fails_after_writing_is_not_written_twice(shop, monkeypatch):
-    append = BatchTable.append
-
-    def append_then_fail(*arguments):
-        append(*arguments)
-        raise OSError("the application was lost")
-
+@pytest.mark.parametrize("table", ["bronze", "silver", "waiting", "gold", "relayed"])
+def test_a_batch_that_fails_after_writing_is_not_written_twice(shop, monkeypatch, table):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "append", append_then_fail)
+        fail_after_writing(patch, table)
         shop.run(event("10:00:05"))
     assert not shop.spark.streams.active
+    shop.run()
     shop.run(event("10:00:06"))
     assert shop.changelog("depth") == [(1,), (2,)]
     assert shop.sizes() == (2, 2, 2)
@@ -151,3 +187,81 @@ def test_bronze_is_created_empty_once(shop, spark):
     layers.init_table(spark, shop.lake.bronze)
     landed = rows(layers.read_bronze(spark, shop.lake.bronze), "product_id")
     assert sorted(landed, key=str) == [("101.0",), (None,)]
+
+
+@pytest.mark.parametrize("interval", [None, "100 milliseconds"])
+def test_exported_history_is_scored_in_full_under_a_throttle(
+    shop, spark, vectors, configure, interval
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = made_up.table(spark, shuffled_history(400)).repartition(4)
+    run_export(spark, replay_csv(history), shop.inbox.path, lines_per_file=20)
+    assert len({file.name[:10] for file in Path(shop.inbox.path).rglob("part-*")}) > 2
+    for query in shop.run(max_files_per_batch=6, interval=interval):
+        query.processAllAvailable()
+        query.processAllAvailable()
+    assert len(set(shop.changelog("batch_id"))) >= 4
+    assert_same_rows(
+        shop.decisions(), rows(score_windows(history, vectors, PRESET), *DECISION_COLUMNS)
+    )
+
+
+def test_a_stopped_replay_goes_on_and_every_layer_keeps_the_batches(
+    shop, spark, vectors, monkeypatch
+):
+    history = made_up.table(spark, shuffled_history(6_000))
+    csv = replay_csv(history)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        fail_after_writing(patch, "gold", batch_id=1)
+        run_replay(spark, csv, shop.lake, shop.models.path)
+    run_replay(spark, csv, shop.lake, shop.models.path)
+
+    assert_same_rows(rows(layers.read_bronze(spark, shop.lake.bronze)), rows(history))
+    assert_same_rows(
+        shop.decisions(), rows(score_windows(history, vectors, PRESET), *DECISION_COLUMNS)
+    )
+    for table in (
+        layers.bronze_table(spark, shop.lake.bronze), BatchTable(spark, shop.lake.silver, SILVER)
+    ):
+        assert rows(table.read().groupBy("batch_id").count(), "count") == [(2_000,)] * 3
+    assert len(set(shop.changelog("batch_id"))) == 3
+
+
+def test_the_replayed_history_equals_batch_scoring_and_is_in_order(spark, data_dir):
+    decisions = replay_history(spark, data_dir)
+    scored = sql.decided(sql.minutes(sql.scorable(sql.CSV_HISTORY)))
+    values = decisions.drop("batch_id")
+    assert_matches_sql(values, data_dir, f"SELECT {', '.join(values.columns)} FROM {scored}")
+    batches = [batch for _, batch in sorted(rows(decisions, "window_start", "batch_id"))]
+    assert batches == sorted(batches) and len(set(batches)) > 1
+
+
+def test_gold_and_its_side_tables_agree_on_what_was_late(shop):
+    shop.run(event("10:00:05", "a"), event("10:30:00", "b"))
+    shop.run(event("10:00:06", "a"), event("10:25:00", "b"), event("10:00:07", product="999"))
+    shop.run(event("10:19:59", "c"), event("10:25:01", "b"), event("10:40:00", product="999"))
+    late, closed = shop.follow("late_events", "closed_decisions")
+    assert sorted(rows(late, *EVENT_FIELDS)) == [event("10:00:06", "a"), event("10:19:59", "c")]
+    assert sum(decision[4] for decision in shop.decisions()) + late.count() == 6
+    assert_same_rows(rows(closed), [row for row in shop.decisions() if row[1] <= at("10:30")])
+
+
+def test_a_fast_clock_stops_none_of_the_side_tables(shop):
+    guard = {"max_ahead": timedelta(minutes=1)}
+    names = "abandoned_carts", "visits", "closed_decisions", "late_events"
+    shop.run(
+        event("09:00:00", "a"), ("2999-01-01 00:00:00 UTC", "view", "101", "1", "fast"), **guard
+    )
+    shop.follow(*names, **guard)
+    shop.run(event("10:00:00", "b", "cart"), event("11:00:00", "c"), **guard)
+    sessions = [sorted(rows(table, "user_session")) for table in shop.follow(*names, **guard)]
+    assert sessions == [[("b",)], [("a",), ("b",), ("c",)], [("a",), ("b",)], []]
+
+
+def test_the_layers_can_be_kept_as_orc(shop, spark, folder):
+    shop.lake = Lakehouse(f"{folder}/orc-lake", "orc")
+    shop.run(event("10:00:05"))
+    for layer in (shop.lake.bronze, shop.lake.silver, shop.lake.gold):
+        assert {file.suffix for file in Path(layer).glob("batch_id=*/part-*")} == {".orc"}
+    assert run_audit(spark, shop.lake.gold, file_format="orc").count() == 2
+    assert [table.count() for table in shop.follow("serving", "visits")] == [1, 1]

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from sessionscore.errors import MissingInputError, MissingModelError
 from sessionscore.functions.scoring import PRESET, Weights
-from sessionscore.functions.times import micros
 from sessionscore.sources import files, scratch
 from sessionscore.sources.history import read_event_csv, write_event_csv
 from sessionscore.sources.models import ModelStore
 from sessionscore.sources.replay import replay_ranges
 from sessionscore.sources.schemas import EVENT_FIELDS
 from sessionscore.sources.tables import BatchTable, KeyedTable
-from sessionscore.streaming.archive import Archive
+from sessionscore.streaming.archive import HOUR, Archive
 from sessionscore.streaming.carry import KEPT_STATES, CarriedState
 from tests import made_up
 from tests.compare import assert_same_rows, rows
@@ -138,21 +137,21 @@ def test_only_own_old_states_are_discarded(spark, folder):
     assert left == {f"batch_id={n}" for n in (0, *range(3, KEPT_STATES + 3))}
 
 
-def test_looking_back_in_an_archive_skips_the_batches_that_are_too_old(spark, folder):
-    def epoch(clock):
-        return micros(made_up.at(clock) - datetime(1970, 1, 1))
+def test_looking_back_in_an_archive_reads_only_the_batches_of_those_hours(spark, folder):
+    def hours(*clocks):
+        return sorted({(made_up.at(clock) - datetime(1970, 1, 1)) // HOUR for clock in clocks})
 
     archive = Archive(spark, folder, "at timestamp", "at")
-    batches = [["08:00"], ["09:10"], [], ["10:20"], ["09:30", "11:00"], ["10:40"]]
+    # The first batch has a row from a clock that is far ahead.
+    batches = [["08:00", "23:00"], ["09:10"], [], ["10:20"], ["09:30", "11:00"], ["10:40"]]
     for number, clocks in enumerate(batches):
         batch = made_up.table(spark, [(made_up.at(clock),) for clock in clocks], "at timestamp")
-        bounds = (epoch(min(clocks)), epoch(max(clocks))) if clocks else None
-        assert archive.add(batch, number) == archive.add(batch, number) == bounds
+        assert archive.add(batch, number) == archive.add(batch, number) == hours(*clocks)
 
-    found = archive.between(epoch("10:20"), epoch("10:59"), 5)
+    found = archive.during(hours("10:00"), 5)
     assert sorted(rows(found)) == [(made_up.at("10:20"),), (made_up.at("10:40"),)]
-    assert not any("batch_id=0" in file or "batch_id=1" in file for file in found.inputFiles())
-    assert archive.between(epoch("09:00"), epoch("10:59"), 4).count() == 3
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"batch_id=3", "batch_id=5"}
+    assert archive.during(hours("09:00", "10:00"), 4).count() == 3
 
 
 def test_saving_again_replaces_a_version_without_disturbing_its_readers(spark, folder, vectors):
@@ -185,6 +184,16 @@ def test_new_weights_keep_the_vectors_but_not_the_other_way(spark, folder, vecto
         store.load("v1")
 
 
+def test_a_version_keeps_the_vectors_that_it_shares_when_their_owner_is_replaced(
+    spark, folder, vectors
+):
+    store = ModelStore(spark, folder)
+    store.save("v1", vectors)
+    store.save("refit", weights=PRESET, vectors_of="v1")
+    store.save("v1", made_up.vector_table(spark, {"7": [1.0]}))
+    assert sorted(rows(store.load("refit").vectors, "word")) == [("101",), ("102",)]
+
+
 def test_working_tables_go_to_the_shared_folder(spark, counts):
     (stored,) = scratch.materialize(counts(a=1), "test").inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in stored

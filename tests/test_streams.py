@@ -4,15 +4,19 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sessionscore.functions.scoring import PRESET
-from sessionscore.sources.schemas import RECORDED
-from sessionscore.streaming import alerts, attribution, late, monitors, online, scoring, visits
+from sessionscore.sources.models import ModelStore
+from sessionscore.sources.schemas import BRONZE, RECORDED
+from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming import admission, alerts, attribution, monitors, online, scoring, visits
 from sessionscore.streaming.carry import CarriedState
 from sessionscore.streaming.layers import read_gold, write_gold
+from sessionscore.streaming.runtime import NO_PAUSE, BatchFeed, for_each_batch
 from tests import made_up
 from tests.compare import rows
 from tests.made_up import Feed, at, event, revision
@@ -60,8 +64,8 @@ def test_the_late_event_cutoff_survives_restarts_and_retries(
         [event("10:00:00", "also late"), event("10:00:00", "unknown", product="999")],
     ):
         events.add(*batch)
-        run_twice(lambda: late.write_late_events(events.stream(), vectors, out))
-    captured = late.read_late_events(spark, out)
+        run_twice(lambda: admission.write_late_events(events.stream(), vectors, out))
+    captured = admission.read_late_events(spark, out)
     assert sorted(rows(captured, "user_session", "window_end", "cutoff")) == [
         ("also late", at("10:01"), at("10:01")),
         ("late", at("10:01"), at("10:01")),
@@ -71,8 +75,10 @@ def test_the_late_event_cutoff_survives_restarts_and_retries(
 def test_a_closed_decision_comes_once_when_its_minute_closes(spark, events, vectors, out):
     def deliver(*batch):
         events.add(*batch)
-        updates = scoring.score_updates(events.stream(), vectors, PRESET)
-        scoring.write_closed_decisions(updates, out).awaitTermination()
+        write = partial(scoring.write_closed_decisions, path=out)
+        scoring.score_stream(
+            events.stream(), vectors, PRESET, write, f"{out}-in"
+        ).awaitTermination()
         return rows(scoring.read_closed_decisions(spark, out), "window_start", "depth")
 
     assert deliver(event("10:00:05"), event("10:10:59")) == []
@@ -86,7 +92,8 @@ def test_a_resend_is_recognised_while_its_minute_is_open(spark, events, vectors,
         events.add(*batch)
         scoring.write_distinct_events(events.stream(), f"{folder}/distinct").awaitTermination()
         distinct = scoring.read_distinct_event_stream(spark, f"{folder}/distinct")
-        write_gold(scoring.score_updates(distinct, vectors, PRESET), out, "v1").awaitTermination()
+        write = partial(write_gold, path=out, model_version="v1")
+        scoring.score_stream(distinct, vectors, PRESET, write, f"{out}-in").awaitTermination()
     revisions = read_gold(spark, out).where("user_session IS NULL").orderBy("batch_id")
     assert rows(revisions, "depth", "cart_value") == [(1, 10.0), (2, 10.0)]
 
@@ -208,18 +215,70 @@ def test_heavy_sessions_are_found_within_the_error_bound(spark, events, out):
         assert 0 < true_counts[session] - estimate <= total * share / 4
 
 
-def test_online_learning_saves_a_model_per_day_and_resumes_from_it(spark, folder, out, run_twice):
-    outcomes = Feed(spark, f"{folder}/outcomes", RECORDED["action_outcomes"])
-    alike = [(session, 1.0, 1.0) for session in "abcd"]
-    features = made_up.table(spark, alike, "user_session string, energy double, cart_value double")
+class Learner:
+    """Four sessions with equal features, and reports on them that arrive day by day."""
+
+    def __init__(self, spark, folder, vectors):
+        self.spark, self.path = spark, f"{folder}/learning"
+        self.outcomes = Feed(spark, f"{folder}/outcomes", RECORDED["action_outcomes"])
+        self.store = ModelStore(spark, f"{folder}/models")
+        self.store.save("v1", vectors, PRESET)
+
+    def report(self, day: int, **outcomes):
+        time = at("23:59") + timedelta(days=day - 1)
+        self.outcomes.add(*((day, *report, time, None, time) for report in outcomes.items()))
+
+    def start(self, interval=None):
+        schema = "user_session string, energy double, cart_value double"
+        features = made_up.table(self.spark, [(session, 1.0, 1.0) for session in "abcd"], schema)
+        models = online.DailyModels(self.store, "v1")
+        return online.learn_from_outcomes(
+            self.outcomes.stream(), features, models, self.path, interval
+        )
+
+    def fits(self):
+        fits = online.read_daily_fits(self.spark, self.path).orderBy("report_date")
+        return rows(fits, "examples", "positives")
+
+
+def test_online_learning_saves_a_model_per_day_and_resumes_from_it(
+    spark, folder, vectors, run_twice
+):
+    learner = Learner(spark, folder, vectors)
     days = [{"a": "opened"}, {"b": "purchase", "c": "opened"}, {"a": "purchase", "d": "expired"}]
-    for number, reports in enumerate(days):
-        time = at("23:59") + timedelta(days=number)
-        outcomes.add(*((number, *report, time, None, time) for report in reports.items()))
-        run_twice(lambda: online.learn_from_outcomes(outcomes.stream(), features, out))
-
-    fits = online.read_daily_fits(spark, out).orderBy("report_date")
-    assert rows(fits, "examples", "positives") == [(1, 0), (3, 1), (4, 2)]
-    store = online.daily_models(spark, out)
-    logits = {day: sum(vars(store.load_weights(day)).values()) for day in store.versions()}
-    assert logits == pytest.approx({"2024-01-02": math.log(1 / 2), "2024-01-03": 0}, abs=1e-4)
+    for day, outcomes in enumerate(days, 1):
+        learner.report(day, **outcomes)
+        run_twice(learner.start)
+
+    assert learner.fits() == [(1, 0), (3, 1), (4, 2)]
+    daily = [learner.store.load(version) for version in learner.store.versions()[1:]]
+    logits = {model.version: sum(vars(model.weights).values()) for model in daily}
+    assert logits == pytest.approx({"v1-2024-01-02": math.log(1 / 2), "v1-2024-01-03": 0}, abs=1e-4)
+    assert all(model.vectors.count() == 2 for model in daily)
+
+
+def test_a_running_learner_fits_once_per_finished_date(spark, folder, vectors):
+    learner, fitted = Learner(spark, folder, vectors), []
+    query = learner.start(NO_PAUSE)
+    for day, outcomes in [
+        (1, {"a": "opened"}), (1, {"b": "purchase"}), (2, {"c": "opened"}), (2, {"d": "opened"})
+    ]:
+        learner.report(day, **outcomes)
+        query.processAllAvailable()
+        query.processAllAvailable()
+        fitted.append(learner.fits())
+    query.stop()
+    assert fitted == [[], [], [(2, 1)], [(2, 1)]]
+
+
+def test_a_follower_reads_only_the_new_batches_however_old_the_table(spark, folder, out):
+    table, files_read = BatchTable(spark, f"{folder}/table", BRONZE, announced=True), []
+
+    def note(batch, batch_id):
+        files_read.append((batch_id, len(batch.inputFiles())))
+
+    for batch_ids, one_by_one in [(range(5), False), ([7], False), ([8, 10], True), ([10], True)]:
+        for batch_id in batch_ids:
+            table.append(made_up.table(spark, [event("10:00:00")]), batch_id)
+        for_each_batch(BatchFeed(table, one_by_one), note, out).awaitTermination()
+    assert files_read == [(4, 5), (7, 1), (8, 1), (10, 1)]
