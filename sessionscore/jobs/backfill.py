@@ -9,12 +9,16 @@ from sessionscore.functions.scoring import Weights
 from sessionscore.functions.times import utc_date
 from sessionscore.operators.decisions import DECISION_COLUMNS, score_windows
 from sessionscore.operators.events import on_dates
-from sessionscore.sources import files
+from sessionscore.sources.partitions import PartitionedTable
 from sessionscore.sources.schemas import DECISION
 
 DATED_DECISIONS = f"score_date date, {DECISION}"
 
 
+def _table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, DATED_DECISIONS, ["score_date"])
+
+
 def run_backfill(
     raw: DataFrame, vectors: DataFrame, weights: Weights, path: str, dates: Sequence[date] = ()
 ) -> None:
@@ -22,24 +26,14 @@ def run_backfill(
 
     A rerun replaces the dates that it scores or is given, and leaves the others as they are.
     Nothing changes until all dates are scored. The decisions that are replaced stay available
-    for audits and rollbacks in the table's hidden folder ``_replaced``.
+    for audits and rollbacks in the table's hidden folder ``_replaced``. If a run is interrupted
+    while it swaps dates, the next run completes that first.
     """
-    spark = raw.sparkSession
     decisions = score_windows(on_dates(raw, dates), vectors, weights).select(*DECISION_COLUMNS)
-    # Each task then writes few dates, and a crowded date is still split over many tasks.
     dated = decisions.withColumn("score_date", utc_date("window_start"))
-    with files.staging_folder(spark, path) as staging:
-        dated.hint("rebalance", "score_date").write.partitionBy("score_date").parquet(staging.path)
-        scored = set(files.names(spark, staging.path))
-        replaced = files.OwnFolder(spark, f"{path}/_replaced", "run")
-        for partition in sorted(scored | {f"score_date={day}" for day in dates}):
-            if files.exists(spark, f"{path}/{partition}"):
-                files.publish(spark, f"{path}/{partition}", f"{replaced.path}/{partition}")
-            if partition in scored:
-                files.publish(spark, f"{staging.path}/{partition}", f"{path}/{partition}")
+    _table(raw.sparkSession, path).replace(dated, f"{path}/_replaced", dates)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     """The dated decisions. A filter on ``score_date`` reads only those dates."""
-    table = spark.read.schema(DATED_DECISIONS).parquet(path)
-    return table.select("score_date", *DECISION_COLUMNS)
+    return _table(spark, path).read().select("score_date", *DECISION_COLUMNS)
