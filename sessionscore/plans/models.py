@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from sessionscore.jobs import retrain
 from sessionscore.jobs.train import run_training
-from sessionscore.learning import alignment, clusters, embeddings, intent, neighbours
+from sessionscore.learning import alignment, clusters, embeddings, intent, neighbours, prediction
 from sessionscore.operators.features import training_examples
 from sessionscore.plans import sql
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
 from sessionscore.sources.recorded import (
     DEPLOYED,
     PROPOSED,
+    VECTOR_TABLES,
     publish_recorded_models,
     read_table,
     read_tables,
@@ -118,6 +119,13 @@ def embedding_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_product_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each version's vectors foresee the next product, against guessing best sellers."""
+    versions = {name: read_table(spark, data_dir, table) for name, table in VECTOR_TABLES.items()}
+    traffic, history = read_tables(spark, data_dir, "stream_events", "event_history")
+    return prediction.next_product_accuracy(traffic, history, versions)
+
+
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten nearest products under the deployed vectors."""
     return neighbours.similar_products(read_table(spark, data_dir, "product_vectors"))

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from sessionscore.learning import alignment, clusters, embeddings, kernels, neighbours
+from sessionscore.learning import alignment, clusters, embeddings, kernels, neighbours, prediction
 from sessionscore.plans import sql
 from sessionscore.plans.catalogue import QUERIES, equivalent_sql
-from sessionscore.settings import EMBEDDING_MODEL_BYTES
+from sessionscore.settings import SHUFFLE_PARTITIONS, TILE_LINKS
+from sessionscore.sources.recorded import VECTOR_TABLES, read_tables
 from tests import made_up
 from tests.brute_force import fetch, unit, vector_map
 from tests.compare import assert_same_rows, records, rows
@@ -43,14 +44,21 @@ def vectors_of(table) -> dict[str, np.ndarray]:
     return {word: np.array(vector) for word, vector in rows(table, "word", "vector")}
 
 
-@pytest.mark.parametrize("model_bytes", [2**30, 0], ids=["in memory", "with joins"])
-def test_training_puts_products_next_to_their_aisle(aisle_traffic, configure, model_bytes):
-    configure(EMBEDDING_MODEL_BYTES.key, model_bytes)
+def test_training_puts_products_next_to_their_aisle(aisle_traffic):
     learnt = vectors_of(embeddings.train_embeddings(aisle_traffic))
     assert sorted(learnt) == sum(AISLES, [])
     assert share_closest_to_own_aisle(learnt, list(learnt)) >= 0.9
 
 
+def test_vectors_do_not_depend_on_partitions_or_size_limits(aisle_traffic, configure, request):
+    usual = vectors_of(embeddings.train_embeddings(aisle_traffic, passes=4))
+    request.getfixturevalue("as_if_huge")
+    configure(TILE_LINKS.key, 300)
+    configure(SHUFFLE_PARTITIONS.key, 3)
+    divided = vectors_of(embeddings.train_embeddings(aisle_traffic.repartition(5), passes=4))
+    assert divided == {word: approx(vector, abs=1e-9) for word, vector in usual.items()}
+
+
 def test_learnt_vectors_are_closer_for_adjacent_products(spark, sample_dir):
     table = QUERIES["train_product_embeddings"](spark, sample_dir)
     vocabulary = fetch(sample_dir, equivalent_sql("product_vocabulary"))
@@ -59,6 +67,10 @@ def test_learnt_vectors_are_closer_for_adjacent_products(spark, sample_dir):
     matrix = np.array(list(learnt.values()))
     assert matrix.shape[1] == 32 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
+    energies = np.abs(matrix).sum(axis=1)
+    popularity = np.log([dict(vocabulary)[word] for word in learnt])
+    assert energies.max() > 3 * energies.min() and np.corrcoef(energies, popularity)[0, 1] > 0.3
+
     centred = unit(matrix - matrix.mean(axis=0))
     cosines, place = centred @ centred.T, {word: number for number, word in enumerate(learnt)}
     adjacent = [
@@ -190,6 +202,35 @@ def test_a_tiny_catalogue_lists_all_other_products(spark):
     assert_near_neighbours(neighbours.similar_products(made_up.vector_table(spark, few)), few)
 
 
+def plain_accuracy(data_dir: str, version: str) -> tuple:
+    sessions = f"""SELECT list(product_id ORDER BY event_ts, product_id)
+                   FROM {sql.identified(sql.typed("stream_events"))} GROUP BY user_session"""
+    moves = [(a, b) for (seen,) in fetch(data_dir, sessions) for a, b in pairwise(seen) if a != b]
+    frequent = """SELECT product_id FROM event_history WHERE product_id IS NOT NULL
+                  GROUP BY ALL ORDER BY count(*) DESC, product_id LIMIT 10"""
+    guesses = {word for (word,) in fetch(data_dir, frequent)}
+    units = directions(vector_map(data_dir, VECTOR_TABLES[version]))
+    matrix, place = np.array(list(units.values())), {word: n for n, word in enumerate(units)}
+    cosines = matrix @ matrix.T - 9 * np.eye(len(units))
+    covered = [(place[a], place[b]) for a, b in moves if a in units and b in units]
+    hits = sum(int((cosines[a] > cosines[a, b] + 1e-12).sum()) < 10 for a, b in covered)
+    guessed = sum(target in guesses for _, target in moves)
+    return version, len(moves), len(covered), hits / len(moves), guessed / len(moves)
+
+
+def test_next_product_accuracy_equals_ranking_every_move(spark, data_dir):
+    expected = [plain_accuracy(data_dir, version) for version in VECTOR_TABLES]
+    assert_same_rows(rows(QUERIES["next_product_accuracy"](spark, data_dir)), expected)
+
+
+def test_a_sample_of_the_moves_gives_nearly_the_same_hit_rate(spark, sample_dir):
+    *events, vectors = read_tables(
+        spark, sample_dir, "stream_events", "event_history", "product_vectors"
+    )
+    (estimate,) = rows(prediction.next_product_accuracy(*events, {"v1": vectors}, judged=3_000))
+    assert estimate == approx(plain_accuracy(sample_dir, "v1"), abs=0.02)
+
+
 def test_clusters_are_a_converged_k_means_solution(spark, data_dir):
     units, members = directions(vector_map(data_dir)), defaultdict(list)
     result = records(QUERIES["product_clusters"](spark, data_dir))

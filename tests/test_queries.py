@@ -15,6 +15,7 @@ FIXED_ROWS = {
     "tune_cart_weight": 4,
     "train_window_model": 1,
     "refit_from_outcomes": 1,
+    "next_product_accuracy": 2,
     "ranking_quality": 1,
     "threshold_sweep": 101,
 }
