@@ -12,6 +12,7 @@ from sessionscore.plans import (
     live,
     models,
     outcomes,
+    retention,
     scoring,
     traffic,
     upkeep,
@@ -19,9 +20,11 @@ from sessionscore.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (history, models, scoring, live, alerts, upkeep, retention, gold, outcomes, traffic)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (history, models, scoring, live, alerts, upkeep, gold, outcomes, traffic)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
