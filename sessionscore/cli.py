@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionscore.errors import MissingInputError
+from sessionscore.jobs.archive import run_archive
 from sessionscore.jobs.audit import run_audit
 from sessionscore.jobs.backfill import run_backfill
 from sessionscore.jobs.calibrate import run_calibration
-from sessionscore.jobs.export import run_export
+from sessionscore.jobs.erase import opted_out, run_erasure, stored_layers
+from sessionscore.jobs.export import REPLAY_BATCHES, run_export, run_replay
 from sessionscore.jobs.follow import SIDE_TABLES, read_side_table, run_side_tables
 from sessionscore.jobs.live import Lakehouse, run_medallion
 from sessionscore.jobs.publish import run_publish
@@ -22,12 +23,17 @@ from sessionscore.jobs.repair import run_repair
 from sessionscore.jobs.retrain import run_refit, run_refresh, run_retraining, run_window_training
 from sessionscore.jobs.train import run_training
 from sessionscore.jobs.upkeep import compact_gold
+from sessionscore.operators.features import session_features
 from sessionscore.plans.catalogue import QUERIES
 from sessionscore.sources.history import read_event_csv
 from sessionscore.sources.inbox import LINES_PER_FILE, read_inbox_lines
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
-from sessionscore.sources.outcomes import read_outcomes
+from sessionscore.sources.outcomes import read_outcome_stream, read_outcomes
+from sessionscore.sources.scratch import materialize
+from sessionscore.sources.tables import PARQUET, TABLE_FORMATS
 from sessionscore.streaming.layers import read_bronze, read_gold
+from sessionscore.streaming.online import DailyModels, learn_from_outcomes, read_daily_fits
+from sessionscore.streaming.runtime import Query
 
 SHOWN_ROWS = 50
 
@@ -37,10 +43,11 @@ _ARGUMENTS = {
     "models": {"help": "folder of saved model versions"},
     "new_version": {"help": "name of the model version to save"},
     "inbox": {"help": "folder of JSON-lines event files"},
-    "lake": {"type": Lakehouse, "help": "folder that holds the bronze, silver and gold tables"},
+    "lake": {"help": "folder that holds the bronze, silver and gold tables"},
     "gold": {"help": "path of the gold table"},
     "outcomes": {"help": "Parquet table of outcome reports"},
     "table": {"help": "path of the table to write"},
+    "retired": {"help": "folder to which the files with erased rows are moved"},
     "vectors": {"help": "Parquet table with the columns word and vector"},
     "weights": {"help": "JSON file with energy_w, cart_price_w and intercept"},
     "side_table": {"choices": SIDE_TABLES},
@@ -48,6 +55,9 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "a name from the command 'list'"},
     "data_dir": {"help": "folder of recorded tables"},
     "--version": {"default": DEFAULT_VERSION, "help": "model version (default: %(default)s)"},
+    "--format": {"choices": TABLE_FORMATS, "default": PARQUET, "help": "of the live tables"},
+    "--archive-format": {"choices": TABLE_FORMATS, "default": PARQUET, "help": "of the archive"},
+    "--batches": {"type": int, "default": REPLAY_BATCHES, "help": "(default: %(default)s)"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside CSV values"},
     "--per-minute": {"action": "store_true", "help": "learn from minutes, not whole sessions"},
     "--lines-per-file": {"type": int, "default": LINES_PER_FILE, "help": "(default: %(default)s)"},
@@ -73,6 +83,18 @@ def _store(args: argparse.Namespace) -> ModelStore:
     return ModelStore(_spark(), args.models)
 
 
+def _lake(args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(args.lake, args.format)
+
+
+def _bronze(args: argparse.Namespace) -> DataFrame:
+    return read_bronze(_spark(), _lake(args).bronze, args.format)
+
+
+def _max_ahead(args: argparse.Namespace) -> timedelta | None:
+    return None if args.max_ahead is None else timedelta(seconds=args.max_ahead)
+
+
 def _history(args: argparse.Namespace) -> DataFrame:
     return read_event_csv(_spark(), args.history, args.multiline)
 
@@ -84,10 +106,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def _keep_running(queries: Sequence[StreamingQuery]) -> None:
+def _keep_running(queries: Sequence[Query]) -> None:
     """Wait until one of the queries ends or the user interrupts, and then stop them all."""
     try:
-        while not any(query.awaitTermination(1) for query in queries):
+        while queries and not any(query.awaitTermination(1) for query in queries):
             pass
     finally:
         for query in queries:
@@ -111,21 +133,32 @@ def _refit(args: argparse.Namespace) -> None:
     """Fit new weights on the live sessions whose outcomes have been reported."""
     spark, store = _spark(), _store(args)
     model = store.load(args.version)
-    raw, outcomes = read_bronze(spark, args.lake.bronze), read_outcomes(spark, args.outcomes)
+    raw, outcomes = _bronze(args), read_outcomes(spark, args.outcomes)
     summary = run_refit(raw, outcomes, model.vectors, model.weights, store, args.new_version)
     _deliver(summary, args.output)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Continue training a version's vectors on the live traffic, keeping its weights."""
-    store, raw = _store(args), read_bronze(_spark(), args.lake.bronze)
+    store, raw = _store(args), _bronze(args)
     model = store.load(args.version)
     run_refresh(raw, model.vectors, model.weights, store, args.new_version)
 
 
+def _learn(args: argparse.Namespace) -> None:
+    """Save a version <version>-<date> with new weights for each date with new outcome reports."""
+    spark, models = _spark(), DailyModels(_store(args), args.version)
+    vectors = models.store.load_vectors(args.version)
+    features = materialize(session_features(_bronze(args), vectors), "features")
+    outcomes, path = read_outcome_stream(spark, args.outcomes), _lake(args).table("learning")
+    learn_from_outcomes(outcomes, features, models, path).awaitTermination()
+    _deliver(read_daily_fits(spark, path), args.output)
+
+
 def _calibrate(args: argparse.Namespace) -> None:
     """Learn and save the purchase probability that each of a version's scores stands for."""
-    log, outcomes = read_gold(_spark(), args.gold), read_outcomes(_spark(), args.outcomes)
+    log = read_gold(_spark(), args.gold, args.format)
+    outcomes = read_outcomes(_spark(), args.outcomes)
     own = log.where(log.model_version == args.version)
     _deliver(run_calibration(own, outcomes, _store(args), args.version), args.output)
 
@@ -140,10 +173,16 @@ def _export(args: argparse.Namespace) -> None:
     run_export(_spark(), args.history, args.inbox, args.lines_per_file, args.multiline)
 
 
+def _replay(args: argparse.Namespace) -> None:
+    """Take the history through bronze, silver and gold in time order, batch by batch."""
+    spark, lake = _spark(), _lake(args)
+    run_replay(spark, args.history, lake, args.models, args.version, args.batches, args.multiline)
+
+
 def _quarantine(args: argparse.Namespace) -> None:
     """Sort the lines of event files into accepted events and faulty lines with reasons."""
     vectors = _store(args).load_vectors(args.version)
-    run_quarantine(read_inbox_lines(_spark(), args.inbox), vectors, args.table)
+    run_quarantine(read_inbox_lines(_spark(), args.inbox), vectors, args.table).awaitTermination()
 
 
 def _score(args: argparse.Namespace) -> None:
@@ -151,13 +190,13 @@ def _score(args: argparse.Namespace) -> None:
     queries = run_medallion(
         _spark(),
         args.inbox,
-        args.lake,
+        _lake(args),
         args.models,
         args.version,
         args.demo,
         args.interval,
         args.max_files_per_batch,
-        None if args.max_ahead is None else timedelta(seconds=args.max_ahead),
+        _max_ahead(args),
     )
     _keep_running(queries)
 
@@ -166,39 +205,52 @@ def _follow(args: argparse.Namespace) -> None:
     """Bring side tables, such as alerts and monitors, up to date with bronze and gold."""
     queries = run_side_tables(
         _spark(),
-        args.lake,
+        _lake(args),
         args.side_tables,
         args.models,
         args.version,
         args.demo,
         args.interval,
         args.outcomes,
+        _max_ahead(args),
     )
     _keep_running(queries)
 
 
 def _show(args: argparse.Namespace) -> None:
     """Read a side table."""
-    _deliver(read_side_table(_spark(), args.lake, args.side_table), args.output)
+    _deliver(read_side_table(_spark(), _lake(args), args.side_table), args.output)
 
 
 def _audit(args: argparse.Namespace) -> None:
     """Report the bucket mix, the top leads and the mean score by depth."""
-    report = run_audit(_spark(), args.gold, args.final_only)
+    report = run_audit(_spark(), args.gold, args.final_only, args.format)
     _deliver(report.orderBy(report.report == "depths", "report", "place"), args.output)
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Write the current decision of every minute and session as a new table."""
-    compact_gold(_spark(), args.gold, args.table)
+    compact_gold(_spark(), args.gold, args.table, args.format)
 
 
 def _repair(args: argparse.Namespace) -> None:
     """Correct the side table of decisions for the events that came too late."""
-    corrections = run_repair(_spark(), args.lake, args.models, args.version, args.demo, args.dates)
+    spark, lake = _spark(), _lake(args)
+    corrections = run_repair(spark, lake, args.models, args.version, args.demo, args.dates)
     _deliver(corrections, args.output)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Add what is new in bronze and gold to dated history tables, and report any differences."""
+    _deliver(run_archive(_spark(), _lake(args), args.table, args.archive_format), args.output)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Take the sessions that unsubscribed out of bronze, silver and gold."""
+    sessions = opted_out(read_outcomes(_spark(), args.outcomes))
+    _deliver(run_erasure(stored_layers(_spark(), _lake(args)), sessions, args.retired), args.output)
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Score the history into a table with one partition per date."""
     model = _store(args).load(args.version)
@@ -221,19 +273,25 @@ _COMMANDS = {
     "retrain": (_retrain, "history models new_version --version --per-minute --multiline --output"),
     "refit": (_refit, "lake outcomes models new_version --version --output"),
     "refresh": (_refresh, "lake models new_version --version"),
+    "learn": (_learn, "lake outcomes models --version --output"),
     "calibrate": (_calibrate, "gold outcomes models --version --output"),
     "publish": (_publish, "vectors weights models --version"),
     "export": (_export, "history inbox --lines-per-file --multiline"),
+    "replay": (_replay, "history lake models --version --batches --multiline"),
     "quarantine": (_quarantine, "inbox table models --version"),
     "score": (
         _score,
         "inbox lake models --version --demo --interval --max-files-per-batch --max-ahead",
     ),
-    "follow": (_follow, "lake models side_tables --version --demo --interval --outcomes"),
+    "follow": (
+        _follow, "lake models side_tables --version --demo --interval --outcomes --max-ahead"
+    ),
     "show": (_show, "lake side_table --output"),
     "audit": (_audit, "gold --final-only --output"),
     "compact": (_compact, "gold table"),
     "repair": (_repair, "lake models --version --demo --dates --output"),
+    "archive": (_archive, "lake table --archive-format --output"),
+    "erase": (_erase, "lake outcomes retired --output"),
     "backfill": (_backfill, "history table models --version --dates --multiline"),
     "list": (_list, ""),
     "query": (_query, "name data_dir --output"),
@@ -246,7 +304,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        names = arguments.split()
+        for argument in [*names, "--format"] if {"lake", "gold"} & set(names) else names:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 

@@ -114,7 +114,7 @@ def test_a_late_event_is_captured_and_then_repaired(shop, spark):
     for clock in ("12:00:00", "11:00:00"):
         inbox.add_json(event(clock))
         shop.run("score ~/slow-inbox ~/slow-lake ~/models")
-        shop.run("follow ~/slow-lake ~/models late_events")
+    shop.run("follow ~/slow-lake ~/models late_events")
     assert rows(shop.result("show ~/slow-lake late_events"), *EVENT_FIELDS) == [event("11:00:00")]
     corrections = shop.result("repair ~/slow-lake ~/models")
     assert rows(corrections, "window_start", "change") == [(at("11:00"), "insert")]
@@ -137,6 +137,24 @@ def test_a_renewed_model_is_complete_and_leaves_the_deployed_one_alone(shop, lin
     assert sorted(shop.home.glob("models/v1/**/*")) == deployed_files
 
 
+def test_a_daily_model_can_be_served(shop):
+    fits = shop.result("learn ~/lake ~/outcomes ~/models")
+    assert rows(fits, "examples", "positives") == [(SESSIONS, len(BUYERS))]
+    shop.run("score ~/inbox ~/daily-lake ~/models --version v1-2024-01-01")
+    assert shop.read("daily-lake/gold").count() == DECISIONS
+
+
+def test_a_replayed_lake_can_be_archived_and_a_session_erased(shop, spark):
+    shop.run("replay ~/history.csv ~/orc-lake ~/models --format orc")
+    assert shop.result("archive ~/orc-lake ~/archive --format orc").isEmpty()
+    assert shop.read("archive/gold").count() == DECISIONS
+    request = (1, "s1", "unsubscribed", None, None, at("16:00"))
+    Feed(spark, f"{shop.home}/requests", OUTCOMES).add(request)
+    account = shop.result("erase ~/orc-lake ~/requests ~/retired --format orc")
+    erased = dict(rows(account.selectExpr("layer", "rows_before - rows_after")))
+    assert erased == {"bronze": 6, "silver": 6, "gold": 1}
+
+
 def test_a_calibration_is_saved_with_its_version(shop):
     calibration = shop.result("calibrate ~/lake/gold ~/outcomes ~/models")
     assert sum(count for (count,) in rows(calibration, "positives")) == len(BUYERS)
@@ -163,6 +181,7 @@ def test_a_model_exported_by_mllib_can_be_published(shop, spark):
     [
         ("train ~/absent ~/models", "no history CSV"),
         ("export ~/absent ~/inbox", "no history CSV"),
+        ("replay ~/absent ~/other-lake ~/models", "no history CSV"),
         ("score ~/inbox ~/lake ~/models --version absent", "has no weights"),
         ("audit ~/absent", "no gold table"),
         ("follow ~/absent ~/models heavy_sessions", "no bronze table"),
