@@ -30,7 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id in each group of exact copies, near copies or repeated rows."""
+    """Keep the row with the least id in each group of copies, near copies or repeated rows."""
     return drop_near_duplicates(pick(docs, *COLUMNS))
 
 
