@@ -3,9 +3,11 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import combinations, groupby
 
+import numpy as np
 from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
 from tests.compare import physical_plan
 from tests.llm.made_up import CLASHING_NAMES
@@ -61,3 +63,30 @@ def least_linked_ids(rows: list[tuple[int | None, int]], radius: int) -> dict[in
         value: min((i for i, other in rows if other in members and i is not None), default=None)
         for value, members in classes.items()
     }
+
+
+def tokens_in(text):
+    return [*(word + " " for word in words_in(lower_ascii(text))), "\n"]
+
+
+def plain_simhash(text, size):
+    words = words_in(lower_ascii(text))
+    shingles = [words[n : n + size] for n in range(max(len(words) - size + 1, bool(words)))]
+    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
+    return sum(1 << bit for bit in bits) - (2**64 if 63 in bits else 0)
+
+
+def without_repeats(docs, window):
+    """Each id with its size, removed spans and remaining bytes, from a count of all windows."""
+    texts = [(text or "").encode() for _, text in docs]
+    seen = Counter(data[n : n + window] for data in texts for n in range(len(data) - window + 1))
+    for (doc_id, _), data in zip(docs, texts):
+        gone = np.zeros(len(data), bool)
+        for start in range(len(data) - window + 1):
+            gone[start : start + window] |= seen[data[start : start + window]] > 1
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        ]
+        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept

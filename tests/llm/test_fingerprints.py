@@ -36,14 +36,18 @@ def test_rare_words_weigh_more(weights):
 
 def test_fingerprints_equal_voting_bit_by_bit(spark, weights):
     found = fingerprint_documents(made_up.table(spark, DOCS), weights, carry=["key"])
-    assert_same_rows(rows(found), [(i, "key", plain_fingerprint(text, weights)) for i, text in DOCS])
+    assert_same_rows(
+        rows(found), [(i, "key", plain_fingerprint(text, weights)) for i, text in DOCS]
+    )
     assert not runs_python(found)
 
 
 def test_the_more_words_texts_share_the_more_bits(spark, weights):
     own, other = (made_up.prose(seed, 600).split() for seed in (70, 71))
     blends = made_up.numbered(" ".join(own[:kept] + other[kept:]) for kept in (600, 595, 400, 0))
-    values = [v for _, v in sorted(rows(fingerprint_documents(made_up.table(spark, blends), weights)))]
+    values = [
+        v for _, v in sorted(rows(fingerprint_documents(made_up.table(spark, blends), weights)))
+    ]
     _, near, blend, far = (((value ^ values[0]) % 2**64).bit_count() for value in values)
     assert near <= 5 < blend < far
 

@@ -12,7 +12,7 @@ from sessionscore.llm.context_tree import log_probabilities
 from sessionscore.llm.language_model import score_documents, train_language_model
 from tests.compare import assert_same_rows, rows
 from tests.llm import made_up
-from tests.llm.helpers import lower_ascii, words_in
+from tests.llm.helpers import tokens_in
 
 # Logarithms of 1/2 * 3/2 * ... and of 1 * 2 * ..., precise enough to subtract large ones.
 LOG_HALVES, LOG_WHOLES = (
@@ -21,10 +21,6 @@ LOG_HALVES, LOG_WHOLES = (
 )
 
 
-def tokens_in(text):
-    return [*(word + " " for word in words_in(lower_ascii(text))), "\n"]
-
-
 def decisions(text, depth):
     """For each bit of a text: the bytes before, the byte's bits before, and the bit."""
     data = b"\n" * depth + "".join(tokens_in(text)).encode()

@@ -3,30 +3,23 @@
 from collections import Counter
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from sessionscore.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows, rows
 from tests.llm import made_up
-from tests.llm.helpers import ids_and_texts, least_linked_ids, lower_ascii, words_in
+from tests.llm.helpers import ids_and_texts, least_linked_ids, plain_simhash
 
 ORIGINAL = made_up.prose(9, 900)
 NEAR_COPIES = made_up.numbered(ORIGINAL + " " + made_up.prose(0, extra) for extra in range(40))
 
 
-def plain_simhash(text, size):
-    words = words_in(lower_ascii(text))
-    shingles = [words[n : n + size] for n in range(max(len(words) - size + 1, bool(words)))]
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
-    return sum(1 << bit for bit in bits) - (2**64 if 63 in bits else 0)
-
-
 @pytest.mark.parametrize(("size", "radius", "huge"), [(3, 2, False), (5, 1, True)])
 def test_groups_equal_those_of_comparing_each_with_each(spark, request, size, radius, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
-    docs = made_up.odd_rows() + NEAR_COPIES + made_up.numbered(["One  and\nthe same", "one AND the same"] * 90, 100)
+    docs = made_up.odd_rows() + NEAR_COPIES + made_up.numbered(
+        ["One  and\nthe same", "one AND the same"] * 90, 100
+    )
     hashed = [(doc_id, plain_simhash(text, size)) for doc_id, text in docs]
     least = least_linked_ids(hashed, radius)
     found = near_duplicate_groups(made_up.table(spark, docs), size, radius, bucket_rows=4)
@@ -37,13 +30,23 @@ def test_groups_equal_those_of_comparing_each_with_each(spark, request, size, ra
 def test_one_row_of_each_group_stays(spark):
     other, nameless, alone = (made_up.prose(seed, 80) for seed in (1, 2, 3))
     stay = [(5, ORIGINAL), (5, other), (None, nameless), (None, alone), (1, None)]
-    go = [(6, ORIGINAL + " ka"), (None, ORIGINAL), (5, other), (8, other), (8, other), (None, nameless), (2, " ")]
+    go = [
+        (6, ORIGINAL + " ka"),
+        (None, ORIGINAL),
+        (5, other),
+        (8, other),
+        (8, other),
+        (None, nameless),
+        (2, " "),
+    ]
     assert ids_and_texts(drop_near_duplicates(made_up.table(spark, go + stay))) == Counter(stay)
 
 
 def test_a_tie_between_equal_ids_is_broken_the_same_way_in_any_order(spark):
     docs = [(1, "same words here"), (1, "Same Words here"), (1, "same  words here")]
-    first, second = (ids_and_texts(drop_near_duplicates(made_up.table(spark, d))) for d in (docs, docs[::-1]))
+    first, second = (
+        ids_and_texts(drop_near_duplicates(made_up.table(spark, d))) for d in (docs, docs[::-1])
+    )
     assert first == second and first.total() == 1
 
 

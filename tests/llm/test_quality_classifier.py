@@ -49,7 +49,9 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     machine = Machine(0.3, chance.normal(size=(9, 4)))
     features, values = np.array([0, 2, 3, 7, 8]), chance.normal(size=5)
     weights, vectors = machine.parameters[features, 0], machine.parameters[features, 1:]
-    pairs = sum(vectors[i] @ vectors[j] * values[i] * values[j] for i, j in combinations(range(5), 2))
+    pairs = sum(
+        vectors[i] @ vectors[j] * values[i] * values[j] for i, j in combinations(range(5), 2)
+    )
     logits = np.array([0.3, 0.3 + weights @ values + pairs])
     found = machine.predict(SparseRows(features, values, np.array([0, 0, 5])))
     assert found == pytest.approx(1 / (1 + np.exp(-logits)))

@@ -46,7 +46,14 @@ def test_sliding_counts_equal_the_entropy_of_each_window(candidate, window, min_
         ("AKIAQQQQQQQQQQQQQQ AKIAQQQQQQQQQQQQQ", [("access", "AKIA" + "Q" * 14)]),
         ("fffffffffffffff FFFFFFFFFFFFFFFF", []),
         (f"see {RANDOM_KEY}.", [("entropy_mixed", RANDOM_KEY)]),
-        ("9F3A7C1E5B08D264FA93", [("entropy_hex", "9F3A7C1E5B08D264FA93"), ("entropy_upper", "9F3A7C1E5B08D264FA93"), ("entropy_mixed", "9F3A7C1E5B08D264FA93")]),
+        (
+            "9F3A7C1E5B08D264FA93",
+            [
+                ("entropy_hex", "9F3A7C1E5B08D264FA93"),
+                ("entropy_upper", "9F3A7C1E5B08D264FA93"),
+                ("entropy_mixed", "9F3A7C1E5B08D264FA93"),
+            ],
+        ),
     ],
 )
 def test_what_counts_as_a_secret(text, expected):

@@ -15,7 +15,9 @@ from sessionscore.llm.sentence_pieces import PieceModel, decode_documents, encod
 from tests.compare import assert_same_rows, rows
 from tests.llm import made_up
 
-PARTS = [*" \n\t▁aeltns.=1é漢🙂𓀀\x00", "  ", " " * 17, "the", "inter", "ation", "<s>", "<0x41>", "==="]
+PARTS = [
+    *" \n\t▁aeltns.=1é漢🙂𓀀\x00", "  ", " " * 17, "the", "inter", "ation", "<s>", "<0x41>", "==="
+]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), max_size=6)
 
 
@@ -70,9 +72,12 @@ def test_documents_make_the_round_trip(spark, model_file):
 
 def test_ids_that_no_text_gives_still_decode(spark, model_file):
     the, lone_byte = 272, 3 + 0xC3
-    cases = [(None, ""), ([1, the, 2], "the"), ([the, 99_999, None], "the ⁇  ⁇ "), ([lone_byte], "�")]
+    cases = [
+        (None, ""), ([1, the, 2], "the"), ([the, 99_999, None], "the ⁇  ⁇ "), ([lone_byte], "�")
+    ]
     encoded = spark.createDataFrame(
-        [(n, ids, "stale") for n, (ids, _) in enumerate(cases)], "doc_id long, ids array<int>, text string"
+        [(n, ids, "stale") for n, (ids, _) in enumerate(cases)],
+        "doc_id long, ids array<int>, text string",
     )
     decoded = rows(decode_documents(encoded, model_file), "doc_id", "text")
     assert sorted(decoded) == made_up.numbered(text for _, text in cases)

@@ -3,7 +3,7 @@
 import random
 import tracemalloc
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -16,7 +16,7 @@ from sessionscore.llm.induced_sort import sort_suffixes
 from sessionscore.llm.substring_dedup import find_repeats, remove_repeats
 from tests.compare import assert_same_rows, rows
 from tests.llm import made_up
-from tests.llm.helpers import ids_and_texts
+from tests.llm.helpers import ids_and_texts, without_repeats
 
 PERIODIC = st.lists(
     st.tuples(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=5), st.integers(1, 12)), max_size=8
@@ -26,13 +26,19 @@ PERIODIC = st.lists(
 def assert_sorts(data, depth, space):
     blocks = list(sort_suffixes(np.frombuffer(data, np.uint8), 256, depth, space))
     order = sorted(range(len(data)), key=lambda start: data[start:], reverse=True)
-    shared = [len(commonprefix([data[a : a + depth], data[b : b + depth]])) for a, b in pairwise(order)]
+    shared = [
+        len(commonprefix([data[a : a + depth], data[b : b + depth]])) for a, b in pairwise(order)
+    ]
     assert [place for block, _ in blocks for place in block] == order
     assert [length for _, block in blocks for length in block] == [0, *shared][: len(data)]
 
 
 @settings(max_examples=150, deadline=None)
-@given(PERIODIC | st.binary(max_size=80), st.sampled_from([1, 4, 200]), st.sampled_from([1, 5, 32, 1000]))
+@given(
+    PERIODIC | st.binary(max_size=80),
+    st.sampled_from([1, 4, 200]),
+    st.sampled_from([1, 5, 32, 1000]),
+)
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(data, depth, block):
     assert_sorts(data, depth, Workspace(block=block))
 
@@ -69,18 +75,6 @@ def test_the_queue_is_stable_and_keeps_its_limit(runs, limit):
     assert popped == sorted(pushed)
 
 
-def expected_rows(docs, window):
-    texts = [(text or "").encode() for _, text in docs]
-    seen = Counter(data[n : n + window] for data in texts for n in range(len(data) - window + 1))
-    for (doc_id, _), data in zip(docs, texts):
-        gone = np.zeros(len(data), bool)
-        for start in range(len(data) - window + 1):
-            gone[start : start + window] |= seen[data[start : start + window]] > 1
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
-
-
 def planted() -> made_up.Docs:
     passage = "".join(random.Random(0).choices("abcdefgh ", k=700))
     texts = [made_up.prose(n, 30) + passage + made_up.prose(-n, 30 + n) for n in range(100, 160)]
@@ -98,7 +92,7 @@ def test_removed_bytes_equal_counting_all_windows(spark, request, window, shard_
         request.getfixturevalue("as_if_huge")
     docs = made_up.odd_rows() + planted()
     found = find_repeats(made_up.table(spark, docs), window, shard_bytes)
-    assert_same_rows(rows(found), list(expected_rows(docs, window)))
+    assert_same_rows(rows(found), list(without_repeats(docs, window)))
 
 
 def test_removal_keeps_texts_valid_and_other_columns_intact(spark):
