@@ -11,15 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionscore.llm.rows import (
-    WORD,
-    computed_once,
-    lookup_table,
-    slot_of,
-    texts_of,
-    words_of,
-    wrapped,
-)
+from sessionscore.llm.rows import computed_once, lookup_table, slot_of, texts_of, words_of, wrapped
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -32,7 +24,7 @@ SLOT_BITS = 16
 SMOOTHING = 8.0
 
 # N-grams are made of runs of ASCII punctuation, and runs of anything else but white space.
-_TOKEN = r"[^\x09-\x0D -/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 # Ratios are whole multiples of this, so that a document's sum is exact.
 _UNIT = 1e-4
@@ -57,22 +49,20 @@ def _with_ngrams(rows: DataFrame) -> DataFrame:
 
 
 def fit_ngram_ratios(
-    corpus: DataFrame, trusted: DataFrame, bits: int = SLOT_BITS, smoothing: float = SMOOTHING
+    corpus: DataFrame, trusted: str, bits: int = SLOT_BITS, smoothing: float = SMOOTHING
 ) -> NgramRatios:
-    """Count every n-gram of both tables by hash slot, and compare the shares.
+    """Count all n-grams by hash slot, and those in the rows where the column ``trusted`` is true.
 
     A slot's trusted count is set against the count that its share of the corpus would predict,
     with ``smoothing`` added to both. Slots with little evidence thus stay near zero at any corpus
     size, and without trusted text all are zero. Only the ``2 ** bits`` totals leave the executors.
     """
-    both = texts_of(corpus).withColumn("trusted", F.lit(False))
-    both = both.unionByName(texts_of(trusted).withColumn("trusted", F.lit(True)))
     counts = (
-        _with_ngrams(both)
+        _with_ngrams(texts_of(corpus, trusted).toDF("doc_id", "text", "trusted"))
         .select("trusted", F.explode_outer("ngrams").alias("ngram"))
         .where(F.isnotnull("ngram"))
         .groupBy(slot_of("ngram", bits).alias("slot"))
-        .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("corpus"))
+        .agg(F.count_if("trusted").alias("trusted"), F.count("*").alias("corpus"))
         .collect()
     )
     scale = sum(row.trusted for row in counts) / max(sum(row.corpus for row in counts), 1)
@@ -84,7 +74,7 @@ def fit_ngram_ratios(
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
@@ -94,21 +84,27 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     Hashes clear most texts. In the others the windows themselves are sorted, so that equal ones
     become neighbours: the count is exact, and takes O(n log n) for a text of any length.
     """
-    words, hashes, windows, starts = map(F.col, ("words", "hashes", "windows", "starts"))
+    words, windows, starts = map(F.col, ("words", "windows", "starts"))
     count = F.size(words) - (REPEAT_WINDOW - 1)
-    places = F.sequence(F.lit(1), count)
 
-    def repeated(window: Column, rank: Column) -> Column:
-        return window["words"].isin(*(F.get(windows, rank + step)["words"] for step in (-1, 1)))
+    def doubled(hashes: Column, width: Column) -> Column:
+        later = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(
+            hashes, later, lambda a, b: F.call_function("shiftleft", a, width).bitwiseXOR(b)
+        )
 
     def spelt_out(place: Column) -> Column:
         window = F.array_join(F.slice(words, place, REPEAT_WINDOW), " ")
         return F.struct(window.alias("words"), place.alias("place"))
 
-    sketches = F.transform(places, lambda place: F.xxhash64(F.slice(hashes, place, REPEAT_WINDOW)))
-    suspect = F.when(count > 1, F.size(F.array_distinct(sketches)) < count)
-    rows = computed_once(rows, hashes=F.transform(words, lambda word: F.xxhash64(word)))
-    rows = computed_once(rows, windows=F.when(suspect, F.sort_array(F.transform(places, spelt_out))))
+    def repeated(window: Column, rank: Column) -> Column:
+        return window["words"].isin(*(F.get(windows, rank + step)["words"] for step in (-1, 1)))
+
+    # The hashes of one word become those of two, four and eight.
+    sketches = F.aggregate(F.lit([1, 2, 4]), F.transform(words, lambda w: F.xxhash64(w)), doubled)
+    suspect = F.when(count > 1, F.size(F.array_distinct(F.slice(sketches, 1, count))) < count)
+    in_order = F.sort_array(F.transform(F.sequence(F.lit(1), count), spelt_out))
+    rows = computed_once(rows, windows=F.when(suspect, in_order))
     rows = computed_once(rows, starts=F.sort_array(F.filter(windows, repeated)["place"]))
     # A window adds the words up to the next one's start; the last adds all of its own.
     added = F.transform(
@@ -122,9 +118,12 @@ def _judged(rows: DataFrame, model: NgramRatios, min_log_ratio: float) -> DataFr
     text, table = F.col("text"), lookup_table(model.log_ratios)
     rows = _with_ngrams(_with_repeat_words(computed_once(rows, words=words_of(text))))
     total = F.aggregate(
-        "ngrams", F.lit(0).cast("long"), lambda total, ngram: total + table[slot_of(ngram, model.bits)]
+        "ngrams",
+        F.lit(0).cast("long"),
+        lambda so_far, ngram: so_far + table[slot_of(ngram, model.bits)],
     )
-    rows = computed_once(rows, log_ratio=total * _UNIT / F.greatest(2 * F.size("unigrams") - 1, F.lit(1)))
+    n_ngrams = F.greatest(2 * F.size("unigrams") - 1, F.lit(1))
+    rows = computed_once(rows, log_ratio=total * _UNIT / n_ngrams)
     n_words = F.size("words").cast("long")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     return rows.withColumns(

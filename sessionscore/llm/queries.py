@@ -39,8 +39,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_to_good_labels(docs: DataFrame, labels: DataFrame) -> NgramRatios:
     """The n-gram ratios of a corpus, trusting its documents that are labelled as good."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return fit_ngram_ratios(docs, lookup_join(texts_of(docs), good, ["doc_id"], "left_semi"))
+    marks = labels.groupBy("doc_id").agg(F.bool_and(F.col("quality") == 1).alias("good"))
+    return fit_ngram_ratios(lookup_join(texts_of(docs), marks, ["doc_id"], "left"), "good")
 
 
 def pack_with_checksums(docs: DataFrame) -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from sessionscore.functions.columns import ColumnOrName, as_column
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 KEY_BYTES = 16
 
 
@@ -48,7 +45,8 @@ def unwrapped_with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def words_of(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of anything but ASCII white space."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def digest(value: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sessionscore.llm.quality_rules import drop_low_quality, fit_ngram_ratios, judge_quality
@@ -16,7 +17,10 @@ from tests.llm.helpers import ids_and_texts, runs_python, words_in
 
 CLEAN = made_up.numbered(made_up.prose(seed, 200) for seed in range(100, 220))
 JUNK = made_up.numbered(
-    (made_up.prose(seed, 200).replace(" ", noise) for seed, noise in enumerate(["### ", " | "] * 5)),
+    (
+        made_up.prose(seed, 200).replace(" ", noise)
+        for seed, noise in enumerate(["### ", " | "] * 5)
+    ),
     first=500,
 )
 REPETITIVE = made_up.numbered(
@@ -58,14 +62,20 @@ def slots(text, bits):
     return [hashed >> (64 - bits) for hashed in unigrams + bigrams]
 
 
+def trusting(spark, trusted, others):
+    """A corpus in which ``good`` is true for some documents and null for the others."""
+    marked = made_up.table(spark, trusted).withColumn("good", F.lit(True))
+    return marked.union(made_up.table(spark, others).withColumn("good", F.lit(None)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_ngram_ratios(made_up.table(spark, CLEAN + JUNK), made_up.table(spark, CLEAN[:40]))
+    return fit_ngram_ratios(trusting(spark, CLEAN[:40], CLEAN[40:] + JUNK), "good")
 
 
 @pytest.fixture(scope="module")
 def neutral(spark):
-    return fit_ngram_ratios(made_up.table(spark, made_up.odd_rows()), made_up.table(spark, []), bits=4)
+    return fit_ngram_ratios(trusting(spark, [], made_up.odd_rows()), "good", bits=4)
 
 
 def test_measures_equal_counting_by_hand(spark, neutral):
@@ -80,9 +90,13 @@ def test_the_ratio_is_the_mean_over_hashed_ngrams(spark, model):
     corpus = Counter(slot for _, text in CLEAN + JUNK for slot in slots(text, model.bits))
     trusted = Counter(slot for _, text in CLEAN[:40] for slot in slots(text, model.bits))
     scale = trusted.total() / corpus.total()
-    found = dict(rows(judge_quality(made_up.table(spark, CLEAN + JUNK), model), "doc_id", "log_ratio"))
+    found = dict(
+        rows(judge_quality(made_up.table(spark, CLEAN + JUNK), model), "doc_id", "log_ratio")
+    )
     for doc_id, text in CLEAN + JUNK:
-        ratios = [(trusted[slot] + 8) / (corpus[slot] * scale + 8) for slot in slots(text, model.bits)]
+        ratios = [
+            (trusted[slot] + 8) / (corpus[slot] * scale + 8) for slot in slots(text, model.bits)
+        ]
         assert found[doc_id] == pytest.approx(sum(map(math.log, ratios)) / len(ratios), abs=1e-4)
 
 
@@ -99,5 +113,5 @@ def test_a_ratio_at_the_threshold_passes(spark, neutral):
 
 
 def test_empty_tables_give_no_verdicts(spark):
-    empty = made_up.table(spark, [])
-    assert not rows(judge_quality(empty, fit_ngram_ratios(empty, empty, bits=4)))
+    empty = trusting(spark, [], [])
+    assert not rows(judge_quality(empty, fit_ngram_ratios(empty, "good", bits=4)))
