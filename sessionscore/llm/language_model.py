@@ -10,9 +10,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from sessionscore.llm import context_tree
 from sessionscore.llm.buffers import eight_bytes, offsets_of, reduce_between, split
 from sessionscore.llm.rows import texts_of
 from sessionscore.llm.storage import stored, working_tables
-from sessionscore.llm.tasks import Batches, by_shard, groups, map_batches, portions
+from sessionscore.llm.tasks import PORTION_BYTES, Batches, by_shard, groups, map_batches, portions
 from sessionscore.operators.skew import lookup_join
 
 DEPTH = context_tree.MAX_DEPTH
@@ -31,8 +33,8 @@ BLOCK_BYTES = 32 * 2**20
 
 _SPACE, _END = b" \n"
 
-# A lookup table is hashed anew for each portion of a block, so these are larger than usual.
-_LOOKUP_BYTES = 4 * 2**20
+# Counts are merged whenever so many portions of a block have been read.
+_MERGE_EVERY = 8
 
 # The parts of a block, in the order in which its task receives them.
 _TOKENS, _GRAMS, _TEXTS = range(3)
@@ -60,7 +62,8 @@ class _Reading(NamedTuple):
 
 
 def _read(texts: pa.Array, depth: int) -> _Reading:
-    lines = [b" ".join([*text.lower().split(), b"\n"]) for text in texts.cast(pa.binary()).to_pylist()]
+    raw = texts.cast(pa.binary()).to_pylist()
+    lines = [b" ".join([*text.lower().split(), b"\n"]) for text in raw]
     offsets = offsets_of(list(map(len, lines)))
     padded = np.frombuffer(b"".join([b"\n" * depth, *lines]), np.uint8)
     data = padded[depth:]
@@ -77,18 +80,35 @@ def _read(texts: pa.Array, depth: int) -> _Reading:
     return _Reading(split(data, bounds), np.searchsorted(bounds, offsets), grams, offsets)
 
 
-def _count(batches: Batches, depth: int) -> Iterator[dict]:
-    """The distinct tokens, and then the distinct grams, of a bounded amount of text."""
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(parts).group_by("key", use_threads=False)
+    return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+
+def _count(block: Batches, depth: int) -> Iterator[dict]:
+    """The distinct tokens, and then the distinct grams, in the portions of one block."""
     found = {"token": [], "gram": []}
-    for batch in portions(batches):
+    for batch in block:
+        if len(found["token"]) > _MERGE_EVERY:
+            found = {name: [_summed(parts)] for name, parts in found.items()}
         reading = _read(batch["text"], depth)
-        found["token"].append(pc.value_counts(reading.tokens).flatten())
-        found["gram"].append(np.unique(reading.grams, return_counts=True))
+        tokens = pc.value_counts(reading.tokens).flatten()
+        grams = list(np.unique(reading.grams, return_counts=True))
+        for parts, counted in zip(found.values(), (tokens, grams)):
+            parts.append(pa.table(counted, ["key", "count"]))
     for name, parts in found.items():
-        table = pa.concat_tables(pa.table(list(part), [name, "count"]) for part in parts)
-        parts.clear()
-        sums = table.group_by(name, use_threads=False).aggregate([("count", "sum")])
-        yield dict.fromkeys(found, pa.nulls(len(sums))) | {name: sums[name], "count": sums["count_sum"]}
+        keys, counts = _summed(parts).columns
+        yield dict.fromkeys(found, pa.nulls(len(keys))) | {name: keys, "count": counts}
+
+
+def _count_blocks(batches: Batches, depth: int) -> Iterator[dict]:
+    stream = portions(batches)
+    for first in stream:
+        yield from _count(chain([first], islice(stream, BLOCK_BYTES // PORTION_BYTES - 1)), depth)
+
+
+def _tokens_and_grams(rows: DataFrame, column: str) -> list[DataFrame]:
+    return [rows.where(F.isnotnull(name)).select(name, column) for name in ("token", "gram")]
 
 
 def train_language_model(docs: DataFrame, depth: int = DEPTH) -> LanguageModel:
@@ -99,59 +119,63 @@ def train_language_model(docs: DataFrame, depth: int = DEPTH) -> LanguageModel:
     """
     if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
         raise ValueError(f"depth must be {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
-
-    def count_blocks(batches: Batches) -> Iterator[dict]:
-        for block in portions(batches, limit=BLOCK_BYTES):
-            yield from _count([block], depth)
-
-    partials = map_batches(texts_of(docs).select("text"), count_blocks, "token binary, gram long, count long")
+    texts, schema = texts_of(docs).select("text"), "token binary, gram long, count long"
+    partials = map_batches(texts, partial(_count_blocks, depth=depth), schema)
     counts = stored(partials.groupBy("token", "gram").agg(F.sum("count").alias("count")), "counts")
-    tokens, grams = (counts.where(F.isnotnull(name)).select(name, "count") for name in ("token", "gram"))
+    tokens, grams = _tokens_and_grams(counts, "count")
     n_tokens, n_distinct = tokens.agg(total("count"), F.count("*")).first()
-    return LanguageModel(tokens, n_tokens, n_distinct, grams, context_tree.weigh_top(grams, depth), depth)
+    top = context_tree.weigh_top(grams, depth)
+    return LanguageModel(tokens, n_tokens, n_distinct, grams, top, depth)
 
 
-def _lookups(texts: DataFrame, blocks: int, model: LanguageModel) -> DataFrame:
-    """For each block, the count of its known tokens and the log probability of its grams."""
-    depth = model.depth
+def _request(batches: Batches, depth: int) -> Iterator[dict]:
+    for shard, block in groups(batches, "shard"):
+        for found in _count(portions(block), depth):
+            yield found | {"shard": pa.repeat(shard, len(found["count"]))}
 
-    def request(batches: Batches) -> Iterator[dict]:
-        for shard, block in groups(batches, "shard"):
-            for found in _count(block, depth):
-                yield found | {"shard": pa.repeat(shard, len(found["count"]))}
 
+def _lookups(texts: DataFrame, blocks: int, model: LanguageModel) -> DataFrame:
+    """For each block, the count of its known tokens and the log probability of its grams."""
+    request, schema = partial(_request, depth=model.depth), "shard long, token binary, gram long"
     with working_tables(texts.sparkSession, "lookups") as result:
-        asked = map_batches(by_shard(texts, blocks), request, "shard long, token binary, gram long")
-        asked = stored(asked, "requests")
-        tokens, grams = (asked.where(F.isnotnull(name)).select("shard", name) for name in ("token", "gram"))
-        predicted = context_tree.log_probabilities(grams, model.grams, model.top, depth)
+        asked = stored(map_batches(by_shard(texts, blocks), request, schema), "requests")
+        tokens, grams = _tokens_and_grams(asked, "shard")
         counts = model.tokens.select("token", F.col("count").cast("double").alias("value"))
         tokens = lookup_join(tokens, counts, ["token"]).withColumn("part", F.lit(_TOKENS))
+        predicted = context_tree.log_probabilities(grams, model.grams, model.top, model.depth)
         grams = lookup_join(grams, stored(predicted, "predictions"), ["gram"])
-        return result(tokens.unionByName(grams.withColumn("part", F.lit(_GRAMS)), allowMissingColumns=True))
+        grams = grams.withColumn("part", F.lit(_GRAMS))
+        return result(tokens.unionByName(grams, allowMissingColumns=True))
+
+
+class _Lookup:
+    """A block's values by key; 0 for a key that it lacks."""
 
+    def __init__(self, rows: Batches, key: str):
+        parts = [batch.select([key, "value"]) for batch in rows]
+        keys, values = pa.Table.from_batches(parts).columns if parts else ([], [])
+        self._keys, self._values = pd.Index(np.asarray(keys)), np.append(values, 0.0)
 
-def _look_up(keys: pa.Array, table: pa.Table) -> np.ndarray:
-    """The values of the keys in a table of two columns, or 0."""
-    rows = pc.index_in(keys, table.column(0).cast(keys.type))
-    return table.column(1).take(rows).fill_null(0).to_numpy()
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._keys.get_indexer(keys)]
 
 
 def _score_blocks(batches: Batches, depth: int) -> Iterator[dict]:
     for _, block in groups(batches, "shard"):
-        tables = {_TOKENS: pa.table([pa.array([], pa.binary()), np.empty(0)], ["token", "value"])}
+        tokens = grams = _Lookup([], "token")
         for part, rows in groups(block, "part"):
-            if part != _TEXTS:
-                names = ["token" if part == _TOKENS else "gram", "value"]
-                tables[part] = pa.Table.from_batches(row.select(names) for row in rows).combine_chunks()
-                continue
-            for batch in portions(rows, limit=_LOOKUP_BYTES):
-                yield _score_texts(batch, tables[_TOKENS], tables[_GRAMS], depth)
+            if part == _TOKENS:
+                tokens = _Lookup(rows, "token")
+            elif part == _GRAMS:
+                grams = _Lookup(rows, "gram")
+            else:
+                yield from (_score_texts(batch, tokens, grams, depth) for batch in portions(rows))
 
 
-def _score_texts(batch: pa.RecordBatch, tokens: pa.Table, grams: pa.Table, depth: int) -> dict:
+def _score_texts(batch: pa.RecordBatch, tokens: _Lookup, grams: _Lookup, depth: int) -> dict:
     reading = _read(batch["text"], depth)
-    counts = _look_up(reading.tokens, tokens)
+    distinct = reading.tokens.dictionary_encode()
+    counts = tokens[np.asarray(distinct.dictionary)][distinct.indices.to_numpy()]
     per_token = partial(reduce_between, np.add, offsets=reading.token_offsets)
     return {
         "doc_id": batch["doc_id"],
@@ -159,11 +183,13 @@ def _score_texts(batch: pa.RecordBatch, tokens: pa.Table, grams: pa.Table, depth
         "n_known": per_token((counts > 0).astype(np.int64)),
         "log_counts": per_token(np.log10(counts + 1)),
         "n_bytes": np.diff(reading.gram_offsets),
-        "score": reduce_between(np.add, _look_up(pa.array(reading.grams), grams), reading.gram_offsets),
+        "score": reduce_between(np.add, grams[reading.grams], reading.gram_offsets),
     }
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The log10 probabilities of every row's text, with the model's counts held fixed.
 
     ``score`` is that of the context tree, and ``bits_per_byte`` the code length that follows from
