@@ -15,7 +15,7 @@ from sessionscore.llm.quality_classifier import score_quality, train_quality_mod
 from sessionscore.llm.quality_rules import NgramRatios, fit_ngram_ratios, judge_quality
 from sessionscore.llm.rows import as_hex, in_fold, pick, texts_of
 from sessionscore.llm.secret_scan import FORMATS, find_secrets
-from sessionscore.llm.sentence_pieces import decode_documents, encode_documents
+from sessionscore.llm.sentence_pieces import encode_documents
 from sessionscore.llm.substring_dedup import find_repeats
 from sessionscore.llm.token_counts import count_tokens
 from sessionscore.operators.skew import lookup_join
@@ -132,9 +132,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a digest of the text that they decode to."""
-    model_file = tokenizer_path(SENTENCE_PIECE_FILE)
-    encoded = encode_documents(read_documents(spark, data_dir), model_file)
-    return decode_documents(encoded, model_file).select(
+    docs, model_file = read_documents(spark, data_dir), tokenizer_path(SENTENCE_PIECE_FILE)
+    return encode_documents(docs, model_file, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

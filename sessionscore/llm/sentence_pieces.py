@@ -42,6 +42,10 @@ _REMEMBERED_STEPS = 2**18
 # In a unigram model, an unknown character scores this much less than the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
+_COLUMNS = ["doc_id", "ids"]
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 _Type = ModelProto.SentencePiece
 
 
@@ -80,8 +84,9 @@ class PieceModel:
         self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
 
     def _unknown(self, character: str) -> Piece:
-        ids = [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
-        return Piece(character, 1, self._unknown_score, tuple(ids if self._has_bytes else ids[:1]))
+        spelt = [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]
+        ids = spelt if self._has_bytes else [self._library.unk_id()]
+        return Piece(character, 1, self._unknown_score, tuple(ids))
 
     def _find_endings(self, text: str) -> tuple[str, list[Piece]]:
         """The longest end of a text that may grow into a piece, and the pieces that end it."""
@@ -196,20 +201,34 @@ def _share(spark: SparkSession, model_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(content)
 
 
-def encode_documents(docs: DataFrame, model_file: str, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def _with_texts(encoded: pa.RecordBatch, model: PieceModel) -> Iterator[dict]:
+    for start, end in cuts(encoded["ids"].value_lengths().to_numpy(), _DECODED_IDS):
+        doc_ids, ids = encoded[start:end].columns
+        yield {"doc_id": doc_ids, "ids": ids, "text": model.decode(ids)}
+
+
+def encode_documents(
+    docs: DataFrame, model_file: str, decoded: bool = False, trie_bytes: int = TRIE_BYTES
+) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of every row, without a shuffle and with no id added.
 
     The model's own rules normalise the text. A null or empty text has no ids. Of equally likely
     unigram paths, the one with the longer last piece wins. Repeated rows and rows with a null id
-    are encoded like any others.
+    are encoded like any others. ``decoded`` adds the ``text`` of `decode_documents` in the same
+    pass, and so in half as many Python processes.
     """
-    model = _share(docs.sparkSession, model_file)
+    shared = _share(docs.sparkSession, model_file)
 
     def encode(batches: Batches) -> Iterator[dict]:
         for batch in portions(batches, limit=trie_bytes):
-            yield {"doc_id": batch["doc_id"], "ids": _load(model.value).encode(batch["text"])}
+            model = _load(shared.value)
+            encoded = pa.record_batch([batch["doc_id"], model.encode(batch["text"])], _COLUMNS)
+            if decoded:
+                yield from _with_texts(encoded, model)
+            else:
+                yield dict(zip(_COLUMNS, encoded.columns))
 
-    return map_batches(texts_of(docs), encode, "doc_id long, ids array<int>")
+    return map_batches(texts_of(docs), encode, _DECODED if decoded else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -219,13 +238,11 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ``ids`` count as none. Control ids spell nothing, ids outside the vocabulary spell the
     sign for the unknown, and bytes that are no UTF-8 become U+FFFD.
     """
-    model = _share(encoded.sparkSession, model_file)
+    shared = _share(encoded.sparkSession, model_file)
 
     def decode(batches: Batches) -> Iterator[dict]:
         for batch in batches:
-            for start, end in cuts(batch["ids"].value_lengths().to_numpy(), _DECODED_IDS):
-                doc_ids, ids = batch[start:end].columns
-                yield {"doc_id": doc_ids, "ids": ids, "text": _load(model.value).decode(ids)}
+            yield from _with_texts(batch, _load(shared.value))
 
-    rows = pick(encoded, "doc_id", "ids").withColumn("ids", F.coalesce("ids", F.array()))
-    return map_batches(rows, decode, "doc_id long, ids array<int>, text string")
+    rows = pick(encoded, *_COLUMNS).withColumn("ids", F.coalesce("ids", F.array()))
+    return map_batches(rows, decode, _DECODED)
