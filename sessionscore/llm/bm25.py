@@ -12,6 +12,9 @@ K1, B = 1.2, 0.75
 # Document frequencies are counted in this many hash slots.
 SLOT_BITS = 18
 
+# A term is common in a shard if more than this share of the documents hold it.
+_COMMON_SHARE = 1 / 16
+
 
 def slots_of(terms: np.ndarray) -> np.ndarray:
     return terms >> (TERM_BITS - SLOT_BITS)
@@ -32,35 +35,45 @@ class Statistics(NamedTuple):
 
 
 class ShardIndex:
-    """For each term that several of a shard's documents hold, those documents and its impact."""
+    """For each term that several of a shard's documents hold, those documents and its impact.
+
+    A rare term has a list of postings. A common one has a row with a place for every document,
+    which is far quicker to add up.
+    """
 
     def __init__(self, terms: Terms, statistics: Statistics):
         self.size = len(terms.offsets) - 1
-        order = np.argsort(terms.terms)
-        holders = np.diff(np.flatnonzero(np.diff(terms.terms[order], prepend=-1, append=-1)))
-        order, holders = order[np.repeat(holders > 1, holders)], holders[holders > 1]
-
         lengths = reduce_between(np.add, terms.counts, terms.offsets)
         damping = K1 * (1 - B + B * lengths / statistics.mean_words)
-        counts, self._documents = terms.counts[order], terms.owners[order]
-        idf = statistics.idf[slots_of(terms.terms[order])]
-        self._impacts = idf * counts * (K1 + 1) / (counts + damping[self._documents])
-        self._list_offsets = offsets_of(holders)
-
-        # The same entries by document, from which queries are made.
-        self._offsets = terms.offsets
-        self._own_impacts = np.zeros(len(terms.terms))
-        self._own_impacts[order] = self._impacts
-        self._own_lists = np.zeros(len(terms.terms), np.int64)
-        self._own_lists[order] = np.repeat(np.arange(len(holders)), holders)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the query of a seed's terms with the greatest impact."""
-        own = slice(self._offsets[seed], self._offsets[seed + 1])
-        impacts = self._own_impacts[own]
-        best = np.argsort(-impacts, kind="stable")[:query_terms]
-        lists = self._own_lists[own][best[impacts[best] > 0]]
-        starts, ends = self._list_offsets[lists], self._list_offsets[lists + 1]
-        lengths = ends - starts
+        saturated = terms.counts * (K1 + 1) / (terms.counts + damping[terms.owners])
+        impacts = statistics.idf[slots_of(terms.terms)] * saturated
+
+        order = np.argsort(terms.terms)
+        holders = np.diff(np.flatnonzero(np.diff(terms.terms[order], prepend=-1, append=-1)))
+        is_common = holders > max(self.size * _COMMON_SHARE, 1)
+        is_rare = ~is_common & (holders > 1)
+
+        def entries(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The chosen terms' entries by term, and for all entries the term's number or -1."""
+            own, numbers = order[np.repeat(chosen, holders)], np.full(len(order), -1)
+            numbers[own] = np.repeat(np.arange(chosen.sum()), holders[chosen])
+            return own, numbers
+
+        rare, self._list_of_entry = entries(is_rare)
+        self._documents, self._impacts = terms.owners[rare], impacts[rare]
+        self._list_offsets = offsets_of(holders[is_rare])
+        common, self._row_of_entry = entries(is_common)
+        self._rows = np.zeros((is_common.sum(), self.size), np.float32)
+        self._rows[self._row_of_entry[common], terms.owners[common]] = impacts[common]
+        self._entry_offsets = terms.offsets
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every other document's BM25 score for the query of all the seed's terms."""
+        own = slice(self._entry_offsets[seed], self._entry_offsets[seed + 1])
+        rows, lists = self._row_of_entry[own], self._list_of_entry[own]
+        rows, lists = rows[rows >= 0], lists[lists >= 0]
+        ends = self._list_offsets[lists + 1]
+        lengths = ends - self._list_offsets[lists]
         postings = np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        return np.bincount(self._documents[postings], self._impacts[postings], self.size)
+        from_lists = np.bincount(self._documents[postings], self._impacts[postings], self.size)
+        return from_lists + self._rows.take(rows, axis=0).sum(axis=0)

@@ -33,7 +33,6 @@ from sessionscore.llm.rows import texts_of
 from sessionscore.llm.tasks import Batches, by_shard, groups, map_batches, portions
 
 WINDOW = 2048
-QUERY_TERMS = 25
 SHARD_BYTES = 8 * 2**20
 
 # In a shard's size a document counts as this much more than its text, which bounds their number.
@@ -89,15 +88,13 @@ def _deal(batches: Batches, cell_offsets: Broadcast, shard_bytes: int) -> Iterat
         yield {"shard": places // shard_bytes, "doc_id": batch["doc_id"], "text": batch["text"]}
 
 
-def retrieval_order(
-    index: bm25.ShardIndex, lengths: list[int], window: int, query_terms: int
-) -> list[int]:
+def retrieval_order(index: bm25.ShardIndex, lengths: list[int], window: int) -> list[int]:
     """The order in which documents fill the windows. Among equal scores the first one wins."""
     order, filled = [0], lengths[0]
     used = np.zeros(index.size)
     used[0] = -np.inf
     while len(order) < index.size:
-        scores = index.scores(order[-1], query_terms) + used
+        scores = index.scores(order[-1]) + used
         window_end = (filled // window + 1) * window
         while filled < window_end and len(order) < index.size:
             neighbour = scores.argmax()
@@ -113,7 +110,6 @@ class _Packer:
     statistics: Broadcast
     end_id: int
     window: int
-    query_terms: int
     shard_bytes: int
 
     def __call__(self, batches: Batches) -> Iterator[dict]:
@@ -129,7 +125,7 @@ class _Packer:
         encoded = load_encoder(self.tokenizer.value).encode(block["text"])
         lengths = encoded.value_lengths().to_numpy().astype(np.int64) + 1
         index = bm25.ShardIndex(count_terms(hashed_words(block["text"])), self.statistics.value)
-        order = np.array(retrieval_order(index, lengths.tolist(), self.window, self.query_terms))
+        order = np.array(retrieval_order(index, lengths.tolist(), self.window))
 
         ordered = encoded.take(order)
         stream = np.insert(ordered.values.to_numpy(), ordered.offsets.to_numpy()[1:], self.end_id)
@@ -153,7 +149,6 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     window: int = WINDOW,
-    query_terms: int = QUERY_TERMS,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The pieces of all documents, each with its ``sequence_id`` and its ``offset`` there.
@@ -173,6 +168,6 @@ def pack_documents(
     )
     return map_batches(
         by_shard(dealt, int(cell_offsets[-1]) // shard_bytes + 1, "doc_id", "text"),
-        _Packer(tokenizer, context.broadcast(statistics), end_id, window, query_terms, shard_bytes),
+        _Packer(tokenizer, context.broadcast(statistics), end_id, window, shard_bytes),
         _PIECES,
     )

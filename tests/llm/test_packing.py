@@ -26,7 +26,9 @@ def in_order(pieces):
     return sorted(records(pieces), key=lambda piece: (piece["sequence_id"], piece["offset"]))
 
 
-def test_index_scores_equal_the_bm25_formula():
+@pytest.mark.parametrize("common_share", [0, 0.5, 1])
+def test_index_scores_equal_the_bm25_formula(monkeypatch, common_share):
+    monkeypatch.setattr(bm25, "_COMMON_SHARE", common_share)
     texts = ["a a b rare", "a b b b c", "c c d", "", "b only"]
     terms, bags = count_terms(hashed_words(pa.array(texts))), [Counter(t.split()) for t in texts]
     frequencies = np.bincount(bm25.slots_of(terms.terms), minlength=2**bm25.SLOT_BITS)
@@ -35,18 +37,22 @@ def test_index_scores_equal_the_bm25_formula():
     def score(word, bag):
         holders = sum(word in other for other in bags)
         damping = 1.2 * (0.25 + 0.75 * bag.total() / (14 / 5))
-        return math.log(1 + (5.5 - holders) / (holders + 0.5)) * bag[word] * 2.2 / (bag[word] + damping)
+        return math.log(
+            1 + (5.5 - holders) / (holders + 0.5)
+        ) * bag[word] * 2.2 / (bag[word] + damping)
 
-    assert index.scores(0, 9) == pytest.approx([score("a", bag) + score("b", bag) for bag in bags])
-    assert index.scores(0, 1) == pytest.approx([score("a", bag) for bag in bags])
-    assert not index.scores(3, 9).any()
+    for seed, query in enumerate(bags):
+        expected = [sum(score(word, bag) for word in query) for bag in bags]
+        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed))
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(2048, 2**23), (64, 10_000)])
 def test_pieces_tile_documents_and_sequences(spark, bpe_file, library_ids, window, shard_bytes):
     docs = made_up.odd_rows() + made_up.numbered(made_up.prose(n, 5 * n) for n in range(60))
     docs += [(7, "the same row")] * 90
-    pieces = in_order(pack_documents(made_up.table(spark, docs), bpe_file, END, window, shard_bytes=shard_bytes))
+    pieces = in_order(
+        pack_documents(made_up.table(spark, docs), bpe_file, END, window, shard_bytes=shard_bytes)
+    )
     filled, rebuilt, ids = Counter(), Counter(), []
     for piece in pieces:
         assert (piece["offset"], piece["start"]) == (filled[piece["sequence_id"]], len(ids))
@@ -73,7 +79,9 @@ def test_a_window_holds_one_topic(spark, bpe_file):
 def test_ties_do_not_depend_on_order_or_partitions(spark, bpe_file):
     docs = made_up.numbered(on_topic(n % 3, n % 7) for n in range(100))
     tables = made_up.table(spark, docs, 1), made_up.table(spark, docs[::-1], 7)
-    first, second = (in_order(pack_documents(t, bpe_file, END, 50, shard_bytes=20_000)) for t in tables)
+    first, second = (
+        in_order(pack_documents(t, bpe_file, END, 50, shard_bytes=20_000)) for t in tables
+    )
     assert first == second
 
 
