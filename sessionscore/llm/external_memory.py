@@ -17,8 +17,8 @@ class Workspace:
     """
 
     folder: str | None = None
-    array_bytes: int = 16 * 2**20
-    block: int = 2**17
+    array_bytes: int = 8 * 2**20
+    block: int = 2**16
 
     def empty(self, length: int, dtype: type) -> np.ndarray:
         if self.folder is None or length * np.dtype(dtype).itemsize <= self.array_bytes:

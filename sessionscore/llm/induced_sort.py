@@ -26,7 +26,7 @@ Ordered = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 def sort_suffixes(symbols: np.ndarray, alphabet: int, depth: int, space: Workspace) -> Ordered:
-    """All suffixes of symbols below ``alphabet``, descending; common prefixes count to ``depth``."""
+    """The suffixes of symbols below ``alphabet``, descending; prefixes count up to ``depth``."""
     if not len(symbols):
         return
     codes = _with_types(symbols, alphabet, space)
@@ -76,7 +76,8 @@ def _name_substrings(
 
     count, last_start, last_length = 0, 0, 0
     for positions, _ in _induce(codes, seeds, 0, space):
-        starts = positions[codes[positions] & 1 > codes[positions - 1] & 1]
+        is_valley = codes.take(positions) & 1 > codes.take(positions - 1) & 1
+        starts = positions[np.flatnonzero(is_valley)]
         if not len(starts):
             continue
         own = numbers[starts // 2]
@@ -142,7 +143,7 @@ def _sweep(
     """
     queue = SuffixQueue(space, len(codes), codes.dtype)
     for positions, common in seeds:
-        queue.push(_run(codes[positions] ^ flip, positions, common))
+        queue.push(_run(codes.take(positions) ^ flip, positions, common))
     limit, last = space.block, len(codes) - 1
     while queue:
         front = queue.front(limit)
@@ -174,7 +175,7 @@ def _with_inner_suffixes(
     size, bound = len(block.keys), block.keys[-1]
     waves, sources, frontier, first = [], [], block.positions, 0
     while len(frontier):
-        before = codes[frontier - 1] ^ flip
+        before = codes.take(frontier - 1) ^ flip
         due = np.flatnonzero((before < bound) & (before & 1 == 0) & (frontier > 0))
         sources.append(first + due)
         first, frontier = first + len(frontier), frontier[due] - 1
@@ -187,7 +188,7 @@ def _with_inner_suffixes(
         return block
 
     # Equal keys are ordered by their sources, which may be new too: ranks are refined by doubling.
-    keys = codes[positions] ^ flip
+    keys = codes.take(positions) ^ flip
     gaps = np.searchsorted(block.keys, keys, "right") * (count + 1)
     ranks = np.arange(size + count) * (count + 1) + count
     pointers = np.append(np.arange(size), source)
@@ -220,7 +221,7 @@ def _later_suffixes(block: Suffixes, codes: np.ndarray, flip: int, depth: int) -
     Two with the same key share that symbol, and then as much as their sources do, which is the
     least common prefix between those two in the block.
     """
-    keys = codes[block.positions - 1] ^ flip
+    keys = codes.take(block.positions - 1) ^ flip
     due = np.flatnonzero((keys >= block.keys[-1]) & (keys & 1 == 0) & (block.positions > 0))
     due = due[stable_order(keys[due])]
     keys, common = keys[due], np.zeros(len(due), np.int16)
@@ -251,8 +252,9 @@ def _matching_length(
     """For how many symbols each two positions agree, up to a limit."""
     lengths, rows, step = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
     while len(rows):
-        rows = rows[codes[step:][left[rows]] ^ codes[step:][right[rows]] <= 1]
+        ahead = codes[step:]
+        rows = rows[np.flatnonzero(ahead.take(left[rows]) ^ ahead.take(right[rows]) <= 1)]
         step += 1
         lengths[rows] = step
-        rows = rows[limits[rows] > step]
+        rows = rows[np.flatnonzero(limits[rows] > step)]
     return lengths

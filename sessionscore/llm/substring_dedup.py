@@ -35,7 +35,7 @@ from sessionscore.sources import files
 from sessionscore.sources.scratch import scratch_folder
 
 MIN_BYTES = 200
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 2 * 2**20
 
 # Long enough to be rare by chance, and short enough to serve many windows.
 _ANCHOR_BYTES = 48
