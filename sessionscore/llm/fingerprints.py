@@ -9,7 +9,6 @@ Algorithms", 2002): 1 for equal texts, and about a half for unrelated ones.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +22,6 @@ from sessionscore.operators.skew import lookup_join
 RADIUS = 3
 SLOT_BITS = 16
 
-# One sum counts the votes for two bits, one in each half of a long.
-_HALF = BITS // 2
-_BOTH_HALVES = 1 << _HALF | 1
-
 
 @dataclass(frozen=True)
 class TermWeights:
@@ -70,22 +65,15 @@ def fingerprint_documents(
         .select(*row, F.posexplode_outer(_terms("text")).alias("place", "term"))
         .withColumn("weight", lookup_table(weights.weights)[slot_of("term", weights.bits)])
     )
-    ayes = [
-        F.sum(F.shiftrightunsigned("term", bit).bitwiseAND(_BOTH_HALVES) * F.col("weight"))
-        for bit in range(_HALF)
-    ]
+    ayes = [F.sum(F.getbit("term", F.lit(bit)) * F.col("weight")) for bit in reversed(range(BITS))]
     # Repeated rows multiply all votes alike, which changes no bit.
     votes = terms.groupBy(*row).agg(
         F.array(*ayes).alias("ayes"),
         F.sum("weight").alias("cast"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("copies"),
     )
-    by_bit = F.concat(
-        F.transform("ayes", lambda both: both.bitwiseAND(2**_HALF - 1)),
-        F.transform("ayes", lambda both: F.shiftrightunsigned(both, _HALF)),
-    )
     fingerprint = F.aggregate(
-        F.reverse(by_bit),
+        "ayes",
         F.lit(0).cast("long"),
         lambda bits, won: F.shiftleft(bits, 1) + F.when(2 * won > F.col("cast"), 1).otherwise(0),
     )
@@ -119,10 +107,8 @@ def link_fingerprints(
         sizes = distinct.select(F.col("fingerprint").alias("other"), "copies")
         near = lookup_join(both_ways, sizes, ["other"]).groupBy("fingerprint")
         near = near.agg(F.sum("copies").alias("near"))
-        found = reduce(
-            lambda rows, more: rows.join(more, "fingerprint", "left"),
-            [distinct, near, fingerprint_classes(distinct, links)],
-        )
+        classes = fingerprint_classes(distinct, links)
+        found = distinct.join(near, "fingerprint", "left").join(classes, "fingerprint", "left")
         return result(
             found.select(
                 "fingerprint",
