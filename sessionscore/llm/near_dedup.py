@@ -1,5 +1,7 @@
 """Near-duplicate removal: SimHash of word shingles, linked by covering hash tables."""
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,16 +18,22 @@ from sessionscore.operators.skew import lookup_join
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
-_HASH_SEED = 42
+_SEED = 42
+
+# The votes of this many shingles are counted at a time.
+_BALLOT = 2**15
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half of the XXH64 hashes of the shingles, as a signed long."""
     words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.array([xxh64_intdigest(b" ".join(each), _HASH_SEED) for each in shingles], ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "big", signed=True)
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    ayes, voters = np.zeros(BITS, np.int64), 0
+    while hashes := [xxh64_intdigest(b" ".join(each), _SEED) for each in islice(shingles, _BALLOT)]:
+        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, BITS)
+        ayes += bits.sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * ayes > voters), "big", signed=True)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
