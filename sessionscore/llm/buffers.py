@@ -98,13 +98,10 @@ class Terms(NamedTuple):
     offsets: np.ndarray
 
 
-def count_terms(words: Words) -> Terms:
-    """Count each text's words, told apart by the highest `TERM_BITS` of their hashes."""
-    firsts = np.arange(len(words.offsets)) << TERM_BITS
-    terms = (words.hashes >> np.uint64(64 - TERM_BITS)).view(np.int64)
-    pairs, counts = np.unique(
-        np.repeat(firsts[:-1], np.diff(words.offsets)) | terms, return_counts=True
-    )
-    return Terms(
-        pairs >> TERM_BITS, pairs & (2**TERM_BITS - 1), counts, np.searchsorted(pairs, firsts)
-    )
+def count_terms(words: Words, bits: int = TERM_BITS) -> Terms:
+    """Count each text's words, told apart by the highest ``bits`` of their hashes."""
+    firsts = np.arange(len(words.offsets)) << bits
+    terms = (words.hashes >> np.uint64(64 - bits)).view(np.int64)
+    owned = np.repeat(firsts[:-1], np.diff(words.offsets)) | terms
+    pairs, counts = np.unique(owned, return_counts=True)
+    return Terms(pairs >> bits, pairs & (2**bits - 1), counts, np.searchsorted(pairs, firsts))

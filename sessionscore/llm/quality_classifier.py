@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sessionscore.llm.buffers import (
-    TERM_BITS,
     Words,
     count_terms,
     flatten,
@@ -77,7 +76,7 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     """A text's words have values of unit length in all; every other feature has the value 1."""
     data, offsets = flatten(batch["text"])
     words = hashed_words(batch["text"])
-    terms = count_terms(words)
+    terms = count_terms(words, _WORD_BITS)
     n_bytes, n_words = np.maximum(np.diff(offsets), 1), np.maximum(np.diff(words.offsets), 1)
 
     def share_of(members: str) -> np.ndarray:
@@ -99,7 +98,7 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     places = np.repeat(terms.offsets[1:], fixed.shape[1])
     values = np.sqrt(terms.counts / n_words[terms.owners]).astype(np.float32)
     return SparseRows(
-        np.insert(terms.terms >> (TERM_BITS - _WORD_BITS), places, fixed.ravel()),
+        np.insert(terms.terms, places, fixed.ravel()),
         np.insert(values, places, 1),
         terms.offsets + fixed.shape[1] * np.arange(len(terms.offsets)),
     )
@@ -129,7 +128,8 @@ def train_quality_model(
 
     ``labels`` has ``doc_id`` and ``quality``, 0 or 1. Rows with a null in either are ignored, and
     several labels of one id are averaged. Of documents that share an id, the least text is used.
-    Only the sample's features reach the Spark driver. Without labels, every score is one half.
+    Only the sample's features, a bounded number per text, are gathered for the fit. Without labels,
+    every score is one half.
     """
     inputs = _inputs(docs, metadata)
     known = pick(labels, "doc_id", "quality").dropna()
