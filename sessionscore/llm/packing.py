@@ -55,7 +55,7 @@ def _cells(words: Words) -> np.ndarray:
     return (scramble(least) >> np.uint64(64 - _CELL_BITS)).view(np.int64)
 
 
-def _survey(texts: DataFrame) -> tuple[bm25.Statistics, np.ndarray]:
+def _measure_corpus(texts: DataFrame) -> tuple[bm25.Statistics, np.ndarray]:
     """The corpus statistics, and the bytes before each cell. Tasks sum counters of fixed size."""
     bounds = np.cumsum([2**bm25.SLOT_BITS, 2**_CELL_BITS, 2])
 
@@ -160,7 +160,7 @@ def pack_documents(
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-    statistics, cell_offsets = _survey(texts)
+    statistics, cell_offsets = _measure_corpus(texts)
     dealt = map_batches(
         texts.withColumn("lot", F.xxhash64("doc_id", "text")),
         partial(_deal, cell_offsets=context.broadcast(cell_offsets), shard_bytes=shard_bytes),

@@ -18,7 +18,7 @@ from sessionscore.llm.secret_scan import FORMATS, find_secrets
 from sessionscore.llm.sentence_pieces import encode_documents
 from sessionscore.llm.substring_dedup import find_repeats
 from sessionscore.llm.token_counts import count_tokens
-from sessionscore.operators.skew import lookup_join
+from sessionscore.operators.skew import file_bytes, lookup_join
 from sessionscore.sources.recorded import table_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -28,9 +28,15 @@ TOKEN_LIMIT = 512
 DOCUMENT_END_ID = 1
 MIN_QUALITY_SCORE = 0.3
 
+# Spark cuts files into splits of no less than this.
+_SPLIT_BYTES = 4 * 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The documents. A table that is too small to give each core a split is dealt out to them."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    cores = spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if file_bytes(docs) < cores * _SPLIT_BYTES else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
