@@ -18,6 +18,9 @@ from sessionscore.sources.scratch import empty_table
 PARQUET = "parquet"
 TABLE_FORMATS = (PARQUET, "orc")
 
+# A batch is complete once it has been renamed, so it needs no file that says so.
+_BATCH_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def check_name(name: str) -> None:
     """Refuse an increment's name unless it is safe as a folder's."""
@@ -46,7 +49,7 @@ class BatchTable:
         """
         with files.staging_folder(self.spark, self.path) as staging:
             writer = rows.withColumn("batch_id", F.lit(batch_id)).write
-            writer.save(staging.path, self.file_format, partitionBy="batch_id", compression="zstd")
+            writer.save(staging.path, self.file_format, partitionBy="batch_id", **_BATCH_OPTIONS)
             return self.adopt(f"{staging.path}/batch_id={batch_id}", batch_id)
 
     def adopt(self, written: str, batch_id: int) -> bool:

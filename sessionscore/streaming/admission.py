@@ -1,30 +1,35 @@
 """The one place that decides which events scoring counts, and which come too late.
 
-A batch's events of known products either go to a table of late events, or are summed per window
-and session for scoring. Gold and its side tables all start from these two, and so agree. The work
-has no Spark state, so each batch can look up just its own products.
+A batch's events either go to a table of late events, or on to scoring with their product's energy.
+Gold and its side tables all start from these two, and so agree. The work has no Spark state, so
+each batch can look up just its own products.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sessionscore.functions.times import ALLOWED_LATENESS, WINDOW, shifted
-from sessionscore.operators.events import attach_energy, energies_for, timed_events, typed_events
-from sessionscore.operators.features import window_features
+from sessionscore.operators.events import (
+    attach_energy,
+    drop_null_products,
+    energies_for,
+    timed_events,
+)
+from sessionscore.operators.features import is_known
 from sessionscore.operators.lateness import is_late, minute_end
 from sessionscore.sources.schemas import BRONZE
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.carry import CarriedState, clock_after, clock_time
-from sessionscore.streaming.runtime import Source, for_each_batch
+from sessionscore.streaming.runtime import Emit, Source, for_each_batch
 
-# Sums per window and session. One row per batch holds nothing but ``tick``, the clock after it.
+# What scoring needs of an event. One of an unknown product has no energy, and only moves the clock.
 ADMITTED = (
-    "window_start timestamp, window_end timestamp, user_session string, cart_value double, "
-    "depth bigint, energy double, tick timestamp"
+    "event_ts timestamp, user_session string, event_type string, price_val float, "
+    "product_energy double"
 )
 
 
@@ -34,11 +39,11 @@ def _late_table(spark: SparkSession, path: str, event_schema: str = BRONZE) -> B
 
 
 class Admission:
-    """Called with each batch of raw events, stores the late ones and gives the `ADMITTED` rows.
+    """Called with each batch of raw events, emits the `ADMITTED` rows and stores the late ones.
 
     An event is late if its window ends ``lateness`` or more before the newest time in the earlier
     batches. Unknown products move that clock too, so windows close alike under every model.
-    ``greatest`` names columns of the events whose maximum each sum carries.
+    ``schema`` may add further columns of the events to those that are emitted.
     """
 
     def __init__(
@@ -47,30 +52,28 @@ class Admission:
         path: str,
         size: timedelta = WINDOW,
         lateness: timedelta = ALLOWED_LATENESS,
-        greatest: Sequence[str] = (),
+        schema: str = ADMITTED,
     ):
         self._vectors = vectors
         self._late = _late_table(vectors.sparkSession, path)
         self._clock = CarriedState(vectors.sparkSession, f"{path}/clock")
-        self._size, self._lateness, self._greatest = size, lateness, greatest
+        self._size, self._lateness = size, lateness
+        self._columns = StructType.fromDDL(schema).names
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def __call__(self, batch: DataFrame, batch_id: int, emit: Emit | None = None) -> None:
         before = self._clock.notes(before=batch_id).get("clock")
         cutoff = shifted(clock_time(before), -self._lateness)
-        late = is_late(cutoff, self._size)
-        clock, n_late = typed_events(batch).agg(clock_after(before), F.count_if(late)).first()
+        late, events = is_late(cutoff, self._size), timed_events(drop_null_products(batch))
+        rated = attach_energy(events, energies_for(batch, self._vectors), "left")
+        if emit:
+            emit(rated.where(~late).select(*self._columns), batch_id)
 
-        known = timed_events(attach_energy(batch, energies_for(batch, self._vectors)))
+        clock, n_late = events.agg(clock_after(before), F.count_if(late)).first()
         if n_late:
             bounds = minute_end(self._size).alias("window_end"), cutoff.alias("cutoff")
-            self._late.append(known.where(late).select(*batch.columns, *bounds), batch_id)
+            missed = rated.where(is_known() & late).select(*batch.columns, *bounds)
+            self._late.append(missed, batch_id)
         self._clock.save(batch_id, clock=clock)
-        sums = window_features(known.where(~late), self._size, self._greatest)
-        if clock == before:
-            return sums
-        one_row = batch.sparkSession.range(1, numPartitions=1)
-        tick = one_row.select(clock_time(clock).alias("tick"))
-        return sums.unionByName(tick, allowMissingColumns=True)
 
 
 def write_late_events(

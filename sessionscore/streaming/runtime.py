@@ -73,6 +73,7 @@ class BatchFeed:
 
 
 Source = DataFrame | BatchFeed
+Emit = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -136,10 +137,7 @@ def append_rows(stream: DataFrame, path: str, interval: str | None = None) -> St
 
 
 def for_each_batch(
-    source: Source,
-    handle: Callable[[DataFrame, int], object],
-    path: str,
-    interval: str | None = None,
+    source: Source, handle: Emit, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to a function, which may get a batch twice."""
     is_feed = isinstance(source, BatchFeed)
@@ -161,7 +159,7 @@ def relayed_table(spark: SparkSession, path: str, schema: str) -> BatchTable:
 
 def relay(
     source: Source,
-    prepare: Callable[[DataFrame, int], DataFrame],
+    prepare: Callable[[DataFrame, int, Emit], None],
     schema: str,
     start_tail: Callable[[DataFrame, str], StreamingQuery],
     path: str,
@@ -170,7 +168,7 @@ def relay(
     """Put a step that is planned anew for each batch in front of a stateful query.
 
     A stateful query's plan is fixed, so a lookup in it would move the whole table in every batch.
-    Here ``prepare`` turns each batch into rows of ``schema``. They wait in a folder that the query
+    Here ``prepare`` emits rows of ``schema`` for each batch. They wait in a folder that the query
     of ``start_tail`` follows, and leave it once taken, so both queries see the same batches.
     """
     spark = source.sparkSession
@@ -180,7 +178,7 @@ def relay(
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         if not files.exists(spark, taken.folder(batch_id)):
-            waiting.append(prepare(batch, batch_id), batch_id)
+            prepare(batch, batch_id, waiting.append)
             # The first call may return on a look into the folder from before the rows were there.
             tail.processAllAvailable()
             tail.processAllAvailable()

@@ -18,11 +18,17 @@ from sessionscore.operators.events import (
     project_events,
     timed_events,
 )
-from sessionscore.operators.features import merged_feature_sums, session_features
+from sessionscore.operators.features import (
+    is_known,
+    merged_feature_sums,
+    session_features,
+    window_features,
+)
 from sessionscore.sources.schemas import BRONZE, DECISION, EVENT_FIELDS
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.admission import ADMITTED, Admission
 from sessionscore.streaming.runtime import (
+    Emit,
     Relay,
     Source,
     append_rows,
@@ -59,18 +65,17 @@ def score_updates(
     size: timedelta = WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """The stream of decisions per window and session, each over the key's admitted sums so far.
+    """The stream of decisions per window and session, each over the key's events so far.
 
-    The ticks keep the watermark at the cutoff of `Admission` and never beyond it, so no sum is
-    dropped here. Each decision carries the maximum of any further column.
+    The watermark follows the cutoff of `Admission` and never passes it, so it drops no event and
+    just closes windows. Each decision carries the maximum of any further column.
     """
     greatest = admitted.drop(*StructType.fromDDL(ADMITTED).names).columns
-    clocked = admitted.withColumn("clock", F.coalesce("tick", _clock("window_start")))
-    # The ticks are told by their clock, so Spark cannot drop them ahead of the watermark.
-    sums = clocked.withWatermark("clock", duration(lateness)).where("clock IS DISTINCT FROM tick")
-    features = sums.groupBy(_open_window(size), "window_start", "window_end", "user_session").agg(
-        *merged_feature_sums(), *(F.max(name).alias(name) for name in greatest)
-    )
+    clock = _clock("event_ts")
+    clocked = admitted.withColumns({"clock": clock, "tick": F.when(~is_known(), clock)})
+    # Unknown products are told by their clock, or Spark would drop them ahead of the watermark.
+    known = clocked.withWatermark("clock", duration(lateness)).where("clock IS DISTINCT FROM tick")
+    features = window_features(known, size, [_open_window(size)], greatest)
     return with_decision(features, weights).select(*DECISION_COLUMNS, "energy", *greatest)
 
 
@@ -87,21 +92,20 @@ def score_stream(
 ) -> Relay:
     """Pass raw events through `Admission` and `score_updates` to ``write(updates, interval=...)``.
 
-    The late events and the admitted sums are kept under ``path``. ``greatest`` lists columns of
+    The late events and the admitted ones are kept under ``path``. ``greatest`` lists columns of
     the events with their types, such as ``"delivery int"``, whose maximum each decision carries.
     """
 
     def start_scoring(admitted: DataFrame, pace: str) -> StreamingQuery:
         return write(score_updates(admitted, weights, size, lateness), interval=pace)
 
-    names = StructType.fromDDL(greatest).names if greatest else []
     schema = f"{ADMITTED}, {greatest}" if greatest else ADMITTED
-    admit = Admission(vectors, path, size, lateness, names)
+    admit = Admission(vectors, path, size, lateness, schema)
     return relay(raw, admit, schema, start_scoring, path, interval)
 
 
 def read_admitted_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The sums that a `score_stream` has scored, for other queries to start from."""
+    """The events that a `score_stream` has scored, for other queries to start from."""
     return relayed_table(spark, path, ADMITTED).follow().drop("batch_id")
 
 
@@ -153,8 +157,8 @@ def write_session_scores(
     """
     table = BatchTable(raw.sparkSession, path, SESSION_SCORES)
 
-    def add_up(batch: DataFrame, _: int) -> DataFrame:
-        return session_features(batch, energies_for(batch, vectors))
+    def add_up(batch: DataFrame, batch_id: int, emit: Emit) -> None:
+        emit(session_features(batch, energies_for(batch, vectors)), batch_id)
 
     def start_scoring(sums: DataFrame, pace: str) -> StreamingQuery:
         totals = sums.groupBy("user_session").agg(*merged_feature_sums())
