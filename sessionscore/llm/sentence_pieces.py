@@ -108,29 +108,28 @@ class PieceModel:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts == ([first, second] if first else [second])
 
-    def segment(self, sorted_words: list[str]) -> Iterator[tuple[int, ...]]:
+    def segment(self, sorted_words: list[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order is right, and sorted words share the most work."""
         ending_in, may_follow, is_bpe = self._ending_in, self._may_follow, self._is_bpe
-        # Per prefix: the best score, the last piece and the ids of that path, and the open end.
+        # Per prefix: the best score, the text and ids of that path's last piece, and the open end.
         forward, previous = [(0.0, "", (), "")], ""
         for word in sorted_words:
-            while not word.startswith(previous):
-                previous = previous[:-1]
-            del forward[len(previous) + 1 :]
-            for character in word[len(previous) :]:
+            shared = _shared_length(previous, word)
+            del forward[shared + 1 :]
+            for character in word[shared:]:
                 open_end, pieces = ending_in(forward[-1][3] + character)
                 best = (-math.inf,)
-                for text, length, gain, own_ids in pieces:
-                    score, last, ids, _ = forward[-length]
+                for text, length, gain, ids in pieces:
+                    score, last, _, _ = forward[-length]
                     if is_bpe:
                         if may_follow(last, text):
-                            best = score, text, ids + own_ids, open_end
+                            best = score, text, ids, open_end
                             break
                     elif score + gain > best[0]:
-                        best = score + gain, text, ids + own_ids, open_end
+                        best = score + gain, text, ids, open_end
                 forward.append(best)
             previous = word
-            yield forward[-1][2]
+            yield _best_path(forward)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normal = pa.array(map(self._library.normalize, texts.to_pylist()), pa.large_string())
@@ -160,6 +159,25 @@ class PieceModel:
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, bounds[1:])]
 
 
+def _shared_length(first: str, second: str) -> int:
+    length = 0
+    for left, right in zip(first, second):
+        if left != right:
+            break
+        length += 1
+    return length
+
+
+def _best_path(forward: list[tuple]) -> list[int]:
+    """The ids on the way back from the last state."""
+    path, end = [], len(forward) - 1
+    while end:
+        _, text, ids, _ = forward[end]
+        path += ids[::-1]
+        end -= len(text)
+    return path[::-1]
+
+
 def _surface(entry: _Type, model: ModelProto) -> bytes:
     match entry.type:
         case _Type.BYTE:

@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding against the library."""
 
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,15 @@ def test_each_trie_node_is_scored_once(model_file):
     assert steps.hits + steps.misses == len({w[: n + 1] for w in words for n in range(len(w))})
 
 
+def test_a_very_long_word_takes_memory_in_proportion(both):
+    (ours, library), word = both, "international" * 2_000
+    tracemalloc.start()
+    encoded = ours.encode(pa.array([word, word + "x"]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoded.to_pylist() == library.encode([word, word + "x"]) and peak < 300 * len(word)
+
+
 def test_documents_make_the_round_trip(spark, model_file):
     library, docs = SentencePieceProcessor(model_file=model_file), made_up.odd_rows()
     encoded = encode_documents(made_up.table(spark, docs), model_file, trie_bytes=500)
