@@ -31,6 +31,8 @@ _DEFAULTS = {
     f"{_PREFIX}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lateness is judged by the watermark of all earlier batches, not by the one before that.
     f"{_PREFIX}.statefulOperator.allowMultiple": "false",
+    # A stop in the very first batch can leave a hidden, half-written file, which is harmless.
+    f"{_PREFIX}.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
 # On a mounted folder, the usual checkpoint manager starts several processes for each rename.

@@ -140,6 +140,14 @@ def test_a_batch_that_fails_after_writing_is_not_written_twice(shop, monkeypatch
     assert shop.sizes() == (2, 2, 2)
 
 
+def test_a_stop_while_the_first_offsets_are_written_does_not_block_the_restart(shop):
+    offsets = Path(shop.lake.gold, "_checkpoint", "offsets")
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    shop.run(event("10:00:05"))
+    assert shop.sizes() == (1, 1, 1)
+
+
 def test_a_new_model_takes_over_open_minutes(shop, spark):
     shop.run(event("10:00:05"))
     shop.models.save("v2", made_up.vector_table(spark, {"101": [10.0]}), Weights(0.25, 0.0, -3.0))
