@@ -1,3 +1,3 @@
 """Purchase-intent scoring for web-shop clickstreams, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
