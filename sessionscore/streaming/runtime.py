@@ -31,8 +31,6 @@ _DEFAULTS = {
     f"{_PREFIX}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lateness is judged by the watermark of all earlier batches, not by the one before that.
     f"{_PREFIX}.statefulOperator.allowMultiple": "false",
-    # A stop in the very first batch can leave a hidden, half-written file, which is harmless.
-    f"{_PREFIX}.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 
 # On a mounted folder, the usual checkpoint manager starts several processes for each rename.
@@ -111,6 +109,13 @@ def _defaults(spark: SparkSession, path: str) -> dict[str, str]:
     return defaults
 
 
+def _set_aside_false_start(spark: SparkSession, checkpoint: str) -> None:
+    """A stop in the very first batch can leave a hidden, half-written file that Spark refuses."""
+    offsets = f"{checkpoint}/offsets"
+    if files.exists(spark, offsets) and not files.names(spark, offsets):
+        files.publish(spark, offsets, files.OwnFolder(spark, checkpoint, "false-start").path)
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None
 ) -> StreamingQuery:
@@ -119,7 +124,9 @@ def _start(
     A query copies the session's settings as it starts, so they are put back straight away.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger)
+    checkpoint = f"{path}/_checkpoint"
+    _set_aside_false_start(spark, checkpoint)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     defaults = _defaults(spark, path)
     with _starting:
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
