@@ -52,13 +52,18 @@ class HistoryTable:
     def add(self, rows: DataFrame, name: str) -> None:
         """Add an increment. Adding it again only completes what an interruption left undone."""
         check_name(name)
-        self._table.recover(self._retired)
         received = f"{self.path}/_increments/{name}"
         if not files.exists(self.spark, received):
             places = {"archive_date": utc_date(self.time), "increment": F.lit(name)}
             with files.staging_folder(self.spark, self.path) as staging:
                 self._table.write_to(rows.select(*self.columns).withColumns(places), staging.path)
                 staging.move_to(received)
+        self.complete(name)
+
+    def complete(self, name: str) -> None:
+        """Move whatever is left of a received increment to its dates."""
+        self._table.recover(self._retired)
+        received = f"{self.path}/_increments/{name}"
         for day in files.names(self.spark, received):
             for part in files.names(self.spark, f"{received}/{day}"):
                 files.publish(self.spark, f"{received}/{day}/{part}", f"{self.path}/{day}/{part}")
@@ -125,8 +130,9 @@ def run_archive(
         )
         # An increment is named after its last batch. The newest may have been interrupted.
         batches, done = source.batch_ids(), max(map(int, history.increments()), default=-1)
-        for last in sorted({done, *batches[-1:]} - {-1}):
-            history.add(source.read_batches(n for n in batches if done < n <= last), str(last))
+        history.complete(str(done))
+        if new := [batch_id for batch_id in batches if batch_id > done]:
+            history.add(source.read_batches(new), str(new[-1]))
         history.compact()
         found = history.differences(source.read_batches(batches))
         reports.append(found.select(F.lit(layer).alias("layer"), "*"))

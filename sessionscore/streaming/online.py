@@ -103,7 +103,8 @@ def learn_from_outcomes(
         waiting = list(map(date.fromisoformat, state.notes(before=batch_id).get("days", [])))
         arrived = reports.read_batches([batch_id]).agg(F.collect_set("day")).first()[0]
         days = sorted({*waiting, *arrived})
-        due = days if interval is None else days[:-1] if days[-1:] != waiting[-1:] else []
+        finished = days[:-1] if days[-1:] != waiting[-1:] else []
+        due = days if interval is None else finished
         if due:
             examples = materialize(_examples(reports.read(), features), "examples")
             summaries = small_table(spark, _publish_dates(examples, due, models), DAILY_FITS)
