@@ -151,12 +151,12 @@ def _repeated_ranges(texts: DataFrame, search: _Search) -> DataFrame:
             found = _search_shards(segments, search)
         else:
             # Two copies of a segment prove as much as any greater number.
-            again = lookup_join(segments, crowded, ["anchor"], "left_semi").select(
-                "key", F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
-            )
-            found = _repeated_ranges(
-                again.toDF("key", "data"), replace(search, anchor_bytes=search.window)
-            ).union(_search_shards(lookup_join(segments, crowded, ["anchor"], "left_anti"), search))
+            copies = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
+            in_crowds = lookup_join(segments, crowded, ["anchor"], "left_semi")
+            others = lookup_join(segments, crowded, ["anchor"], "left_anti")
+            finer = replace(search, anchor_bytes=search.window)
+            found = _repeated_ranges(in_crowds.select("key", copies.alias("data")), finer)
+            found = found.union(_search_shards(others, search))
 
         ranges = stored(found.withColumnRenamed("key", "segment"), "segment-ranges")
         places = occurrences.select("key", "start", digest("data")).toDF("key", "at", "segment")
