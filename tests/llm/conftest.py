@@ -1,11 +1,16 @@
-"""The vocabulary files of the corpus tests."""
+"""The vocabulary files of the corpus tests, and the settings of their generated examples."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from sessionscore.llm.byte_bpe import tokenizer_path
 from sessionscore.llm.queries import BYTE_BPE_FILE
 
+# Spark keeps the machine busy, so how long an example takes says nothing about the code.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def bpe_file():

@@ -47,7 +47,7 @@ def both(request, model_file):
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200)
 @given(texts=TEXTS)
 def test_ids_and_their_text_equal_the_librarys(both, texts):
     ours, library = both

@@ -33,7 +33,7 @@ def assert_sorts(data, depth, space):
     assert [length for _, block in blocks for length in block] == [0, *shared][: len(data)]
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150)
 @given(
     PERIODIC | st.binary(max_size=80),
     st.sampled_from([1, 4, 200]),

@@ -21,7 +21,7 @@ def encoder(bpe_file):
     return byte_bpe.Encoder(Path(bpe_file).read_text())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(text=TRICKY)
 def test_cutting_at_a_stable_place_changes_no_id(encoder, library_ids, text):
     for place in range(1, len(text)):
@@ -29,7 +29,7 @@ def test_cutting_at_a_stable_place_changes_no_id(encoder, library_ids, text):
             assert library_ids(text[:place]) + library_ids(text[place:]) == library_ids(text)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(texts=st.lists(TRICKY, max_size=6))
 def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
