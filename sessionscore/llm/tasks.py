@@ -53,6 +53,9 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield from pa.table(columns, schema=layout).to_batches()
+        # The worker outlives its task, and would keep its peak memory through later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
