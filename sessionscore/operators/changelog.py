@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionscore.functions.scoring import (
+    ACTIONS,
     BUCKETS,
     bucket_name,
     bucket_rank,
@@ -24,10 +25,21 @@ SESSION_DECISIONS = (
 )
 _CURRENT = ("window_start", "batch_id", "intent_score", "intent_bucket", "next_best_action")
 
+_CHOICES = {"intent_bucket": BUCKETS, "next_best_action": ACTIONS}
+
+
+def _last_value(name: str) -> Column:
+    """Buckets and actions are aggregated by number, as text would make Spark sort all rows."""
+    if name not in _CHOICES:
+        return F.max_by(name, "batch_id")
+    choices = F.lit(list(_CHOICES[name]))
+    number = F.max_by(F.array_position(choices, F.col(name)).cast("int"), "batch_id")
+    return F.get(choices, number - 1)
+
 
 def last_revisions(log: DataFrame, keys: tuple[str, ...], *extra: Column) -> DataFrame:
     """Each key's row with the greatest ``batch_id``, followed by any ``extra`` aggregates."""
-    values = [F.max_by(name, "batch_id").alias(name) for name in log.columns if name not in keys]
+    values = [_last_value(name).alias(name) for name in log.columns if name not in keys]
     latest = log.groupBy(*keys).agg(*values, *extra)
     return latest.select(*dict.fromkeys([*log.columns, *latest.columns]))
 
