@@ -37,15 +37,15 @@ SIDE_TABLES = {
         alerts.write_abandoned_cart_alerts, alerts.read_abandoned_cart_alerts, ["credible"]
     ),
     "attributions": SideTable(
-        attribution.write_attributions, attribution.read_attributions, ["gold_stream", "outcomes"]
+        attribution.write_attributions, attribution.read_attributions, ["gold", "outcomes"]
     ),
     "bucket_mix": SideTable(monitors.write_bucket_mix, monitors.read_bucket_mix, ["gold"]),
     "closed_decisions": SideTable(
-        scoring.write_closed_decisions, scoring.read_closed_decisions, ["updates"]
+        scoring.close_decisions, scoring.read_closed_decisions, ["admitted", "weights"]
     ),
     "decisions": SideTable(upkeep.write_decisions, upkeep.read_decisions, ["gold"]),
     "escalations": SideTable(
-        alerts.write_escalation_alerts, alerts.read_escalation_alerts, ["gold_stream"]
+        alerts.write_escalation_alerts, alerts.read_escalation_alerts, ["gold"]
     ),
     "heavy_sessions": SideTable(
         monitors.write_heavy_sessions, monitors.read_heavy_sessions, ["bronze"]
@@ -103,14 +103,9 @@ class _Inputs:
         return BatchFeed(layers.gold_table(self.spark, self.lake.gold, file_format=file_format))
 
     @property
-    def gold_stream(self) -> DataFrame:
-        return layers.read_gold_stream(self.spark, self.gold.table.path, self.lake.file_format)
-
-    @property
-    def updates(self) -> DataFrame:
+    def admitted(self) -> BatchFeed:
         files.require(self.spark, self.lake.admitted, "scored traffic", "Run the live job first.")
-        admitted = scoring.read_admitted_stream(self.spark, self.lake.admitted)
-        return scoring.score_updates(admitted, self.weights)
+        return scoring.read_admitted_stream(self.spark, self.lake.admitted)
 
     @property
     def outcomes(self) -> DataFrame:

@@ -58,10 +58,15 @@ class BatchTable:
             return False
         is_new = files.publish(self.spark, written, self.folder(batch_id))
         if self.announced:
-            files.write_bytes(self.spark, f"{written}.txt", str(batch_id).encode())
-            files.publish(self.spark, f"{written}.txt", f"{self.path}/_batches/{batch_id}")
+            self.announce(batch_id)
         return is_new
 
+    def announce(self, batch_id: int) -> None:
+        """Tell followers of a batch that is in place. A repeat changes nothing."""
+        with files.staging_folder(self.spark, self.path) as staging:
+            files.write_bytes(self.spark, staging.path, str(batch_id).encode())
+            staging.move_to(f"{self.path}/_batches/{batch_id}")
+
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

@@ -19,35 +19,39 @@ from sessionscore.operators.carts import (
 from sessionscore.operators.events import drop_null_sessions, identified_events
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.carry import CarriedState, clock_after, clock_time
-from sessionscore.streaming.runtime import Source, for_each_batch
+from sessionscore.streaming.runtime import Query, Source, for_each_batch, start_stateful
 
-ESCALATIONS = (
+_WARM_DECISIONS = (
     "user_session string, intent_bucket string, gold_batch bigint, window_start timestamp, "
-    "intent_score double, alert_action string"
+    "intent_score double"
 )
+ESCALATIONS = f"{_WARM_DECISIONS}, alert_action string"
 
 
 def _outbox(spark: SparkSession, path: str, schema: str) -> BatchTable:
     return BatchTable(spark, f"{path}/outbox", schema)
 
 
-def _escalations(decisions: DataFrame) -> DataFrame:
+def _warm_decisions(log: DataFrame) -> DataFrame:
+    warm = drop_null_sessions(log).where(F.col("intent_bucket").isin(MEDIUM, HIGH))
+    return warm.withColumnRenamed("batch_id", "gold_batch")
+
+
+def _escalations(warm: DataFrame) -> DataFrame:
     """The alerts that are new in each batch. State is a session's first row in either bucket."""
 
     def first_in(bucket: str) -> Column:
         row = F.struct(
-            "batch_id", "read_at", (-F.col("intent_score")).alias("deficit"), "window_start"
+            "gold_batch", "read_at", (-F.col("intent_score")).alias("deficit"), "window_start"
         )
         return F.min(F.when(F.col("intent_bucket") == bucket, row))
 
     firsts = (
-        drop_null_sessions(decisions)
-        .where(F.col("intent_bucket").isin(MEDIUM, HIGH))
-        .withColumn("read_at", F.current_timestamp())
+        warm.withColumn("read_at", F.current_timestamp())
         .groupBy("user_session")
         .agg(first_in(MEDIUM).alias("medium"), first_in(HIGH).alias("high"))
     )
-    before_high = F.isnull("high") | (F.col("medium.batch_id") < F.col("high.batch_id"))
+    before_high = F.isnull("high") | (F.col("medium.gold_batch") < F.col("high.gold_batch"))
     alerts = F.create_map(F.lit(MEDIUM), F.when(before_high, F.col("medium")), F.lit(HIGH), "high")
     return (
         firsts.select("user_session", F.explode(alerts).alias("intent_bucket", "first"))
@@ -55,7 +59,7 @@ def _escalations(decisions: DataFrame) -> DataFrame:
         .select(
             "user_session",
             "intent_bucket",
-            F.col("first.batch_id").alias("gold_batch"),
+            "first.gold_batch",
             "first.window_start",
             (-F.col("first.deficit")).alias("intent_score"),
             next_best_action("intent_bucket").alias("alert_action"),
@@ -63,15 +67,18 @@ def _escalations(decisions: DataFrame) -> DataFrame:
     )
 
 
-def write_escalation_alerts(
-    decisions: DataFrame, path: str, interval: str | None = None
-) -> StreamingQuery:
+def write_escalation_alerts(decisions: Source, path: str, interval: str | None = None) -> Query:
     """Alert when a session first reaches a higher bucket: no repeats, no email after a discount.
 
     ``decisions`` is the gold changelog as a stream of whole batches in ascending order.
     """
     outbox = _outbox(decisions.sparkSession, path, ESCALATIONS)
-    return for_each_batch(_escalations(decisions), outbox.append, path, interval)
+
+    def start(warm: DataFrame, pace: str | None) -> StreamingQuery:
+        return for_each_batch(_escalations(warm), outbox.append, path, pace)
+
+    warm = decisions.transform(_warm_decisions)
+    return start_stateful(warm, _WARM_DECISIONS, start, path, interval)
 
 
 def read_escalation_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sessionscore.operators.changelog import last_revisions
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.archive import HOUR, Archive, hour_number
-from sessionscore.streaming.runtime import for_each_batch
+from sessionscore.streaming.runtime import BatchFeed, Source, announced_ids, for_each_batch
 
 
 def _attributions(spark: SparkSession, path: str) -> BatchTable:
@@ -25,7 +25,7 @@ def _attributions(spark: SparkSession, path: str) -> BatchTable:
 
 
 def write_attributions(
-    decisions: DataFrame,
+    decisions: Source,
     outcomes: DataFrame,
     path: str,
     interval: str | None = None,
@@ -53,6 +53,13 @@ def write_attributions(
         credits = attribute_purchases(touched, span).where(is_affected)
         _attributions(spark, path).append(credits, batch_id)
 
+    def credit_announced(news: DataFrame, batch_id: int) -> None:
+        credit(session_timeline(decisions.read(announced_ids(news)), news), batch_id)
+
+    if isinstance(decisions, BatchFeed):
+        announced = decisions.table.announcements()
+        news = outcomes.drop("batch_id").unionByName(announced, allowMissingColumns=True)
+        return for_each_batch(news, credit_announced, path, interval)
     return for_each_batch(session_timeline(decisions, outcomes), credit, path, interval)
 
 

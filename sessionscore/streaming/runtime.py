@@ -7,12 +7,13 @@ starting it again with the same folder continues where it stopped.
 """
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from sessionscore.settings import SHUFFLE_PARTITIONS
 from sessionscore.sources import files
@@ -63,13 +64,22 @@ class BatchFeed:
         """As on a DataFrame: the feed with a step applied to its rows."""
         return replace(self, steps=(*self.steps, step))
 
+    def read(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches, after all steps."""
+        rows = self.table.read_batches(batch_ids)
+        for step in self.steps:
+            rows = step(rows)
+        return rows
+
     def deliveries(self, announced: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-        new = sorted(batch_id for (batch_id,) in announced.collect())
+        new = announced_ids(announced)
         for ids in [[each] for each in new] if self.one_by_one else filter(None, [new]):
-            rows = self.table.read_batches(ids)
-            for step in self.steps:
-                rows = step(rows)
-            yield rows, ids[-1]
+            yield self.read(ids), ids[-1]
+
+
+def announced_ids(news: DataFrame) -> list[int]:
+    """The batches that a micro-batch announces, ascending. Rows without an id are other news."""
+    return sorted(batch_id for (batch_id,) in news.select("batch_id").dropna().collect())
 
 
 Source = DataFrame | BatchFeed
@@ -162,7 +172,7 @@ def for_each_batch(
 
 
 def relayed_table(spark: SparkSession, path: str, schema: str) -> BatchTable:
-    """All rows that the tail of a `relay` has taken."""
+    """All rows that the tail of a `relay` has taken. The relay announces each batch of them."""
     return BatchTable(spark, f"{path}/relayed", schema)
 
 
@@ -181,9 +191,8 @@ def relay(
     of ``start_tail`` follows, and leave it once taken, so both queries see the same batches.
     """
     spark = source.sparkSession
-    waiting, taken = BatchTable(
-        spark, f"{path}/waiting", schema
-    ), relayed_table(spark, path, schema)
+    waiting = BatchTable(spark, f"{path}/waiting", schema)
+    taken = relayed_table(spark, path, schema)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         if not files.exists(spark, taken.folder(batch_id)):
@@ -194,6 +203,7 @@ def relay(
             if not tail.isActive:
                 raise InterruptedError(f"The query that follows {waiting.path} was stopped")
             taken.adopt(waiting.folder(batch_id), batch_id)
+        taken.announce(batch_id)
 
     with query_group(wait=False) as started:
         tail = start_tail(waiting.follow(ignoreMissingFiles=True).drop("batch_id"), NO_PAUSE)
@@ -201,6 +211,28 @@ def relay(
         return Relay(for_each_batch(source, pass_on, path, interval), tail)
 
 
+def start_stateful(
+    source: Source,
+    schema: str,
+    start: Callable[[DataFrame, str | None], StreamingQuery],
+    path: str,
+    interval: str | None = None,
+) -> Query:
+    """Call ``start(stream, interval)`` on a source that has at least the columns of ``schema``.
+
+    A feed becomes a stream through a `relay`, so that the query lists only the batch that waits
+    for it, and not all that the table has ever had.
+    """
+    if not isinstance(source, BatchFeed):
+        return start(source, interval)
+    columns = StructType.fromDDL(schema).names
+
+    def narrow(batch: DataFrame, batch_id: int, emit: Emit) -> None:
+        emit(batch.select(*columns), batch_id)
+
+    return relay(source, narrow, schema, start, f"{path}/_feed", interval)
+
+
 @contextmanager
 def query_group(wait: bool) -> Iterator[list[Query]]:
     """A list for queries that belong together: on any error, all of them are stopped.

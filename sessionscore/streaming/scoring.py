@@ -28,13 +28,16 @@ from sessionscore.sources.schemas import BRONZE, DECISION, EVENT_FIELDS
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.admission import ADMITTED, Admission
 from sessionscore.streaming.runtime import (
+    BatchFeed,
     Emit,
+    Query,
     Relay,
     Source,
     append_rows,
     for_each_batch,
     relay,
     relayed_table,
+    start_stateful,
 )
 
 _SESSION_SUMS = "user_session string, depth bigint, cart_value double, energy double"
@@ -104,9 +107,9 @@ def score_stream(
     return relay(raw, admit, schema, start_scoring, path, interval)
 
 
-def read_admitted_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_admitted_stream(spark: SparkSession, path: str) -> BatchFeed:
     """The events that a `score_stream` has scored, for other queries to start from."""
-    return relayed_table(spark, path, ADMITTED).follow().drop("batch_id")
+    return BatchFeed(relayed_table(spark, path, ADMITTED))
 
 
 def write_closed_decisions(
@@ -116,6 +119,17 @@ def write_closed_decisions(
     return append_rows(updates.select(*DECISION_COLUMNS), path, interval)
 
 
+def close_decisions(
+    admitted: Source, weights: Weights, path: str, interval: str | None = None
+) -> Query:
+    """`write_closed_decisions` beside a live job, from the events that it has admitted."""
+
+    def start(events: DataFrame, pace: str | None) -> StreamingQuery:
+        return write_closed_decisions(score_updates(events, weights), path, pace)
+
+    return start_stateful(admitted, ADMITTED, start, path, interval)
+
+
 def read_closed_decisions(spark: SparkSession, path: str) -> DataFrame:
     """The decisions of all minutes that have closed so far."""
     return spark.read.schema(DECISION).parquet(path)

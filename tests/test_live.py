@@ -19,7 +19,7 @@ from sessionscore.plans import sql
 from sessionscore.plans.live import replay_history
 from sessionscore.sources.models import ModelStore
 from sessionscore.sources.replay import replay_csv
-from sessionscore.sources.schemas import EVENT_FIELDS, SILVER
+from sessionscore.sources.schemas import EVENT_FIELDS, RECORDED, SILVER
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming import alerts, layers
 from tests import made_up
@@ -266,6 +266,57 @@ def test_a_fast_clock_stops_none_of_the_side_tables(shop):
     assert sessions == [[("b",)], [("a",), ("b",), ("c",)], [("a",), ("b",)], []]
 
 
+def test_followers_with_state_or_a_second_stream_never_list_old_batches(
+    shop, spark, folder, monkeypatch
+):
+    listed, follow = set(), BatchTable.follow
+
+    def note_and_follow(table, **options):
+        listed.add(Path(table.path))
+        return follow(table, **options)
+
+    monkeypatch.setattr(BatchTable, "follow", note_and_follow)
+    outcomes = Feed(spark, f"{folder}/outcomes", RECORDED["action_outcomes"])
+    outcomes.add((1, "a", "purchase", at("10:45"), 9.5, at("10:46")))
+
+    def deliver(*batch):
+        shop.run(*batch)
+        names = "escalations", "closed_decisions", "attributions"
+        raised, closed, credits = shop.follow(*names, outcomes_path=outcomes.path)
+        assert listed and not any(list(path.glob("batch_id=*")) for path in listed)
+        return (
+            sorted(rows(raised, "alert_action")),
+            rows(closed, "window_start"),
+            sorted(rows(credits, "outcome_id", "credited_action")),
+        )
+
+    assert deliver(event("10:00:00", "a", "cart", price="500")) == (
+        [("EMAIL_NUDGE",)], [], [(1, None)]
+    )
+    shop.run(event("10:30:00", "a", "cart", price="900"))
+    (decided_at,) = shop.changelog("batch_time")[-1]
+    outcomes.add((2, "a", "purchase", decided_at, 9.5, decided_at))
+    assert deliver() == (
+        [("EMAIL_NUDGE",), ("PUSH_DISCOUNT",)], [(at("10:00"),)], [(1, None), (2, "PUSH_DISCOUNT")]
+    )
+
+
+def test_a_batch_that_was_scored_but_not_announced_still_reaches_its_followers(shop, monkeypatch):
+    announce = BatchTable.announce
+
+    def fail_for_admitted(table, batch_id):
+        if table.path.startswith(shop.lake.admitted):
+            raise OSError("the application was lost")
+        announce(table, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchTable, "announce", fail_for_admitted)
+        shop.run(event("10:00:00", "a"))
+    shop.run(event("10:30:00", "b"))
+    (closed,) = shop.follow("closed_decisions")
+    assert rows(closed, "user_session", "depth") == [("a", 1)]
+
+
 def test_the_layers_can_be_kept_as_orc(shop, spark, folder):
     shop.lake = Lakehouse(f"{folder}/orc-lake", "orc")
     shop.run(event("10:00:05"))
