@@ -25,9 +25,22 @@ Batches = Iterable[pa.RecordBatch]
 # Array code makes several temporary values per byte, so it sees this much text at a time.
 PORTION_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ARCHIVE = "sessionscore-tasks.zip"
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and send Python a portion at a time unless the session sets a batch size.
+
+    Spark's own batches take tens of megabytes of text, and each task holds several copies of one
+    outside the heap. The setting has to stay, because plans run after their operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, also on those that start later."""
     context = spark.sparkContext
@@ -47,7 +60,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[dict]], schema: str
 ) -> DataFrame:
     """Run ``compute`` on each task's Arrow batches. It yields dicts of equally long columns."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -64,7 +77,7 @@ def array_function(
     spark: SparkSession, compute: Callable[..., Iterable], returns: str
 ) -> Callable[..., Column]:
     """A column function. ``compute`` maps portions of its Arrow columns, the first a text."""
-    _ship_package(spark)
+    _prepare(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:
