@@ -26,18 +26,22 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Format:
-    """A pattern whose ``group`` is a secret if it has at least ``min_length`` characters."""
+    """A pattern whose ``group`` is a secret if it has at least ``min_length`` characters.
+
+    A span covers that group, or with ``whole_match`` also what the pattern matches around it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield Span(self.kind, start, end)
+                yield Span(self.kind, *match.span(0 if self.whole_match else self.group))
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,7 @@ def test_secret_spans(spark, sample_dir, docs):
     found = {doc_id: rest for doc_id, *rest in rows(queries.secret_spans(spark, sample_dir))}
     for doc_id, text in docs:
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span())
             for kind, (pattern, least) in FORMATS.items()
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= least
@@ -63,6 +63,16 @@ def test_secret_spans(spark, sample_dir, docs):
         assert set(spelt) <= set(everything.split(",")) and bool(spelt) == bool(everything)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, folder):
+    # These credentials are made up for the test.
+    text = f"🙂é Token = '{'a' * 16}' secret=too.short AKIA{'Q' * 14}"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    docs.write.parquet(table_path(folder, "documents"))
+    spans = "assign:3:28,hex:12:28,access:47:65"
+    digest = sha256(spans.encode()).hexdigest()
+    assert rows(queries.secret_spans(spark, folder)) == [(1, 1, 1, 1, digest, spans)]
+
+
 def test_quality_verdicts(spark, sample_dir, quality):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     with duckdb.connect() as database:
