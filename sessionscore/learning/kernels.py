@@ -4,7 +4,7 @@ This module imports nothing from the package and is sent to the executors with e
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,59 +101,77 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def pack_tile(links: pa.Table) -> pa.Table:
-    """A tile's links as one row, sorted by word, with each product's id spelt out only once."""
-    links = links.sort_by("word")
-    words, neighbours = (
-        links[name].combine_chunks().dictionary_encode() for name in ("word", "neighbour")
-    )
+def pack_page(links: pa.Table) -> pa.Table:
+    """Links of one tile as one row, with each product's id and traffic spelt out only once."""
+    names = pa.chunked_array(links["word"].chunks + links["neighbour"].chunks)
+    ends, count = names.combine_chunks().dictionary_encode(), links.num_rows
+    places, weights = ends.indices.to_numpy(), links["weight"].to_numpy().astype(np.float64)
+    order = np.lexsort((places[count:], places[:count]))
     lists = {
-        "words": words.dictionary,
-        "neighbours": neighbours.dictionary,
-        "sources": words.indices,
-        "targets": neighbours.indices,
-        "weights": links["weight"].combine_chunks().cast(pa.float64()),
+        "words": ends.dictionary,
+        "traffic": np.bincount(places, np.tile(weights, 2)),
+        "sources": places[:count][order],
+        "targets": places[count:][order],
+        "weights": weights[order],
     }
     packed = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
-    return pa.table({"row": links["row"][:1], "column": links["column"][:1]} | packed)
-
-
-def attract(tile: pa.Table, vectors: pa.Table) -> pa.Table:
-    """For each ``word`` of a tile, the gradient ``pull`` of the log likelihood of its links."""
-    if not tile.num_rows:
-        return pa.table({"word": vectors["word"][:0], "pull": _lists(np.empty((0, 1)))})
-    words, neighbours, sources, targets, weights = (
-        tile[name][0].values for name in ("words", "neighbours", "sources", "targets", "weights")
-    )
-    own, other = (
-        matrix(vectors["vector"].take(pc.index_in(names, vectors["word"])))
-        for names in (words, neighbours)
-    )
-    pulls, count = np.zeros_like(own), max(_BLOCK_CELLS // own.shape[1], 1)
-    for start in range(0, len(weights), count):
-        source, target, weight = (
-            column[start : start + count].to_numpy() for column in (sources, targets, weights)
-        )
-        contexts = other[target]
-        contexts *= (weight * _sigmoid(-np.einsum("ij,ij->i", own[source], contexts)))[:, None]
+    return pa.table({"tile": links["tile"][:1]} | packed)
+
+
+def _add_pulls(
+    pulls: np.ndarray, vectors: np.ndarray, ends: list[np.ndarray], weights: np.ndarray
+) -> None:
+    """Add the gradient that draws the first end of each link to the second."""
+    order, count = np.argsort(ends[0]), max(_BLOCK_CELLS // vectors.shape[1], 1)
+    for start in range(0, len(order), count):
+        source, target, weight = (each[order[start : start + count]] for each in (*ends, weights))
+        contexts = vectors[target]
+        contexts *= (weight * _sigmoid(-np.einsum("ij,ij->i", vectors[source], contexts)))[:, None]
         firsts = np.flatnonzero(np.diff(source, prepend=-1))
         pulls[source[firsts]] += np.add.reduceat(contexts, firsts)
-    return pa.table({"word": words, "pull": _lists(pulls)})
 
 
-def contrast_and_step(rate: float, group: pa.Table, pulls: pa.Table) -> pa.Table:
+def attract(pages: pa.Table, members: pa.Table) -> pa.Table:
+    """For each member of a tile, the gradient ``pull`` of the log likelihood of its links.
+
+    Only the members that came with their ``tiles`` keep their ``vector``.
+    """
+    vectors = matrix(members["vector"])
+    pulls = np.zeros_like(vectors)
+    for page in zip(*pages.select(["words", "sources", "targets", "weights"]).columns):
+        words, sources, targets, weights = (column.values for column in page)
+        places = pc.index_in(words, members["word"])
+        ends = [places.take(end).to_numpy() for end in (sources, targets)]
+        for direction in (ends, ends[::-1]):
+            _add_pulls(pulls, vectors, direction, weights.to_numpy())
+    stays = members["tiles"].is_valid().to_numpy()
+    offsets = np.append(0, np.cumsum(stays) * vectors.shape[1]).astype(np.int32)
+    kept = pa.ListArray.from_arrays(offsets, vectors[stays].ravel(), mask=pa.array(~stays))
+    others = members.drop_columns(["tile", "vector"])
+    return others.add_column(1, "vector", kept).append_column("pull", _lists(pulls))
+
+
+def contrast_and_step(rate: float, pulled: pa.Table) -> pa.Table:
     """Move a group's vectors with their pulls, and as strongly away from the rest of the group."""
+    group = pulled.drop_columns(["group", "pull"]).filter(pulled["vector"].is_valid())
     vectors = matrix(group["vector"])
     limits = group.select(["traffic", "inertia", "max_step"])
     traffic, inertia, max_step = (column.to_numpy()[:, None] for column in limits.columns)
     noise = (1 - np.eye(len(vectors))) * traffic.T**_NOISE_POWER
     noise /= np.maximum(noise.sum(axis=1, keepdims=True), 1)
     gradients = -traffic * ((noise * _sigmoid(vectors @ vectors.T)) @ vectors)
-    if pulls.num_rows:
-        owners = pc.index_in(pulls["word"], group["word"]).to_numpy()
-        np.add.at(gradients, owners, matrix(pulls["pull"]))
+    owners = pc.index_in(pulled["word"], group["word"]).to_numpy()
+    np.add.at(gradients, owners, matrix(pulled["pull"]))
     steps = rate * gradients / (traffic + inertia)
     lengths = np.linalg.norm(steps, axis=1, keepdims=True)
     steps *= np.divide(max_step, lengths, out=np.ones_like(lengths), where=lengths > max_step)
-    moved = limits.add_column(0, "vector", _lists(vectors + steps))
-    return moved.add_column(0, "word", group["word"])
+    return group.drop_columns("vector").add_column(1, "vector", _lists(vectors + steps))
+
+
+def step_at(rate: float) -> Callable[[pa.Table], pa.Table]:
+    """`contrast_and_step` at a fixed rate, with the type hints that Spark asks of a function."""
+
+    def step(pulled: pa.Table) -> pa.Table:
+        return contrast_and_step(rate, pulled)
+
+    return step

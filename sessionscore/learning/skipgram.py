@@ -4,20 +4,20 @@ The model is that ``sigmoid(u . v)`` tells a product's real neighbours from rand
 has the same vector as a word and as a context. The vectors stay a table. Each pass is one gradient
 step over all links, so the result does not depend on how the work is divided.
 
-Products are hashed into blocks, and the links between two blocks are packed once into a *tile* of
-bounded size. A best seller's links thus lie in a whole row of tiles, and a pass sends each vector
-once to each tile of its row and column. For the negatives, every pass deals the whole vocabulary
-into new random groups, and contrasts each product with the others in its group.
+Products are hashed into as few blocks as a task's memory allows, and the links between two blocks
+are packed once into a *tile*, which serves both their directions. A pass sends a vector only to the
+tiles that hold a link of it, and a best seller's links are spread over all tiles of its block. For
+the negatives, every pass deals the whole vocabulary into new random groups, and contrasts each
+product with the others in its group.
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionscore.learning import kernels
-from sessionscore.settings import TILE_LINKS
+from sessionscore.settings import TILE_LINKS, TILE_VECTORS
 from sessionscore.sources.scratch import materialize
 
 # The mean size of the groups from which a product's negatives come.
@@ -26,16 +26,22 @@ NOISE_GROUP = 256
 # The step size falls evenly from the first of these to the last.
 FIRST_RATE, LAST_RATE = 12.0, 3.0
 
-# In a tile's size, a vector counts as much as this many links.
-_LINKS_PER_VECTOR = 16
+# With this many blocks, a tile gets half of the vectors at most.
+_MIN_BLOCKS = 4
+
+# The vectors are stored after so many passes, which bounds the work that a lost executor costs.
+_PASSES_PER_SAVE = 4
 
 _HASH_RANGE = 2**40
 
-_TILE = (
-    "row int, column int, words array<string>, neighbours array<string>, "
+_PAGE = (
+    "tile int, words array<string>, traffic array<double>, "
     "sources array<int>, targets array<int>, weights array<double>"
 )
-_STATE = "word string, vector array<double>, traffic double, inertia double, max_step double"
+_STATE = (
+    "word string, vector array<double>, traffic double, inertia double, max_step double, "
+    "tiles array<int>"
+)
 
 
 def random_vector(width: int, seed: int) -> Column:
@@ -52,50 +58,69 @@ def _dealt(word: str, count: int, *salt: int) -> Column:
     return F.pmod(F.xxhash64(word, *map(F.lit, salt)), F.lit(count)).cast("int")
 
 
-def _block_count(links: DataFrame, n_words: int) -> int:
-    """Enough blocks to bound the links and the vectors of a tile, and to give each core a tile."""
-    spark = links.sparkSession
-    limit = TILE_LINKS.get(spark)
-    tiles = max(links.count() / limit, spark.sparkContext.defaultParallelism)
-    return math.ceil(max(math.sqrt(tiles), 2 * n_words * _LINKS_PER_VECTOR / limit))
-
-
-def _attraction(tiles: DataFrame, vectors: DataFrame, blocks: int) -> DataFrame:
-    """Each tile's part, ``pull``, of the gradient that draws a ``word`` to its neighbours."""
-    own = _dealt("word", blocks)
-
-    def both_tiles(other: Column) -> Column:
-        ways = (own, other), (other, own)
-        return F.array(*(F.struct(a.alias("row"), b.alias("column")) for a, b in ways))
-
-    places = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), both_tiles))
-    shipped = vectors.select("word", "vector", F.inline(F.array_distinct(places)))
-    together = tiles.groupBy("row", "column").cogroup(shipped.groupBy("row", "column"))
-    return together.applyInArrow(kernels.attract, "word string, pull array<double>")
+def _tile(word: str, neighbour: str, blocks: int) -> Column:
+    """The tile of a link. Links inside a block go with those between it and the next."""
+    one, other = _dealt(word, blocks), _dealt(neighbour, blocks)
+    other = F.when(one == other, (one + 1) % blocks).otherwise(other)
+    return F.least(one, other) * blocks + F.greatest(one, other)
+
+
+def _packed_tiles(links: DataFrame, blocks: int) -> DataFrame:
+    """Store each pair of neighbours once. A row is a page of bounded size from one ``tile``."""
+    pairs = materialize(links.where(F.col("word") < F.col("neighbour")), "links")
+    pages = pairs.count() // (math.comb(blocks, 2) * TILE_LINKS.get(links.sparkSession)) + 1
+    place = {
+        "tile": _tile("word", "neighbour", blocks),
+        "page": F.pmod(F.xxhash64("word", "neighbour"), F.lit(pages)),
+    }
+    by_page = pairs.withColumns(place).groupBy(*place)
+    return materialize(by_page.applyInArrow(kernels.pack_page, _PAGE), "tiles")
+
+
+def _first_state(start: DataFrame, pages: DataFrame, blocks: int) -> DataFrame:
+    """Add each word's ``traffic`` and the ``tiles`` of its links. One without links gets a tile."""
+    usage = (
+        pages.select("tile", F.inline(F.arrays_zip("words", "traffic")).alias("word", "traffic"))
+        .groupBy("word")
+        .agg(F.sum("traffic").alias("traffic"), F.collect_set("tile").alias("tiles"))
+    )
+    return start.join(usage, "word", "left").select(
+        "word",
+        "vector",
+        F.coalesce("traffic", F.lit(0.0)).alias("traffic"),
+        "inertia",
+        "max_step",
+        F.coalesce(F.sort_array("tiles"), F.array(_tile("word", "word", blocks))).alias("tiles"),
+    )
+
+
+def _one_pass(state: DataFrame, pages: DataFrame, group: Column, rate: float) -> DataFrame:
+    """Send the vectors to their tiles, and from there with their pulls to their noise groups."""
+    shipped = state.withColumn("tile", F.explode("tiles"))
+    # Only the copy in a word's first tile carries the rest of its state, and passes it on.
+    is_first = F.col("tile") == F.col("tiles")[0]
+    carried = state.drop("word", "vector").columns
+    shipped = shipped.withColumns({name: F.when(is_first, F.col(name)) for name in carried})
+    together = pages.drop("traffic").groupBy("tile").cogroup(shipped.groupBy("tile"))
+    pulled = together.applyInArrow(kernels.attract, f"{_STATE}, pull array<double>")
+    by_group = pulled.withColumn("group", group).groupBy("group")
+    return by_group.applyInArrow(kernels.step_at(rate), _STATE)
 
 
 def descend(links: DataFrame, start: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Improve vectors by one gradient step per pass over all links.
+    """Improve vectors by one gradient step per pass over all links, which must go both ways.
 
     ``start`` is a stored table with ``word``, ``vector``, ``inertia`` and ``max_step``; other
     columns are carried along. A word's gradient is divided by the weight of its links plus its
     inertia, so a vector with little evidence moves and grows little. No step exceeds its maximum.
     """
-    links, n_words = materialize(links, "links"), start.count()
-    blocks, groups = _block_count(links, n_words), n_words // NOISE_GROUP + 1
-    place = {"row": _dealt("word", blocks), "column": _dealt("neighbour", blocks)}
-    by_tile = links.withColumns(place).groupBy(*place)
-    tiles = materialize(by_tile.applyInArrow(kernels.pack_tile, _TILE), "tiles")
-
-    traffic = links.groupBy("word").agg(F.sum("weight").cast("double").alias("traffic"))
-    state = start.join(traffic, "word", "left").fillna({"traffic": 0.0})
-    state = materialize(state.select("word", "vector", "traffic", "inertia", "max_step"), "vectors")
+    n_words = start.count()
+    blocks = max(math.ceil(2 * n_words / TILE_VECTORS.get(start.sparkSession)), _MIN_BLOCKS)
+    pages, groups = _packed_tiles(links, blocks), n_words // NOISE_GROUP + 1
+    state = _first_state(start, pages, blocks)
     for number in range(passes):
         rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * number / max(passes - 1, 1)
-        own, pulls = (
-            rows.withColumn("group", _dealt("word", groups, seed, number)).groupBy("group")
-            for rows in (state, _attraction(tiles, state, blocks))
-        )
-        step = partial(kernels.contrast_and_step, rate)
-        state = materialize(own.cogroup(pulls).applyInArrow(step, _STATE), "vectors")
+        state = _one_pass(state, pages, _dealt("word", groups, seed, number), rate)
+        if (passes - 1 - number) % _PASSES_PER_SAVE == 0:
+            state = materialize(state, "vectors")
     return start.drop("vector", "inertia", "max_step").join(state.select("word", "vector"), "word")

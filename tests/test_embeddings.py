@@ -11,11 +11,12 @@ from pytest import approx
 from sessionscore.learning import alignment, clusters, embeddings, kernels, neighbours, prediction
 from sessionscore.plans import sql
 from sessionscore.plans.catalogue import QUERIES, equivalent_sql
-from sessionscore.settings import SHUFFLE_PARTITIONS, TILE_LINKS
+from sessionscore.settings import SHUFFLE_PARTITIONS, TILE_LINKS, TILE_VECTORS
 from sessionscore.sources.recorded import VECTOR_TABLES, read_tables
 from tests import made_up
 from tests.brute_force import fetch, unit, vector_map
 from tests.compare import assert_same_rows, records, rows
+from tests.effort import shuffled_bytes
 
 AISLES = [[f"{aisle}-{number}" for number in range(10)] for aisle in "abcdef"]
 
@@ -54,11 +55,25 @@ def test_vectors_do_not_depend_on_partitions_or_size_limits(aisle_traffic, confi
     usual = vectors_of(embeddings.train_embeddings(aisle_traffic, passes=4))
     request.getfixturevalue("as_if_huge")
     configure(TILE_LINKS.key, 300)
+    configure(TILE_VECTORS.key, 18)
     configure(SHUFFLE_PARTITIONS.key, 3)
     divided = vectors_of(embeddings.train_embeddings(aisle_traffic.repartition(5), passes=4))
     assert divided == {word: approx(vector, abs=1e-9) for word, vector in usual.items()}
 
 
+def test_many_links_do_not_multiply_the_copies_of_a_vector(spark, aisle_traffic, configure):
+    width, learnt = 1_024, []
+
+    def train():
+        learnt.append(embeddings.train_embeddings(aisle_traffic, width, passes=1))
+
+    train()
+    configure(TILE_LINKS.key, 20)
+    assert 0 < shuffled_bytes(spark, train) < 10 * len(sum(AISLES, [])) * width * 8
+    usual, paged = map(vectors_of, learnt)
+    assert all(np.allclose(paged[word], vector, 0, 1e-9) for word, vector in usual.items())
+
+
 def test_learnt_vectors_are_closer_for_adjacent_products(spark, sample_dir):
     table = QUERIES["train_product_embeddings"](spark, sample_dir)
     vocabulary = fetch(sample_dir, equivalent_sql("product_vocabulary"))
