@@ -33,7 +33,7 @@ def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the history CSV, and give its summary."""
-    csv = replay_csv(read_table(spark, data_dir, "event_history"))
+    csv = replay_csv(read_table(spark, data_dir, "event_history"), "gzip")
     return run_training(spark, csv, _new_store(spark).path, multiline=True)
 
 

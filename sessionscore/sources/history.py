@@ -30,6 +30,7 @@ def read_event_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     return history
 
 
-def write_event_csv(history: DataFrame, path: str) -> None:
+def write_event_csv(history: DataFrame, path: str, compression: str | None = None) -> None:
     """Write events as a new folder of CSV files that `read_event_csv` reads back."""
-    history.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, emptyValue="", **_DIALECT)
+    writer = history.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.csv(path, compression=compression, emptyValue="", **_DIALECT)

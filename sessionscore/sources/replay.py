@@ -88,8 +88,8 @@ def replay_ranges(rows: DataFrame, position: Column, steps: int = 3) -> Replay:
     return _stage(rows.withColumn("step", step), "parquet")
 
 
-def replay_csv(history: DataFrame) -> str:
+def replay_csv(history: DataFrame, compression: str | None = None) -> str:
     """Restore recorded history to the CSV form in which it is delivered, and give its path."""
     path = f"{scratch_folder(history.sparkSession, 'history')}/csv"
-    write_event_csv(history, path)
+    write_event_csv(history, path, compression)
     return path
