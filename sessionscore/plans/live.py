@@ -225,7 +225,7 @@ def train_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The audit is stored beside the live tables. If training yields no weights, nothing is scored.
     """
-    csv, lake = replay_csv(read_table(spark, data_dir, "event_history")), _new_lake(spark)
+    csv, lake = replay_csv(read_table(spark, data_dir, "event_history"), "gzip"), _new_lake(spark)
     model_dir = f"{lake.root}/models"
     summary = run_training(spark, csv, model_dir, multiline=True).first()
     weights = None

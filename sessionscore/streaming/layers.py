@@ -58,7 +58,9 @@ def read_bronze_stream(
 
 def enrich_events(raw: DataFrame, vectors: DataFrame) -> DataFrame:
     """Silver's rows: events of known products with their typed time, price and vector."""
-    return attach_vectors(typed_events(project_events(raw)), vectors_for(raw, vectors))
+    known = attach_vectors(project_events(raw), vectors_for(raw, vectors), by_product=True)
+    typed = typed_events(known)
+    return typed.select(*typed.drop("prod_vec").columns, "prod_vec")
 
 
 def write_silver(
