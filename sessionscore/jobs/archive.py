@@ -78,7 +78,7 @@ class HistoryTable:
         ]
         if scattered:
             rows = self.read().where(F.col("archive_date").cast("string").isin(scattered))
-            self._table.replace(rows.withColumn("increment", F.lit(_MERGED)), self._retired)
+            self._table.replace([rows.withColumn("increment", F.lit(_MERGED)).hint("rebalance", "archive_date")], self._retired)
 
     def read(self) -> DataFrame:
         """The archived rows with their ``archive_date``."""

@@ -31,7 +31,9 @@ def run_backfill(
     """
     decisions = score_windows(on_dates(raw, dates), vectors, weights).select(*DECISION_COLUMNS)
     dated = decisions.withColumn("score_date", utc_date("window_start"))
-    _table(raw.sparkSession, path).replace(dated, f"{path}/_replaced", dates)
+    # Each task then writes few dates, and a crowded one is still split over many tasks.
+    gathered = dated.hint("rebalance", "score_date")
+    _table(raw.sparkSession, path).replace([gathered], f"{path}/_replaced", dates)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _erase_from(table: PartitionedTable, requests: DataFrame, retired: str) -> D
     affected = [value for (value,) in before.where("affected").select(partition).collect()]
     if affected:
         kept = marked.where(F.col(partition).isin(affected) & F.isnull("erase"))
-        table.replace(kept.select(*table.read().columns), retired, affected)
+        table.replace([kept.select(*table.read().columns)], retired, affected)
     after = materialize(table.read().groupBy(partition).agg(*sizes("after")), "after-erasure")
     return before.drop("affected").join(after, partition, "left").fillna(0)
 

@@ -82,7 +82,7 @@ def erase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = events.withColumn("stored_date", utc_date("arrived_at"))
     contents = {
         "bronze": bronze,
-        "silver": attach_vectors(bronze, vectors),
+        "silver": attach_vectors(bronze, vectors, by_product=True),
         "gold": log.withColumn("stored_date", utc_date("batch_time")),
     }
     root, layers = scratch_folder(spark, "erasure"), {}
