@@ -21,11 +21,15 @@ from sessionscore.operators.events import (
     typed_events,
 )
 from sessionscore.operators.features import feature_sums, is_feature_event, merged_feature_sums
-from sessionscore.operators.skew import lookup_join
+from sessionscore.operators.skew import file_bytes, lookup_join
+from sessionscore.settings import SHUFFLE_PARTITIONS
 
 WINDOW_MINUTES = (1, 5, 15, 60)
 UNSCORED = "NONE"
 
+# A task adds up the windows of about so many bytes of compressed events.
+_EVENT_BYTES_PER_TASK = 4 * 2**20
+
 
 def _bucket_or_none(score: Column) -> Column:
     return F.when(F.isnull(score), UNSCORED).otherwise(intent_bucket(score))
@@ -60,13 +64,20 @@ def weight_mode_comparison(features: DataFrame, versions: DataFrame) -> DataFram
 
 
 def window_size_comparison(
-    minute_features: DataFrame, weights: Weights, minutes: Sequence[int] = WINDOW_MINUTES
+    minute_features: DataFrame,
+    weights: Weights,
+    minutes: Sequence[int] = WINDOW_MINUTES,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """The bucket mix and reach that windows of each length would give.
 
     One-minute features are shuffled once, by session and the span that all lengths divide. The
-    windows of every length are then added up in place.
+    windows of every length are then added up in place. They take many times the memory that the
+    shuffled bytes suggest, so Spark must not merge these tasks. Their number grows with the files
+    of ``events``, the stored table behind the features, if that is given.
     """
+    needed = 0 if events is None else math.ceil(file_bytes(events) / _EVENT_BYTES_PER_TASK)
+    tasks = max(needed, SHUFFLE_PARTITIONS.get(minute_features.sparkSession))
     span = window_start("window_start", timedelta(minutes=math.lcm(*minutes)))
     windows = [
         F.struct(
@@ -77,7 +88,7 @@ def window_size_comparison(
     ]
     return (
         minute_features.withColumn("span", span)
-        .repartition("user_session", "span")
+        .repartition(tasks, "user_session", "span")
         .select("*", F.inline(F.array(*windows)))
         .groupBy("user_session", "span", "window_minutes", "start")
         .agg(*merged_feature_sums())

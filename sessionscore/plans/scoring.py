@@ -122,7 +122,8 @@ FROM {sql.decided(_SIZED_WINDOWS)} GROUP BY ALL
 
 def window_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket mix and reach of windows of 1, 5, 15 and 60 minutes."""
-    return comparisons.window_size_comparison(window_features(spark, data_dir), PRESET)
+    minutes, events = window_features(spark, data_dir), read_table(spark, data_dir, "stream_events")
+    return comparisons.window_size_comparison(minutes, PRESET, events=events)
 
 
 _PROPOSED_MINUTES = sql.minutes(sql.scorable("stream_events", "candidate_vectors"))
