@@ -117,6 +117,16 @@ def test_a_refresh_places_new_products_and_keeps_the_old_energies(spark, aisle_t
         assert unit(refreshed[word]) @ unit(old) > 0.8
 
 
+def test_a_refresh_sends_a_product_without_traffic_to_one_tile(spark, aisle_traffic):
+    idle = np.random.default_rng(5).normal(size=(1_000, 256))
+    deployed = made_up.vector_table(spark, numbered(idle))
+
+    def refresh():
+        embeddings.refresh_embeddings(aisle_traffic, deployed, passes=1)
+
+    assert 0 < shuffled_bytes(spark, refresh) < 6 * idle.nbytes
+
+
 def test_cold_start_vectors_spread_hop_by_hop(spark, data_dir):
     sessions = f"""SELECT list(product_id ORDER BY event_ts, product_id)
                    FROM {sql.identified(sql.typed("stream_events"))} GROUP BY user_session"""
