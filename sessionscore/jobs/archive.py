@@ -1,6 +1,7 @@
 """Compact, dated copies of bronze and gold for audits. The live layers are only read."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ LAYER_TIMES = {"bronze": "arrived_at", "gold": "batch_time"}
 # The increment that compaction leaves in a date. No caller's increment can have this name.
 _MERGED = "all.merged"
 
+# Compaction leaves a date one file for about so many bytes.
+_FILE_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class HistoryTable:
@@ -68,30 +72,65 @@ class HistoryTable:
             for part in files.names(self.spark, f"{received}/{day}"):
                 files.publish(self.spark, f"{received}/{day}/{part}", f"{self.path}/{day}/{part}")
 
+    def _is_scattered(self, day: str) -> bool:
+        """Whether a date's folder has several increments, or one in several unmerged files."""
+        parts = files.names(self.spark, f"{self.path}/{day}")
+        return len(parts) > 1 or any(
+            len(files.names(self.spark, f"{self.path}/{day}/{part}")) > 1
+            for part in parts
+            if part != f"increment={_MERGED}"
+        )
+
     def compact(self) -> None:
-        """Rewrite the dates that have several increments. Their old files go to ``_replaced``."""
+        """Merge each scattered date's files, without a shuffle. Old files go to ``_replaced``."""
         self._table.recover(self._retired)
-        scattered = [
-            day.removeprefix("archive_date=")
-            for day in files.names(self.spark, self.path)
-            if len(files.names(self.spark, f"{self.path}/{day}")) > 1
-        ]
-        if scattered:
-            rows = self.read().where(F.col("archive_date").cast("string").isin(scattered))
-            self._table.replace([rows.withColumn("increment", F.lit(_MERGED)).hint("rebalance", "archive_date")], self._retired)
+        scattered = list(filter(self._is_scattered, files.names(self.spark, self.path)))
+        if not scattered:
+            return
+        rows = self.read().withColumn("increment", F.lit(_MERGED))
+
+        def merged(day: str) -> DataFrame:
+            on_day = F.col("archive_date").cast("string") == day.removeprefix("archive_date=")
+            count = files.size(self.spark, f"{self.path}/{day}") // _FILE_BYTES + 1
+            return rows.where(on_day).coalesce(count)
+
+        self._table.replace(map(merged, scattered), self._retired)
 
     def read(self) -> DataFrame:
         """The archived rows with their ``archive_date``."""
         return self._table.read().drop("increment")
 
-    def differences(self, source: DataFrame) -> DataFrame:
-        """Per date that differs from the source, the rows ``missing`` here and the ``surplus``."""
+    def _signed(self, source: DataFrame) -> DataFrame:
+        """The archive's rows with an ``excess`` of 1, and the source's with one of -1."""
         sides = (
             rows.select(*self.columns, F.lit(sign).alias("excess"))
             for rows, sign in ((self.read(), 1), (source, -1))
         )
+        return reduce(DataFrame.union, sides)
+
+    def _unbalanced_dates(self, signed: DataFrame) -> list[date | None]:
+        """The dates on which the sides differ in their count of rows or a 128-bit checksum."""
+        # A hash passes over nulls, so it is told where they are.
+        values = [*self.columns, *map(F.isnull, self.columns)]
+        hashes = [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
+        # Hashes are summed in halves, which leaves the sums room to grow.
+        halves = [
+            F.shiftright(F.shiftleft(each, skipped), 32) for each in hashes for skipped in (0, 32)
+        ]
+        gaps = [F.abs(F.sum(F.col("excess") * each)) for each in (1, *halves)]
+        by_date = signed.groupBy(utc_date(self.time)).agg(F.greatest(*gaps).alias("gap"))
+        return [day for day, _ in by_date.where("gap > 0").collect()]
+
+    def differences(self, source: DataFrame) -> DataFrame:
+        """Per date that differs from the source, the rows ``missing`` here and the ``surplus``.
+
+        Every row of both sides enters its date's checksum. Only the dates that fail this test are
+        shuffled, to be compared row by row.
+        """
+        signed = self._signed(source)
+        dates, day = self._unbalanced_dates(signed), utc_date(self.time)
         return (
-            reduce(DataFrame.union, sides)
+            signed.where(day.isin(dates) | (F.isnull(day) & F.lit(None in dates)))
             .groupBy(*self.columns)
             .agg(F.sum("excess").alias("excess"))
             .where(F.col("excess") != 0)
@@ -104,14 +143,19 @@ class HistoryTable:
 
     def summary(self) -> DataFrame:
         """Per date: counts of rows, different rows and sessions, and the first and last time."""
-        copies = self.read().groupBy("archive_date", *self.columns).count()
-        return copies.groupBy("archive_date").agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+        rows = self.read()
+        different = rows.distinct().groupBy(F.col("archive_date").alias("day")).count()
+        # Sessions are counted on the scan, where the rows of each still lie together.
+        totals = rows.groupBy("archive_date").agg(
+            F.count("*").alias("row_count"),
             F.count_distinct("user_session").alias("sessions"),
             F.min(self.time).alias("first_time"),
             F.max(self.time).alias("last_time"),
         )
+        return totals.join(different, F.col("archive_date").eqNullSafe(F.col("day"))).select(
+            *("archive_date", "row_count", F.col("count").alias("distinct_rows")),
+            *("sessions", "first_time", "last_time"),
+        )
 
 
 def run_archive(

@@ -48,6 +48,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in entries if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and its subfolders."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def numbered(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers ``n`` of the subfolders named ``<label>=n``, ascending."""
     prefix = f"{label}="
