@@ -6,9 +6,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from sessionscore.jobs.live import Lakehouse, run_medallion
+from sessionscore.session import session_defaults
 from sessionscore.sources import files
 from sessionscore.sources.history import read_event_csv
-from sessionscore.sources.inbox import LINES_PER_FILE, deliver_in_time_order
+from sessionscore.sources.inbox import LINES_PER_FILE, deliver_in_time_order, small_file_settings
 from sessionscore.sources.models import DEFAULT_VERSION
 
 REPLAY_BATCHES = 3
@@ -47,4 +48,5 @@ def run_replay(
     if not files.exists(spark, f"{inbox}/history"):
         deliver_in_time_order(history, f"{inbox}/history")
     limit = max(math.ceil(history.count() / batches / LINES_PER_FILE), 1)
-    run_medallion(spark, inbox, lake, model_dir, version, max_files_per_batch=limit)
+    with session_defaults(spark, small_file_settings(spark)):
+        run_medallion(spark, inbox, lake, model_dir, version, max_files_per_batch=limit)

@@ -13,6 +13,19 @@ from sessionscore.sources import files
 LINES_PER_FILE = 1_000
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings under which a backlog of small files is listed and read by a few full tasks.
+
+    Left to itself, Spark lists each file in a task of its own and weighs it as 4 MB. Every task
+    that reads then writes a tiny bronze file, which the later layers pay for again.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": 2**16,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 def read_event_stream(
     spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
