@@ -5,10 +5,11 @@
 2. Equal segments are merged and counted, and dealt to shards by anchor.
 3. Each shard's suffixes are sorted (`induced_sort`). A window is repeated if its suffix shares a
    window's length with a neighbour, or stands for several copies.
-4. The repeated ranges go back to every place where their segment occurs, and are cut out.
+4. A segment's repeated ranges are merged, go back to every place where it occurs, and are cut out.
 
 A passage that many different texts share gives its anchor more segments than a shard should hold.
-These go through the same steps again, with whole windows as anchors, which cannot crowd.
+These go through the same steps again with longer anchors, which leave only the passage's edges
+crowded, and at last with whole windows as anchors, which cannot crowd.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionscore.functions.statistics import total
@@ -40,6 +41,9 @@ SHARD_BYTES = 2 * 2**20
 # Long enough to be rare by chance, and short enough to serve many windows.
 _ANCHOR_BYTES = 48
 
+# Each new search of crowded segments makes an anchor serve this many times fewer windows.
+_NARROWING = 16
+
 # What is known of a position in a shard: no window starts there, or one does, or it is repeated.
 _NO_WINDOW, _WINDOW, _REPEATED = range(3)
 
@@ -134,6 +138,19 @@ def _search_shards(segments: DataFrame, search: _Search) -> DataFrame:
     return map_batches(dealt, search_each, "key binary, start long, end long")
 
 
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Join the ranges of each segment that overlap or touch. A segment has few, as it is short."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("key", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _repeated_ranges(texts: DataFrame, search: _Search) -> DataFrame:
     """``key``, ``start`` and ``end`` of ranges that together cover the repeats in each ``data``."""
     with working_tables(texts.sparkSession, "repeats") as result:
@@ -154,11 +171,12 @@ def _repeated_ranges(texts: DataFrame, search: _Search) -> DataFrame:
             copies = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
             in_crowds = lookup_join(segments, crowded, ["anchor"], "left_semi")
             others = lookup_join(segments, crowded, ["anchor"], "left_anti")
-            finer = replace(search, anchor_bytes=search.window)
+            slack = (search.window - search.anchor_bytes) // _NARROWING
+            finer = replace(search, anchor_bytes=search.window - slack)
             found = _repeated_ranges(in_crowds.select("key", copies.alias("data")), finer)
             found = found.union(_search_shards(others, search))
 
-        ranges = stored(found.withColumnRenamed("key", "segment"), "segment-ranges")
+        ranges = stored(_merged(found).withColumnRenamed("key", "segment"), "segment-ranges")
         places = occurrences.select("key", "start", digest("data")).toDF("key", "at", "segment")
         moved = ((F.col(edge) + F.col("at")).alias(edge) for edge in ("start", "end"))
         return result(lookup_join(places, ranges, ["segment"]).select("key", *moved))

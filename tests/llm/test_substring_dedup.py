@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sessionscore.llm import substring_dedup
 from sessionscore.llm.external_memory import Suffixes, SuffixQueue, Workspace
 from sessionscore.llm.induced_sort import sort_suffixes
 from sessionscore.llm.substring_dedup import find_repeats, remove_repeats
@@ -95,6 +96,22 @@ def test_removed_bytes_equal_counting_all_windows(spark, request, window, shard_
     assert_same_rows(rows(found), list(without_repeats(docs, window)))
 
 
+def test_a_common_passage_is_not_joined_back_window_by_window(spark, monkeypatch):
+    join, made = substring_dedup.lookup_join, []
+
+    def counting_join(facts, dimension, keys, *how):
+        joined = join(facts, dimension, keys, *how)
+        if keys == ["segment"]:
+            made.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "lookup_join", counting_join)
+    docs = planted()[:60]
+    found = find_repeats(made_up.table(spark, docs), 200, 20_000)
+    assert_same_rows(rows(found), list(without_repeats(docs, 200)))
+    assert sum(made) < 60 * len(docs)
+
+
 def test_removal_keeps_texts_valid_and_other_columns_intact(spark):
     shared = "0123456789abcdefghij"
     docs = [(1, f"one é{shared}é end"), (2, f"two ©{shared}è fin"), (3, None), (None, "short")]
