@@ -9,13 +9,7 @@ from sessionscore.functions.vectors import cosine, l1_energy, length, scaled, ve
 from sessionscore.learning.skipgram import descend, random_vector
 from sessionscore.operators.catalogue import vector_width
 from sessionscore.operators.events import clean_history, drop_null_sessions, identified_events
-from sessionscore.operators.sequences import (
-    CONTEXT,
-    MIN_COUNT,
-    in_vocabulary,
-    product_links,
-    product_vocabulary,
-)
+from sessionscore.operators.sequences import CONTEXT, MIN_COUNT, product_links, product_vocabulary
 from sessionscore.operators.skew import lookup_join
 from sessionscore.sources.schemas import VECTORS
 from sessionscore.sources.scratch import materialize, scratch_folder
@@ -51,10 +45,9 @@ def train_embeddings(
     and seed give the same vectors on any cluster, up to rounding. Time is linear in ``passes``.
     """
     vocabulary = materialize(product_vocabulary(raw, min_count), "vocabulary")
-    links = product_links(in_vocabulary(raw, vocabulary), context)
     start = vocabulary.withColumn("vector", random_vector(size, seed))
     limits = {"inertia": F.lit(_NEW_INERTIA), "max_step": F.lit(_NEW_STEP)}
-    return descend(links, start.withColumns(limits), passes, seed)
+    return materialize(descend(raw, start.withColumns(limits), context, passes, seed), "vectors")
 
 
 def refresh_embeddings(
@@ -93,13 +86,12 @@ def refresh_embeddings(
             "max_step": F.when(known, _DEPLOYED_STEP * length("old")).otherwise(_NEW_STEP),
         }
     )
-    links = product_links(in_vocabulary(events, products), context)
-    trained = descend(links, start, passes, seed).withColumn(
+    trained = descend(events, start, context, passes, seed).withColumn(
         "energy", F.coalesce(l1_energy("old"), F.lit(mean_energy))
     )
     factor = F.coalesce(F.try_divide(F.col("energy"), l1_energy("vector")), F.lit(1.0))
     status = F.when(~known, "added").when(F.isnull("events"), "unchanged").otherwise("updated")
-    return trained.select(
+    refreshed = trained.select(
         "word",
         status.alias("status"),
         F.coalesce("events", F.lit(0)).alias("events"),
@@ -107,6 +99,7 @@ def refresh_embeddings(
         "energy",
         cosine("vector", "old").alias("cosine_to_old"),
     )
+    return materialize(refreshed, "vectors")
 
 
 def _open_links(links: DataFrame, settled: DataFrame) -> DataFrame:

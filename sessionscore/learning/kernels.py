@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # No more similarities than this are held at a time.
 _BLOCK_CELLS = 250_000
 
+# No more links than this are unpacked at a time.
+_BLOCK_LINKS = 2_000_000
+
 # Cosines are cut to this many places, so that equal vectors tie wherever they are compared.
 _DECIMALS = 13
 
@@ -101,21 +104,49 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def pack_page(links: pa.Table) -> pa.Table:
-    """Links of one tile as one row, with each product's id and traffic spelt out only once."""
-    names = pa.chunked_array(links["word"].chunks + links["neighbour"].chunks)
-    ends, count = names.combine_chunks().dictionary_encode(), links.num_rows
-    places, weights = ends.indices.to_numpy(), links["weight"].to_numpy().astype(np.float64)
-    order = np.lexsort((places[count:], places[:count]))
+def _pages(links: pa.Table) -> pa.RecordBatch:
+    """Some links as one row for each of their tiles. In order, they compress well."""
+    links = links.combine_chunks()
+    order = np.lexsort([links[name].to_numpy() for name in ("target", "source", "tile")])
+    tiles, firsts = np.unique(links["tile"].to_numpy()[order], return_index=True)
+    offsets = np.append(firsts, len(order)).astype(np.int32)
     lists = {
-        "words": ends.dictionary,
-        "traffic": np.bincount(places, np.tile(weights, 2)),
-        "sources": places[:count][order],
-        "targets": places[count:][order],
-        "weights": weights[order],
+        f"{name}s": pa.ListArray.from_arrays(offsets, links[name].to_numpy()[order])
+        for name in ("source", "target", "weight")
     }
-    packed = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
-    return pa.table({"tile": links["tile"][:1]} | packed)
+    return pa.record_batch({"tile": tiles} | lists)
+
+
+def pack_pages(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Pack a task's links into pages, ``limit`` of them at a time."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        while count >= limit:
+            links = pa.Table.from_batches(waiting)
+            yield _pages(links[:limit])
+            waiting, count = links[limit:].to_batches(), count - limit
+    if count:
+        yield _pages(pa.Table.from_batches(waiting))
+
+
+def _unpacked(pages: pa.Table) -> Iterator[list[np.ndarray]]:
+    """Blocks of the sources, targets and weights on some pages."""
+    columns = [pc.list_flatten(pages[name]) for name in ("sources", "targets", "weights")]
+    for start in range(0, len(columns[0]), _BLOCK_LINKS):
+        yield [column[start : start + _BLOCK_LINKS].to_numpy() for column in columns]
+
+
+def tile_traffic(pages: pa.Table) -> pa.Table:
+    """The ``number`` of each product in a ``tile``, and as ``traffic`` its links' weight there."""
+    numbers, traffic = np.empty(0, np.int32), np.empty(0)
+    for sources, targets, weights in _unpacked(pages):
+        ends = pa.array(np.concatenate([numbers, sources, targets])).dictionary_encode()
+        numbers = ends.dictionary.to_numpy()
+        traffic = np.bincount(ends.indices.to_numpy(), np.concatenate([traffic, weights, weights]))
+    tile = pa.repeat(pages["tile"][0], len(numbers))
+    return pa.table({"tile": tile, "number": numbers, "traffic": traffic})
 
 
 def _add_pulls(
@@ -138,12 +169,10 @@ def attract(pages: pa.Table, members: pa.Table) -> pa.Table:
     """
     vectors = matrix(members["vector"])
     pulls = np.zeros_like(vectors)
-    for page in zip(*pages.select(["words", "sources", "targets", "weights"]).columns):
-        words, sources, targets, weights = (column.values for column in page)
-        places = pc.index_in(words, members["word"])
-        ends = [places.take(end).to_numpy() for end in (sources, targets)]
+    for sources, targets, weights in _unpacked(pages):
+        ends = [pc.index_in(end, members["number"]).to_numpy() for end in (sources, targets)]
         for direction in (ends, ends[::-1]):
-            _add_pulls(pulls, vectors, direction, weights.to_numpy())
+            _add_pulls(pulls, vectors, direction, weights)
     stays = members["tiles"].is_valid().to_numpy()
     offsets = np.append(0, np.cumsum(stays) * vectors.shape[1]).astype(np.int32)
     kept = pa.ListArray.from_arrays(offsets, vectors[stays].ravel(), mask=pa.array(~stays))
@@ -160,7 +189,7 @@ def contrast_and_step(rate: float, pulled: pa.Table) -> pa.Table:
     noise = (1 - np.eye(len(vectors))) * traffic.T**_NOISE_POWER
     noise /= np.maximum(noise.sum(axis=1, keepdims=True), 1)
     gradients = -traffic * ((noise * _sigmoid(vectors @ vectors.T)) @ vectors)
-    owners = pc.index_in(pulled["word"], group["word"]).to_numpy()
+    owners = pc.index_in(pulled["number"], group["number"]).to_numpy()
     np.add.at(gradients, owners, matrix(pulled["pull"]))
     steps = rate * gradients / (traffic + inertia)
     lengths = np.linalg.norm(steps, axis=1, keepdims=True)

@@ -4,19 +4,21 @@ The model is that ``sigmoid(u . v)`` tells a product's real neighbours from rand
 has the same vector as a word and as a context. The vectors stay a table. Each pass is one gradient
 step over all links, so the result does not depend on how the work is divided.
 
-Products are hashed into as few blocks as a task's memory allows, and the links between two blocks
-are packed once into a *tile*, which serves both their directions. A pass sends a vector only to the
-tiles that hold a link of it, and a best seller's links are spread over all tiles of its block. For
-the negatives, every pass deals the whole vocabulary into new random groups, and contrasts each
-product with the others in its group.
+Products are numbered and dealt into as few blocks as a task's memory allows, and the links between
+two blocks are packed once into a *tile*, which serves both their directions. A pass sends a vector
+only to the tiles that hold a link of it, and a best seller's links are spread over all tiles of its
+block. For the negatives, every pass deals the whole vocabulary into new random groups, and
+contrasts each product with the others in its group.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sessionscore.learning import kernels
+from sessionscore.operators.sequences import numbered_links, numbered_words
 from sessionscore.settings import TILE_LINKS, TILE_VECTORS
 from sessionscore.sources.scratch import materialize
 
@@ -34,13 +36,10 @@ _PASSES_PER_SAVE = 4
 
 _HASH_RANGE = 2**40
 
-_PAGE = (
-    "tile int, words array<string>, traffic array<double>, "
-    "sources array<int>, targets array<int>, weights array<double>"
-)
+_PAGE = "tile int, sources array<int>, targets array<int>, weights array<long>"
 _STATE = (
-    "word string, vector array<double>, traffic double, inertia double, max_step double, "
-    "tiles array<int>"
+    "number int, vector array<double>, word string, traffic double, inertia double, "
+    "max_step double, tiles array<int>"
 )
 
 
@@ -58,69 +57,77 @@ def _dealt(word: str, count: int, *salt: int) -> Column:
     return F.pmod(F.xxhash64(word, *map(F.lit, salt)), F.lit(count)).cast("int")
 
 
-def _tile(word: str, neighbour: str, blocks: int) -> Column:
-    """The tile of a link. Links inside a block go with those between it and the next."""
-    one, other = _dealt(word, blocks), _dealt(neighbour, blocks)
+def _tile(source: str, target: str, blocks: int) -> Column:
+    """The tile of a link, from 0. Links inside a block go with those between it and the next."""
+    one, other = _dealt(source, blocks), _dealt(target, blocks)
     other = F.when(one == other, (one + 1) % blocks).otherwise(other)
-    return F.least(one, other) * blocks + F.greatest(one, other)
+    high = F.greatest(one, other)
+    return F.shiftright(high * (high - 1), 1) + F.least(one, other)
+
+
+def _by_tile(rows: DataFrame, blocks: int) -> GroupedData:
+    """Give every tile a task of its own. Dealt by hash, several would share one task's memory."""
+    return rows.repartitionById(math.comb(blocks, 2), "tile").groupBy("tile")
 
 
 def _packed_tiles(links: DataFrame, blocks: int) -> DataFrame:
-    """Store each pair of neighbours once. A row is a page of bounded size from one ``tile``."""
-    pairs = materialize(links.where(F.col("word") < F.col("neighbour")), "links")
-    pages = pairs.count() // (math.comb(blocks, 2) * TILE_LINKS.get(links.sparkSession)) + 1
-    place = {
-        "tile": _tile("word", "neighbour", blocks),
-        "page": F.pmod(F.xxhash64("word", "neighbour"), F.lit(pages)),
-    }
-    by_page = pairs.withColumns(place).groupBy(*place)
-    return materialize(by_page.applyInArrow(kernels.pack_page, _PAGE), "tiles")
-
-
-def _first_state(start: DataFrame, pages: DataFrame, blocks: int) -> DataFrame:
+    """Store links from the tasks that count them. A row is a bounded page from one ``tile``."""
+    pack = partial(kernels.pack_pages, limit=TILE_LINKS.get(links.sparkSession))
+    placed = links.withColumn("tile", _tile("source", "target", blocks))
+    return materialize(placed.mapInArrow(pack, _PAGE), "tiles")
+
+
+def _first_state(start: DataFrame, numbers: DataFrame, pages: DataFrame, blocks: int) -> DataFrame:
     """Add each word's ``traffic`` and the ``tiles`` of its links. One without links gets a tile."""
     usage = (
-        pages.select("tile", F.inline(F.arrays_zip("words", "traffic")).alias("word", "traffic"))
-        .groupBy("word")
-        .agg(F.sum("traffic").alias("traffic"), F.collect_set("tile").alias("tiles"))
+        _by_tile(pages, blocks)
+        .applyInArrow(kernels.tile_traffic, "tile int, number int, traffic double")
+        .groupBy("number")
+        .agg(F.sum("traffic").alias("traffic"), F.collect_list("tile").alias("tiles"))
     )
-    return start.join(usage, "word", "left").select(
-        "word",
+    own_tile = F.array(_tile("number", "number", blocks))
+    return start.join(numbers.join(usage, "number", "left"), "word").select(
+        "number",
         "vector",
+        "word",
         F.coalesce("traffic", F.lit(0.0)).alias("traffic"),
         "inertia",
         "max_step",
-        F.coalesce(F.sort_array("tiles"), F.array(_tile("word", "word", blocks))).alias("tiles"),
+        F.coalesce(F.sort_array("tiles"), own_tile).alias("tiles"),
     )
 
 
-def _one_pass(state: DataFrame, pages: DataFrame, group: Column, rate: float) -> DataFrame:
+def _one_pass(
+    state: DataFrame, pages: DataFrame, blocks: int, group: Column, rate: float
+) -> DataFrame:
     """Send the vectors to their tiles, and from there with their pulls to their noise groups."""
     shipped = state.withColumn("tile", F.explode("tiles"))
     # Only the copy in a word's first tile carries the rest of its state, and passes it on.
     is_first = F.col("tile") == F.col("tiles")[0]
-    carried = state.drop("word", "vector").columns
+    carried = state.drop("number", "vector", "word").columns
     shipped = shipped.withColumns({name: F.when(is_first, F.col(name)) for name in carried})
-    together = pages.drop("traffic").groupBy("tile").cogroup(shipped.groupBy("tile"))
+    together = _by_tile(pages, blocks).cogroup(_by_tile(shipped, blocks))
     pulled = together.applyInArrow(kernels.attract, f"{_STATE}, pull array<double>")
     by_group = pulled.withColumn("group", group).groupBy("group")
     return by_group.applyInArrow(kernels.step_at(rate), _STATE)
 
 
-def descend(links: DataFrame, start: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Improve vectors by one gradient step per pass over all links, which must go both ways.
+def descend(raw: DataFrame, start: DataFrame, context: int, passes: int, seed: int) -> DataFrame:
+    """Improve vectors by one gradient step per pass over all their links in the events.
 
     ``start`` is a stored table with ``word``, ``vector``, ``inertia`` and ``max_step``; other
     columns are carried along. A word's gradient is divided by the weight of its links plus its
     inertia, so a vector with little evidence moves and grows little. No step exceeds its maximum.
+
+    The last passes run whenever the result is read, so the caller stores what it needs of it.
     """
-    n_words = start.count()
+    n_words, numbers = start.count(), numbered_words(start)
     blocks = max(math.ceil(2 * n_words / TILE_VECTORS.get(start.sparkSession)), _MIN_BLOCKS)
-    pages, groups = _packed_tiles(links, blocks), n_words // NOISE_GROUP + 1
-    state = _first_state(start, pages, blocks)
+    pages = _packed_tiles(numbered_links(raw, numbers, context), blocks)
+    state, groups = _first_state(start, numbers, pages, blocks), n_words // NOISE_GROUP + 1
     for number in range(passes):
-        rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * number / max(passes - 1, 1)
-        state = _one_pass(state, pages, _dealt("word", groups, seed, number), rate)
-        if (passes - 1 - number) % _PASSES_PER_SAVE == 0:
+        if number and number % _PASSES_PER_SAVE == 0:
             state = materialize(state, "vectors")
+        rate = FIRST_RATE + (LAST_RATE - FIRST_RATE) * number / max(passes - 1, 1)
+        state = _one_pass(state, pages, blocks, _dealt("word", groups, seed, number), rate)
     return start.drop("vector", "inertia", "max_step").join(state.select("word", "vector"), "word")

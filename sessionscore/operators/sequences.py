@@ -24,6 +24,9 @@ _SESSION = ["user_session"]
 _ORDER = ["event_ts", "product_id"]
 _PAIR = ["product_a", "product_b"]
 
+# Two independent hashes that together identify a session, in far fewer bytes than its id.
+_SESSION_HASHES = ["session_high", "session_low"]
+
 
 def _touches(raw: DataFrame) -> DataFrame:
     return clean_history(raw).select(*_SESSION, *_ORDER)
@@ -38,7 +41,7 @@ def product_vocabulary(raw: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 def session_sequences(raw: DataFrame) -> DataFrame:
     """Each session's whole product list in one row, with its length.
 
-    The list must fit into a row. Training reads `product_links`, which has no such limit.
+    The list must fit into a row. Training reads `numbered_links`, which has no such limit.
     """
     lists = sorted_lists(_touches(raw), _SESSION, _ORDER)
     sequences = lists.withColumnRenamed("list", "product_seq")
@@ -84,6 +87,33 @@ def product_links(raw: DataFrame, reach: int) -> DataFrame:
     return counts.select(directions.alias("word", "neighbour"), F.col("count").alias("weight"))
 
 
+def numbered_words(vocabulary: DataFrame) -> DataFrame:
+    """Store each ``word`` with a ``number``. The numbers have the same order as the words."""
+    words = vocabulary.select("word").distinct()
+    counted = with_running(words, "number", F.sum, F.lit(1), [], ["word"], vocabulary)
+    return materialize(counted.withColumn("number", F.col("number").cast("int")), "numbers")
+
+
+def numbered_links(raw: DataFrame, numbers: DataFrame, reach: int) -> DataFrame:
+    """`product_links` among `numbered_words`, each once: ``source`` is less than ``target``.
+
+    Events of other products take no place in a sequence. Sorting and counting move only numbers.
+    """
+    hashes = (F.xxhash64(F.lit(name), *_SESSION).alias(name) for name in _SESSION_HASHES)
+    touches = _touches(raw).select(*hashes, "event_ts", F.col("product_id").alias("word"))
+    known = lookup_join(touches, numbers, ["word"]).drop("word")
+    order = ["event_ts", "number"]
+    near = with_previous(known, "before", "number", _SESSION_HASHES, order, reach, touches)
+    pairs = near.select("number", F.explode("before").alias("other")).where("number != other")
+    link = F.shiftleft(F.least("number", "other").cast("long"), 32) + F.greatest("number", "other")
+    counts = pairs.groupBy(link.alias("link")).count()
+    return counts.select(
+        F.shiftright("link", 32).cast("int").alias("source"),
+        (F.col("link") % 2**32).cast("int").alias("target"),
+        F.col("count").alias("weight"),
+    )
+
+
 def product_moves(raw: DataFrame) -> DataFrame:
     """How often (``moves``) sessions turn from a ``source`` product straight to another ``target``.
 
