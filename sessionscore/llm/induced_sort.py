@@ -4,7 +4,8 @@ The scheme is that of Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arr
 Memory" (2013). A suffix is of type S if it is smaller than the next one and else of type L; an S
 after an L is a *valley*. Given the valleys in order, an ascending sweep places every L suffix from
 the suffix after it, and a descending sweep every S suffix. The valleys are ordered by naming the
-substrings between them and sorting the string of names, at most half as long, in the same way.
+substrings between them, which a merge sort ranks, and sorting the suffixes of the string of names,
+at most half as long, in the same way.
 
 Sweeps move whole blocks of tuples through a `SuffixQueue`. Symbols are looked up in the mapped
 text instead of travelling in the tuples. The heap holds a few blocks, whatever the shard's size.
@@ -21,6 +22,9 @@ MAX_DEPTH = np.iinfo(np.int16).max - 1
 # Stands for a common prefix that induction cannot tell, because the tuple before is not known yet.
 _UNKNOWN = -1
 
+# A comparison of many pairs reads about so many symbols per pair at a time.
+_STRETCH = 8
+
 # Blocks of positions in suffix order, with the prefix length that each shares with the one before.
 Ordered = Iterable[tuple[np.ndarray, np.ndarray]]
 
@@ -31,7 +35,7 @@ def sort_suffixes(symbols: np.ndarray, alphabet: int, depth: int, space: Workspa
         return
     codes = _with_types(symbols, alphabet, space)
     valleys = _find_valleys(codes, space)
-    names, count = _name_substrings(codes, valleys, space)
+    names, count = _name_substrings(codes, valleys, (2 * alphabet + 1).bit_length(), space)
     # A name stands for two symbols or more.
     reduced = sort_suffixes(names, count, depth // 2 + 1, space)
     seeds = _reversed(_expand(reduced, codes, valleys, depth), len(names), space)
@@ -61,36 +65,68 @@ def _find_valleys(codes: np.ndarray, space: Workspace) -> np.ndarray:
 
 
 def _name_substrings(
-    codes: np.ndarray, valleys: np.ndarray, space: Workspace
+    codes: np.ndarray, valleys: np.ndarray, bits: int, space: Workspace
 ) -> tuple[np.ndarray, int]:
-    """The rank of each substring from a valley to the next, and the number of different ranks.
-
-    Inducing from valleys in any order sorts these substrings, so equal ones become neighbours.
-    """
-    names, numbers = space.empty(len(valleys) - 1, np.int64), space.empty(len(codes) // 2, np.int64)
-    blocks = space.blocks(len(names))
+    """The rank of each substring from a valley to the next, and the number of different ranks."""
+    names = _count_lesser_substrings(codes, valleys, bits, space)
+    ranks, blocks, count = space.empty(len(names), np.int64), space.blocks(len(names)), 0
+    ranks[:] = 0
     for block in blocks:
-        numbers[valleys[block] // 2] = np.arange(block.start, block.stop)
-    by_symbol = (valleys[block][stable_order(codes[valleys[block]])] for block in blocks)
-    seeds = ((positions, np.zeros(len(positions), np.int16)) for positions in by_symbol)
-
-    count, last_start, last_length = 0, 0, 0
-    for positions, _ in _induce(codes, seeds, 0, space):
-        is_valley = codes.take(positions) & 1 > codes.take(positions - 1) & 1
-        starts = positions[np.flatnonzero(is_valley)]
-        if not len(starts):
-            continue
-        own = numbers[starts // 2]
-        lengths = valleys[own + 1] + 1 - starts
-        limits = lengths * (lengths == np.append(last_length, lengths[:-1]))
-        shared = _matching_length(codes, starts, np.append(last_start, starts[:-1]), limits)
-        names[own] = ranks = count + np.cumsum(shared < lengths)
-        count, last_start, last_length = int(ranks[-1]), starts[-1], lengths[-1]
+        ranks[names[block]] = 1
     for block in blocks:
-        names[block] = count - names[block]
+        ranks[block] = count + np.cumsum(ranks[block])
+        count = int(ranks[block][-1])
+    for block in blocks:
+        names[block] = ranks[names[block]] - 1
     return names, count
 
 
+def _count_lesser_substrings(
+    codes: np.ndarray, valleys: np.ndarray, bits: int, space: Workspace
+) -> np.ndarray:
+    """For each substring from a valley to the next, how many are less. A code takes ``bits``.
+
+    Each sort is by one number, which holds the count so far and as many further codes as fit. Most
+    substrings end within the first. None is the beginning of a longer one, so those that are still
+    tied either all go on or are equal.
+    """
+    lesser, waiting = (space.empty(len(valleys) - 1, np.int64) for _ in range(2))
+    for block in space.blocks(len(lesser)):
+        lesser[block], waiting[block] = 0, np.arange(block.start, block.stop)
+    steps, width = range(63 // bits), (63 - len(lesser).bit_length()) // bits
+    if not width:
+        raise ValueError("A count and a symbol of this shard do not fit into 63 bits")
+    while len(waiting):
+        queue, longer = SuffixQueue(space, len(waiting), np.int64), 0
+        for block in space.blocks(len(waiting)):
+            numbers = waiting[block]
+            keys, starts, ends = lesser[numbers], valleys[numbers], valleys[numbers + 1]
+            for step in steps:
+                keys = keys << bits | codes.take(np.minimum(starts + step, ends)).astype(np.int64)
+            run = Suffixes(keys, numbers, np.zeros(len(keys), np.int16))
+            queue.push(run.take(np.argsort(keys)))
+            unfinished = numbers[starts + steps.stop <= ends]
+            waiting[longer : longer + len(unfinished)] = unfinished
+            longer += len(unfinished)
+        _break_ties(lesser, queue, bits * len(steps), space)
+        waiting, steps = waiting[:longer], range(steps.stop, steps.stop + width)
+    return lesser
+
+
+def _break_ties(lesser: np.ndarray, queue: SuffixQueue, low_bits: int, space: Workspace) -> None:
+    """Raise each count by the number of smaller keys that differ only in their ``low_bits``."""
+    seen, last_key, last_first, last_tie = 0, -1, 0, 0
+    while queue:
+        front = queue.front(space.block)
+        keys, numbers, _ = queue.read(front)
+        queue.remove(front)
+        places, changes = seen + np.arange(len(keys)), keys ^ np.append(last_key, keys[:-1])
+        firsts = np.maximum.accumulate(np.where(changes, places, last_first))
+        ties = np.maximum.accumulate(np.where(changes >> low_bits, places, last_tie))
+        lesser[numbers] = (keys >> low_bits) + firsts - ties
+        seen, last_key, last_first, last_tie = seen + len(keys), keys[-1], firsts[-1], ties[-1]
+
+
 def _expand(reduced: Ordered, codes: np.ndarray, valleys: np.ndarray, depth: int) -> Ordered:
     """Turn sorted suffixes of the names into valleys, and shared names into shared symbols."""
     last = len(codes) - 1
@@ -249,12 +285,22 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 def _matching_length(
     codes: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
-    """For how many symbols each two positions agree, up to a limit."""
-    lengths, rows, step = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
+    """For how many symbols each two positions agree, up to a limit.
+
+    Whole stretches are compared, which grow longer as fewer pairs remain.
+    """
+    lengths, rows, done = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
     while len(rows):
-        ahead = codes[step:]
-        rows = rows[np.flatnonzero(ahead.take(left[rows]) ^ ahead.take(right[rows]) <= 1)]
-        step += 1
-        lengths[rows] = step
-        rows = rows[np.flatnonzero(limits[rows] > step)]
+        sides, wanted = (left[rows] + done, right[rows] + done), limits[rows] - done
+        room = len(codes) - max(side.max() for side in sides)
+        span = min(_STRETCH * len(left) // len(rows), wanted.max(), room)
+        kind = f"V{span * codes.itemsize}"
+        stretches = np.ndarray(len(codes) - span + 1, kind, codes, strides=codes.strides)
+        one, other = (stretches[side].view(codes.dtype) for side in sides)
+        differ = (np.bitwise_xor(one, other, out=one) > 1).reshape(-1, span)
+        shared = differ.argmax(axis=1)
+        whole = np.flatnonzero((shared == 0) & ~differ[:, 0])
+        shared[whole] = span
+        lengths[rows] = done + np.minimum(shared, wanted)
+        rows, done = rows[whole[wanted[whole] > span]], done + span
     return lengths

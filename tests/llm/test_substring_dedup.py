@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionscore.llm import substring_dedup
+from sessionscore.llm import induced_sort, substring_dedup
 from sessionscore.llm.external_memory import Suffixes, SuffixQueue, Workspace
 from sessionscore.llm.induced_sort import sort_suffixes
 from sessionscore.llm.substring_dedup import find_repeats, remove_repeats
@@ -60,6 +60,25 @@ def test_the_heap_stays_far_below_the_size_of_the_arrays(tmp_path):
     assert count == len(data) and peak < 4 * len(data)
 
 
+def test_a_text_is_swept_once_in_each_direction(monkeypatch):
+    sweep, sizes = induced_sort._sweep, []
+
+    def counting_sweep(codes, *others):
+        sizes.append(len(codes) - 1)
+        return sweep(codes, *others)
+
+    monkeypatch.setattr(induced_sort, "_sweep", counting_sweep)
+    data = made_up.prose(0, 700).encode()
+    assert_sorts(data, 200, Workspace())
+    assert sizes.count(len(data)) == 2
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_long_slopes_that_differ_late_are_told_apart(block):
+    slopes = (bytes([1, *range(100, 100 - length, -1)]) for length in [*range(1, 30), 17, 29, 5])
+    assert_sorts(b"".join(slopes), 200, Workspace(block=block))
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), max_size=6), st.integers(1, 40))
 def test_the_queue_is_stable_and_keeps_its_limit(runs, limit):
     queue, pushed, popped = SuffixQueue(Workspace(), 180, np.uint32), [], []
