@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,37 @@ _MERGED = "all.merged"
 # Compaction leaves a date one file for about so many bytes.
 _FILE_BYTES = 16 * 2**20
 
+Checksum = dict[str, int | None]
+
+
+def _checksum_terms(columns: list[str]) -> list[Column]:
+    """What a row adds to a checksum: 1 to the count, and the parts of a 128-bit hash."""
+    # A hash passes over nulls, so it is told where they are.
+    values = [*columns, *map(F.isnull, columns)]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
+    # Hashes are summed in halves, which leaves the sums room to grow.
+    halves = [
+        F.shiftright(F.shiftleft(each, skipped), 32) for each in hashes for skipped in (0, 32)
+    ]
+    return [F.lit(1), *halves]
+
+
+def _checksum_sums(columns: list[str]) -> list[Column]:
+    return [F.sum(term).alias(f"sum_{n}") for n, term in enumerate(_checksum_terms(columns))]
+
+
+def checksum(rows: DataFrame) -> Checksum:
+    """The count and the summed hashes of all rows. Their order plays no part."""
+    return rows.agg(*_checksum_sums(rows.columns)).first().asDict()
+
+
+@dataclass(frozen=True)
+class Tally:
+    """An archive's ``row_count`` and ``sessions`` by date, and its `checksum` if it has rows."""
+
+    by_date: DataFrame
+    checksum: Checksum | None
+
 
 @dataclass(frozen=True)
 class HistoryTable:
@@ -110,25 +141,34 @@ class HistoryTable:
 
     def _unbalanced_dates(self, signed: DataFrame) -> list[date | None]:
         """The dates on which the sides differ in their count of rows or a 128-bit checksum."""
-        # A hash passes over nulls, so it is told where they are.
-        values = [*self.columns, *map(F.isnull, self.columns)]
-        hashes = [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
-        # Hashes are summed in halves, which leaves the sums room to grow.
-        halves = [
-            F.shiftright(F.shiftleft(each, skipped), 32) for each in hashes for skipped in (0, 32)
-        ]
-        gaps = [F.abs(F.sum(F.col("excess") * each)) for each in (1, *halves)]
+        gaps = [F.abs(F.sum(F.col("excess") * each)) for each in _checksum_terms(self.columns)]
         by_date = signed.groupBy(utc_date(self.time)).agg(F.greatest(*gaps).alias("gap"))
         return [day for day, _ in by_date.where("gap > 0").collect()]
 
-    def differences(self, source: DataFrame) -> DataFrame:
+    def tally(self) -> Tally:
+        """Read the archive once for both `differences` and `summary`."""
+        seen = Observation()
+        rows = self.read().observe(seen, *_checksum_sums(self.columns))
+        # Sessions are counted on the scan, where the rows of each still lie together.
+        counts = rows.groupBy("archive_date").agg(
+            F.count("*").alias("row_count"), F.count_distinct("user_session").alias("sessions")
+        )
+        dates = counts.toArrow()
+        # Spark drops an empty scan from the plan, along with what was observed on it.
+        found = seen.get if dates.num_rows else None
+        return Tally(self.spark.createDataFrame(dates, counts.schema), found)
+
+    def differences(
+        self, source: DataFrame, expected: Checksum | None = None, found: Checksum | None = None
+    ) -> DataFrame:
         """Per date that differs from the source, the rows ``missing`` here and the ``surplus``.
 
         Every row of both sides enters its date's checksum. Only the dates that fail this test are
-        shuffled, to be compared row by row.
+        shuffled, to be compared row by row. Neither side is read again if the source's `checksum`
+        is given as ``expected``, and equals the one ``found`` by `tally`.
         """
-        signed = self._signed(source)
-        dates, day = self._unbalanced_dates(signed), utc_date(self.time)
+        signed, day = self._signed(source), utc_date(self.time)
+        dates = [] if found and found == expected else self._unbalanced_dates(signed)
         return (
             signed.where(day.isin(dates) | (F.isnull(day) & F.lit(None in dates)))
             .groupBy(*self.columns)
@@ -141,20 +181,20 @@ class HistoryTable:
             )
         )
 
-    def summary(self) -> DataFrame:
-        """Per date: counts of rows, different rows and sessions, and the first and last time."""
-        rows = self.read()
-        different = rows.distinct().groupBy(F.col("archive_date").alias("day")).count()
-        # Sessions are counted on the scan, where the rows of each still lie together.
-        totals = rows.groupBy("archive_date").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_session").alias("sessions"),
+    def summary(self, tally: Tally | None = None) -> DataFrame:
+        """Per date: counts of rows, different rows and sessions, and the first and last time.
+
+        A `tally` that was taken since the last `add` saves a scan.
+        """
+        totals = (tally or self.tally()).by_date
+        by_day = self.read().distinct().groupBy(F.col("archive_date").alias("day"))
+        different = by_day.agg(
+            F.count("*").alias("distinct_rows"),
             F.min(self.time).alias("first_time"),
             F.max(self.time).alias("last_time"),
         )
         return totals.join(different, F.col("archive_date").eqNullSafe(F.col("day"))).select(
-            *("archive_date", "row_count", F.col("count").alias("distinct_rows")),
-            *("sessions", "first_time", "last_time"),
+            "archive_date", "row_count", "distinct_rows", "sessions", "first_time", "last_time"
         )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscore.functions.times import utc_date
-from sessionscore.jobs.archive import LAYER_TIMES, HistoryTable
+from sessionscore.jobs.archive import LAYER_TIMES, HistoryTable, checksum
 from sessionscore.jobs.erase import opted_out, run_erasure
 from sessionscore.operators.events import attach_vectors
 from sessionscore.plans import sql
@@ -46,16 +46,18 @@ def archive_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         source, time = read_table(spark, data_dir, table), LAYER_TIMES[layer]
         increments = replay_ranges(source, F.unix_seconds(time))
         steps = increments.deliver_all()
+        expected = checksum(source)
         for file_format in TABLE_FORMATS:
             path = f"{root}/{file_format}/{layer}"
             history = HistoryTable(spark, path, RECORDED[table], time, file_format)
             for step in steps:
                 history.add(increments.read(step), f"part-{step}")
             history.compact()
-            for difference in history.differences(source).collect():
+            tally = history.tally()
+            for difference in history.differences(source, expected, tally.checksum).collect():
                 logger.error("The archive %s differs from its source: %s", path, difference)
             names = F.lit(file_format).alias("table_format"), F.lit(layer).alias("layer")
-            summaries.append(history.summary().select(*names, "*"))
+            summaries.append(history.summary(tally).select(*names, "*"))
     return reduce(DataFrame.union, summaries)
 
 

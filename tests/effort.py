@@ -16,3 +16,19 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that all stages of a call read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def marker_stage() -> int:
+        job = spark.sparkContext._jsc.parallelize([0], 1).countAsync()
+        job.get()
+        context.listenerBus().waitUntilEmpty()
+        return spark.sparkContext.statusTracker().getJobInfo(job.jobIds()[0]).stageIds[0]
+
+    first = marker_stage()
+    work()
+    stages = range(first, marker_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

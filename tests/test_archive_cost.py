@@ -1,13 +1,20 @@
-"""Rows are archived, merged and verified without passing through a shuffle."""
+"""Rows are archived, merged and verified without a shuffle, and in few scans."""
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from sessionscore.jobs.archive import HistoryTable
+from sessionscore.jobs.archive import HistoryTable, checksum
+from sessionscore.plans.retention import archive_layers
+from sessionscore.sources.tables import TABLE_FORMATS
 from tests import made_up
 from tests.compare import rows
-from tests.effort import shuffled_bytes
+from tests.effort import rows_read, shuffled_bytes
+
+VISITS = "user_session string, at timestamp"
+NOON, NIGHT = datetime(2024, 1, 1, 12), datetime(2024, 1, 1, 23, 59)
+ODD_VISITS = [("a", NOON), ("a", NOON), ("a", NIGHT), ("", NOON), (None, NOON), ("a", None)]
 
 
 def test_a_sound_archive_shuffles_no_rows(spark, folder):
@@ -32,3 +39,43 @@ def test_a_value_that_moved_to_a_null_column_is_a_difference(spark, folder):
     history.add(made_up.table(spark, [("x", None, noon), ("x", None, None)], schema), "only")
     source = made_up.table(spark, [(None, "x", noon), (None, "x", None)], schema)
     assert set(rows(history.differences(source))) == {(date(2024, 1, 1), 1, 1), (None, 1, 1)}
+
+
+def test_verifying_all_formats_costs_one_scan_of_the_source(spark, tmp_path):
+    tables = {
+        "stream_events": [(*made_up.event("10:00:00", f"s{n}"), 1, NOON) for n in range(30)],
+        "decision_log": [made_up.revision("10:00", f"s{n}", 0) for n in range(20)],
+    }
+    data_dir = made_up.write_tables(tmp_path, tables)
+    # Two scans cut the increments and one sums the source. An archive takes one to write, two back.
+    scans = 3 + 3 * len(TABLE_FORMATS)
+    assert 0 < rows_read(spark, lambda: rows(archive_layers(spark, data_dir))) <= scans * 50
+
+
+@pytest.mark.parametrize("file_format", TABLE_FORMATS)
+def test_one_tally_verifies_and_sums_up_nulls_and_repeats(spark, folder, file_format):
+    source = made_up.table(spark, ODD_VISITS, VISITS)
+    history = HistoryTable(spark, folder, VISITS, "at", file_format)
+    history.add(source, "only")
+    tally = history.tally()
+    assert tally.checksum == checksum(source)
+    expected = {(NOON.date(), 5, 4, 2, NOON, NIGHT), (None, 1, 1, 1, None, None)}
+    assert set(rows(history.summary(tally))) == set(rows(history.summary())) == expected
+
+
+@pytest.mark.parametrize(
+    "archived, original, expected",
+    [
+        (ODD_VISITS[1:], ODD_VISITS[:-1], {(NOON.date(), 1, 0), (None, 0, 1)}),
+        ([("", NOON)], [(None, NOON)], {(NOON.date(), 1, 1)}),
+        ([], [("a", NOON)], {(NOON.date(), 1, 0)}),
+        ([("a", NOON)], [], {(NOON.date(), 0, 1)}),
+        ([], [], set()),
+    ],
+)
+def test_known_checksums_hide_no_difference(spark, folder, archived, original, expected):
+    history = HistoryTable(spark, folder, VISITS, "at")
+    history.add(made_up.table(spark, archived, VISITS), "only")
+    source = made_up.table(spark, original, VISITS)
+    found = history.differences(source, checksum(source), history.tally().checksum)
+    assert set(rows(found)) == expected
