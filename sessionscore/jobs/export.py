@@ -45,8 +45,10 @@ def run_replay(
     inbox once; a replay that was stopped goes on from where each layer was.
     """
     history, inbox = read_event_csv(spark, history_csv, multiline), lake.table("inbox")
-    if not files.exists(spark, f"{inbox}/history"):
-        deliver_in_time_order(history, f"{inbox}/history")
-    limit = max(math.ceil(history.count() / batches / LINES_PER_FILE), 1)
+    if files.exists(spark, f"{inbox}/history"):
+        n_events = history.count()
+    else:
+        n_events = deliver_in_time_order(history, f"{inbox}/history")
+    limit = max(math.ceil(n_events / batches / LINES_PER_FILE), 1)
     with session_defaults(spark, small_file_settings(spark)):
         run_medallion(spark, inbox, lake, model_dir, version, max_files_per_batch=limit)

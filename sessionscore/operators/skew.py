@@ -118,7 +118,11 @@ def rows_with_keys(dimension: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if _has_tiny_files(dimension):
         return dimension
-    return materialize(lookup_join(dimension, keys.distinct(), keys.columns, "left_semi"), "needed")
+    wanted = keys.distinct()
+    if not _has_tiny_files(wanted):
+        # The join measures these keys before it uses them, and would find them anew each time.
+        wanted = materialize(wanted, "keys")
+    return materialize(lookup_join(dimension, wanted, keys.columns, "left_semi"), "needed")
 
 
 def ordered_slices(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

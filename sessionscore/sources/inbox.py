@@ -3,7 +3,7 @@
 import posixpath
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sessionscore.functions.parsing import parse_event_time
@@ -65,18 +65,22 @@ def _written_order(file_name: str) -> tuple[int, ...]:
 
 def deliver_in_time_order(
     events: DataFrame, delivery: str, lines_per_file: int = LINES_PER_FILE
-) -> None:
+) -> int:
     """Put events into a new subfolder of an inbox, as small files that each cover a time range.
 
     A stream takes files by their modification time, so they are dated in the order of the ranges
-    before the folder is moved into place. Events without a valid time come first.
+    before the folder is moved into place. Events without a valid time come first. The result is
+    the number of events delivered.
     """
-    spark = events.sparkSession
+    spark, seen = events.sparkSession, Observation()
     with files.staging_folder(spark, posixpath.dirname(delivery)) as staging:
         # The input partition breaks ties, so that a flood of events with one time is divided.
         tied = events.withColumn("_source", F.spark_partition_id())
         in_order = tied.orderBy(parse_event_time("event_time"), "_source").drop("_source")
-        write_event_files(in_order, staging.path, lines_per_file)
+        # Ahead of the sort, rows would be counted again when it samples them for its ranges.
+        counted = in_order.observe(seen, F.count("*").alias("events"))
+        write_event_files(counted, staging.path, lines_per_file)
         written = sorted(files.names(spark, staging.path), key=_written_order)
         files.date_in_order(spark, staging.path, written)
         staging.move_to(delivery)
+    return seen.get["events"]

@@ -7,7 +7,7 @@ each batch can look up just its own products.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,7 +43,8 @@ class Admission:
 
     An event is late if its window ends ``lateness`` or more before the newest time in the earlier
     batches. Unknown products move that clock too, so windows close alike under every model.
-    ``schema`` may add further columns of the events to those that are emitted.
+    ``schema`` may add further columns of the events to those that are emitted. ``emit`` must
+    compute all the rows it gets, because the clock is read from them as they pass.
     """
 
     def __init__(
@@ -65,15 +66,19 @@ class Admission:
         cutoff = shifted(clock_time(before), -self._lateness)
         late, events = is_late(cutoff, self._size), timed_events(drop_null_products(batch))
         rated = attach_energy(events, energies_for(batch, self._vectors), "left")
+        measures = clock_after(before).alias("clock"), F.count_if(late).alias("n_late")
         if emit:
-            emit(rated.where(~late).select(*self._columns), batch_id)
+            seen = Observation()
+            emit(rated.observe(seen, *measures).where(~late).select(*self._columns), batch_id)
+            totals = seen.get
+        else:
+            totals = events.agg(*measures).first()
 
-        clock, n_late = events.agg(clock_after(before), F.count_if(late)).first()
-        if n_late:
+        if totals["n_late"]:
             bounds = minute_end(self._size).alias("window_end"), cutoff.alias("cutoff")
             missed = rated.where(is_known() & late).select(*batch.columns, *bounds)
             self._late.append(missed, batch_id)
-        self._clock.save(batch_id, clock=clock)
+        self._clock.save(batch_id, clock=totals["clock"])
 
 
 def write_late_events(

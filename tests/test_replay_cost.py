@@ -1,14 +1,26 @@
-"""A replay's many small event files must not become as many tasks and bronze files."""
+"""A replay reads its many small files in few tasks, and no rows just to measure them."""
 
 from pathlib import Path
 
+import pytest
+
 from sessionscore.functions.scoring import PRESET
+from sessionscore.jobs import export
 from sessionscore.jobs.export import run_replay
 from sessionscore.jobs.live import Lakehouse
+from sessionscore.operators.skew import rows_with_keys
+from sessionscore.settings import BROADCAST_BYTES
 from sessionscore.sources.models import DEFAULT_VERSION, ModelStore
 from sessionscore.sources.replay import replay_csv
+from sessionscore.sources.schemas import EVENT_FIELDS
+from sessionscore.sources.scratch import materialize
+from sessionscore.sources.tables import BatchTable
+from sessionscore.streaming.admission import ADMITTED, Admission, read_late_events
 from sessionscore.streaming.layers import read_bronze
 from tests import made_up
+from tests.compare import assert_same_rows, rows
+from tests.effort import rows_read
+from tests.made_up import event
 
 
 def test_small_event_files_are_read_together(spark, vectors, folder, configure):
@@ -19,3 +31,60 @@ def test_small_event_files_are_read_together(spark, vectors, folder, configure):
     run_replay(spark, replay_csv(history), lake, f"{folder}/models", batches=1)
     assert read_bronze(spark, lake.bronze).count() == 4_000 * cores
     assert len(list(Path(lake.bronze).glob("batch_id=0/part-*"))) <= 2 * cores
+
+
+def test_the_history_is_counted_while_it_is_delivered(spark, folder, monkeypatch):
+    limits = []
+
+    def note_limit(*arguments, max_files_per_batch):
+        limits.append(max_files_per_batch)
+
+    monkeypatch.setattr(export, "run_medallion", note_limit)
+    # The bad time and the empty row are made up for the test.
+    history = [event("10:00:00")] * 2_999 + [event("soon"), (None,) * 5]
+    csv = replay_csv(made_up.table(spark, history))
+
+    def replay():
+        run_replay(spark, csv, Lakehouse(f"{folder}/lake"), f"{folder}/models")
+
+    # The sort alone reads its input twice.
+    assert rows_read(spark, replay) // len(history) == 2
+    replay()
+    assert limits == [2, 2]
+
+
+def test_the_keys_of_a_large_batch_are_found_in_one_scan(spark, configure):
+    configure(BROADCAST_BYTES.key, 20_000)
+    entries = [(1, "a"), (1, "a"), (2, None), (7, "unused"), (None, "no key")]
+    table = materialize(made_up.table(spark, entries, "key bigint, value string"), "table")
+    keys = materialize(spark.range(1_000).selectExpr("nullif(id % 4, 0) AS key"), "batch")
+    found = []
+    assert rows_read(spark, lambda: found.extend(rows(rows_with_keys(table, keys)))) // 1_000 == 1
+    assert_same_rows(found, entries[:3])
+
+
+def test_admission_reads_the_clock_from_the_rows_that_it_emits(spark, vectors, folder):
+    admit, admitted = Admission(vectors, folder), BatchTable(spark, f"{folder}/out", ADMITTED)
+    batch = materialize(made_up.table(spark, [event("10:00:00")] * 1_000), "batch")
+    assert rows_read(spark, lambda: admit(batch, 0, admitted.append)) == 1_000
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_odd_batches_neither_stop_nor_reset_the_clock(spark, vectors, folder, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    admit, admitted = Admission(vectors, folder), BatchTable(spark, f"{folder}/out", ADMITTED)
+    late = event("10:00:59", None)
+    # The bad time and the empty row are made up for the test.
+    batches = [
+        [],
+        [event("10:11:00", "unknown", product="999"), event("23:00:00", product=None)],
+        [event("soon"), (None,) * 5],
+        [late, late],
+        [late, event("10:01:00", "")],
+    ]
+    for batch_id, batch in enumerate(batches):
+        admit(materialize(made_up.table(spark, batch), "batch"), batch_id, admitted.append)
+    kept = rows(admitted.read(), "batch_id", "user_session", "product_energy")
+    assert sorted(kept) == [(1, "unknown", None), (4, "", 2.0)]
+    assert rows(read_late_events(spark, folder), *EVENT_FIELDS) == [late] * 3
