score_without_resends: run the resend filter once per delivery

Symptom: After a delivery, score_without_resends ran its resend filter a second time on no rows, only to drop closed minutes from the state.
Evidence: At ten times sf0.1 that stage took 15 task seconds with 0 rows in and out, beside 38 for the stage that filtered the events.
Fix: Turn off batches without data for this filter alone. It emits nothing when a minute closes, and the next batch with data drops the same entries during its own pass over the state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2027 -> 2005 s, shuffle 3.08 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.57 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 12087 -> 9595 s, shuffle 27.36 -> 24.90 GB, spill 7.19 -> 7.17 GB, read 24.80 -> 16.99 GB, longest task 48 -> 51 s, peak JVM execution memory of a task 919 -> 919 MB; with hot keys, at 1 GB of input CPU 2152 -> 1712 s, shuffle 2.75 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.31 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -24,6 +24,7 @@ from sessionscore.operators.features import (
     session_features,
     window_features,
 )
+from sessionscore.session import session_defaults
 from sessionscore.sources.schemas import BRONZE, DECISION, EVENT_FIELDS
 from sessionscore.sources.tables import BatchTable
 from sessionscore.streaming.admission import ADMITTED, Admission
@@ -45,6 +46,10 @@ SESSION_SCORES = (
     f"{_SESSION_SUMS}, intent_score double, intent_bucket string, next_best_action string"
 )
 
+# Closed windows then leave the state in the next batch that has data, not in an empty batch of
+# their own. This suits only a query that emits nothing when a window closes.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def _clock(time: str) -> Column:
     """Spark's first watermark is the epoch, so the clock of an older row is raised to that."""
@@ -145,6 +150,7 @@ def write_distinct_events(
 
     Events are equal if their five raw fields are. ``dropDuplicates`` would shuffle every copy;
     this aggregation merges them first, and passes an event on only if no earlier batch had it.
+    The events of closed minutes are forgotten by the next batch, which scans the state anyway.
     """
     sightings = (
         watermark_events(raw, lateness)
@@ -153,7 +159,9 @@ def write_distinct_events(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     table = BatchTable(raw.sparkSession, path, BRONZE)
-    return for_each_batch(project_events(sightings.where("is_new")), table.append, path, interval)
+    new = project_events(sightings.where("is_new"))
+    with session_defaults(raw.sparkSession, _NO_EMPTY_BATCHES):
+        return for_each_batch(new, table.append, path, interval)
 
 
 def read_distinct_event_stream(spark: SparkSession, path: str) -> DataFrame:
